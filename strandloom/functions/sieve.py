@@ -1,0 +1,45 @@
+"""A bit filter that drops most k-mers an index lacks before they become rows.
+
+It never drops a k-mer that the index holds, and the join that follows decides on the rest, so
+results stay exact. Its size is capped by ``spark.strandloom.sieveBytes`` whatever the index holds.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from strandloom.functions.sql import exprs
+from strandloom.runtime.limits import SIEVE_BYTES
+
+
+class Sieve:
+    """One bit for each remainder of a key; a set bit means that the key may be in the index."""
+
+    def __init__(self, bits, slots: int):
+        self._bits = bits
+        self._slots = slots
+
+    def passes(self, keys: np.ndarray) -> np.ndarray:
+        keys = keys.astype(np.uint64, copy=False)
+        slots = (keys - keys // self._slots * self._slots).view(np.int64)
+        chosen = self._bits.value.take(slots >> 3) >> (slots.astype(np.uint8) & 7)
+        return (chosen & 1).view(bool)
+
+
+def build_sieve(index: DataFrame, rows: int, column: str = "kmer") -> Sieve | None:
+    """A sieve for the keys of an index with ``rows`` rows; None if it would pass nearly all."""
+    words = max(min(rows, SIEVE_BYTES.of(index) // 8), 1)
+    slots = 64 * words - 1
+    if rows > 2 * slots:
+        return None
+    slot = f"({column} % {slots})"
+    marks = index.selectExpr(
+        f"CAST({slot} DIV 64 AS int) AS word", f"shiftleft(1L, CAST({slot} % 64 AS int)) AS bits"
+    )
+    if rows > words:
+        marks = marks.groupBy("word").agg(*exprs("bit_or(bits) AS bits"))
+    found = marks.toArrow()
+    bits = np.zeros(words, "<i8")
+    np.bitwise_or.at(bits, found["word"].to_numpy(), found["bits"].to_numpy())
+    return Sieve(index.sparkSession.sparkContext.broadcast(bits.view(np.uint8)), slots)
