@@ -64,13 +64,18 @@ def pack_windows(codes: np.ndarray, width: int, radix: int) -> np.ndarray:
     return packed
 
 
-def whole_windows(valid: np.ndarray, width: int) -> np.ndarray:
-    """For each window of ``width`` letters, whether all of them are valid."""
+def slide(combine: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """Each window of ``width`` values under an operation, like minimum, that ignores repeats."""
     done = 1
     while done < width:
         step = min(done, width - done)
-        valid, done = valid[:-step] & valid[step:], done + step
-    return valid
+        values, done = combine(values[:-step], values[step:]), done + step
+    return values
+
+
+def whole_windows(valid: np.ndarray, width: int) -> np.ndarray:
+    """For each window of ``width`` letters, whether all of them are valid."""
+    return slide(np.logical_and, valid, width)
 
 
 def codons(bases: np.ndarray) -> np.ndarray:

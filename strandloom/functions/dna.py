@@ -8,7 +8,8 @@ PHRED_OFFSET = 33
 
 def normalized(seq: str) -> str:
     """Upper-case DNA with N for everything but A, C, G and T."""
-    return f"upper(regexp_replace({seq}, '[^ACGTacgt]', 'N'))"
+    rewritten = f"upper(regexp_replace({seq}, '[^ACGTacgt]', 'N'))"
+    return rf"if({seq} RLIKE r'\A[ACGT]*+\z', {seq}, {rewritten})"
 
 
 def reverse_complement(seq: str) -> str:

@@ -1,16 +1,18 @@
-"""Generators that turn the ``seq`` column into one row per k-mer or peptide.
+"""K-mers and peptides of the ``seq`` column.
 
 A DNA k-mer is always canonical: the smaller of a window and its reverse complement. Case does not
 matter, and windows with a letter outside the alphabet are skipped. K-mers are packed into a bigint,
-which makes joins and aggregations on them several times cheaper than on strings.
+which makes sorting and joining them several times cheaper than it is for strings.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
+import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from strandloom.functions.alphabets import (
@@ -23,17 +25,21 @@ from strandloom.functions.alphabets import (
     other_strand,
     pack_windows,
     recode,
+    slide,
     whole_windows,
 )
 from strandloom.functions.letters import Letters, as_strings, generate
-from strandloom.functions.sieve import Sieve
 
 MAX_PACKED_K = 31
+_MINIMIZER_BASES = 13
 _ROW_SHIFT = 48
 
+# Gives the number of keys in each sequence and the keys, less those that a broadcast sieve drops.
+KeyFinder = Callable[[Letters, Broadcast | None], tuple[np.ndarray, list[np.ndarray]]]
+
 
 def tile_sequences(rows: DataFrame, k: int, step: int = 32_000) -> DataFrame:
-    """Cut long sequences into tiles that hold each k-mer once, so many tasks share a chromosome.
+    """Cut sequences into tiles that hold each k-mer once, so that many tasks share a chromosome.
 
     Adds ``tile_start``, the tile's 0-based offset. Cutting bytes takes constant time, where cutting
     a string would count characters from its beginning for every tile.
@@ -43,29 +49,47 @@ def tile_sequences(rows: DataFrame, k: int, step: int = 32_000) -> DataFrame:
         r"if(length(seq) = octet_length(seq), seq, regexp_replace(seq, r'[^\x00-\x7f]', 'N'))"
     )
     return (
-        rows.selectExpr(*keys, f"CAST({one_byte_letters} AS binary) AS bases")
-        .selectExpr("*", f"explode(sequence(0L, length(bases), {step})) AS tile_start")
+        rows.selectExpr(*keys, f"CAST({one_byte_letters} AS binary) AS letters")
+        .selectExpr("*", f"explode(sequence(0L, length(letters), {step})) AS tile_start")
         .selectExpr(
             *keys,
             "tile_start",
-            f"CAST(substring(bases, tile_start + 1, {step + k - 1}) AS string) AS seq",
+            f"CAST(substring(letters, tile_start + 1, {step + k - 1}) AS string) AS seq",
         )
     )
 
 
-def spelled(kmer: str, k: int) -> str:
-    """SQL for the letters of a packed DNA k-mer."""
-    return f"translate(lpad(conv({kmer}, 10, 4), {k}, '0'), '0123', 'ACGT')"
-
-
 def canonical_kmers(bases: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each window: its canonical k-mer, whether it reads that way, and whether it is valid."""
     forward = pack_windows(bases, k, 4)
-    backward = pack_windows(other_strand(bases), k, 4)[::-1]
+    backward = pack_windows(other_strand(bases), k, 4)[::-1].copy()
     kmers = np.minimum(forward, backward, dtype=np.uint64).view(np.int64)
     return kmers, forward <= backward, whole_windows(bases < 4, k)
 
 
+def canonical_words(words: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Rows of base codes as canonical strings, and 1, -1 or 0 for kept, turned or palindromic."""
+    forward, backward = recode(words, BASE_LETTERS), recode(other_strand(words), BASE_LETTERS)
+    one, other = (strand.view(f"S{words.shape[1]}").ravel() for strand in (forward, backward))
+    direction = (one < other).astype(np.int8) - (one > other)
+    smaller = np.where(direction < 0, other, one).view(np.uint8)
+    return as_strings(smaller, np.full(len(words), words.shape[1])), direction
+
+
+def spelled_windows(letters: Letters, k: int) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """The text position, canonical string and direction of each valid window, for any k."""
+    bases = np.append(recode(letters.text, BASE_CODES), np.full(k, 4, np.uint8))
+    found = np.flatnonzero(whole_windows(bases < 4, k))
+    return found, *canonical_words(sliding_window_view(bases, k)[found])
+
+
+def spell(kmers: np.ndarray, k: int) -> pa.Array:
+    """Packed DNA k-mers as strings."""
+    letters_of_byte = BASE_LETTERS[np.arange(256)[:, None] >> np.array([6, 4, 2, 0]) & 3]
+    letters = letters_of_byte.view(np.uint32).take(kmers.astype(">i8").view(np.uint8))
+    return as_strings(letters.view(np.uint8).reshape(-1, 32)[:, -k:], np.full(len(kmers), k))
+
+
 def scramble(kmers: np.ndarray) -> np.ndarray:
     """Evenly spread, non-negative hashes of packed k-mers (the SplitMix64 mixer)."""
     mixed = kmers.view(np.uint64) + 0x9E3779B97F4A7C15
@@ -75,6 +99,21 @@ def scramble(kmers: np.ndarray) -> np.ndarray:
     return ((mixed ^ mixed >> 31) >> 1).view(np.int64)
 
 
+def minimizers(bases: np.ndarray, k: int, salt: int = 0) -> np.ndarray:
+    """For each window, the smallest hash of a short word in it.
+
+    It is the same from either strand, and neighbouring windows mostly share it.
+    """
+    word = min(_MINIMIZER_BASES, k)
+    backward = pack_windows(other_strand(bases), word, 4)[::-1].copy()
+    mixed = np.minimum(pack_windows(bases, word, 4), backward, dtype=np.uint32)
+    mixed += (salt + 1) * 0x9E3779B9 % 2**32
+    for factor in (0x85EBCA6B, 0xC2B2AE35):
+        mixed *= factor
+        mixed ^= mixed >> 15
+    return slide(np.minimum, mixed, k - word + 1)
+
+
 def sorted_distinct(values: np.ndarray) -> np.ndarray:
     values = np.sort(values)
     first = np.ones(len(values), bool)
@@ -82,6 +121,10 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
     return values[first]
 
 
+def _passing(keys: np.ndarray, valid: np.ndarray, sieve: Broadcast | None) -> np.ndarray:
+    return np.flatnonzero(valid & sieve.value.passes(keys) if sieve else valid)
+
+
 def _distinct_per_row(keys: np.ndarray, owners: np.ndarray, rows: int):
     if len(keys) and keys.max() >> _ROW_SHIFT:
         raise ValueError(f"distinct k-mers must fit {_ROW_SHIFT} bits; choose a smaller k")
@@ -90,66 +133,68 @@ def _distinct_per_row(keys: np.ndarray, owners: np.ndarray, rows: int):
     return counts, [tagged & ((1 << _ROW_SHIFT) - 1)]
 
 
-def _surplus(kmers: np.ndarray, enough: int) -> np.ndarray:
-    """Indexes of each k-mer's occurrences beyond its first ``enough``."""
-    ordered = np.sort(kmers)
-    frequent = sorted_distinct(ordered[enough:][ordered[enough:] == ordered[:-enough]])
-    suspects = np.flatnonzero(np.isin(kmers, frequent))
-    suspects = suspects[np.argsort(kmers[suspects], kind="stable")]
-    return suspects[enough:][kmers[suspects[enough:]] == kmers[suspects[:-enough]]]
+def dna_kmers(k: int, distinct: bool = False, hashed: bool = False) -> KeyFinder:
+    """Finds a sequence's k-mers: all of them, the ``distinct`` ones, or their hashes."""
 
-
-def explode_kmers(
-    rows: DataFrame,
-    k: int,
-    sieve: Sieve | None = None,
-    distinct: bool = False,
-    hashed: bool = False,
-) -> DataFrame:
-    """One row with ``kmer`` per window, or per ``distinct`` k-mer of each sequence.
-
-    With ``hashed``, a k-mer's hash stands in for it, also in the sieve.
-    """
-
-    def find(letters: Letters):
+    def find(letters: Letters, sieve: Broadcast | None):
         kmers, _, valid = canonical_kmers(recode(letters.text, BASE_CODES), k)
         if hashed:
             kmers = scramble(kmers)
-        found = np.flatnonzero(valid & sieve.passes(kmers) if sieve else valid)
+        found = _passing(kmers, valid, sieve)
         counts = letters.count(found)
         if not distinct:
             return counts, [kmers[found]]
         owners = np.repeat(np.arange(len(letters)), counts)
         return _distinct_per_row(kmers[found], owners, len(letters))
 
-    return generate(rows, {"kmer": "bigint"}, find)
+    return find
+
+
+def translated_peptides(k: int) -> KeyFinder:
+    """Finds the distinct peptides without a stop in the six reading frames of a DNA sequence.
+
+    They are packed as :func:`explode_peptides` packs them by default.
+    """
+    residue_of_codon, radix = code_table(AMINO_ACIDS)[CODON_LETTERS], len(AMINO_ACIDS)
+
+    def find(letters: Letters, sieve: Broadcast | None):
+        bases = recode(letters.text, BASE_CODES)
+        row_at = np.repeat(np.arange(len(letters), dtype=np.int32), letters.lengths + 1)
+        keys, owners = [], []
+        for strand, rows_along in ((bases, row_at), (other_strand(bases), row_at[::-1])):
+            residues = recode(codons(strand), residue_of_codon)
+            for frame in range(3):
+                codes = residues[frame::3].copy()
+                peptides = pack_windows(codes, k, radix)
+                found = _passing(peptides, whole_windows(codes < radix, k), sieve)
+                keys.append(peptides[found].astype(np.int64))
+                owners.append(rows_along[frame + 3 * found].astype(np.int64))
+        return _distinct_per_row(np.concatenate(keys), np.concatenate(owners), len(letters))
+
+    return find
+
+
+def explode_kmers(rows: DataFrame, finder: KeyFinder, sieve: Broadcast | None = None) -> DataFrame:
+    """One row with a packed ``kmer`` for each key that ``finder`` finds."""
+    return generate(rows, {"kmer": "bigint"}, lambda letters: finder(letters, sieve))
 
 
 def explode_kmer_sites(
-    rows: DataFrame,
-    k: int,
-    sieve: Sieve | None = None,
-    flanks: bool = False,
-    enough: int | None = None,
-    within: Sequence[str] = (),
+    rows: DataFrame, k: int, sieve: Broadcast | None = None, flanks: bool = False
 ) -> DataFrame:
     """One row per window, with ``kmer``, its 0-based ``offset``, and whether it reads ``forward``.
 
     ``flanks`` adds a bit set with one bit for the base before the canonical k-mer and one for the
     base after it. Two sites whose sets intersect also agree in a neighbouring window.
-
-    ``enough`` is for callers that ignore any k-mer with that many sites ``within`` a group. Further
-    sites in the same batch cannot change that, and are left out so that a repeat is no hot key.
     """
 
     def find(letters: Letters):
         bases = recode(letters.text, BASE_CODES)
         kmers, forward, valid = canonical_kmers(bases, k)
-        found = np.flatnonzero(valid & sieve.passes(kmers) if sieve else valid)
-        if enough:
-            found = np.delete(found, _surplus(kmers[found], enough))
+        found = _passing(kmers, valid, sieve)
         values = [kmers[found], letters.offsets(found), forward[found]]
         if flanks:
+            # Bits for A, C, G, T and no base, as read forward and then as read backward.
             before = np.array([1, 2, 4, 8, 0, 128, 64, 32, 16, 0], np.int32)
             after = np.array([16, 32, 64, 128, 0, 8, 4, 2, 1, 0], np.int32)
             turned = 5 * ~forward[found]
@@ -157,71 +202,44 @@ def explode_kmer_sites(
         return letters.count(found), values
 
     fields = {"kmer": "bigint", "offset": "bigint", "forward": "boolean"}
-    return generate(rows, {**fields, "flanks": "int"} if flanks else fields, find, within)
-
-
-def canonical_words(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of base codes as canonical letters, and 1, -1 or 0 for kept, turned or palindromic."""
-    forward, backward = recode(words, BASE_LETTERS), recode(other_strand(words), BASE_LETTERS)
-    one, other = (strand.view(f"S{words.shape[1]}").ravel() for strand in (forward, backward))
-    direction = (one < other).astype(np.int8) - (one > other)
-    return np.where(direction[:, None] < 0, backward, forward), direction
+    return generate(rows, {**fields, "flanks": "int"} if flanks else fields, find)
 
 
 def explode_spelled_kmers(rows: DataFrame, k: int) -> DataFrame:
     """Like :func:`explode_kmer_sites` with ``kmer`` as a string, which allows any k."""
 
     def find(letters: Letters):
-        bases = np.append(recode(letters.text, BASE_CODES), np.full(k, 4, np.uint8))
-        found = np.flatnonzero(whole_windows(bases < 4, k))
-        words, direction = canonical_words(sliding_window_view(bases, k)[found])
-        kmers = as_strings(words, np.full(len(found), k))
+        found, kmers, direction = spelled_windows(letters, k)
         return letters.count(found), [kmers, letters.offsets(found), direction >= 0]
 
     return generate(rows, {"kmer": "string", "offset": "bigint", "forward": "boolean"}, find)
 
 
-def explode_peptides(
-    proteins: DataFrame, k: int, alphabet: Sequence[str] = AMINO_ACIDS, sieve: Sieve | None = None
-) -> DataFrame:
-    """One row per window of a protein: ``peptide``, 0-based ``offset`` and the code ``before`` it.
+def peptide_windows(
+    letters: Letters, k: int, alphabet: Sequence[str], sieve: Broadcast | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text position of each window of a protein, its peptide, and the code before it.
 
-    Each entry of ``alphabet`` is a group of residues that count as the same letter. ``before`` is
-    -1 where no letter of the alphabet precedes the window.
+    Each entry of ``alphabet`` is a group of residues that count as the same letter. The code is -1
+    where no letter of the alphabet precedes the window.
     """
-    table, radix = code_table(alphabet), len(alphabet)
+    codes, radix = recode(letters.text, code_table(alphabet)), len(alphabet)
+    peptides = pack_windows(codes, k, radix)
+    found = _passing(peptides, whole_windows(codes < radix, k), sieve)
+    before = codes[found - 1].astype(np.int32)
+    return found, peptides[found].astype(np.int64), np.where(before == radix, -1, before)
 
-    def find(letters: Letters):
-        codes = recode(letters.text, table)
-        peptides, valid = pack_windows(codes, k, radix), whole_windows(codes < radix, k)
-        found = np.flatnonzero(valid & sieve.passes(peptides) if sieve else valid)
-        before = codes[found - 1].astype(np.int32)
-        before[before == radix] = -1
-        values = [peptides[found].astype(np.int64), letters.offsets(found), before]
-        return letters.count(found), values
 
-    return generate(proteins, {"peptide": "bigint", "offset": "bigint", "before": "int"}, find)
-
-
-def explode_translated_peptides(rows: DataFrame, k: int, sieve: Sieve | None = None) -> DataFrame:
-    """One row per distinct ``peptide`` in the six reading frames of each DNA sequence.
-
-    Peptides are packed as :func:`explode_peptides` packs them by default. None holds a stop.
-    """
-    residue_of_codon, radix = code_table(AMINO_ACIDS)[CODON_LETTERS], len(AMINO_ACIDS)
+def explode_peptides(
+    proteins: DataFrame,
+    k: int,
+    alphabet: Sequence[str] = AMINO_ACIDS,
+    sieve: Broadcast | None = None,
+) -> DataFrame:
+    """One row per window of :func:`peptide_windows`: ``kmer``, 0-based ``offset``, ``before``."""
 
     def find(letters: Letters):
-        bases = recode(letters.text, BASE_CODES)
-        row_at = np.repeat(np.arange(len(letters), dtype=np.int32), letters.lengths + 1)
-        keys, owners = [], []
-        for strand, rows_along in ((bases, row_at), (other_strand(bases), row_at[::-1])):
-            residues = recode(codons(strand), residue_of_codon)
-            for frame in range(3):
-                codes = residues[frame::3].copy()
-                peptides, valid = pack_windows(codes, k, radix), whole_windows(codes < radix, k)
-                found = np.flatnonzero(valid & sieve.passes(peptides) if sieve else valid)
-                keys.append(peptides[found].astype(np.int64))
-                owners.append(rows_along[frame + 3 * found].astype(np.int64))
-        return _distinct_per_row(np.concatenate(keys), np.concatenate(owners), len(letters))
+        found, peptides, before = peptide_windows(letters, k, alphabet, sieve)
+        return letters.count(found), [peptides, letters.offsets(found), before]
 
-    return generate(rows, {"peptide": "bigint"}, find)
+    return generate(proteins, {"kmer": "bigint", "offset": "bigint", "before": "int"}, find)

@@ -80,8 +80,11 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy().reshape(len(lists), width)
 
 
-def slices(batch: pa.RecordBatch, within: Sequence[str]) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, within: Sequence[str] = ()) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows of a handy total length that agree in the ``within`` columns."""
+    # Once the C allocator has freed a block this large, it keeps the slices' working arrays for reuse.
+    # Otherwise it returns them to the system each time, which costs a third of the run time.
+    np.empty(30 * 2**20, np.uint8)
     sizes = pc.fill_null(pc.binary_length(batch["seq"]), 0).to_numpy().astype(np.int64) + 8
     opens_slice = np.diff((np.cumsum(sizes) - sizes) // _SLICE_LETTERS, prepend=-1) != 0
     for name in within:
@@ -93,21 +96,18 @@ def slices(batch: pa.RecordBatch, within: Sequence[str]) -> Iterator[pa.RecordBa
 Generator = Callable[[Letters], tuple[np.ndarray, Sequence[np.ndarray | pa.Array]]]
 
 
-def generate(
-    rows: DataFrame, fields: Mapping[str, str], generator: Generator, within: Sequence[str] = ()
-) -> DataFrame:
+def generate(rows: DataFrame, fields: Mapping[str, str], generator: Generator) -> DataFrame:
     """Replace each ``seq`` by the items that ``generator`` finds in it, one row per item.
 
     The generator returns the number of items in each sequence, and one array per entry of
     ``fields`` (name to SQL type) with the items in sequence order. Other columns are carried along.
-    Sequences that differ in the ``within`` columns are never shown to the generator together.
     """
     carried = [(name, kind) for name, kind in rows.dtypes if name != "seq"]
     names = list(fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, within):
+            for part in slices(batch):
                 counts, values = generator(Letters(part["seq"]))
                 ends = np.cumsum(counts)
                 if ends[-1] == 0:
@@ -120,5 +120,5 @@ def generate(
 
     item_type = ", ".join(f"{name}: {kind}" for name, kind in fields.items())
     schema = [f"{name} {kind}" for name, kind in carried] + [f"items array<struct<{item_type}>>"]
-    listed = (rows.sortWithinPartitions(*within) if within else rows).mapInArrow(run, ", ".join(schema))
+    listed = rows.mapInArrow(run, ", ".join(schema))
     return listed.selectExpr(*(name for name, _ in carried), "inline(items)")

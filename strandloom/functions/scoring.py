@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -50,6 +52,8 @@ def _substitution_scores() -> np.ndarray:
 
 RESIDUE_CODES = code_table(AMINO_ACIDS)
 SUBSTITUTION_SCORES = _substitution_scores()
+# Residues of every diagonal that are fetched and scored together.
+_STEPS = 32
 
 
 @dataclass(frozen=True)
@@ -63,10 +67,9 @@ class ScoreStatistics:
         shift, unit = double(math.log(self.scale)), double(math.log(2))
         return f"(({double(self.decay)} * {score} - ({shift})) / {unit})"
 
-    def score_needed(self, search_space: str, max_evalue: float) -> str:
-        """SQL for a raw score below which the e-value is certain to be too high."""
-        odds = f"{double(self.scale / max_evalue)} * {search_space}"
-        return f"CAST(floor(ln({odds}) / {double(self.decay)}) AS int)"
+    def score_needed(self, search_space: int, max_evalue: float) -> int:
+        """A raw score below which the e-value is too high in this or any larger search space."""
+        return math.floor(math.log(self.scale * max(search_space, 1) / max_evalue) / self.decay)
 
 
 UNGAPPED = ScoreStatistics(decay=0.3176, scale=0.134)
@@ -85,58 +88,84 @@ def mismatch_count(one: str, other: str) -> Column:
     return F.arrow_udf(count, "bigint")(one, other)
 
 
-def _best_runs(
-    query: np.ndarray, target: np.ndarray, q_from: np.ndarray, t_from: np.ndarray, size: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Score, first step and last step of the highest-scoring run on each diagonal.
+class Diagonals:
+    """Pairs of a query and a target protein laid side by side at ``shifts``.
 
-    All diagonals advance together, longest first. A run is one integer of three fields (score,
-    start and end counted down), so a plain maximum prefers the earliest and then the shortest run.
+    A shift is the offset in the target minus the offset in the query.
     """
-    top = (1 << 20) - 1
-    order = np.argsort(-size)
-    q_from, t_from = q_from[order], t_from[order]
-    matrix_rows = query.astype(np.uint16) * len(SUBSTITUTION_SCORES)
-    gains = SUBSTITUTION_SCORES.ravel() << 40
-    run = np.full(len(size), -1 << 62)
-    best = run.copy()
-    unfinished = np.searchsorted(-size[order], -np.arange(size.max()))
-    for step, count in enumerate(unfinished.tolist()):
-        cells = matrix_rows[step:].take(q_from[:count]) + target[step:].take(t_from[:count])
-        run = np.maximum(run[:count], (top - step) << 20 | top) + gains.take(cells)
-        np.maximum(best[:count], run - step, out=best[:count])
-    best[order] = best.copy()
-    return best >> 40, top - (best >> 20 & top), top - (best & top)
-
-
-def best_segment(query: str, target: str, diagonal: str, min_score: str) -> Column:
+
+    def __init__(
+        self, q: Letters, queries: np.ndarray, t: Letters, targets: np.ndarray, shifts: np.ndarray
+    ):
+        self.q_skip, t_skip = np.maximum(-shifts, 0), np.maximum(shifts, 0)
+        self._q_text, self._q_from = q.text, q.starts[queries] + self.q_skip
+        self._t_text, self._t_from = t.text, t.starts[targets] + t_skip
+        left = np.minimum(q.starts[queries + 1] - self._q_from, t.starts[targets + 1] - self._t_from)
+        self._sizes = left - 1
+
+    def _score_rows(self, order: np.ndarray) -> Iterator[np.ndarray]:
+        """Step by step, the scores of those diagonals in ``order``, longest first, that go on."""
+        query, target = (
+            sliding_window_view(np.pad(recode(text, RESIDUE_CODES), (0, _STEPS)), _STEPS)
+            for text in (self._q_text, self._t_text)
+        )
+        q_from, t_from, sizes = self._q_from[order], self._t_from[order], self._sizes[order]
+        going_on = np.searchsorted(-sizes, -np.arange(sizes.max(initial=0))).tolist()
+        scores = SUBSTITUTION_SCORES.astype(np.int8)
+        for step in range(0, len(going_on), _STEPS):
+            count = going_on[step]
+            cells = np.multiply(query[q_from[:count] + step], len(scores), dtype=np.uint16)
+            cells += target[t_from[:count] + step]
+            block = np.ascontiguousarray(scores.take(cells).T)
+            yield from (row[:count] for row, count in zip(block, going_on[step : step + _STEPS]))
+
+    def best_scores(self) -> np.ndarray:
+        """The highest score of a gapless segment on each diagonal, or 0."""
+        order = np.argsort(-self._sizes)
+        run, best = np.zeros((2, len(order)), np.int32)
+        for row in self._score_rows(order):
+            run = np.maximum(run[: len(row)] + row, 0)
+            np.maximum(best[: len(row)], run, out=best[: len(row)])
+        best[order] = best.copy()
+        return best
+
+    def best_segments(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Score, first step and length of the highest-scoring segment on each diagonal.
+
+        A run is one integer of three fields: its score, then its start and its end counted down.
+        A plain maximum so prefers the earliest and then the shortest among equal runs.
+        """
+        top = (1 << 20) - 1
+        order = np.argsort(-self._sizes)
+        run, best = np.full((2, len(order)), -1 << 62)
+        for step, row in enumerate(self._score_rows(order)):
+            run = np.maximum(run[: len(row)], (top - step) << 20 | top) + (row.astype(int) << 40)
+            np.maximum(best[: len(row)], run - step, out=best[: len(row)])
+        best[order] = best.copy()
+        first, last = top - (best >> 20 & top), top - (best & top)
+        return best >> 40, first, last - first + 1
+
+    def identical(self, first: np.ndarray, length: np.ndarray) -> np.ndarray:
+        """The number of identical residues in a segment of each diagonal."""
+        query = self._q_text[ranges(self._q_from + first, length)]
+        same = query == self._t_text[ranges(self._t_from + first, length)]
+        return np.add.reduceat(same, np.cumsum(length) - length, dtype=int)
+
+
+def best_segment(query: str, target: str, diagonal: str) -> Column:
     """The best gapless segment of two proteins on ``diagonal`` (target minus query offset).
 
-    Gives ``score``, 1-based ``qstart``, ``aln_length`` and the count of ``identical`` residues, or
-    null if the score is below ``min_score``.
+    Gives ``score``, 1-based ``qstart``, ``aln_length`` and the count of ``identical`` residues.
     """
+    names = ("score", "qstart", "aln_length", "identical")
 
-    def align(
-        queries: pa.Array, targets: pa.Array, diagonals: pa.Array, min_scores: pa.Array
-    ) -> pa.Array:
-        q, t, shift = Letters(queries), Letters(targets), diagonals.to_numpy()
-        q_skip, t_skip = np.maximum(-shift, 0), np.maximum(shift, 0)
-        q_from, t_from = q.starts[:-1] + q_skip, t.starts[:-1] + t_skip
-        size = np.minimum(q.lengths - q_skip, t.lengths - t_skip)
-        q_codes, t_codes = recode(q.text, RESIDUE_CODES), recode(t.text, RESIDUE_CODES)
-        score, first, last = _best_runs(q_codes, t_codes, q_from, t_from, size)
-
-        too_low = score < min_scores.to_numpy()
-        length = np.where(too_low, 0, last - first + 1)
-        same = q.text[ranges(q_from + first, length)] == t.text[ranges(t_from + first, length)]
-        identical = np.bincount(np.repeat(np.arange(len(q)), length)[same], minlength=len(q))
-        values = (score, q_skip + first + 1, length, identical)
-        return pa.StructArray.from_arrays(
-            [value.astype(np.int32) for value in values],
-            ["score", "qstart", "aln_length", "identical"],
-            mask=pa.array(too_low),
-        )
+    def align(queries: pa.Array, targets: pa.Array, shifts: pa.Array) -> pa.Array:
+        rows = np.arange(len(shifts))
+        diagonals = Diagonals(Letters(queries), rows, Letters(targets), rows, shifts.to_numpy())
+        score, first, length = diagonals.best_segments()
+        values = (score, diagonals.q_skip + first + 1, length, diagonals.identical(first, length))
+        return pa.StructArray.from_arrays([value.astype(np.int32) for value in values], names)
 
-    result = "struct<score: int, qstart: int, aln_length: int, identical: int>"
+    result = f"struct<{', '.join(f'{name}: int' for name in names)}>"
     # Marked so that a filter on the result cannot make Spark compute it a second time.
-    return F.arrow_udf(align, result).asNondeterministic()(query, target, diagonal, min_score)
+    return F.arrow_udf(align, result).asNondeterministic()(query, target, diagonal)

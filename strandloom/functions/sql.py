@@ -23,6 +23,11 @@ def quoted_list(values: Iterable[str]) -> str:
     return ", ".join(map(quoted, values))
 
 
+def string_array(values: Iterable[str]) -> str:
+    """An array literal that has the type ``array<string>`` even when it is empty."""
+    return f"CAST(array({quoted_list(values)}) AS array<string>)"
+
+
 def double(value: float) -> str:
     """A double literal. A bare ``0.01`` would be a decimal and follow other arithmetic."""
     return f"{float(value)!r}D"

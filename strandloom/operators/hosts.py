@@ -17,18 +17,33 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from strandloom.functions.kmers import explode_kmer_sites, tile_sequences
-from strandloom.functions.sieve import build_sieve
-from strandloom.functions.sql import exprs, quoted_list
+from strandloom.functions.sql import exprs, quoted_list, string_array
+from strandloom.operators.kmer_lookup import KmerIndex
 from strandloom.operators.reads import split_mates
 from strandloom.runtime.limits import lookup_side
 from strandloom.runtime.parallel import spread
-from strandloom.runtime.scratch import discard, materialize_counting
+from strandloom.runtime.scratch import materialize_counting
 from strandloom.schemas import PAIR, READ
 from strandloom.settings import DEFAULTS
+from strandloom.sources.study import of_database
 
 KEPT = "kept"
 
 
+class HostIndex(KmerIndex):
+    """The distinct k-mers of the reference databases named in ``hosts``, and their flanks."""
+
+    def __init__(self, ref_seqs: DataFrame, hosts: Sequence[str] = DEFAULTS.hosts, k: int = 21):
+        genomes = of_database(ref_seqs, *hosts).selectExpr(
+            f"int(array_position({string_array(hosts)}, db_name)) AS host_no", "ref_id", "seq"
+        )
+        self.k, self.hosts = k, hosts
+        # Tiles overlap by a whole k-mer, so that each site shows both its flanks in some tile.
+        self.sites = explode_kmer_sites(spread(tile_sequences(genomes, k + 1)), k, flanks=True)
+        seen = self.sites.groupBy("kmer", "host_no").agg(*exprs("bit_or(flanks) AS seen_flanks"))
+        super().__init__(seen)
+
+
 def _on_one_diagonal(doubtful: DataFrame, seeds: int, sites: DataFrame) -> DataFrame:
     """The mates among ``doubtful`` with two lone windows that agree at one offset."""
     windows = doubtful.selectExpr(*READ, "host_no", "inline(lone)")
@@ -44,47 +59,34 @@ def _on_one_diagonal(doubtful: DataFrame, seeds: int, sites: DataFrame) -> DataF
     )
 
 
-def host_pairs(
-    pairs: DataFrame, ref_seqs: DataFrame, hosts: Sequence[str] = DEFAULTS.hosts, k: int = 21
-) -> DataFrame:
-    """The pairs with a mate that matches a host. ``fate`` is the first such database in ``hosts``."""
-    names = f"CAST(array({quoted_list(hosts)}) AS array<string>)"
-    genomes = ref_seqs.where(f"array_contains({names}, db_name)").selectExpr(
-        f"CAST(array_position({names}, db_name) AS int) AS host_no", "ref_id", "seq"
-    )
-    sites = explode_kmer_sites(spread(tile_sequences(genomes, k + 1)), k, flanks=True)
-    index, size = materialize_counting(
-        sites.groupBy("kmer", "host_no").agg(*exprs("bit_or(flanks) AS seen_flanks"))
-    )
-
+def host_pairs(pairs: DataFrame, index: HostIndex) -> DataFrame:
+    """The pairs with a mate that matches a host. ``fate`` is the first of the hosts to match."""
     mates = split_mates(spread(pairs.select(*PAIR, "seq1", "seq2")), ["seq"])
     lone = "if((flanks & seen_flanks) = 0, struct(kmer, offset, forward), NULL)"
     evidence, lone_seeds = materialize_counting(
-        explode_kmer_sites(mates, k, build_sieve(index, size), flanks=True)
-        .join(lookup_side(index, size), "kmer")
+        explode_kmer_sites(mates, index.k, index.sieve, flanks=True)
+        .join(index.join_side, "kmer")
         .selectExpr(*READ, "host_no", f"{lone} AS seed")
+        .distinct()
         .groupBy(*READ, "host_no")
         .agg(*exprs("bool_or(seed IS NULL) AS matched", "collect_list(seed) AS lone"))
         .where("matched OR size(lone) >= 2"),
         "sum(if(matched, 0, size(lone)))",
     )
-    discard(index)
-
     matches = evidence.where("matched").select(*PAIR, "host_no")
     if lone_seeds:
-        confirmed = _on_one_diagonal(evidence.where("NOT matched"), lone_seeds, sites)
+        confirmed = _on_one_diagonal(evidence.where("NOT matched"), lone_seeds, index.sites)
         matches = matches.union(confirmed.select(*PAIR, "host_no"))
-    return matches.groupBy(*PAIR).agg(*exprs(f"element_at({names}, min(host_no)) AS fate"))
+    first_host = f"element_at({string_array(index.hosts)}, min(host_no)) AS fate"
+    return matches.groupBy(*PAIR).agg(*exprs(first_host))
 
 
-def deplete_hosts(
-    pairs: DataFrame, ref_seqs: DataFrame, hosts: Sequence[str] = DEFAULTS.hosts
-) -> DataFrame:
-    """Add ``fate`` to each pair: the first database in ``hosts`` that it matches, or ``kept``.
+def deplete_hosts(pairs: DataFrame, index: HostIndex) -> DataFrame:
+    """Add ``fate`` to each pair: the first of the hosts that it matches, or ``kept``.
 
     ``pairs`` is scanned twice, so pass a stored table.
     """
-    removed, count = materialize_counting(host_pairs(pairs, ref_seqs, hosts))
+    removed, count = materialize_counting(host_pairs(pairs, index))
     judged = pairs.join(lookup_side(removed, count), PAIR, "left")
     return judged.selectExpr(*pairs.columns, f"coalesce(fate, '{KEPT}') AS fate")
 

@@ -115,9 +115,16 @@ def judge_reads(raw_reads: DataFrame, rules: ReadFilter = DEFAULTS.reads) -> Dat
 def pair_mates(
     reads: DataFrame, columns: Sequence[str] = ("seq", "qual"), key: Sequence[str] = PAIR
 ) -> DataFrame:
-    """One row per pair, with each column twice: ``seq1``, ``seq2``. A missing mate's are null."""
-    sides = (f"max(if(mate = {m}, {name}, NULL)) AS {name}{m}" for m in (1, 2) for name in columns)
-    return reads.groupBy(*key).agg(*exprs(*sides))
+    """One row per pair, with each column twice: ``seq1``, ``seq2``. A missing mate's are null.
+
+    Should a read come in differing versions, one of them is taken whole.
+    """
+    read = f"struct({', '.join(columns)})"
+    return (
+        reads.groupBy(*key)
+        .agg(*exprs(*(f"max(if(mate = {mate}, {read}, NULL)) AS mate{mate}" for mate in (1, 2))))
+        .selectExpr(*key, *(f"mate{mate}.{name} AS {name}{mate}" for mate in (1, 2) for name in columns))
+    )
 
 
 def split_mates(

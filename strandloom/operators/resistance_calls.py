@@ -56,17 +56,42 @@ def with_best_hit(ranked: DataFrame) -> DataFrame:
     return ranked.selectExpr("*", f"{_KIND} AS kind").selectExpr("*", *firsts)
 
 
-def select_calls(
+def best_hit(hits: DataFrame) -> DataFrame:
+    """Each gene's first hit, with its ``kind``: ``resistance``, ``wild_type`` or ``background``."""
+    return first_row(hits, QUERY, "line_no").selectExpr("*", f"{_KIND} AS kind")
+
+
+def arg_candidates(hits: DataFrame, examined: int = HITS_EXAMINED) -> DataFrame:
+    """The examined hits of genes that have a resistance hit and no wild type in first place."""
+    has_resistance = f"bool_or(kind = 'resistance') OVER (PARTITION BY {', '.join(QUERY)})"
+    return (
+        with_best_hit(first_n_hits(hits, examined))
+        .selectExpr("*", f"{has_resistance} AS has_resistance")
+        .where("has_resistance AND best_kind != 'wild_type'")
+        .selectExpr(*hits.columns, "hit_rank", "kind")
+    )
+
+
+def _earliest(hits: DataFrame, condition: str, examined: int) -> DataFrame:
+    return first_row(with_best_hit(first_n_hits(hits, examined)).where(condition), QUERY, "line_no")
+
+
+def rescue_near_best(
     hits: DataFrame, window: float = DEFAULTS.rescue_window, examined: int = HITS_EXAMINED
 ) -> DataFrame:
-    """The chosen hit of each called gene, with ``rescued``, ``contig_id`` and ``aro_id``.
+    """Where a background protein comes first, the earliest resistance hit that is close enough.
 
-    A hit is rescued if its identity and bit score are both within the share ``window`` of those of
-    the background protein in first place.
+    Its identity and bit score are both within the share ``window`` of ``best_pident`` and
+    ``best_bitscore``, those of the first hit.
     """
-    compared = with_best_hit(first_n_hits(hits, examined))
-    eligible = compared.where(f"{_IS_DIRECT} OR {_can_rescue(double(window))}")
-    return first_row(eligible, QUERY, "line_no").selectExpr(
+    return _earliest(hits, _can_rescue(double(window)), examined).drop("kind", "best_kind")
+
+
+def select_calls(
+    hits: DataFrame, window: float = DEFAULTS.rescue_window, examined: int = HITS_EXAMINED
+) -> DataFrame:
+    """Resistance hits in first place together with ``rescued`` ones, with contig and ontology id."""
+    return _earliest(hits, f"{_IS_DIRECT} OR {_can_rescue(double(window))}", examined).selectExpr(
         *hits.columns,
         "hit_rank > 1 AS rescued",
         f"{contig_of_gene('query_id')} AS contig_id",

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from strandloom.functions.sql import exprs, listed_items, quoted_list
+from strandloom.functions.sql import exprs, listed_items, string_array
 from strandloom.schemas import CONTIG
 
 # Terms become the columns of a file, so a vocabulary beyond this size is refused.
@@ -79,8 +79,7 @@ def args_by_taxon(
 
 def class_cells(profiles: DataFrame, classes: list[str]) -> DataFrame:
     """One row per profile and listed ``drug_class``, with ``class_args`` 0 where it has none."""
-    listed = f"CAST(array({quoted_list(classes)}) AS array<string>)"
-    return profiles.selectExpr("*", f"explode({listed}) AS drug_class").selectExpr(
+    return profiles.selectExpr("*", f"explode({string_array(classes)}) AS drug_class").selectExpr(
         "* EXCEPT (counts)", "coalesce(counts[drug_class], 0) AS class_args"
     )
 

@@ -14,21 +14,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from strandloom.functions.alphabets import BASE_CODES, recode
-from strandloom.functions.kmers import (
-    canonical_kmers,
-    explode_kmers,
-    scramble,
-    sorted_distinct,
-    tile_sequences,
-)
+from strandloom.functions.kmers import dna_kmers, explode_kmers, sorted_distinct, tile_sequences
 from strandloom.functions.letters import Letters, as_lists, slices
-from strandloom.functions.sieve import build_sieve
 from strandloom.functions.sql import double, exprs
+from strandloom.operators.kmer_lookup import KmerIndex
 from strandloom.operators.ordering import sample_pairs
-from strandloom.runtime.limits import lookup_side
 from strandloom.runtime.parallel import spread
-from strandloom.runtime.scratch import materialize, materialize_counting
+from strandloom.runtime.scratch import materialize
 
 # Partial sketches of this many tasks are merged first, so that no task gets those of all tasks.
 _FAN_IN = 512
@@ -76,8 +68,8 @@ def sketch_kmers(sequences: DataFrame, by: str, k: int, size: int) -> DataFrame:
         windows: Counter[str] = Counter()
         for batch in batches:
             for part in slices(batch.sort_by(by), [by]):
-                kmers, _, valid = canonical_kmers(recode(Letters(part["seq"]).text, BASE_CODES), k)
-                name, hashes = part[by][0].as_py(), scramble(kmers[valid])
+                name = part[by][0].as_py()
+                _, (hashes,) = dna_kmers(k, hashed=True)(Letters(part["seq"]), None)
                 windows[name] += len(hashes)
                 sketches.setdefault(name, _Smallest(size)).add(hashes)
         return (_sketch_row(name, count, sketches[name]) for name, count in (+windows).items())
@@ -158,15 +150,15 @@ def screen_genomes(
     Only the genomes are sketched; every k-mer of the contigs is looked up. The standard error is
     at most ``0.5 / sqrt(size)``.
     """
-    probes, count = materialize_counting(
+    probes = KmerIndex(
         sketch_kmers(genomes, "ref_id", k, size).selectExpr(
             "ref_id", "size(hashes) AS probes", "explode(hashes) AS kmer"
         )
     )
     sequences = spread(contigs.select("sample_name", "seq"))
     return (
-        explode_kmers(sequences, k, build_sieve(probes, count), hashed=True)
-        .join(lookup_side(probes, count), "kmer")
+        explode_kmers(sequences, dna_kmers(k, hashed=True), probes.sieve)
+        .join(probes.join_side, "kmer")
         .groupBy("sample_name", "ref_id", "probes")
         .agg(*exprs("count(DISTINCT kmer) / probes AS containment"))
         .where(f"containment >= {double(min_containment)}")

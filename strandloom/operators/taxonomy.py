@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from strandloom.functions.identifiers import header_length
 from strandloom.functions.sql import exprs, quoted_list
+from strandloom.operators.ordering import first_row
 from strandloom.runtime.scratch import discard, materialize_counting
 from strandloom.schemas import CONTIG
 
@@ -131,6 +132,11 @@ def _contig_calls(calls: DataFrame) -> DataFrame:
     return named.selectExpr("sample_name", "seq_id AS contig_id", "taxid")
 
 
+def _with_lengths(named: DataFrame, contigs: DataFrame) -> DataFrame:
+    lengths = contigs.selectExpr(*CONTIG, f"{header_length('header_line')} AS contig_len")
+    return named.join(lengths, CONTIG, "left").select(*CONTIG, "contig_len", "taxon_level", "classification")
+
+
 def contig_taxa(
     calls: DataFrame, paths: DataFrame, contigs: DataFrame, climb: bool = False
 ) -> DataFrame:
@@ -145,13 +151,16 @@ def contig_taxa(
         .where("taxon.rank IN ('species', 'genus')")
         .selectExpr("taxid", "taxon.rank AS taxon_level", "taxon.name AS classification")
     )
-    lengths = contigs.selectExpr(*CONTIG, f"{header_length('header_line')} AS contig_len")
-    return (
-        _contig_calls(calls)
-        .join(names, "taxid")
-        .join(lengths, CONTIG, "left")
-        .select(*CONTIG, "contig_len", "taxon_level", "classification")
+    return _with_lengths(_contig_calls(calls).join(names, "taxid"), contigs)
+
+
+def contig_taxa_from_abundance(calls: DataFrame, abundance: DataFrame, contigs: DataFrame) -> DataFrame:
+    """:func:`contig_taxa` without a taxonomy, from each sample's species and genus abundance rows."""
+    listed = abundance.where("taxon_rank IN ('species', 'genus')").selectExpr(
+        "sample_name", "taxid", "taxon_rank AS taxon_level", "taxon_name AS classification"
     )
+    names = first_row(listed, ["sample_name", "taxid"], "taxon_level = 'genus'")
+    return _with_lengths(_contig_calls(calls).join(names, ["sample_name", "taxid"]), contigs)
 
 
 def contig_organisms(calls: DataFrame, paths: DataFrame, ranks: Sequence[str]) -> DataFrame:

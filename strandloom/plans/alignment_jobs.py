@@ -10,7 +10,7 @@ from strandloom.functions.sql import exprs
 from strandloom.operators import alignments, coverage, mapping
 from strandloom.operators.reads import pair_mates
 from strandloom.plans import inputs
-from strandloom.runtime.scratch import materialize
+from strandloom.runtime.scratch import frees_scratch, materialize
 from strandloom.schemas import READ, SAMPLE
 from strandloom.sinks.outputs import write_outputs
 from strandloom.sinks.sequences import write_fastq, write_sam
@@ -18,6 +18,7 @@ from strandloom.sinks.summary_files import depth_files, write_overview
 from strandloom.sources.study import Study, of_database
 
 
+@frees_scratch
 def map_reads_to_assembly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Place every host-free read on its own sample's contigs.
 
@@ -36,6 +37,7 @@ def map_reads_to_assembly(spark: SparkSession, data_dir: str, out_dir: str | Non
     return mapped.selectExpr(*READ, "flag", "contig_id", "strand", "pos", "seeds", "mismatches")
 
 
+@frees_scratch
 def extract_unmapped_pairs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The reads that existing host and human alignments left unmapped together with their mate.
 
@@ -54,21 +56,25 @@ def extract_unmapped_pairs(spark: SparkSession, data_dir: str, out_dir: str | No
     return reads
 
 
+@frees_scratch
 def mapped_read_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mapped alignment records per sample and database."""
     return alignments.mapped_read_count(Study(spark, data_dir).alignments)
 
 
+@frees_scratch
 def approx_insert_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5th, 50th and 95th percentile of each library's fragment lengths."""
     return alignments.insert_sizes(inputs.assembly_alignments(Study(spark, data_dir)))
 
 
+@frees_scratch
 def depth_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Intervals of constant read depth along each contig."""
     return coverage.depth_runs(inputs.assembly_alignments(Study(spark, data_dir)))
 
 
+@frees_scratch
 def contig_depth(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each contig's mean depth and variance. Writes the depth tables that binners take."""
     depth = materialize(inputs.depth(Study(spark, data_dir)))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strandloom.operators import assembly, bins, composition, contigs, sketches, summaries
 from strandloom.plans import inputs
-from strandloom.runtime.scratch import materialize
+from strandloom.runtime.scratch import frees_scratch, materialize
 from strandloom.sinks.outputs import write_outputs
 from strandloom.sinks.sequences import write_fasta
 from strandloom.sinks.summary_files import assembly_summary_files, write_overview
@@ -27,18 +27,21 @@ def _deliver(assembled: DataFrame, out_dir: str | None) -> DataFrame:
     return assembled.drop("header_line")
 
 
+@frees_scratch
 def assemble_contigs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Assemble each sample's host-free reads with 31-mers. Writes gzip FASTA and size figures."""
     pairs = inputs.host_free_pairs(Study(spark, data_dir))
     return _deliver(assembly.assemble_unitigs(pairs), out_dir)
 
 
+@frees_scratch
 def assemble_multi_k(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Assemble longer contigs with a rising k and graph cleaning. Writes the same files."""
     pairs = inputs.host_free_pairs(Study(spark, data_dir))
     return _deliver(assembly.assemble_multi_k(pairs), out_dir)
 
 
+@frees_scratch
 def ingest_fasta(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the assemblies as gzip FASTA, and list what the files hold with its header fields.
 
@@ -51,11 +54,13 @@ def ingest_fasta(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return contigs.contig_header_fields(records)
 
 
+@frees_scratch
 def assembly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contig count, size, longest, mean and N50 of each assembly, from its sequences."""
     return contigs.assembly_stats(Study(spark, data_dir).contigs)
 
 
+@frees_scratch
 def assembly_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each assembly according to an earlier run's logs. Written as CSV, with a display copy."""
     study = Study(spark, data_dir)
@@ -72,6 +77,7 @@ def assembly_summary(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return summary
 
 
+@frees_scratch
 def contig_overlap_graph(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The assembly graph: contigs whose ends overlap exactly. Also written as TSV per sample."""
     edges = contigs.contig_overlap_graph(Study(spark, data_dir).contigs)
@@ -79,27 +85,32 @@ def contig_overlap_graph(spark: SparkSession, data_dir: str, out_dir: str | None
     return edges
 
 
+@frees_scratch
 def assembly_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The connected piece of the assembly graph that each contig lies in, and circular contigs."""
     return contigs.assembly_graph_components(Study(spark, data_dir).contigs)
 
 
+@frees_scratch
 def tetramer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 4-mer composition of every contig that is long enough for binning."""
     return composition.tetramer_profile(composition.contig_profiles(Study(spark, data_dir).contigs))
 
 
+@frees_scratch
 def approx_composition_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each long contig's five most similar contigs by composition, within its sample."""
     profiles = composition.contig_profiles(Study(spark, data_dir).contigs)
     return composition.composition_neighbors(profiles)
 
 
+@frees_scratch
 def approx_sample_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much sequence every two assemblies share, to spot swapped or contaminated samples."""
     return sketches.sample_similarity(Study(spark, data_dir).contigs)
 
 
+@frees_scratch
 def approx_genome_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reference genomes of which each assembly holds at least a fifth."""
     study = Study(spark, data_dir)

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from strandloom.operators import bin_scores, bins, composition, consensus, genomes, graph_binning
 from strandloom.plans import inputs
 from strandloom.runtime.parallel import concurrently
-from strandloom.runtime.scratch import materialize
+from strandloom.runtime.scratch import frees_scratch, materialize
 from strandloom.schemas import CONTIG
-from strandloom.settings import DEFAULTS, Binning
+from strandloom.settings import DEFAULTS, Settings
 from strandloom.sinks import bin_files
 from strandloom.sinks.outputs import write_outputs
 from strandloom.sinks.tables import write_table
@@ -20,6 +20,7 @@ from strandloom.sources.sequences import scan_bin_fasta
 from strandloom.sources.study import Study, of_database
 
 
+@frees_scratch
 def import_binnings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One checked table of the bins that outside binners proposed.
 
@@ -37,18 +38,20 @@ def import_binnings(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return members
 
 
+@frees_scratch
 def bin_by_composition(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Binning = DEFAULTS.binning
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Bins of contigs with similar 4-mer composition and depth. Also written as TSV."""
     study = Study(spark, data_dir)
-    members = composition.bin_by_composition(study.contigs, inputs.depth(study), rules)
+    members = composition.bin_by_composition(study.contigs, inputs.depth(study), settings.binning)
     write_outputs(spark, out_dir, {"contig_to_bin": partial(bin_files.write_contig_to_bin, members)})
     return members.select(*CONTIG, "bin_id", "bin_size")
 
 
+@frees_scratch
 def bin_by_graph(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Binning = DEFAULTS.binning
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Bins grown along the assembly graph from a single-copy marker. Also written as TSV."""
     study = Study(spark, data_dir)
@@ -58,16 +61,18 @@ def bin_by_graph(
         lambda: materialize(inputs.markers(study)),
         lambda: bin_scores.marker_set_sizes(study.ref_seqs),
     )
-    members = materialize(graph_binning.bin_by_graph(study.contigs, depth, markers, set_sizes, rules))
+    members = materialize(graph_binning.bin_by_graph(study.contigs, depth, markers, set_sizes, settings.binning))
     write_outputs(spark, out_dir, {"contig_to_bin": partial(bin_files.write_contig_to_bin, members)})
     return members.select(*CONTIG, "bin_id", "joined_round", "bin_size")
 
 
+@frees_scratch
 def score_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single-copy marker score of every candidate bin."""
     return bin_scores.score_bins(*inputs.bins_with_markers(Study(spark, data_dir)))
 
 
+@frees_scratch
 def consensus_bins(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The best non-overlapping bins among the candidates.
 
@@ -80,11 +85,13 @@ def consensus_bins(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return chosen.drop("contig_len")
 
 
+@frees_scratch
 def binner_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the other binner reproduces each candidate bin."""
     return bins.binner_agreement(inputs.candidate_bins(Study(spark, data_dir)))
 
 
+@frees_scratch
 def bin_quality(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Completeness, contamination and genome figures of every candidate. Also written as TSV."""
     study = Study(spark, data_dir)
@@ -94,6 +101,7 @@ def bin_quality(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return quality
 
 
+@frees_scratch
 def classify_bins(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each candidate's closest reference genome and species. Also written as TSV."""
     study = Study(spark, data_dir)
@@ -104,6 +112,7 @@ def classify_bins(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return named
 
 
+@frees_scratch
 def bin_abundance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of its sample's community each candidate bin stands for."""
     study = Study(spark, data_dir)
@@ -111,6 +120,7 @@ def bin_abundance(spark: SparkSession, data_dir: str) -> DataFrame:
     return bins.bin_abundance(members, inputs.assembly_alignments(study), inputs.depth(study))
 
 
+@frees_scratch
 def bin_taxon_purity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each candidate's contigs were classified to one genus, to spot mixed bins."""
     study = Study(spark, data_dir)
@@ -120,6 +130,7 @@ def bin_taxon_purity(spark: SparkSession, data_dir: str) -> DataFrame:
     return bins.bin_taxon_purity(members, genera)
 
 
+@frees_scratch
 def bin_taxonomy(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The genome classifications that the manifests list, stacked. Also written as CSV."""
     taxonomy = materialize(bin_taxonomy_reports(Study(spark, data_dir).tool_reports))
@@ -127,6 +138,7 @@ def bin_taxonomy(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return taxonomy
 
 
+@frees_scratch
 def bin_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One row per bin from the score, quality and taxonomy reports. Writes bin and MAG summaries."""
     summary = materialize(bins.reported_bins(Study(spark, data_dir).tool_reports))
@@ -134,6 +146,14 @@ def bin_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return summary
 
 
+@frees_scratch
+def select_mags(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The reported bins that are complete and clean enough to count as genomes."""
+    reported = bins.reported_bins(Study(spark, data_dir).tool_reports, settings.mags)
+    return bins.select_mags(reported).drop("is_mag")
+
+
+@frees_scratch
 def export_bin_fasta(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every reported bin as a gzip FASTA file, MAGs apart, and list what the files hold."""
     study = Study(spark, data_dir)

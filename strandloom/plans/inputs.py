@@ -9,16 +9,23 @@ from strandloom.operators.bin_scores import SetSizes, marker_set_sizes
 from strandloom.operators.contigs import contig_lengths
 from strandloom.operators.resistance_calls import annotate_args
 from strandloom.runtime.parallel import concurrently
-from strandloom.runtime.scratch import discard, materialize
+from strandloom.runtime.scratch import materialize
+from strandloom.settings import DEFAULTS, Settings
 from strandloom.sources.study import Study, of_database
 
 
+def pair_fates(study: Study, settings: Settings = DEFAULTS) -> DataFrame:
+    """The cleaned read pairs with their ``fate`` in the host filters. Cheap to scan again."""
+    cleaned, index = concurrently(
+        study.spark,
+        lambda: materialize(reads.clean_pairs(study.raw_reads, settings.reads)),
+        lambda: hosts.HostIndex(study.ref_seqs, settings.hosts),
+    )
+    return hosts.deplete_hosts(cleaned, index)
+
+
 def host_free_pairs(study: Study) -> DataFrame:
-    """A stored table of the cleaned read pairs that match no host."""
-    cleaned = materialize(reads.clean_pairs(study.raw_reads))
-    kept = materialize(hosts.host_free(hosts.deplete_hosts(cleaned, study.ref_seqs)))
-    discard(cleaned)
-    return kept
+    return hosts.host_free(pair_fates(study))
 
 
 def assembly_alignments(study: Study) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strandloom.operators.resistance_counts import TAXON_COLUMNS, nonzero_class_cells
 from strandloom.plans import inputs
-from strandloom.runtime.scratch import output_folder
+from strandloom.runtime.scratch import frees_scratch, output_folder
 from strandloom.schemas import BIN, CONTIG
 from strandloom.settings import DEFAULTS, Settings
 from strandloom.sources.study import Study
@@ -18,6 +18,7 @@ def _project(spark: SparkSession, out_dir: str | None, settings: Settings) -> Pr
     return Project(spark, output_folder(spark, out_dir), settings)
 
 
+@frees_scratch
 def analyze_project(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -26,6 +27,7 @@ def analyze_project(
     return from_reads.analyze_project(project, study.sample_sheet, study.raw_reads, study.references)
 
 
+@frees_scratch
 def summarize_tool_results(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -34,6 +36,7 @@ def summarize_tool_results(
     return from_tool_results.summarize_tool_results(project, Study(spark, data_dir))
 
 
+@frees_scratch
 def resistance_from_contigs(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -44,6 +47,7 @@ def resistance_from_contigs(
     return cells.selectExpr(*CONTIG, "drug_class", *TAXON_COLUMNS, "args", "class_args")
 
 
+@frees_scratch
 def recover_genomes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

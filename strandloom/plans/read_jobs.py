@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strandloom.operators import hosts as host_filter
-from strandloom.operators import kmer_counts, read_quality, reads, sketches, summaries
-from strandloom.runtime.scratch import materialize
+from strandloom.operators import hosts, kmer_counts, read_quality, reads, sketches, summaries
+from strandloom.plans import inputs
+from strandloom.runtime.parallel import concurrently
+from strandloom.runtime.scratch import frees_scratch, materialize
 from strandloom.schemas import PAIR, READ
-from strandloom.settings import DEFAULTS, ReadFilter
+from strandloom.settings import DEFAULTS, ReadFilter, Settings
 from strandloom.sinks.outputs import write_outputs
 from strandloom.sinks.sequences import write_fastq
 from strandloom.sinks.summary_files import qc_summary_files, write_overview, write_qc_reports
+from strandloom.sources.logs import scan_run_logs
 from strandloom.sources.study import Study
 
 
@@ -22,14 +23,15 @@ def _judged_reads(spark: SparkSession, data_dir: str, rules: ReadFilter = DEFAUL
     return reads.judge_reads(Study(spark, data_dir).raw_reads, rules)
 
 
+@frees_scratch
 def clean_reads(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: ReadFilter = DEFAULTS.reads
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Trim adapters and poly-G tails, and keep the pairs whose mates both pass the filters.
 
     Writes the pairs as gzip FASTQ and a JSON report per sample.
     """
-    measured = read_quality.measure_reads(_judged_reads(spark, data_dir, rules))
+    measured = read_quality.measure_reads(_judged_reads(spark, data_dir, settings.reads))
     pairs = materialize(reads.judge_pairs(measured, ["seq", "qual", *read_quality.READ_MEASURES]))
     kept = reads.filter_read_pairs(pairs).select(*PAIR, "seq1", "qual1", "seq2", "qual2")
     outputs = {
@@ -40,33 +42,45 @@ def clean_reads(
     return kept
 
 
+@frees_scratch
+def trim_adapters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid read after trimming, also single ones, and whether it passes the filters."""
+    passes = f"verdict = {reads.PASSED} AS passes"
+    return _judged_reads(spark, data_dir).selectExpr(*READ, "seq", "qual", passes).distinct()
+
+
+@frees_scratch
 def deplete_hosts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, hosts: Sequence[str] = DEFAULTS.hosts
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The fate of each cleaned pair: the first of ``hosts`` that it matches, or ``kept``.
+    """The fate of each cleaned pair: the first of ``settings.hosts`` that it matches, or ``kept``.
 
     Writes the kept pairs as gzip FASTQ, and the pairs left after each filter.
     """
-    study = Study(spark, data_dir)
-    cleaned = materialize(reads.clean_pairs(study.raw_reads))
-    fates = host_filter.deplete_hosts(cleaned, study.ref_seqs, hosts)
+    fates = inputs.pair_fates(Study(spark, data_dir), settings)
     outputs = {
-        "filtered_reads": partial(write_fastq, host_filter.host_free(fates)),
-        "surviving_pairs": partial(write_overview, host_filter.surviving_pairs(fates, hosts)),
+        "filtered_reads": partial(write_fastq, hosts.host_free(fates)),
+        "surviving_pairs": partial(write_overview, hosts.surviving_pairs(fates, settings.hosts)),
     }
     write_outputs(spark, out_dir, outputs)
     return fates.select(*PAIR, "fate")
 
 
+@frees_scratch
 def qc_funnel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per sample, the reads lost at each step from raw to host-free. Also written as CSV."""
-    pairs = materialize(reads.judge_pairs(_judged_reads(spark, data_dir), ["seq"]))
-    removed = host_filter.host_pairs(reads.filter_read_pairs(pairs), Study(spark, data_dir).ref_seqs)
+    pairs, index = concurrently(
+        spark,
+        lambda: materialize(reads.judge_pairs(_judged_reads(spark, data_dir), ["seq"])),
+        lambda: hosts.HostIndex(Study(spark, data_dir).ref_seqs),
+    )
+    removed = hosts.host_pairs(reads.filter_read_pairs(pairs), index)
     funnel = materialize(summaries.qc_funnel(pairs, removed))
     write_outputs(spark, out_dir, {"qc_funnel": partial(write_overview, funnel)})
     return funnel
 
 
+@frees_scratch
 def qc_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The read funnel according to an earlier run's logs. Written as CSV, with a display copy."""
     counts = summaries.logged_read_counts(Study(spark, data_dir).run_logs)
@@ -75,32 +89,44 @@ def qc_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     return summary
 
 
+@frees_scratch
+def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every figure in an earlier run's logs as one long table; null marks a log that lacks it."""
+    return scan_run_logs(Study(spark, data_dir).run_logs)
+
+
+@frees_scratch
 def read_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reads, bases, Q30 rate and GC share of each sample before and after cleaning."""
     measured = read_quality.measure_reads(_judged_reads(spark, data_dir))
     return read_quality.read_stats(reads.judge_pairs(measured, read_quality.READ_MEASURES))
 
 
+@frees_scratch
 def position_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality, base composition and adapter content along the read, before and after cleaning."""
     return read_quality.position_profile(_judged_reads(spark, data_dir))
 
 
+@frees_scratch
 def read_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distributions of the cleaned reads' length, GC percentage and mean quality."""
     return read_quality.read_histograms(_judged_reads(spark, data_dir))
 
 
+@frees_scratch
 def duplication_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often identical sequences recur among each sample's cleaned reads, counted exactly."""
     return read_quality.duplication_levels(_judged_reads(spark, data_dir))
 
 
+@frees_scratch
 def overrepresented_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sequences that make up more than 0.1% of a sample's cleaned reads of one mate."""
     return read_quality.overrepresented_sequences(_judged_reads(spark, data_dir))
 
 
+@frees_scratch
 def cohort_qc(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One overview of read survival and duplication under cleaned names. Also written as CSV."""
     overview = materialize(read_quality.cohort_qc(_judged_reads(spark, data_dir)))
@@ -108,11 +134,14 @@ def cohort_qc(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     return overview
 
 
+@frees_scratch
 def kmer_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many distinct 31-mers of the cleaned reads occur once, twice and so on."""
-    return kmer_counts.kmer_spectrum(reads.clean_pairs(Study(spark, data_dir).raw_reads))
+    pairs = reads.judge_pairs(_judged_reads(spark, data_dir), ["seq"])
+    return kmer_counts.kmer_spectrum(reads.filter_read_pairs(pairs))
 
 
+@frees_scratch
 def approx_distinct_kmers(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of each sample's distinct 31-mers, to size its assembly before running it."""
     untrimmed = reads.valid_reads(Study(spark, data_dir).raw_reads).select(*READ, "seq").distinct()

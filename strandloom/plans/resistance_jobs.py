@@ -10,7 +10,7 @@ from strandloom.operators import bins, genes, resistance_calls, resistance_reads
 from strandloom.operators import resistance_counts as counts
 from strandloom.operators.bin_scores import marker_set_sizes
 from strandloom.plans import inputs
-from strandloom.runtime.scratch import materialize
+from strandloom.runtime.scratch import frees_scratch, materialize
 from strandloom.schemas import BIN, CONTIG
 from strandloom.sinks import resistance_files
 from strandloom.sinks.outputs import write_outputs
@@ -26,12 +26,14 @@ def _contig_counts(study: Study, term_kind: str, out_dir: str | None) -> tuple[D
     return profiles, terms
 
 
+@frees_scratch
 def drug_class_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Calls per contig and drug class, with zeros for all classes. Writes a wide CSV per sample."""
     cells = counts.class_cells(*_contig_counts(Study(spark, data_dir), "drug_class", out_dir))
     return cells.select(*CONTIG, "drug_class", "args", "class_args")
 
 
+@frees_scratch
 def resistance_gene_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Copies of each named gene per contig. Writes a wide CSV per sample."""
     profiles, _ = _contig_counts(Study(spark, data_dir), "gene", out_dir)
@@ -45,6 +47,7 @@ def _matrix(study: Study, term_kind: str, out_dir: str | None) -> DataFrame:
     return matrix
 
 
+@frees_scratch
 def drug_class_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A study's main result: which organisms resist which drug classes, contig by contig.
 
@@ -55,6 +58,7 @@ def drug_class_matrix(spark: SparkSession, data_dir: str, out_dir: str | None =
     return cells.selectExpr(*CONTIG, "drug_class", *counts.TAXON_COLUMNS, "args", "class_args")
 
 
+@frees_scratch
 def resistance_gene_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Which organisms carry which resistance genes, contig by contig.
 
@@ -64,11 +68,31 @@ def resistance_gene_matrix(spark: SparkSession, data_dir: str, out_dir: str | No
     return cells.selectExpr(*CONTIG, "aro_name", *counts.TAXON_COLUMNS, "args", "copies")
 
 
+@frees_scratch
 def resistance_filter_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the selection of calls does with every gene, under five rescue windows."""
     return resistance_calls.filter_outcomes(inputs.resistance_hits(Study(spark, data_dir)))
 
 
+@frees_scratch
+def best_hit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each gene's first hit, labelled as resistance gene, wild type or background protein."""
+    return resistance_calls.best_hit(inputs.resistance_hits(Study(spark, data_dir)))
+
+
+@frees_scratch
+def arg_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The evidence for reviewing calls: the examined hits of every gene that could be called."""
+    return resistance_calls.arg_candidates(inputs.resistance_hits(Study(spark, data_dir)))
+
+
+@frees_scratch
+def rescue_near_best(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calls that were not a gene's first hit, beside the figures of the hit they replaced."""
+    return resistance_calls.rescue_near_best(inputs.resistance_hits(Study(spark, data_dir)))
+
+
+@frees_scratch
 def map_reads_to_resistance_genes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Resistance genes found directly in host-free reads, with their coverage. Also written as TSV."""
     study = Study(spark, data_dir)
@@ -85,6 +109,7 @@ def _covered_genes(study: Study) -> DataFrame:
     return resistance_reads.read_arg_summary(mapping)
 
 
+@frees_scratch
 def read_resistance_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The genes that existing read alignments cover by over 15%, ranked. Also written as CSV."""
     ranked = materialize(_covered_genes(Study(spark, data_dir)))
@@ -95,6 +120,7 @@ def read_resistance_summary(spark: SparkSession, data_dir: str, out_dir: str | N
     return ranked.selectExpr("sample_name", "aro_id", "report_rank", *figures, *annotations)
 
 
+@frees_scratch
 def orf_resistance_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The well-covered genes of gene-level resistance reports, ranked. Also written as CSV."""
     ranked = resistome.orf_arg_summary(orf_resistance_reports(Study(spark, data_dir).tool_reports))
@@ -104,6 +130,7 @@ def orf_resistance_summary(spark: SparkSession, data_dir: str, out_dir: str | No
     return ranked.selectExpr(*gene, "pct_identity", "pct_ref_length", "bitscore", "classes", "evalue")
 
 
+@frees_scratch
 def mag_orf_resistance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The genes of gene-level resistance reports that lie in each MAG. Also written as CSV."""
     study = Study(spark, data_dir)
@@ -116,6 +143,7 @@ def mag_orf_resistance(spark: SparkSession, data_dir: str, out_dir: str | None =
     return ranked.selectExpr(*BIN, "orf_id", "report_rank", *gene)
 
 
+@frees_scratch
 def mag_resistome(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each MAG's resistance profile, to find organisms that resist many drug classes."""
     study = Study(spark, data_dir)
@@ -123,6 +151,7 @@ def mag_resistome(spark: SparkSession, data_dir: str) -> DataFrame:
     return resistome.mag_resistome(mags, inputs.candidate_bins(study), inputs.resistance_calls(study))
 
 
+@frees_scratch
 def resistance_by_organism(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls per sample, organism and drug class, with strains and unclassified contigs kept."""
     study = Study(spark, data_dir)
@@ -131,6 +160,7 @@ def resistance_by_organism(spark: SparkSession, data_dir: str) -> DataFrame:
     return resistome.resistance_by_organism(inputs.resistance_calls(study), organisms)
 
 
+@frees_scratch
 def mobile_resistance_genes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The resistance genes that sit on plasmids or viruses, and so can spread between organisms."""
     study = Study(spark, data_dir)
@@ -139,6 +169,7 @@ def mobile_resistance_genes(spark: SparkSession, data_dir: str) -> DataFrame:
     return resistome.mobile_resistance_genes(calls, mobile, inputs.contig_taxa(study))
 
 
+@frees_scratch
 def resistance_copies_per_genome(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gene copies per bacterial genome for each drug class, comparable between samples."""
     study = Study(spark, data_dir)
@@ -150,12 +181,14 @@ def resistance_copies_per_genome(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+@frees_scratch
 def resistance_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of resistance genes that travel together on one contig."""
     hits = inputs.resistance_hits(Study(spark, data_dir))
     return resistome.gene_cooccurrence(resistance_calls.select_calls(hits))
 
 
+@frees_scratch
 def resistance_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each gene has spread over samples and genera, and whether reads and assemblies agree."""
     study = Study(spark, data_dir)

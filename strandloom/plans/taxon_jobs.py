@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from strandloom.operators import classification, community, taxonomy
 from strandloom.plans import inputs
 from strandloom.runtime.parallel import concurrently
-from strandloom.runtime.scratch import materialize
+from strandloom.runtime.scratch import frees_scratch, materialize
 from strandloom.sinks import taxon_files
 from strandloom.sinks.outputs import write_outputs
 from strandloom.sources.study import Study, of_database
@@ -21,6 +21,7 @@ def _peptide_index(study: Study) -> classification.PeptideIndex:
     return classification.PeptideIndex(of_database(study.ref_seqs, "taxon_protein"), study.taxonomy)
 
 
+@frees_scratch
 def classify_reads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A taxon for each host-free pair. Writes the calls, six abundance tables and lineage counts."""
     study = Study(spark, data_dir)
@@ -39,6 +40,7 @@ def classify_reads(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return calls.selectExpr("sample_name", "seq_id AS read_id", *_CALL)
 
 
+@frees_scratch
 def classify_contigs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A taxon for each contig. Writes the calls and the species and genus abundance tables."""
     study = Study(spark, data_dir)
@@ -55,6 +57,7 @@ def classify_contigs(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return calls.selectExpr("sample_name", "seq_id AS contig_id", *_CALL)
 
 
+@frees_scratch
 def lineage_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Calls per full path from the root to a taxon. Also written as text for taxonomy charts."""
     study = Study(spark, data_dir)
@@ -64,6 +67,7 @@ def lineage_counts(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return counts.drop("names")
 
 
+@frees_scratch
 def contig_taxa(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The contigs classified to a species or genus, with name and length. Also written as CSV."""
     named = materialize(inputs.contig_taxa(Study(spark, data_dir)))
@@ -75,16 +79,19 @@ def _abundance(study: Study, *ranks: str) -> DataFrame:
     return taxonomy.taxon_abundance(study.taxon_calls, taxonomy.taxon_paths(study.taxonomy), ranks)
 
 
+@frees_scratch
 def species_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Species richness and evenness of each sample's read calls."""
     return community.species_diversity(_abundance(Study(spark, data_dir), "species"))
 
 
+@frees_scratch
 def sample_dissimilarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How different the genus composition of every two samples is."""
     return community.sample_dissimilarity(_abundance(Study(spark, data_dir), "genus"))
 
 
+@frees_scratch
 def taxon_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How widespread each species and genus is, and where assembly confirms the read calls."""
     return community.taxon_prevalence(_abundance(Study(spark, data_dir), "species", "genus"))

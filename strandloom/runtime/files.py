@@ -98,7 +98,8 @@ class OwnFolder:
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
         self._spark = spark
-        self.path = f"{parent}/{unique_name(label)}"
+        self.name = unique_name(label)
+        self.path = f"{parent}/{self.name}"
 
     def remove(self) -> None:
         system, location = _resolve(self._spark, self.path)

@@ -11,8 +11,11 @@ import shutil
 import tempfile
 import threading
 import weakref
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
+from typing import ParamSpec
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +24,8 @@ from strandloom.runtime.files import NO_CHECKSUM_FILES, OwnFolder, unique_name
 
 _lock = threading.Lock()
 _folders: weakref.WeakKeyDictionary[DataFrame, OwnFolder] = weakref.WeakKeyDictionary()
-_scopes: list[list[OwnFolder]] = []
+_scope: ContextVar[list[OwnFolder]] = ContextVar("scratch_scope")
+_Arguments = ParamSpec("_Arguments")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,8 +53,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return a scan of the stored result."""
     spark = rows.sparkSession
     folder = OwnFolder(spark, shared_folder(spark), "scratch")
-    if _scopes:
-        _scopes[-1].append(folder)
+    _scope.get([]).append(folder)
     rows.write.options(**NO_CHECKSUM_FILES).parquet(folder.path)
     stored = spark.read.schema(rows.schema).parquet(folder.path)
     _folders[stored] = folder
@@ -73,14 +76,32 @@ def discard(*tables: DataFrame) -> None:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Free all scratch tables made inside the block, by any thread, when it ends.
+def scratch_scope() -> Iterator[list[OwnFolder]]:
+    """Free the scratch tables made inside the block when it ends.
 
     Write or collect results inside the block: DataFrames built there may read those tables.
     """
-    _scopes.append([])
+    made: list[OwnFolder] = []
+    token = _scope.set(made)
     try:
-        yield
+        yield made
     finally:
-        for folder in _scopes.pop():
+        _scope.reset(token)
+        for folder in made:
             folder.remove()
+
+
+def frees_scratch(job: Callable[_Arguments, DataFrame]) -> Callable[_Arguments, DataFrame]:
+    """Have a job free its scratch tables when it returns, apart from those that its result reads."""
+
+    @wraps(job)
+    def run(*args: _Arguments.args, **kwargs: _Arguments.kwargs) -> DataFrame:
+        outer = _scope.get([])
+        with scratch_scope() as made:
+            result = job(*args, **kwargs)
+            needed = {file.split("/")[-2] for file in result.inputFiles()} if made else set()
+            outer += (folder for folder in made if folder.name in needed)
+            made[:] = (folder for folder in made if folder.name not in needed)
+        return result
+
+    return run

@@ -5,15 +5,15 @@ from __future__ import annotations
 import csv
 import io
 from collections.abc import Mapping, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 
-from strandloom.functions.sql import csv_field, quoted_list
+from strandloom.functions.sql import csv_field, string_array
 from strandloom.operators.resistance_counts import possible_terms, present_terms
 from strandloom.schemas import HIT_FIELDS
 from strandloom.sinks.outputs import Outputs
 from strandloom.sinks.tables import PER_SAMPLE, write_lines, write_table
+from strandloom.sources.results import GENE_MAPPING
 
 # Column titles of the result files.
 _CALL_TITLES = {
@@ -46,18 +46,6 @@ _MATRIX_TITLES = {
     "classification": "classification",
     "args": "#ARGs",
 }
-_MAPPING_TITLES = {
-    "aro_id": "ARO Accession",
-    "aro_name": "ARO Term",
-    "mapped_reads": "All Mapped Reads",
-    "mean_pct_covered": "Average Percent Coverage",
-    "mean_covered_bases": "Average Length Coverage (bp)",
-    "ref_length": "Reference Length",
-    "mean_mapq": "Average MAPQ (Completely Mapped Reads)",
-    "gene_family": "AMR Gene Family",
-    "classes": "Drug Class",
-    "mechanism": "Resistance Mechanism",
-}
 _ORF_TITLES = {
     "orf_id": "ORF_ID",
     "evalue": "evalue",
@@ -85,12 +73,16 @@ def write_resistance_calls(calls: DataFrame, path: str) -> None:
     write_table(calls, path, _CALL_TITLES)
 
 
+def _mapping_titles(mapping: DataFrame) -> dict[str, str]:
+    return {name: title for name, (title, _) in GENE_MAPPING.items() if name in mapping.columns}
+
+
 def write_gene_mapping(mapping: DataFrame, path: str) -> None:
-    write_table(mapping, path, _MAPPING_TITLES, sep="\t")
+    write_table(mapping, path, _mapping_titles(mapping), sep="\t")
 
 
 def write_read_resistance(ranked: DataFrame, path: str) -> None:
-    write_table(ranked, path, _MAPPING_TITLES, order=["report_rank"])
+    write_table(ranked, path, _mapping_titles(ranked), order=["report_rank"])
 
 
 def write_orf_resistance(ranked: DataFrame, path: str) -> None:
@@ -111,7 +103,7 @@ def _write_wide(
     Each line is put together as text from the few counts that a contig has. Pivoting would give
     Spark thousands of columns to plan, some with names that differ only in case.
     """
-    place = f"CAST(array_position(CAST(array({quoted_list(terms)}) AS array<string>), cell.key) AS int)"
+    place = f"int(array_position({string_array(terms)}, cell.key))"
     cells = f"""aggregate(
         sort_array(transform(map_entries(counts), cell -> struct({place} AS place, cell.value))),
         struct(0 AS place, '' AS text),

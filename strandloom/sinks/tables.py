@@ -57,7 +57,8 @@ def write_table(
         columns = [name for name in rows.columns if name not in by]
     titles = columns.values() if isinstance(columns, Mapping) else columns
     titled = arranged(rows, by, order).selectExpr(*by, *columns).toDF(*by, *titles)
-    _writer(titled, by, gzip).options(**_CSV).csv(path, sep=sep, header=header)
+    # Readers of tab-separated files take a quotation mark literally, so it is not escaped there.
+    _writer(titled, by, gzip).options(**_CSV).csv(path, sep=sep, header=header, escapeQuotes=sep != "\t")
 
 
 def write_arranged_lines(

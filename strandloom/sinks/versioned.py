@@ -8,7 +8,6 @@ files are never rewritten. The table takes one writer at a time.
 from __future__ import annotations
 
 import json
-import posixpath
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
@@ -110,7 +109,7 @@ class VersionedTable:
             return
         key = None if keys is None else keys.columns
         folder = files.OwnFolder(self._spark, self._path, f"v{version}")
-        commit = Commit(version, posixpath.basename(folder.path), rows.dtypes, key)
+        commit = Commit(version, folder.name, rows.dtypes, key)
         if keys is not None:
             marks = keys.selectExpr("*", "true AS clears_key")
             rows = rows.unionByName(marks, allowMissingColumns=True)

@@ -1,13 +1,15 @@
-"""The files that describe a study: its sample sheet, resistance ontology and taxonomy."""
+"""The files that describe a study: its sample sheet, reference databases, ontology and taxonomy."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strandloom.functions.sql import exprs
+from strandloom.functions.sql import exprs, quoted
 from strandloom.schemas import ONTOLOGY_MEMBERS
+from strandloom.sources.sequences import scan_fasta
 from strandloom.sources.text import Paths, scan_text, typed_fields
 
 
@@ -17,6 +19,24 @@ def scan_samples(spark: SparkSession, path: str) -> DataFrame:
     return sheet.toDF(*(name.strip() for name in sheet.columns)).select("sample_name", "fq1", "fq2")
 
 
+def scan_references(
+    spark: SparkSession, fasta_by_database: Mapping[str, Paths], annotations: str
+) -> DataFrame:
+    """The ``ref_seqs`` table from one FASTA source per database and a TSV of annotations.
+
+    The TSV has a header with ``ref_id`` and any of ``taxid``, ``aro_id``, ``marker_set`` and
+    ``ani_radius``, and at most one line per sequence.
+    """
+    databases = (
+        scan_fasta(spark, paths, keys=()).selectExpr("seq_id AS ref_id", f"{quoted(name)} AS db_name", "seq")
+        for name, paths in fasta_by_database.items()
+    )
+    notes = spark.read.csv(annotations, sep="\t", header=True)
+    kinds = {"taxid": "bigint", "aro_id": "string", "marker_set": "string", "ani_radius": "double"}
+    typed = (f"{kind}({name if name in notes.columns else 'NULL'}) AS {name}" for name, kind in kinds.items())
+    return reduce(DataFrame.union, databases).join(notes.selectExpr("ref_id", *typed), "ref_id", "left")
+
+
 def scan_ontology(spark: SparkSession, path: str) -> DataFrame:
     """One row per resistance gene, from a JSON object that is keyed by ontology id."""
     members = ", ".join(f"{member}: string" for member in ONTOLOGY_MEMBERS.values())

@@ -6,6 +6,8 @@ is empty, cut short or lacks it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
 from strandloom.functions.sql import exprs, from_whole_json, lines_of, parsed
@@ -67,3 +69,18 @@ def scan_mapped_counts(run_logs: DataFrame) -> DataFrame:
     return _excerpts(run_logs, "mapped_count", f"{_LINES}[0]").selectExpr(
         "sample_name", f"{parsed('excerpt', 'bigint')} AS assembled_reads"
     )
+
+
+def scan_run_logs(run_logs: DataFrame) -> DataFrame:
+    """All of the above as ``sample_name``, ``metric`` and ``value``."""
+    tables = [scan_qc_reports(run_logs), scan_assembly_logs(run_logs), scan_mapped_counts(run_logs)]
+    tables += (
+        scan_filter_logs(run_logs, host).toDF("sample_name", f"reads_after_{host}")
+        for host in ("host", "human")
+    )
+
+    def as_metrics(table: DataFrame) -> DataFrame:
+        figures = ", ".join(f"'{name}', double({name})" for name in table.columns[1:])
+        return table.selectExpr("sample_name", f"explode(map({figures})) AS (metric, value)")
+
+    return reduce(DataFrame.union, map(as_metrics, tables))

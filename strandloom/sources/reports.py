@@ -5,7 +5,7 @@ A file covers one batch of a sample's bins, so a row stays small while the table
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from strandloom.functions.identifiers import folder_of
 from strandloom.functions.sql import exprs, from_whole_json, lines_of, parsed, quoted
 from strandloom.operators.ordering import first_row
 from strandloom.schemas import BIN
+from strandloom.sources.text import TitledColumns, title_places, titled_fields
 
 # For each kind of report: our column, then its header in the file and its type.
 _BIN_SCORES = {
@@ -57,32 +58,18 @@ _MANIFEST = "steps array<struct<name: string, output_files: map<string, array<st
 _ORF_DETAILS = "map<string, map<string, struct<evalue: string>>>"
 
 
-def report_lines(
-    reports: DataFrame, report_kind: str, columns: Mapping[str, tuple[str, str]]
-) -> DataFrame:
-    """The data lines of tab-separated reports, with columns found by each file's own header.
-
-    ``N/A``, empty and unreadable values are null, and so is a column that a file lacks.
-    """
-    places = (f"array_position(header, {quoted(title)}) - 1" for title, _ in columns.values())
-
-    def value(index: int) -> str:
-        return f"nullif(nullif(get(fields, CAST(places[{index}] AS int)), ''), 'N/A')"
-
-    typed = (
-        f"{parsed(value(index), data_type)} AS {name}"
-        for index, (name, (_, data_type)) in enumerate(columns.items())
-    )
+def report_lines(reports: DataFrame, report_kind: str, columns: TitledColumns) -> DataFrame:
+    """The data lines of tab-separated reports, with columns found by each file's own header."""
     file = ["sample_name", "file_path"]
     return (
         reports.where(f"report_kind = {quoted(report_kind)}")
         .selectExpr(*file, f"{lines_of('file_text')} AS lines")
         .selectExpr("*", r"split(lines[0], '\t') AS header")
-        .selectExpr(*file, "lines", f"array({', '.join(places)}) AS places")
+        .selectExpr(*file, "lines", f"{title_places('header', columns)} AS places")
         .selectExpr(*file, "places", "posexplode(lines) AS (line_no, line)")
         .where("line_no > 0")
         .selectExpr(*file, "line_no", "places", r"split(line, '\t') AS fields")
-        .selectExpr(*file, "line_no", *typed)
+        .selectExpr(*file, "line_no", *titled_fields("fields", "places", columns))
     )
 
 

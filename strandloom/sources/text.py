@@ -10,10 +10,12 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strandloom.functions.sql import parsed
+from strandloom.functions.sql import parsed, quoted
 from strandloom.operators.ordering import number_chunked_rows
 
 Paths = str | Sequence[str]
+# Our name for a column, then its title in a file's header line and its type.
+TitledColumns = Mapping[str, tuple[str, str]]
 
 
 def unescaped(text: str) -> str:
@@ -58,6 +60,24 @@ def typed_fields(array: str, fields: Mapping[str, str]) -> list[str]:
     ]
 
 
+def title_places(header: str, columns: TitledColumns) -> str:
+    """SQL for where each column is in an array of titles; -1 for one that is not there."""
+    places = (f"int(array_position({header}, {quoted(title)})) - 1" for title, _ in columns.values())
+    return f"array({', '.join(places)})"
+
+
+def titled_fields(array: str, places: str, columns: TitledColumns) -> list[str]:
+    """SQL that picks columns at their ``places``. ``N/A``, empty and unreadable values are null."""
+
+    def text(index: int) -> str:
+        return f"nullif(nullif(get({array}, {places}[{index}]), ''), 'N/A')"
+
+    return [
+        f"{parsed(text(index), data_type)} AS {name}"
+        for index, (name, (_, data_type)) in enumerate(columns.items())
+    ]
+
+
 def scan_whole_files(
     spark: SparkSession, paths_by_kind: Mapping[str, Paths], kind_column: str
 ) -> DataFrame:

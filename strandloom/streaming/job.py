@@ -25,15 +25,19 @@ _KEPT_COPIES = 8
 
 
 @contextmanager
-def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """A query copies the session's settings when it starts, so they need hold only that long."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 class StreamingJob(ABC):
@@ -70,8 +74,19 @@ class StreamingJob(ABC):
         finally:
             discard(stored)
 
-    def start(self, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
-        """Work through what has arrived and stop, or with ``every="1 minute"`` keep watching."""
+    def start(
+        self,
+        every: str | None = None,
+        files_per_batch: int | None = None,
+        state_partitions: int | None = None,
+    ) -> StreamingQuery:
+        """Work through what has arrived and stop, or with ``every="1 minute"`` keep watching.
+
+        ``state_partitions`` is fixed by the first start; its default is the session's shuffle partitions.
+        """
+        settings = {key: self.spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
+        if state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -82,5 +97,5 @@ class StreamingJob(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
-        with _session_defaults(self.spark, _STATE_DEFAULTS):
+        with _session_settings(self.spark, settings):
             return writer.start()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strandloom.operators import alignments, reads, samples, taxonomy
 from strandloom.operators.resistance_calls import annotate_args
-from strandloom.runtime.scratch import materialize
+from strandloom.runtime.scratch import frees_scratch, materialize
 from strandloom.schemas import READ
 from strandloom.settings import DEFAULTS
 from strandloom.sinks.outputs import write_outputs
@@ -23,6 +23,7 @@ from strandloom.sources.sequences import scan_alignments, scan_fastq
 from strandloom.sources.text import Paths
 
 
+@frees_scratch
 def check_sample_sheet(sheet_file: str, raw_reads: DataFrame, out_dir: str) -> DataFrame:
     """A sheet's manifest next to the reads delivered. Writes the rejected rows with their reason."""
     sheet = scan_samples(raw_reads.sparkSession, sheet_file)
@@ -30,6 +31,7 @@ def check_sample_sheet(sheet_file: str, raw_reads: DataFrame, out_dir: str) -> D
     return samples.compare_with_delivery(sheet, raw_reads)
 
 
+@frees_scratch
 def ingest_fastq_files(manifest: DataFrame, out_dir: str) -> DataFrame:
     """Convert FASTQ files to a table of valid reads, set broken records aside, and count both."""
     records = materialize(reads.triage_records(scan_fastq(manifest)))
@@ -43,6 +45,7 @@ def ingest_fastq_files(manifest: DataFrame, out_dir: str) -> DataFrame:
     return reads.delivery_report(records)
 
 
+@frees_scratch
 def sort_sam_files(spark: SparkSession, sam_files: Paths, out_dir: str) -> DataFrame:
     """Write SAM files under ``<sample>/<database>/`` again in coordinate order, and number them."""
     numbered = alignments.sort_alignments(scan_alignments(spark, sam_files))
@@ -50,6 +53,7 @@ def sort_sam_files(spark: SparkSession, sam_files: Paths, out_dir: str) -> DataF
     return numbered
 
 
+@frees_scratch
 def call_resistance_from_files(
     spark: SparkSession,
     hit_files: Paths,
@@ -64,6 +68,7 @@ def call_resistance_from_files(
     return calls
 
 
+@frees_scratch
 def store_lineages(spark: SparkSession, nodes: Paths, names: Paths, out_dir: str) -> DataFrame:
     """Every taxon's ancestors from the taxonomy's dump files, stored as a table for reuse."""
     lineage = taxonomy.taxon_lineage(taxonomy.taxon_paths(materialize(scan_taxonomy(spark, nodes, names))))
@@ -71,6 +76,7 @@ def store_lineages(spark: SparkSession, nodes: Paths, names: Paths, out_dir: str
     return spark.read.schema(lineage.schema).parquet(f"{out_dir}/taxon_lineage")
 
 
+@frees_scratch
 def abundance_from_files(call_files: Paths, tree: DataFrame, out_dir: str) -> DataFrame:
     """Taxon abundance from classifier output under ``<sample>/<kind>/``. Writes a TSV per rank."""
     calls = scan_taxon_calls(tree.sparkSession, call_files)

@@ -9,18 +9,22 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from strandloom.functions.sql import string_array
 from strandloom.operators import alignments, genes, hosts, mapping, read_quality, reads, summaries
 from strandloom.operators.assembly import assemble_unitigs
 from strandloom.operators.classification import classify_reads
 from strandloom.operators.contigs import assembly_stats, contig_lengths
 from strandloom.operators.coverage import contig_depth
 from strandloom.operators.resistance_reads import map_to_resistance_genes, read_arg_summary
+from strandloom.operators.samples import file_manifest
 from strandloom.operators.summaries import per_sample, with_counts
+from strandloom.runtime import files
 from strandloom.runtime.parallel import concurrently
 from strandloom.schemas import PAIR
 from strandloom.sinks import resistance_files, summary_files, taxon_files
 from strandloom.sinks.bin_files import mobile_element_files
 from strandloom.sinks.sequences import gene_files, write_fasta, write_fastq
+from strandloom.sources.sequences import scan_fastq
 from strandloom.sources.study import References
 from strandloom.workflows.from_contigs import Classifier, annotate_contigs, search_stage
 from strandloom.workflows.genome_recovery import recover_genomes
@@ -41,7 +45,7 @@ def _filter_reads(
     judged = project.stage("judged_pairs", judge)
     cleaned = reads.filter_read_pairs(judged).select(*PAIR, "seq1", "qual1", "seq2", "qual2")
     fates, stats = project.stages(
-        pair_fates=lambda: hosts.deplete_hosts(cleaned, ref_seqs, settings.hosts),
+        pair_fates=lambda: hosts.deplete_hosts(cleaned, hosts.HostIndex(ref_seqs, settings.hosts)),
         read_stats=lambda: read_quality.read_stats(judged),
     )
     counts = summaries.measured_read_counts(stats, fates, bool(set(settings.hosts) - {"human"}))
@@ -141,3 +145,17 @@ def analyze_project(
     project.export(taxon_files.profile_files(read_calls.unionByName(contig_calls), classifier.paths()))
     read_counts = qc.select("sample_name", "reads_raw", "reads_after_qc", "reads_after_filtering")
     return with_counts(samples, read_counts, *assembly_counts)
+
+
+def analyze_fastq_files(project: Project, sheet: DataFrame, references: References) -> DataFrame:
+    """:func:`analyze_project` for the FASTQ files that the sheet names.
+
+    A sample whose files do not exist is rejected like one without a path.
+    """
+    manifest = file_manifest(sheet).select("file_path").toArrow()["file_path"].to_pylist()
+    absent = string_array(path for path in manifest if not files.exists(project.spark, path))
+    found = sheet.selectExpr(
+        "sample_name", *(f"if(array_contains({absent}, trim({fq})), NULL, {fq}) AS {fq}" for fq in ("fq1", "fq2"))
+    )
+    records = project.stage("raw_reads", lambda: scan_fastq(file_manifest(found)).where("well_formed"))
+    return analyze_project(project, found, records, references)

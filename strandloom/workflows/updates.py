@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strandloom.functions.sql import quoted_list
+from strandloom.functions.sql import quoted_list, string_array
 from strandloom.operators import resistance_counts as counts
 from strandloom.operators import taxonomy
 from strandloom.operators.resistance_calls import annotate_args, call_changes
@@ -32,7 +32,6 @@ class GrowingMatrix:
     def add_samples(self, study: Study, sample_names: Sequence[str]) -> None:
         """Insert or replace the named samples. One that now has no matrix contig loses its rows."""
         project = self._project
-        names = f"CAST(array({quoted_list(sample_names)}) AS array<string>)"
         delivered = f"sample_name IN ({quoted_list(sample_names)})" if sample_names else "false"
         paths = project.stage("taxon_paths", lambda: taxonomy.taxon_paths(study.taxonomy))
         hits = of_database(study.protein_hits, "arg_protein").where(delivered)
@@ -42,7 +41,7 @@ class GrowingMatrix:
         )
         self._rows.upsert(
             counts.args_by_taxon(counts.contig_profiles(calls, "drug_class"), contig_taxa),
-            project.spark.sql(f"SELECT explode({names}) AS sample_name"),
+            project.spark.sql(f"SELECT explode({string_array(sample_names)}) AS sample_name"),
         )
         self._refresh_classes()
 
@@ -70,5 +69,5 @@ def merge_calls(spark: SparkSession, table_path: str, calls: DataFrame) -> DataF
     changes, differing = materialize_counting(call_changes(stored, calls), "count_if(differs)")
     if differing or not table.exists():
         genes = changes.where("differs").select(*QUERY)
-        table.upsert(calls.join(genes, QUERY, "left_semi"), genes)
+        table.upsert(calls.join(genes, QUERY, "left_semi").selectExpr(*calls.columns), genes)
     return changes.drop("differs")
