@@ -67,6 +67,11 @@ class BothStrands:
         complete = marks[closed_by] == stop
         return places[is_start][complete], closed_by[complete] + 3
 
+    def sequence_at(self) -> np.ndarray:
+        """For each position of this text, the index of its sequence."""
+        forward = np.repeat(np.arange(len(self._letters)), self._letters.lengths + 1)
+        return np.concatenate((forward, forward[::-1], [0]))
+
     def base_counts(self) -> list[np.ndarray]:
         """Per sequence, its A, C, G and T bases together, and its G and C bases."""
         bases, starts = self.bases[: self._half], self._letters.starts[:-1]

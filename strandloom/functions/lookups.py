@@ -6,50 +6,63 @@ import numpy as np
 
 from strandloom.functions.letters import ranges
 
+_PATTERNS = 1 << 12
 
-def _remainders(keys: np.ndarray, divisor: int) -> np.ndarray:
-    """``keys % divisor``. NumPy divides by a constant much faster than it takes remainders."""
-    keys = keys.astype(np.uint64, copy=False)
-    return (keys - keys // divisor * divisor).view(np.int64)
+
+def _divide(keys: np.ndarray, divisor: int) -> tuple[np.ndarray, np.ndarray]:
+    """``divmod``. NumPy divides by a constant much faster than it takes remainders."""
+    keys = keys.view(np.uint64) if keys.itemsize == 8 else keys.astype(np.uint64)
+    quotients = keys // divisor
+    return quotients.view(np.int64), (keys - quotients * divisor).view(np.int64)
 
 
 class Sieve:
-    """A bit filter that drops most keys an index lacks, and never one that it holds.
+    """A Bloom filter: it drops most keys that an index lacks, and never one that it holds.
 
-    It has one bit for each remainder of a key, in ``words`` 64-bit words.
+    All bits of a key lie in the word ``key % size``, so a test reads memory once (Putze et al. 2007),
+    and ranges of words can be filled independently.
     """
 
-    def __init__(self, words: int):
-        self.slots = 64 * words - 1
-        self._words = np.zeros(words, "<i8")
-
-    def add_bits(self, words: np.ndarray, bits: np.ndarray) -> None:
-        np.bitwise_or.at(self._words, words, bits)
-
-    def add_keys(self, keys: np.ndarray) -> None:
-        slots = _remainders(keys, self.slots)
-        self.add_bits(slots >> 6, 1 << (slots & 63))
+    def __init__(self, keys: int, max_bytes: int = 2**40):
+        """Sized to pass about 0.5% of absent keys, or more where ``max_bytes`` forces it."""
+        self.size = max(min(keys // 4, max_bytes // 8 - 1), 0) | 1
+        self.bits_per_key = 64 * self.size / max(keys, 1)
+        bits = np.clip(round(0.6 * self.bits_per_key), 1, 5)
+        choices = np.random.default_rng(0).integers(64, size=(_PATTERNS, bits))
+        self._patterns = np.bitwise_or.reduce(1 << choices, axis=1)
+        self.words = np.zeros(0, np.int64)
+
+    def words_for(self, keys: np.ndarray, first: int, count: int) -> np.ndarray:
+        """The ``count`` words from ``first`` on, given all the keys that fall into them."""
+        quotients, places = _divide(keys, self.size)
+        words = np.zeros(min(count, self.size - first), np.int64)
+        np.bitwise_or.at(words, places - first, self._patterns.take(quotients & _PATTERNS - 1))
+        return words
+
+    def fill(self, keys: np.ndarray) -> Sieve:
+        self.words = self.words_for(keys, 0, self.size)
+        return self
 
     def passes(self, keys: np.ndarray) -> np.ndarray:
-        slots = _remainders(keys, self.slots)
-        chosen = self._words.view(np.uint8).take(slots >> 3) >> (slots.astype(np.uint8) & 7)
-        return (chosen & 1).view(bool)
+        quotients, places = _divide(keys, self.size)
+        patterns = self._patterns.take(quotients & _PATTERNS - 1)
+        return (self.words.take(places) & patterns) == patterns
 
 
 class KeyTable:
     """The entries of each key, for the task's side of a broadcast join. Keys may repeat."""
 
     def __init__(self, keys: np.ndarray, entries: np.ndarray):
-        self._slots = 2 * len(keys) + 1
-        slots = _remainders(keys, self._slots)
-        order = np.argsort(slots)
-        self._keys, self._entries = keys[order], entries[order]
+        self._slots = len(keys) | 1
+        _, slots = _divide(keys, self._slots)
+        order = np.sort(slots << 32 | np.arange(len(keys))) & 0xFFFFFFFF
+        self._keys, self._entries = keys.take(order), entries.take(order)
         self._firsts = np.zeros(self._slots + 1, np.int32)
         np.cumsum(np.bincount(slots, minlength=self._slots), out=self._firsts[1:])
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For every match, in the order of ``keys``: the key's index and the entry."""
-        slots = _remainders(keys, self._slots)
+        _, slots = _divide(keys, self._slots)
         firsts = self._firsts.take(slots)
         sizes = self._firsts[1:].take(slots) - firsts
         asking, places = np.repeat(np.arange(len(keys)), sizes), ranges(firsts, sizes)

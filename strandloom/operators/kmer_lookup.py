@@ -9,6 +9,7 @@ from __future__ import annotations
 from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
@@ -18,9 +19,26 @@ from strandloom.functions.lookups import KeyTable, Sieve
 from strandloom.functions.sql import exprs
 from strandloom.runtime.limits import BROADCAST_ROWS, SIEVE_BYTES, lookup_side
 from strandloom.runtime.parallel import share
-from strandloom.runtime.scratch import materialize_counting
+from strandloom.runtime.scratch import materialize, materialize_counting
 
 _ENTRY_BITS = 32
+_WORDS_PER_TASK = 1 << 15
+
+
+def _fill_in_tasks(sieve: Sieve, keys: DataFrame) -> np.ndarray:
+    """A sieve's words for any number of keys. Only the finished words leave the executors."""
+
+    def fill(group: pa.Table) -> pa.Table:
+        first = group["first"][0].as_py()
+        words = sieve.words_for(group["kmer"].to_numpy(), first, _WORDS_PER_TASK)
+        return pa.table({"first": [first], "words": [words.tobytes()]})
+
+    first = f"(kmer % {sieve.size}) DIV {_WORDS_PER_TASK} * {_WORDS_PER_TASK} AS first"
+    ranges = keys.distinct().selectExpr("kmer", first).groupBy("first")
+    words = np.zeros(sieve.size, np.int64)
+    for part in materialize(ranges.applyInArrow(fill, "first bigint, words binary")).toLocalIterator():
+        words[part["first"] :][:_WORDS_PER_TASK] = np.frombuffer(part["words"], np.int64)
+    return words
 
 
 class KmerIndex:
@@ -28,6 +46,7 @@ class KmerIndex:
 
     def __init__(self, entries: DataFrame):
         self.entries, self.size = materialize_counting(entries)
+        self._is_small = self.size <= BROADCAST_ROWS.of(entries)
         self.sieve = self._build_sieve()
 
     @property
@@ -36,21 +55,14 @@ class KmerIndex:
 
     def _build_sieve(self) -> Broadcast[Sieve] | None:
         """None if the index is so large that a sieve would pass nearly everything."""
-        words = max(min(self.size, SIEVE_BYTES.of(self.entries) // 8), 1)
-        sieve = Sieve(words)
-        if self.size > 2 * sieve.slots:
+        sieve, keys = Sieve(self.size, SIEVE_BYTES.of(self.entries)), self.entries.select("kmer")
+        if sieve.bits_per_key < 0.5:
             return None
-        if self.size <= words:
-            sieve.add_keys(self.entries.select("kmer").toArrow()["kmer"].to_numpy())
+        if self._is_small:
+            sieve.fill(keys.toArrow()["kmer"].to_numpy())
         else:
-            slot = f"(kmer % {sieve.slots})"
-            marks = (
-                self.entries.groupBy(*exprs(f"int({slot} DIV 64) AS word"))
-                .agg(*exprs(f"bit_or(shiftleft(1L, int({slot} % 64))) AS bits"))
-                .toArrow()
-            )
-            sieve.add_bits(marks["word"].to_numpy(), marks["bits"].to_numpy())
-        return share(self.entries.sparkSession, sieve)
+            sieve.words = _fill_in_tasks(sieve, keys)
+        return share(keys.sparkSession, sieve)
 
     @cached_property
     def _table(self) -> Broadcast:
@@ -66,7 +78,7 @@ class KmerIndex:
         The other columns must tell the rows apart.
         """
         sieve = self.sieve
-        if self.size > BROADCAST_ROWS.of(rows):
+        if not self._is_small:
             by = [name for name in rows.columns if name != "seq"]
             matched = explode_kmers(rows, finder, sieve).join(self.join_side, "kmer")
             return matched.groupBy(*by, "ref_id").agg(*exprs("count(*) AS matches"))

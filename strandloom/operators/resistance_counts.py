@@ -35,7 +35,8 @@ def ontology_vocabulary(ontology: DataFrame) -> DataFrame:
     )
 
 
-def _sorted_terms(rows: DataFrame, terms: str) -> list[str]:
+def sorted_terms(rows: DataFrame, terms: str) -> list[str]:
+    """The distinct items of the array expression ``terms``, in column order."""
     distinct = rows.selectExpr(f"explode({terms}) AS term").distinct()
     found = [row.term for row in distinct.orderBy("term").take(MAX_TERMS + 1)]
     if len(found) > MAX_TERMS:
@@ -45,12 +46,12 @@ def _sorted_terms(rows: DataFrame, terms: str) -> list[str]:
 
 def possible_terms(ontology: DataFrame, term_kind: str) -> list[str]:
     """All terms of one kind, hit or not, in column order."""
-    return _sorted_terms(ontology, _TERMS[term_kind])
+    return sorted_terms(ontology, _TERMS[term_kind])
 
 
 def present_terms(profiles: DataFrame) -> list[str]:
     """The terms that at least one of the profiles has, in column order."""
-    return _sorted_terms(profiles, "map_keys(counts)")
+    return sorted_terms(profiles, "map_keys(counts)")
 
 
 def by_drug_class(calls: DataFrame) -> DataFrame:

@@ -61,7 +61,9 @@ def bin_by_graph(
         lambda: materialize(inputs.markers(study)),
         lambda: bin_scores.marker_set_sizes(study.ref_seqs),
     )
-    members = materialize(graph_binning.bin_by_graph(study.contigs, depth, markers, set_sizes, settings.binning))
+    members = materialize(
+        graph_binning.bin_by_graph(study.contigs, depth, markers, set_sizes, settings.binning)
+    )
     write_outputs(spark, out_dir, {"contig_to_bin": partial(bin_files.write_contig_to_bin, members)})
     return members.select(*CONTIG, "bin_id", "joined_round", "bin_size")
 

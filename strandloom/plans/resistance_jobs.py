@@ -93,7 +93,9 @@ def rescue_near_best(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @frees_scratch
-def map_reads_to_resistance_genes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def map_reads_to_resistance_genes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Resistance genes found directly in host-free reads, with their coverage. Also written as TSV."""
     study = Study(spark, data_dir)
     pairs = inputs.host_free_pairs(study)

@@ -32,8 +32,8 @@ TASK_ROWS = Limit("taskRows", 500_000)
 TASK_BASES = Limit("taskBases", 8_000_000)
 # Vectors on each side of one in-memory distance matrix.
 BLOCK_VECTORS = Limit("blockVectors", 2_048)
-# Size of the bit filter that tasks use to drop k-mers which an index cannot hold.
-SIEVE_BYTES = Limit("sieveBytes", 256 * 2**20)
+# Size of the Bloom filter that tasks use to drop k-mers which an index cannot hold.
+SIEVE_BYTES = Limit("sieveBytes", 512 * 2**20)
 
 
 def lookup_side(index: DataFrame, rows: int) -> DataFrame:

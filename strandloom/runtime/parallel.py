@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import Any
@@ -24,6 +24,13 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if size < cores * _SCAN_SPLIT_BYTES else rows
 
 
+def in_many_tasks(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Partition heavy groups finely enough that no core is left with several of them at the end."""
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(configured, 4 * spark.sparkContext.defaultParallelism), *by)
+
+
 class _WithItsCode:
     """Unpickles as the wrapped value. Broadcasts would otherwise name its class, not carry it."""
 

@@ -91,7 +91,7 @@ def scan_alignments(
     tags = f"get(fields, {len(SAM_FIELDS)})"
     return (
         scan_text(spark, paths, keys)
-        .where("value != '' AND NOT startswith(value, '@')")
+        .where(r"value != '' AND NOT (startswith(value, '@') AND value RLIKE r'^@[A-Z]{2}(\t|$)')")
         .selectExpr(*keys, rf"split(value, '\t', {len(SAM_FIELDS) + 1}) AS fields")
         .selectExpr(
             *keys,

@@ -154,8 +154,7 @@ def analyze_fastq_files(project: Project, sheet: DataFrame, references: Referenc
     """
     manifest = file_manifest(sheet).select("file_path").toArrow()["file_path"].to_pylist()
     absent = string_array(path for path in manifest if not files.exists(project.spark, path))
-    found = sheet.selectExpr(
-        "sample_name", *(f"if(array_contains({absent}, trim({fq})), NULL, {fq}) AS {fq}" for fq in ("fq1", "fq2"))
-    )
+    paths = (f"if(array_contains({absent}, trim({fq})), NULL, {fq}) AS {fq}" for fq in ("fq1", "fq2"))
+    found = sheet.selectExpr("sample_name", *paths)
     records = project.stage("raw_reads", lambda: scan_fastq(file_manifest(found)).where("well_formed"))
     return analyze_project(project, found, records, references)

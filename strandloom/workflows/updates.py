@@ -53,10 +53,14 @@ class GrowingMatrix:
         """One row per matrix contig of all samples delivered so far."""
         return self._rows.read()
 
+    def present_classes(self) -> list[str]:
+        """The drug classes that any sample has. Catches up if the last delivery was cut short."""
+        self._refresh_classes()
+        return counts.sorted_terms(self._classes.read(), "array(drug_class)")
+
     def class_totals(self) -> DataFrame:
         """Contigs and calls per sample, for every class that any sample has."""
-        profiles = self.profiles()
-        return counts.class_totals(profiles, counts.present_terms(profiles))
+        return counts.class_totals(self.profiles(), self.present_classes())
 
 
 def merge_calls(spark: SparkSession, table_path: str, calls: DataFrame) -> DataFrame:

@@ -252,7 +252,9 @@ class BruteForce:
                 places = {m: best_placement(pair[f"seq{m}"], index) or (None,) * 4 for m in (1, 2)}
                 for mate, (contig, pos, strand, seeds) in places.items():
                     read = rc(pair[f"seq{mate}"]) if strand == "-" else pair[f"seq{mate}"]
-                    compared = contig and list(zip(read[max(1 - pos, 0) :], targets[contig][max(pos - 1, 0) :]))
+                    compared = contig and list(
+                        zip(read[max(1 - pos, 0) :], targets[contig][max(pos - 1, 0) :])
+                    )
                     own_bit = {None: 4, "-": 16, "+": 0}
                     yield pick(pair, "sample_name", "read_id") | {
                         "mate": mate,

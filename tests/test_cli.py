@@ -19,12 +19,15 @@ def run(*words, **options):
 
 
 def test_call_resistance_takes_a_window(spark, expected, tmp_path):
-    hits = grouped(sorted(expected.rows("protein_hits"), key=lambda h: h["line_no"]), "sample_name", "db_name")
+    hits = grouped(
+        sorted(expected.rows("protein_hits"), key=lambda h: h["line_no"]), "sample_name", "db_name"
+    )
     file = write_text(tmp_path / "s1" / "hits.tsv.gz", tab_separated(hits["s1", "arg_protein"], *HIT_FIELDS))
     run("call-resistance", hits=file, ontology=write_ontology(expected, tmp_path), out=tmp_path, window=0.02)
     header, rows = csv_rows(tmp_path / "resistance_calls" / "sample_name=s1")
     assert header[:5] == ["query", "contig", "target", "ARO_ID", "%identity"]
-    assert len(rows) == 10 and ["k30_2_2", "k30_2", "CARD:3000001", "3000001", "98.9"] in [r[:5] for r in rows]
+    assert len(rows) == 10
+    assert ["k30_2_2", "k30_2", "CARD:3000001", "3000001", "98.9"] in [r[:5] for r in rows]
 
 
 def test_run_stores_a_jobs_result_once(spark, small_dir, tmp_path):
@@ -44,7 +47,9 @@ def build_references(truth, folder):
     run(
         "build-references",
         *fasta,
-        annotations=write_text(folder / "notes.tsv", "\t".join(notes) + "\n" + tab_separated(truth.refs.values(), *notes)),
+        annotations=write_text(
+            folder / "notes.tsv", "\t".join(notes) + "\n" + tab_separated(truth.refs.values(), *notes)
+        ),
         nodes=nodes,
         names=names,
         ontology=write_ontology(truth, folder),
@@ -56,11 +61,15 @@ def build_references(truth, folder):
 def test_analyze_goes_from_fastq_to_genomes_and_resumes(spark, expected, tmp_path):
     reads = grouped(expected.rows("valid_reads"), "sample_name", "mate")
     first, second = (
-        write_text(tmp_path / name, "".join("@{read_id}\n{seq}\n+\n{qual}\n".format(**r) for r in reads["s1", mate]))
+        write_text(
+            tmp_path / name, "".join("@{read_id}\n{seq}\n+\n{qual}\n".format(**r) for r in reads["s1", mate])
+        )
         for mate, name in ((1, "1.fq.gz"), (2, "2.fq"))
     )
     options = {
-        "sheet": write_text(tmp_path / "sheet.csv", f"sample_name,fq1,fq2\ns1,{first},{second}\nlost,{first},nowhere\n"),
+        "sheet": write_text(
+            tmp_path / "sheet.csv", f"sample_name,fq1,fq2\ns1,{first},{second}\nlost,{first},nowhere\n"
+        ),
         "references": build_references(expected, tmp_path),
         "settings": write_text(tmp_path / "settings.json", json.dumps(asdict(SETTINGS))),
         "out": tmp_path / "project",
@@ -68,7 +77,9 @@ def test_analyze_goes_from_fastq_to_genomes_and_resumes(spark, expected, tmp_pat
     run("analyze", **options)
     results = tmp_path / "project" / "results"
     assert [row[0] for row in csv_rows(results / "rejected_samples")[1]] == ["lost"]
-    assert {row[-2] for row in csv_rows(results / "mag_summary")[1]} == {"Alphella prima", 'Bétella "secunda", sp.'}
+    assert {row[-2] for row in csv_rows(results / "mag_summary")[1]} == {
+        "Alphella prima", 'Bétella "secunda", sp.'
+    }
     assert len(data_files(results / "genomes" / "s1" / "mags")) == 2
     assert "penam" in csv_rows(results / "drug_class_matrix_all_present")[0]
 

@@ -54,7 +54,9 @@ def test_neighbours_found_through_pivots_are_mostly_the_true_ones(spark):
     counts = np.array([rng.multinomial(rng.integers(1_500, 9_000), genomes[n % 30]) for n in range(2_000)])
     counts[1_400:] = counts[0]
     columns = {"sample_name": ["s"] * 2_000, "contig_id": list(map(str, range(2_000)))}
-    profiles = spark.createDataFrame(pa.table(columns | {"tetramers": list(counts), "windows": counts.sum(1)}))
+    profiles = spark.createDataFrame(
+        pa.table(columns | {"tetramers": list(counts), "windows": counts.sum(1)})
+    )
     found = composition.composition_neighbors(profiles, exact_up_to=100, cell_size=12).collect()
     shares = counts / counts.sum(axis=1, keepdims=True)
     fifth = [np.sort(np.linalg.norm(shares - own, axis=1))[5] for own in shares]
@@ -77,10 +79,14 @@ def test_held_out_labels_do_not_reach_the_model(spark, two_kinds, tmp_path):
     model, predictions = train(spoiled=False)
     wanted = [row.asDict() for row in predictions.select("contig_id", "predicted", "confidence").collect()]
     assert len(wanted) == 61
-    assert all(r["predicted"] == f"kind{int(r['contig_id']) % 2}" for r in wanted if r["contig_id"] != "blank")
+    assert all(
+        r["predicted"] == f"kind{int(r['contig_id']) % 2}" for r in wanted if r["contig_id"] != "blank"
+    )
     assert_same_rows(train(spoiled=True)[1], wanted)
     model.save(spark, str(tmp_path / "model"))
-    assert_same_rows(CompositionModel.load(spark, str(tmp_path / "model")).predict(model_inputs(two_kinds)), wanted)
+    assert_same_rows(
+        CompositionModel.load(spark, str(tmp_path / "model")).predict(model_inputs(two_kinds)), wanted
+    )
 
 
 def test_without_labels_nothing_is_predicted(spark, two_kinds):
@@ -94,10 +100,8 @@ def test_gene_model_finds_planted_genes_and_their_starts(spark, tmp_path):
     for number in range(30):
         proteins = [random_protein(rng, rng.randrange(70, 300)) for _ in range(15)]
         planted.update(proteins)
-        units = (
-            random_dna(rng, 120, 0.6) + "AGGAGG" + random_dna(rng, 7) + rng.choice("AAAAG") + encode(rng, p, 0.8)[1:]
-            for p in proteins
-        )
+        coding = (rng.choice("AAAAG") + encode(rng, protein, 0.8)[1:] for protein in proteins)
+        units = (random_dna(rng, 120, 0.6) + "AGGAGG" + random_dna(rng, 7) + gene for gene in coding)
         rows.append(("s", f"c{number}", "".join(rng.choice([str, rc])(unit) for unit in units)))
     contigs = spark.createDataFrame([*rows, ("s", "empty", ""), ("s", "blank", "N" * 400)], CONTIG)
     GeneModel.fit(contigs).save(spark, str(tmp_path / "model"))

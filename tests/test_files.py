@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import textwrap
 from contextlib import contextmanager
 
 import pytest
@@ -20,7 +21,14 @@ from strandloom.sources import catalogs, logs, results, sequences
 from strandloom.sources.study import of_database
 from strandloom.sources.text import scan_whole_files
 from strandloom.workflows import file_jobs
-from tests.support.compare import assert_matches_sql, assert_same_rows, csv_rows, data_files, file_lines, folder_lines
+from tests.support.compare import (
+    assert_matches_sql,
+    assert_same_rows,
+    csv_rows,
+    data_files,
+    file_lines,
+    folder_lines,
+)
 from tests.support.text_files import write_ontology, write_taxonomy, write_text
 
 DEFINITIONS = SqlDefinitions()
@@ -40,11 +48,14 @@ def test_fastq_records_survive_splitting_and_compression(spark, tmp_path):
         return "".join(f"@r{n}/{mate} lane 1\n{'ACGT' * n}\n+r{n}\n{'@+@+' * n}\n" for n in range(12))
 
     files = [
-        write_text(tmp_path / "my reads" / "1.fastq", records(1) + "@r3/1\nACGTACGTACGT\n+\n@+@+@+@+@+@+\n@cut\nAC\n"),
+        write_text(
+            tmp_path / "my reads" / "1.fastq", records(1) + "@r3/1\nACGTACGTACGT\n+\n@+@+@+@+@+@+\n@cut\nAC\n"
+        ),
         write_text(tmp_path / "2.fastq.gz", records(2) + "@short\nACG\n+\nFF\n@single\nA\n+\nF\n\n"),
     ]
     manifest = spark.createDataFrame(
-        [("007", mate, path) for mate, path in enumerate(files, 1)], "sample_name string, mate int, file_path string"
+        [("007", mate, path) for mate, path in enumerate(files, 1)],
+        "sample_name string, mate int, file_path string",
     )
     with tiny_splits(spark):
         scanned = sequences.scan_fastq(manifest)
@@ -54,13 +65,15 @@ def test_fastq_records_survive_splitting_and_compression(spark, tmp_path):
     report = file_jobs.ingest_fastq_files(manifest, str(tmp_path / "out"))
     assert_same_rows(report, [("007", 1, 14, 1, 2, 0, 11, 264, 0), ("007", 2, 14, 0, 1, 1, 12, 265, 1)])
     reasons = spark.read.parquet(str(tmp_path / "out" / "quarantine")).select("read_id", "reason")
-    assert_same_rows(reasons, [("r0", "empty"), ("r0", "empty"), ("cut", "malformed"), ("short", "length_mismatch")])
+    assert_same_rows(
+        reasons, [("r0", "empty"), ("r0", "empty"), ("cut", "malformed"), ("short", "length_mismatch")]
+    )
 
 
 def test_fasta_line_width_line_ends_and_splits_do_not_matter(spark, tmp_path):
     records = [(f"c{n}", "ACgtN" * 3 * n) for n in range(9)]
     for sample, name, width, end in (("a", "x.fa", 7, "\n"), ("b", "x.fa.gz", 60, "\r\n")):
-        lines = (l for i, s in records for l in (f">{i} x>y", *(s[p : p + width] for p in range(0, len(s), width))))
+        lines = (line for title, seq in records for line in (f">{title} x>y", *textwrap.wrap(seq, width)))
         write_text(tmp_path / sample / name, end + end.join(lines) + end)
     write_text(tmp_path / "c" / "empty.fa", "")
     with tiny_splits(spark):
@@ -95,7 +108,9 @@ def test_sheet_ontology_and_taxonomy_files(spark, study, expected, tmp_path):
     ontology = catalogs.scan_ontology(spark, write_ontology(expected, tmp_path))
     assert_same_rows(ontology, study.ontology.collect())
     results_by_name = {
-        "validate_sample_sheet": file_jobs.check_sample_sheet(str(tmp_path / "sheet"), study.raw_reads, str(tmp_path)),
+        "validate_sample_sheet": file_jobs.check_sample_sheet(
+            str(tmp_path / "sheet"), study.raw_reads, str(tmp_path)
+        ),
         "ontology_vocabulary": resistance_counts.ontology_vocabulary(ontology),
         "taxon_lineage": file_jobs.store_lineages(spark, *write_taxonomy(expected, tmp_path), str(tmp_path)),
     }
@@ -110,7 +125,9 @@ def test_abundance_tables_end_with_totals_and_can_name_contigs(spark, study, tmp
     abundance = file_jobs.abundance_from_files(str(tmp_path / "calls"), study.taxonomy, str(tmp_path))
     assert_matches_sql(abundance, DEFINITIONS.statement("taxon_abundance"), study.folder)
     for table in data_files(tmp_path / "taxon_abundance"):
-        assert [line.split("\t")[-1] for line in file_lines(table)[-3:]] == ["viral", "unassigned", "unclassified"]
+        assert [line.split("\t")[-1] for line in file_lines(table)[-3:]] == [
+            "viral", "unassigned", "unclassified"
+        ]
 
     species, genera = (
         results.scan_abundance_tables(spark, f"{tmp_path}/taxon_abundance/contig/s1*/*_{rank}_*", rank)
@@ -129,7 +146,9 @@ def test_depth_and_gene_mapping_tables_can_be_read_back(spark, study, tmp_path):
     write_gene_mapping(mapping, str(tmp_path / "mapping"))
     scanned = results.scan_gene_mapping(spark, str(tmp_path / "mapping"))
     ranking = ["aro_id", "aro_name", "report_rank"]
-    assert_same_rows(read_arg_summary(scanned).select(ranking), read_arg_summary(mapping).select(ranking).collect())
+    assert_same_rows(
+        read_arg_summary(scanned).select(ranking), read_arg_summary(mapping).select(ranking).collect()
+    )
 
 
 def test_binner_output_is_read_with_its_file_name(spark, tmp_path):
@@ -139,11 +158,15 @@ def test_binner_output_is_read_with_its_file_name(spark, tmp_path):
 
 def test_cleaned_mates_are_written_in_step_with_a_report(spark, study, tmp_path):
     kept = JOBS["clean_reads"](spark, study.folder, str(tmp_path)).where("sample_name = 's1'").collect()
-    first, second = (folder_lines(tmp_path / "cleaned_reads" / "sample_name=s1" / f"mate={m}") for m in (1, 2))
+    first, second = (
+        folder_lines(tmp_path / "cleaned_reads" / "sample_name=s1" / f"mate={m}") for m in (1, 2)
+    )
     assert first[::4] == second[::4]
     written = zip(first[::4], first[1::4], first[3::4], second[1::4], second[3::4])
     assert_same_rows([("s1", title[1:], *rest) for title, *rest in written], kept)
-    reports = logs.scan_qc_reports(scan_whole_files(spark, {"qc_json": str(tmp_path / "qc_reports")}, "log_kind"))
+    reports = logs.scan_qc_reports(
+        scan_whole_files(spark, {"qc_json": str(tmp_path / "qc_reports")}, "log_kind")
+    )
     assert reports.where("sample_name = 's1'").first().reads_after_qc == 2 * len(kept)
     assert json.loads((tmp_path / "qc_reports" / "s1" / "qc.json").read_text())["summary"]["before_filtering"]
 
@@ -173,7 +196,9 @@ def test_wide_matrices_keep_awkward_names(spark, study, tmp_path):
 
 def test_gene_files_agree_with_each_other(spark, study, tmp_path):
     genes = JOBS["predict_genes"](spark, study.folder, str(tmp_path))
-    proteins, dna = (sequences.scan_fasta(spark, str(tmp_path / name)) for name in ("proteins", "gene_sequences"))
+    proteins, dna = (
+        sequences.scan_fasta(spark, str(tmp_path / name)) for name in ("proteins", "gene_sequences")
+    )
     wanted = genes.select("sample_name", "gene_id", "protein").collect()
     assert_same_rows(proteins.select("sample_name", "seq_id", "seq"), wanted)
     assert sum(len(row.seq) for row in dna.collect()) == sum(3 * len(row.protein) + 3 for row in wanted)
@@ -182,7 +207,9 @@ def test_gene_files_agree_with_each_other(spark, study, tmp_path):
 
 
 def test_bins_get_one_named_file_unless_they_are_huge(spark, tmp_path):
-    rows = [("s", "good", True, 70, "c0", "a" * 70)] + [("s", "huge", False, 900, f"c{n}", "C" * 90) for n in range(10)]
+    rows = [("s", "good", True, 70, "c0", "a" * 70)] + [
+        ("s", "huge", False, 900, f"c{n}", "C" * 90) for n in range(10)
+    ]
     members = spark.createDataFrame(rows, ["sample_name", "bin_id", "is_mag", "bin_size", "contig_id", "seq"])
     write_bin_fasta(members, str(tmp_path / "out"), bases_per_file=300)
     text = gzip.decompress((tmp_path / "out" / "s" / "mags" / "good.fa.gz").read_bytes()).decode()

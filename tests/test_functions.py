@@ -70,9 +70,14 @@ def test_lookups_find_every_entry_of_a_key(held, asked):
     held, asked = np.array(held, np.int64), np.array(asked, np.int64)
     found = zip(*KeyTable(held, np.arange(len(held))).find(asked))
     assert sorted(found) == [(i, j) for i, a in enumerate(asked) for j, h in enumerate(held) if a == h]
-    sieve = Sieve(2)
-    sieve.add_keys(held)
-    assert sieve.passes(held).all()
+    assert Sieve(len(held)).fill(held).passes(held).all()
+
+
+@pytest.mark.parametrize(("max_bytes", "passed"), [(2**30, 0.01), (50_000, 0.2)])
+def test_sieve_drops_most_absent_keys_within_its_size(max_bytes, passed):
+    held, absent = np.random.default_rng(1).integers(4**21, size=(2, 100_000))
+    sieve = Sieve(len(held), max_bytes).fill(held)
+    assert sieve.words.nbytes <= max_bytes and sieve.passes(absent).mean() < passed
 
 
 @given(st.lists(st.tuples(st.integers(0, 30), st.integers(0, 30)), min_size=1))
@@ -104,7 +109,9 @@ def test_gluing_handles_branches_cycles_and_hairpins(units):
 
 
 def test_substitution_scores_are_blosum62():
-    assert [BLOSUM[a, b] for a, b in ("WW", "CC", "IV", "YF", "DL", "KR", "XX", "AX")] == [11, 9, 3, 3, -4, 2, -1, -1]
+    assert [BLOSUM[a, b] for a, b in ("WW", "CC", "IV", "YF", "DL", "KR", "XX", "AX")] == [
+        11, 9, 3, 3, -4, 2, -1, -1
+    ]
     assert sum(BLOSUM[residue, residue] for residue in RESIDUES) == 116
     assert sum(BLOSUM[a, b] for a in RESIDUES for b in RESIDUES) == -426
 

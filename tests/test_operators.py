@@ -84,24 +84,32 @@ def test_n50_is_reached_at_exactly_half(spark):
 def test_depth_of_two_overlapping_reads(spark):
     columns = "sample_name string, rname string, flag int, pos bigint, cigar string, nm int"
     records = spark.createDataFrame([("s", "c", 0, 1, "4M", 0), ("s", "c", 16, 3, "2=1I2=", 0)], columns)
-    assert_same_rows(coverage.depth_runs(records), [("s", "c", *run) for run in ((0, 2, 1), (2, 4, 2), (4, 6, 1))])
+    assert_same_rows(
+        coverage.depth_runs(records), [("s", "c", *run) for run in ((0, 2, 1), (2, 4, 2), (4, 6, 1))]
+    )
     lengths = spark.createDataFrame([("s", "c", 10)], ["sample_name", "contig_id", "contig_len"])
     assert_same_rows(coverage.contig_depth(records, lengths, end_trim=0), [("s", "c", 10, 0.8, 0.8, 5.6 / 9)])
 
 
 def test_only_pairs_with_both_mates_unmapped_are_recovered(spark):
-    rows = [("s", "human", str(flag), flag, "A", "F") for flag in (77, 141, 333, 73, 133, 99, 589, 1101, 2125)]
+    rows = [
+        ("s", "human", str(flag), flag, "A", "F") for flag in (77, 141, 333, 73, 133, 99, 589, 1101, 2125)
+    ]
     records = spark.createDataFrame(rows, ["sample_name", "db_name", "qname", "flag", "seq", "qual"])
     kept = alignments.unmapped_pairs(records).select("read_id", "mate")
     assert_same_rows(kept, [("77", 1), ("141", 2), ("333", 1)])
 
 
 def test_bin_score_and_quality(spark):
-    members = spark.createDataFrame([("s", "b", "c", 900)], ["sample_name", "bin_id", "contig_id", "contig_len"])
+    members = spark.createDataFrame(
+        [("s", "b", "c", 900)], ["sample_name", "bin_id", "contig_id", "contig_len"]
+    )
     genes = [("s", "c", "archaea", f"m{n}") for n in [*range(8), 0, 0, 1]] + [("s", "c", "bacteria", "x")]
     markers = spark.createDataFrame(genes, ["sample_name", "contig_id", "marker_set", "marker_id"])
     sizes = {"bacteria": 10, "archaea": 10}
-    assert_same_rows(bin_scores.score_bins(members, markers, sizes), [("s", "b", "archaea", 0.5, 8, 2, 1, 900, 900)])
+    assert_same_rows(
+        bin_scores.score_bins(members, markers, sizes), [("s", "b", "archaea", 0.5, 8, 2, 1, 900, 900)]
+    )
     assert_same_rows(bin_scores.marker_quality(members, markers, sizes), [("s", "b", 80.0, 30.0)])
 
 
@@ -118,7 +126,9 @@ def test_a_front_adapter_goes_with_all_before_it(spark):
 
 def test_differing_versions_of_a_read_are_not_mixed(spark):
     versions = [("s", "r", 1, "TT", "!!"), ("s", "r", 1, "AAAA", "FFFF")]
-    pairs = reads.pair_mates(spark.createDataFrame(versions, ["sample_name", "read_id", "mate", "seq", "qual"]))
+    pairs = reads.pair_mates(
+        spark.createDataFrame(versions, ["sample_name", "read_id", "mate", "seq", "qual"])
+    )
     assert_same_rows(pairs, [("s", "r", "TT", "!!", None, None)])
 
 

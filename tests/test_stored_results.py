@@ -42,7 +42,9 @@ def test_a_job_keeps_only_the_scratch_tables_of_its_result(spark):
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    cluster = SimpleNamespace(
+        conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    )
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch.shared_folder(cluster)
 
@@ -107,7 +109,9 @@ def test_a_project_refuses_other_settings(spark, tmp_path):
 
 def test_a_supplied_stage_is_not_computed(spark, study, tmp_path):
     contigs = study.contigs
-    assert Project(spark, str(tmp_path), supplied={"contigs": contigs}).stage("contigs", pytest.fail) is contigs
+    assert Project(spark, str(tmp_path), supplied={"contigs": contigs}).stage(
+        "contigs", pytest.fail
+    ) is contigs
 
 
 def test_deliveries_add_replace_and_empty_samples(spark, study, expected, tmp_path):

@@ -77,4 +77,6 @@ def test_top_species(replay, study, expected):
         for sample, rows in grouped(by_abundance, "sample_name").items()
         for rank, row in enumerate(rows[:3], start=1)
     ]
-    assert_same_rows(replay("taxon_calls", partial(TopSpeciesStream, paths=taxon_paths(study.taxonomy), top=3)), wanted)
+    assert_same_rows(
+        replay("taxon_calls", partial(TopSpeciesStream, paths=taxon_paths(study.taxonomy), top=3)), wanted
+    )
