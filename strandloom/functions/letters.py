@@ -51,6 +51,10 @@ class Letters:
         """How many of the ascending text positions lie in each sequence."""
         return np.diff(np.searchsorted(positions, self.starts))
 
+    def owners(self, positions: np.ndarray) -> np.ndarray:
+        """The index of the sequence in which each of the ascending text positions lies."""
+        return np.repeat(np.arange(len(self)), self.count(positions))
+
     def offsets(self, positions: np.ndarray) -> np.ndarray:
         """Ascending text positions as 0-based offsets in their own sequences."""
         return positions - np.repeat(self.starts[:-1], self.count(positions))

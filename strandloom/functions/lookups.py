@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
+
 import numpy as np
 
 from strandloom.functions.letters import ranges
 
 _PATTERNS = 1 << 12
+_KEYS_AT_ONCE = 1 << 16
+_MATCHES_AT_ONCE = 1 << 19
 
 
 def _divide(keys: np.ndarray, divisor: int) -> tuple[np.ndarray, np.ndarray]:
     """``divmod``. NumPy divides by a constant much faster than it takes remainders."""
     keys = keys.view(np.uint64) if keys.itemsize == 8 else keys.astype(np.uint64)
     quotients = keys // divisor
-    return quotients.view(np.int64), (keys - quotients * divisor).view(np.int64)
+    remainders = quotients * divisor
+    return quotients.view(np.int64), np.subtract(keys, remainders, out=remainders).view(np.int64)
 
 
 class Sieve:
@@ -34,9 +40,10 @@ class Sieve:
 
     def words_for(self, keys: np.ndarray, first: int, count: int) -> np.ndarray:
         """The ``count`` words from ``first`` on, given all the keys that fall into them."""
-        quotients, places = _divide(keys, self.size)
         words = np.zeros(min(count, self.size - first), np.int64)
-        np.bitwise_or.at(words, places - first, self._patterns.take(quotients & _PATTERNS - 1))
+        for done in range(0, len(keys), _KEYS_AT_ONCE):
+            quotients, places = _divide(keys[done : done + _KEYS_AT_ONCE], self.size)
+            np.bitwise_or.at(words, places - first, self._patterns.take(quotients & _PATTERNS - 1))
         return words
 
     def fill(self, keys: np.ndarray) -> Sieve:
@@ -54,17 +61,38 @@ class KeyTable:
 
     def __init__(self, keys: np.ndarray, entries: np.ndarray):
         self._slots = len(keys) | 1
-        _, slots = _divide(keys, self._slots)
-        order = np.sort(slots << 32 | np.arange(len(keys))) & 0xFFFFFFFF
-        self._keys, self._entries = keys.take(order), entries.take(order)
         self._firsts = np.zeros(self._slots + 1, np.int32)
-        np.cumsum(np.bincount(slots, minlength=self._slots), out=self._firsts[1:])
+        order = np.arange(len(keys))
+        for done in range(0, len(keys), _KEYS_AT_ONCE):
+            _, slots = _divide(keys[done : done + _KEYS_AT_ONCE], self._slots)
+            order[done : done + _KEYS_AT_ONCE] |= slots << 32
+            np.add.at(self._firsts, slots + 1, np.int32(1))
+        order.sort()
+        order &= 0xFFFFFFFF
+        np.cumsum(self._firsts, dtype=np.int32, out=self._firsts)
+        self._keys, self._entries = keys.take(order), entries.take(order)
+
+    def find(self, keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Every match as the key's index and the entry, in the order of ``keys``.
 
-    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For every match, in the order of ``keys``: the key's index and the entry."""
+        Matches come in portions, since a repeat on both sides multiplies them. There is at least one.
+        """
         _, slots = _divide(keys, self._slots)
         firsts = self._firsts.take(slots)
         sizes = self._firsts[1:].take(slots) - firsts
-        asking, places = np.repeat(np.arange(len(keys)), sizes), ranges(firsts, sizes)
-        equal = np.flatnonzero(self._keys.take(places) == keys.take(asking))
-        return asking.take(equal), self._entries.take(places.take(equal))
+        cuts = np.searchsorted(np.cumsum(sizes), np.arange(_MATCHES_AT_ONCE, sizes.sum(), _MATCHES_AT_ONCE))
+        for begin, end in pairwise([0, *cuts, len(keys)]):
+            asking = np.repeat(np.arange(begin, end), sizes[begin:end])
+            places = ranges(firsts[begin:end], sizes[begin:end])
+            equal = np.flatnonzero(self._keys.take(places) == keys.take(asking))
+            yield asking.take(equal), self._entries.take(places.take(equal))
+
+
+def tally(portions: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values of one or more arrays and their counts, holding one array at a time."""
+    counted = [np.unique(portion, return_counts=True) for portion in portions]
+    if len(counted) == 1:
+        return counted[0]
+    values, counts = map(np.concatenate, zip(*counted))
+    distinct, places = np.unique(values, return_inverse=True)
+    return distinct, np.bincount(places, counts).astype(np.int64)

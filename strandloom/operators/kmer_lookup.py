@@ -6,16 +6,15 @@ size is capped, to drop most of the k-mers that cannot match before they become
 
 from __future__ import annotations
 
-from functools import cached_property
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from strandloom.functions.kmers import KeyFinder, explode_kmers
 from strandloom.functions.letters import Letters, generate
-from strandloom.functions.lookups import KeyTable, Sieve
+from strandloom.functions.lookups import KeyTable, Sieve, tally
 from strandloom.functions.sql import exprs
 from strandloom.runtime.limits import BROADCAST_ROWS, SIEVE_BYTES, lookup_side
 from strandloom.runtime.parallel import share
@@ -42,55 +41,58 @@ def _fill_in_tasks(sieve: Sieve, keys: DataFrame) -> np.ndarray:
 
 
 class KmerIndex:
-    """A stored table whose ``kmer`` column holds packed DNA k-mers or peptides."""
+    """A stored table whose ``kmer`` column holds packed DNA k-mers or peptides.
+
+    ``sieve`` is None if the index is so large that one would pass nearly everything.
+    """
 
     def __init__(self, entries: DataFrame):
         self.entries, self.size = materialize_counting(entries)
-        self._is_small = self.size <= BROADCAST_ROWS.of(entries)
-        self.sieve = self._build_sieve()
+        sieve = Sieve(self.size, SIEVE_BYTES.of(entries))
+        useful = sieve.bits_per_key >= 0.5
+        if self.size <= BROADCAST_ROWS.of(entries):
+            sieve.fill(self._load_small_index())
+        elif useful:
+            sieve.words = _fill_in_tasks(sieve, self.entries.select("kmer"))
+        self.sieve = share(entries.sparkSession, sieve) if useful else None
+
+    def _load_small_index(self) -> np.ndarray:
+        """Fetch an index that is known to be small, and return its k-mers."""
+        return self.entries.select("kmer").toArrow()["kmer"].to_numpy()
 
     @property
     def join_side(self) -> DataFrame:
         return lookup_side(self.entries, self.size)
 
-    def _build_sieve(self) -> Broadcast[Sieve] | None:
-        """None if the index is so large that a sieve would pass nearly everything."""
-        sieve, keys = Sieve(self.size, SIEVE_BYTES.of(self.entries)), self.entries.select("kmer")
-        if sieve.bits_per_key < 0.5:
-            return None
-        if self._is_small:
-            sieve.fill(keys.toArrow()["kmer"].to_numpy())
-        else:
-            sieve.words = _fill_in_tasks(sieve, keys)
-        return share(keys.sparkSession, sieve)
-
-    @cached_property
-    def _table(self) -> Broadcast:
-        """The k-mers of a small index with their references' numbers, and the references' ids."""
+
+class ReferenceIndex(KmerIndex):
+    """An index of the distinct k-mers of each ``ref_id``."""
+
+    _table: Broadcast | None = None
+
+    def _load_small_index(self) -> np.ndarray:
         entries = self.entries.select("kmer", "ref_id").toArrow()
-        references = entries["ref_id"].combine_chunks().dictionary_encode()
-        table = KeyTable(entries["kmer"].to_numpy(), references.indices.to_numpy())
-        return share(self.entries.sparkSession, (table, references.dictionary))
+        kmers, ref_ids = entries["kmer"].to_numpy(), pc.unique(entries["ref_id"])
+        numbers = pc.index_in(entries["ref_id"], ref_ids).to_numpy().astype(np.min_scalar_type(len(ref_ids)))
+        self._table = share(self.entries.sparkSession, (KeyTable(kmers, numbers), ref_ids))
+        return kmers
 
     def count_matches(self, rows: DataFrame, finder: KeyFinder) -> DataFrame:
         """Replace ``seq`` by each ``ref_id`` that has some of its keys, and how many: ``matches``.
 
         The other columns must tell the rows apart.
         """
-        sieve = self.sieve
-        if not self._is_small:
+        sieve, shared = self.sieve, self._table
+        if shared is None:
             by = [name for name in rows.columns if name != "seq"]
             matched = explode_kmers(rows, finder, sieve).join(self.join_side, "kmer")
             return matched.groupBy(*by, "ref_id").agg(*exprs("count(*) AS matches"))
 
-        shared = self._table
-
         def count(letters: Letters):
             table, ref_ids = shared.value
             counts, (keys,) = finder(letters, sieve)
-            asking, references = table.find(keys)
-            owners = np.repeat(np.arange(len(letters)), counts)[asking]
-            pairs, matches = np.unique(owners << _ENTRY_BITS | references, return_counts=True)
+            owner_bits = np.repeat(np.arange(len(letters)) << _ENTRY_BITS, counts)
+            pairs, matches = tally(owner_bits[asking] | found for asking, found in table.find(keys))
             owners, references = np.divmod(pairs, 1 << _ENTRY_BITS)
             return np.bincount(owners, minlength=len(letters)), [ref_ids.take(references), matches]
 

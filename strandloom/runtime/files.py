@@ -61,11 +61,12 @@ def _draft_path(path: str) -> str:
     return posixpath.join(folder, unique_name(f".{name}"))
 
 
-def _publish(spark: SparkSession, draft: str, path: str) -> None:
+def publish(spark: SparkSession, draft: str, path: str) -> None:
     """Give a finished draft its final name. Nothing that already has that name is replaced."""
     system, target = _resolve(spark, path)
     if system.exists(target):
         raise FileExistsError(path)
+    system.mkdirs(target.getParent())
     if not system.rename(_resolve(spark, draft)[1], target):
         raise OSError(f"could not rename {draft} to {path}")
 
@@ -79,7 +80,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
-    _publish(spark, draft, path)
+    publish(spark, draft, path)
 
 
 def write_once(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
@@ -90,7 +91,7 @@ def write_once(spark: SparkSession, path: str, write: Callable[[str], None]) ->
     if not exists(spark, path):
         draft = _draft_path(path)
         write(draft)
-        _publish(spark, draft, path)
+        publish(spark, draft, path)
 
 
 class OwnFolder:

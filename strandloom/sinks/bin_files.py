@@ -61,7 +61,7 @@ def write_bin_fasta(sequences: DataFrame, path: str, bases_per_file: int = 10**9
         {safe_name("sample_name")}, if(is_mag, '/mags/', '/bins/'), {safe_name("bin_id")}, '.fa',
         if({pieces} > 1, concat('.', pmod(xxhash64(contig_id), {pieces})), ''), '.gz')"""
     record = fasta_record("concat('>', contig_id)", "seq")
-    write_named_files(sequences, path, name, record, order=["contig_id"])
+    write_named_files(sequences, path, name, record, order=["contig_id"], gzip=True)
 
 
 def mobile_element_files(elements: DataFrame) -> Outputs:

@@ -16,7 +16,7 @@ from strandloom.sinks.bin_files import write_bin_fasta
 from strandloom.sinks.resistance_files import write_gene_mapping
 from strandloom.sinks.sequences import write_sam
 from strandloom.sinks.tables import write_table
-from strandloom.sinks.taxon_files import write_taxon_calls
+from strandloom.sinks.taxon_files import write_abundance, write_taxon_calls
 from strandloom.sources import catalogs, logs, results, sequences
 from strandloom.sources.study import of_database
 from strandloom.sources.text import scan_whole_files
@@ -218,3 +218,17 @@ def test_bins_get_one_named_file_unless_they_are_huge(spark, tmp_path):
     assert sequences.scan_bin_fasta(spark, str(tmp_path / "out")).where("bin_id = 'huge'").count() == 10
     with pytest.raises(FileExistsError):
         write_bin_fasta(members, str(tmp_path / "out"))
+
+
+def test_named_files_are_the_same_on_another_file_system(spark, study, tmp_path):
+    for out_dir in (str(tmp_path / "local"), f"viewfs://test/tmp/{tmp_path.name}/mounted"):
+        assert JOBS["export_bin_fasta"](spark, study.folder, out_dir).count() > 0
+        write_abundance(
+            taxonomy.taxon_abundance(study.taxon_calls, taxonomy.taxon_paths(study.taxonomy)),
+            f"{out_dir}/taxa",
+        )
+    local, mounted = (
+        {file.relative_to(tmp_path / name): file_lines(file) for file in data_files(tmp_path / name)}
+        for name in ("local", "mounted")
+    )
+    assert local == mounted

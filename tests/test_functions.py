@@ -15,7 +15,7 @@ from strandloom.functions.gapped import FIELDS, GAP_EXTEND, GAP_OPEN, align_band
 from strandloom.functions.gluing import glue_fragments
 from strandloom.functions.kmers import dna_kmers, spell
 from strandloom.functions.letters import Letters
-from strandloom.functions.lookups import KeyTable, Sieve
+from strandloom.functions.lookups import KeyTable, Sieve, tally
 from strandloom.functions.pieces import cut_pieces, located_kmers
 from strandloom.functions.scoring import Diagonals
 from strandloom.operators.components import smallest_connected
@@ -68,11 +68,18 @@ def test_sequences_without_a_kmer_give_no_pieces(seq):
 @given(keys, keys)
 def test_lookups_find_every_entry_of_a_key(held, asked):
     held, asked = np.array(held, np.int64), np.array(asked, np.int64)
-    found = zip(*KeyTable(held, np.arange(len(held))).find(asked))
+    found = (match for portion in KeyTable(held, np.arange(len(held))).find(asked) for match in zip(*portion))
     assert sorted(found) == [(i, j) for i, a in enumerate(asked) for j, h in enumerate(held) if a == h]
     assert Sieve(len(held)).fill(held).passes(held).all()
 
 
+def test_a_repeat_on_both_sides_is_matched_in_portions():
+    repeat = np.full(1_500, 7)
+    portions = [entries for _, entries in KeyTable(repeat, np.arange(1_500)).find(repeat)]
+    assert max(map(len, portions)) < 1_500**2 / 4
+    assert tally(portions)[1].tolist() == [1_500] * 1_500
+
+
 @pytest.mark.parametrize(("max_bytes", "passed"), [(2**30, 0.01), (50_000, 0.2)])
 def test_sieve_drops_most_absent_keys_within_its_size(max_bytes, passed):
     held, absent = np.random.default_rng(1).integers(4**21, size=(2, 100_000))
