@@ -84,6 +84,11 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy().reshape(len(lists), width)
 
 
+def value_changes(column: pa.Array) -> np.ndarray:
+    """For each row but the first, whether it differs from the row before it."""
+    return pc.not_equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False)
+
+
 def slices(batch: pa.RecordBatch, within: Sequence[str] = ()) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows of a handy total length that agree in the ``within`` columns."""
     # Once the C allocator has freed a block this large, it keeps the slices' working arrays for reuse.
@@ -92,7 +97,7 @@ def slices(batch: pa.RecordBatch, within: Sequence[str] = ()) -> Iterator[pa.Rec
     sizes = pc.fill_null(pc.binary_length(batch["seq"]), 0).to_numpy().astype(np.int64) + 8
     opens_slice = np.diff((np.cumsum(sizes) - sizes) // _SLICE_LETTERS, prepend=-1) != 0
     for name in within:
-        opens_slice[1:] |= np.diff(batch[name].dictionary_encode().indices.to_numpy()) != 0
+        opens_slice[1:] |= value_changes(batch[name])
     for first, end in pairwise([*np.flatnonzero(opens_slice).tolist(), len(sizes)]):
         yield batch.slice(first, end - first)
 

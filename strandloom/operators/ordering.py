@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strandloom.functions.sql import exprs
-from strandloom.runtime.limits import TASK_ROWS
+from strandloom.runtime.limits import TASK_ROWS, lookup_side
 from strandloom.runtime.scratch import discard, materialize, materialize_counting
 
 
@@ -41,7 +41,8 @@ def number_chunked_rows(
         .agg(*exprs("count(*) AS size", "min(serial) AS first_serial"))
         .selectExpr(*by, *chunk, f"{earlier} - first_serial + 1 AS shift")
     )
-    return stored.join(shifts, [*by, *chunk]).selectExpr(*rows.columns, f"serial + shift AS {name}")
+    shifted = stored.join(lookup_side(*materialize_counting(shifts)), [*by, *chunk])
+    return shifted.selectExpr(*rows.columns, f"serial + shift AS {name}")
 
 
 def number_rows(

@@ -1,55 +1,14 @@
-"""FASTQ, FASTA and SAM files."""
+"""FASTA and SAM files."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from strandloom.functions.identifiers import record_id
-from strandloom.functions.sql import exprs
-from strandloom.runtime.files import qualified
 from strandloom.schemas import SAM_FIELDS
-from strandloom.sources.text import Paths, number_lines, scan_text, typed_fields, unescaped
-
-
-def scan_fastq(manifest: DataFrame) -> DataFrame:
-    """The records of the four-line FASTQ files that a manifest names.
-
-    The manifest has ``sample_name``, ``mate`` and ``file_path``; a path is a file or a folder of
-    files. Records are cut by line number and not at ``@``, which may also start a quality line.
-    That stays right however a plain file is split, and the shuffle that joins a record's lines also
-    spreads the records of an unsplittable gzip file over the cluster.
-
-    A ``/1`` or ``/2`` that only marks the mate is taken off the read id. ``well_formed`` tells
-    whether a record has its ``@`` and ``+`` lines.
-    """
-    spark = manifest.sparkSession
-    listed = manifest.select("sample_name", "mate", "file_path").distinct().toArrow()
-    paths = [qualified(spark, path) for path in listed["file_path"].to_pylist()]
-    owners = listed.drop_columns("file_path").append_column("listed", pa.array(paths, pa.string()))
-
-    lines = number_lines(scan_text(spark, sorted(set(paths))), ["file_path"])
-    parts = {"title": 1, "seq": 2, "divider": 3, "qual": 0}
-    records = lines.groupBy(*exprs("file_path", "(line_no - 1) DIV 4")).agg(
-        *exprs(*(f"max(if(line_no % 4 = {n}, value, NULL)) AS {part}" for part, n in parts.items()))
-    )
-    folder = "left(file_path, length(file_path) - length(substring_index(file_path, '/', -1)) - 1)"
-    return (
-        records.selectExpr("*", f"{record_id('title')} AS id")
-        .selectExpr("*", f"explode(array(file_path, {folder})) AS listed")
-        .join(spark.createDataFrame(owners), "listed")
-        .where("title != '' OR seq != '' OR qual != ''")
-        .selectExpr(
-            "sample_name",
-            "if(endswith(id, concat('/', mate)), left(id, length(id) - 2), id) AS read_id",
-            "mate",
-            "seq",
-            "qual",
-            "coalesce(startswith(title, '@') AND startswith(divider, '+'), false) AS well_formed",
-        )
-    )
+from strandloom.sources.text import Paths, scan_text, typed_fields, unescaped
 
 
 def scan_fasta(

@@ -27,11 +27,12 @@ def unescaped(text: str) -> str:
 def scan_text(
     spark: SparkSession, paths: Paths, keys: Sequence[str] = (), **options: str | bool
 ) -> DataFrame:
-    """``value``, ``file_path``, ``split_start`` and the key columns for each record of the files."""
+    """``value``, ``file_path``, ``file_name``, ``split_start`` and the keys of each record of the files."""
     paths = [paths] if isinstance(paths, str) else list(paths)
     records = spark.read.text(paths, recursiveFileLookup=True, **options).selectExpr(
         "value",
         f"{unescaped('_metadata.file_path')} AS file_path",
+        "_metadata.file_name",
         "_metadata.file_block_start AS split_start",
     )
     folders = [

@@ -18,8 +18,9 @@ from strandloom.sinks.summary_files import write_overview
 from strandloom.sinks.tables import write_parquet
 from strandloom.sinks.taxon_files import write_abundance
 from strandloom.sources.catalogs import scan_ontology, scan_samples, scan_taxonomy
+from strandloom.sources.fastq import scan_fastq
 from strandloom.sources.results import scan_hits, scan_taxon_calls
-from strandloom.sources.sequences import scan_alignments, scan_fastq
+from strandloom.sources.sequences import scan_alignments
 from strandloom.sources.text import Paths
 
 

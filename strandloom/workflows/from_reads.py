@@ -24,7 +24,7 @@ from strandloom.schemas import PAIR
 from strandloom.sinks import resistance_files, summary_files, taxon_files
 from strandloom.sinks.bin_files import mobile_element_files
 from strandloom.sinks.sequences import gene_files, write_fasta, write_fastq
-from strandloom.sources.sequences import scan_fastq
+from strandloom.sources.fastq import scan_fastq
 from strandloom.sources.study import References
 from strandloom.workflows.from_contigs import Classifier, annotate_contigs, search_stage
 from strandloom.workflows.genome_recovery import recover_genomes

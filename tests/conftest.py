@@ -13,12 +13,12 @@ from tests.support.brute_force import BruteForce
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """A small session in which a failed task gets a second attempt."""
     settings = {
+        "spark.master": "local[3, 2]",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # Makes the temporary folders reachable through a Hadoop file system other than ``file:``.
         "spark.hadoop.fs.viewfs.mounttable.test.link./tmp": tmp_path_factory.getbasetemp().as_uri(),
-        # Thousands of tiny jobs finish sooner without the optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = local_session(3, "3g", settings)
     session.sparkContext.setLogLevel("ERROR")

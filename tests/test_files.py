@@ -18,6 +18,7 @@ from strandloom.sinks.sequences import write_sam
 from strandloom.sinks.tables import write_table
 from strandloom.sinks.taxon_files import write_abundance, write_taxon_calls
 from strandloom.sources import catalogs, logs, results, sequences
+from strandloom.sources.fastq import scan_fastq
 from strandloom.sources.study import of_database
 from strandloom.sources.text import scan_whole_files
 from strandloom.workflows import file_jobs
@@ -35,12 +36,16 @@ DEFINITIONS = SqlDefinitions()
 
 
 @contextmanager
-def tiny_splits(spark):
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "97")
+def session_setting(spark, key, value):
+    spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset(key)
+
+
+def tiny_splits(spark):
+    return session_setting(spark, "spark.sql.files.maxPartitionBytes", "97")
 
 
 def test_fastq_records_survive_splitting_and_compression(spark, tmp_path):
@@ -58,7 +63,7 @@ def test_fastq_records_survive_splitting_and_compression(spark, tmp_path):
         "sample_name string, mate int, file_path string",
     )
     with tiny_splits(spark):
-        scanned = sequences.scan_fastq(manifest)
+        scanned = scan_fastq(manifest)
     wanted = {("007", f"r{n}", mate, "ACGT" * n, "@+@+" * n, True) for n in range(12) for mate in (1, 2)}
     assert wanted | {("007", "cut", 1, "AC", None, False)} < set(map(tuple, scanned.collect()))
 
@@ -70,6 +75,17 @@ def test_fastq_records_survive_splitting_and_compression(spark, tmp_path):
     )
 
 
+def test_a_cut_gzip_file_does_not_shift_the_records_of_the_next(spark, tmp_path):
+    for lane in range(8):
+        whole = "".join(f"@r{lane}.{n}\nACGT\n+\n@FFF\n" for n in range(lane))
+        write_text(tmp_path / f"lane{lane}.fq.gz", f"{whole}@cut{lane}\nAC\n")
+    manifest = spark.sql(f"SELECT 's' AS sample_name, 1 AS mate, '{tmp_path}' AS file_path")
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"):
+        scanned = scan_fastq(manifest).select("read_id", "seq", "qual", "well_formed").collect()
+    wanted = [(f"r{lane}.{n}", "ACGT", "@FFF", True) for lane in range(8) for n in range(lane)]
+    assert_same_rows(scanned, wanted + [(f"cut{lane}", "AC", None, False) for lane in range(8)])
+
+
 def test_fasta_line_width_line_ends_and_splits_do_not_matter(spark, tmp_path):
     records = [(f"c{n}", "ACgtN" * 3 * n) for n in range(9)]
     for sample, name, width, end in (("a", "x.fa", 7, "\n"), ("b", "x.fa.gz", 60, "\r\n")):

@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from strandloom.operators.resistance_calls import annotate_args
@@ -13,13 +14,14 @@ from strandloom.runtime import files, scratch
 from strandloom.runtime.parallel import concurrently
 from strandloom.settings import Settings
 from strandloom.sinks import versioned
+from strandloom.sinks.named_files import write_named_files
 from strandloom.sinks.versioned import VersionedTable
 from strandloom.sources.study import Study
 from strandloom.workflows.from_tool_results import store_class_matrix
 from strandloom.workflows.project import Project
 from strandloom.workflows.updates import GrowingMatrix, merge_calls
 from tests.support import small_study
-from tests.support.compare import assert_same_rows, data_files
+from tests.support.compare import assert_same_rows, data_files, folder_lines
 
 
 def snapshot(folder):
@@ -63,6 +65,19 @@ def test_a_half_written_folder_never_gets_its_name(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out")).count() == 3
 
 
+def test_retried_tasks_neither_lose_nor_double_anything(spark, tmp_path):
+    def die_on_first_attempt(value):
+        if value % 100 == 99 and TaskContext.get().attemptNumber() == 0:
+            raise InterruptedError
+        return value
+
+    spark.udf.register("flaky", die_on_first_attempt, "bigint")
+    stored, count = scratch.materialize_counting(spark.range(900).selectExpr("flaky(id) AS id"))
+    assert count == stored.count() == 900
+    write_named_files(stored, str(tmp_path / "out"), "concat(id DIV 30, '.txt')", "flaky(id)", order=["id"])
+    assert sorted(map(int, folder_lines(tmp_path / "out"))) == list(range(900))
+
+
 def test_upserts_deletes_replays_and_compaction(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(versioned, "_MAX_UPSERTS", 2)
     table, wanted = VersionedTable(spark, str(tmp_path), kept_copies=1), {}
