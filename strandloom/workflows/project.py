@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strandloom.runtime import files
 from strandloom.runtime.parallel import concurrently
+from strandloom.runtime.scratch import scratch_scope
 from strandloom.settings import DEFAULTS, Settings
 from strandloom.sinks.outputs import Outputs, write_outputs
 from strandloom.sinks.versioned import VersionedTable
@@ -51,14 +52,18 @@ class Project:
             raise ValueError(f"{self.folder} was started with other {name}; use a new folder")
 
     def stage(self, name: str, build: Callable[[], DataFrame], by: Sequence[str] = ()) -> DataFrame:
-        """The stored table of a stage. ``build`` is called only if it is not complete yet."""
+        """The stored table of a stage. ``build`` is called only if it is not complete yet.
+
+        The scratch tables that ``build`` makes are freed as soon as the stage is stored.
+        """
         if name in self._supplied:
             return self._supplied[name]
         table = VersionedTable(self.spark, f"{self.folder}/stages/{name}", by)
         complete = table.exists()
         self.reused.setdefault(name, complete)
         if not complete:
-            table.replace(build())
+            with scratch_scope():
+                table.replace(build())
         return table.read()
 
     def stages(self, by: Sequence[str] = (), /, **builds: Callable[[], DataFrame]) -> list[DataFrame]:

@@ -17,6 +17,7 @@ from strandloom.sinks import versioned
 from strandloom.sinks.named_files import write_named_files
 from strandloom.sinks.versioned import VersionedTable
 from strandloom.sources.study import Study
+from strandloom.workflows.from_contigs import Classifier
 from strandloom.workflows.from_tool_results import store_class_matrix
 from strandloom.workflows.project import Project
 from strandloom.workflows.updates import GrowingMatrix, merge_calls
@@ -116,6 +117,13 @@ def test_a_restart_redoes_only_uncommitted_stages(spark, study, expected, tmp_pa
     assert snapshot(tmp_path) == finished
 
 
+def test_the_peptide_index_outlives_the_stage_that_built_it(spark, study, tmp_path):
+    project = Project(spark, str(tmp_path))
+    classifier = Classifier(project, study.references)
+    stored = project.stage("peptides", lambda: classifier.index().entries)
+    assert classifier.index().entries.count() == stored.count() > 0
+
+
 def test_a_project_refuses_other_settings(spark, tmp_path):
     Project(spark, str(tmp_path))
     with pytest.raises(ValueError, match="other settings"):
