@@ -89,7 +89,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges, size = materialize_counting(_between_leaders(edges, merges[-1]))
         discard(larger)
 
-    schema = "sample_name string, node string, component string"
+    kind = edges.schema["src"].dataType.simpleString()
+    schema = f"sample_name string, node {kind}, component {kind}"
     labels = edges.groupBy("sample_name").applyInArrow(_label_in_task, schema)
     if not merges:
         return labels
