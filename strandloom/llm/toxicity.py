@@ -21,22 +21,26 @@ from strandloom.llm.words import ALPHANUMERIC, Numbering, Words, as_blobs, chunk
 from strandloom.runtime.parallel import share
 from strandloom.runtime.scratch import scratch_scope
 
-_AFFIX_BYTES = 4
+# The bytes of a word's beginning, or if negative of its end, that make a feature of their own.
+_AFFIXES = (4, 6, 8, -4)
 # A document's entry for a feature is ``feature << 16 | count``.
 _MAX_FEATURES, _MAX_COUNT = 1 << 16, 0xFFFF
 _MAX_CANDIDATES = 1 << 19
 # A feature must be in this many examples, and this many times as frequent in them as in the corpus.
 _MIN_EXAMPLES, _MIN_LIFT = 2, 2.0
-_STEPS, _STEP_SIZE, _PENALTY = 300, 0.1, 0.02
+_STEPS, _STEP_SIZE = 300, 0.1
+# The slopes of the penalty on a weight and on its square, in confirmed examples.
+_SPARSITY, _SHRINKAGE = 0.05, 0.01
 
 
 def _features(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Texts and hashes of whole words, of beginnings and of endings, which cover unseen forms."""
-    owners, longer = words.owners(), np.flatnonzero(words.sizes > _AFFIX_BYTES)
+    owners = words.owners()
     yield owners, words.hashes()
-    owners, starts = owners.take(longer), words.starts.take(longer)
-    for kind, at in enumerate((starts, starts + words.sizes.take(longer) - _AFFIX_BYTES), 1):
-        yield owners, mix(words.bytes_at(at, _AFFIX_BYTES) | np.uint64(kind << 56))
+    for affix in _AFFIXES:
+        longer = np.flatnonzero(words.sizes > abs(affix))
+        starts = words.starts.take(longer) + (words.sizes.take(longer) + affix if affix < 0 else 0)
+        yield owners.take(longer), mix(words.bytes_at(starts, abs(affix)) ^ np.uint64(affix % 2**64))
 
 
 @dataclass(frozen=True)
@@ -94,7 +98,7 @@ def _fit(toxic: _Matrix, unlabelled: _Matrix, prior: float, features: int) -> np
         clean_gradient = unlabelled.mean_gradient(of_all * (1 - of_all), features) - towards_toxic
         clean_risk = of_all.mean() - prior * of_toxic.mean()
         gradient = clean_gradient - towards_toxic if clean_risk >= 0 else -clean_gradient
-        gradient += _PENALTY * prior / toxic.count * weights
+        gradient += prior / toxic.count * (_SHRINKAGE * weights + np.append(np.full(features, _SPARSITY), 0))
         momentum += 0.1 * (gradient - momentum)
         energy += 0.01 * (gradient**2 - energy)
         weights -= _STEP_SIZE * momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.99**step)) + 1e-9)
@@ -144,7 +148,7 @@ def _select_features(examples: DataFrame, texts: DataFrame, max_features: int) -
     expected = np.minimum(_MIN_LIFT * total * (uses[:-1] + 0.5) / (uses.sum() + 1), seen)
     surprise = seen * np.log(seen / expected) - (seen - expected)
     best = np.argsort(-surprise, kind="stable")[:max_features]
-    return candidates[best[surprise[best] > np.log1p(len(candidates)) / 2]]
+    return candidates[best[surprise[best] > np.log1p(len(candidates))]]
 
 
 def _vectorize(texts: DataFrame, features: np.ndarray) -> DataFrame:
