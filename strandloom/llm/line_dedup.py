@@ -58,21 +58,21 @@ def _positions(outlines: DataFrame, reach: int) -> DataFrame:
     )
 
 
-def _extend(positions: DataFrame, min_lines: int, min_words: int) -> DataFrame:
-    """The removable runs of up to ``min_lines`` lines through each position.
+def _extend(positions: DataFrame, longest: int, min_lines: int, min_words: int) -> DataFrame:
+    """The removable runs of up to ``longest`` lines through each position.
 
     A longer match is a chain of overlapping such runs, each with a fingerprint of its own.
     """
     ways = ", ".join(
         f"named_struct('back', {back}, 'size', {size})"
-        for size in range(1, min_lines + 1)
+        for size in range(1, longest + 1)
         for back in range(size)
     )
     return (
         positions.selectExpr("doc", "centre", "around", f"inline(array({ways}))")
         .where("back <= centre AND centre - back + size <= size(around)")
         .selectExpr("doc", "size", "slice(around, greatest(centre - back, 0) + 1, size) AS run")
-        .where(f"size = {min_lines} OR aggregate(run, 0L, (sum, line) -> sum + line.words) >= {min_words}")
+        .where(f"size >= {min_lines} OR aggregate(run, 0L, (sum, line) -> sum + line.words) >= {min_words}")
         .selectExpr(
             "xxhash64(run.hash) AS run_hash",
             "named_struct('doc', doc, 'line', run[0].number) AS begin",
@@ -83,9 +83,10 @@ def _extend(positions: DataFrame, min_lines: int, min_words: int) -> DataFrame:
 
 def _repeated_lines(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
     outlines = store(_winnow(_hashed_lines(docs), min_lines, min_words))
-    positions = _positions(outlines, min_lines - 1)
+    longest = max(min_lines, 2)
+    positions = _positions(outlines, longest - 1)
     shared = Groups.of(positions, "fingerprint", having="group_rows > 1")
-    runs = store(_extend(shared.join(positions, spread_by="doc, place"), min_lines, min_words))
+    runs = store(_extend(shared.join(positions, spread_by="doc, place"), longest, min_lines, min_words))
     matches = Groups.of(runs, "run_hash", "min(begin) AS earliest", having="group_rows > 1")
     return store(
         matches.join(runs, spread_by="begin")
