@@ -11,6 +11,7 @@ from strandloom.functions.sql import exprs
 from strandloom.llm.corpus import shuffle_partitions, store_counting
 
 _SMALLEST_PIECE = 32
+_ROWS_PER_PROBE = 32
 
 
 class Groups:
@@ -26,17 +27,35 @@ class Groups:
         table = rows.groupBy(key).agg(*exprs("count(*) AS group_rows", *aggregates))
         return cls(table.where(having), key)
 
-    def join(self, rows: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
-        """Give each row its group's columns.
+    def _pieces(self) -> str:
+        share = max(ceil(self.rows / shuffle_partitions(self.table)), _SMALLEST_PIECE)
+        return f"greatest(ceil(group_rows / {share}), 1)"
 
-        A group with more than one partition's share of the rows is cut into pieces by ``spread_by``.
-        Only the keys of such groups are broadcast, and there are fewer of them than partitions.
+    def salted(self, rows: DataFrame, spread_by: str) -> DataFrame:
+        """Add each row's ``piece`` of its group's ``pieces``, chosen by ``spread_by``.
+
+        A group is cut if it has more than one partition's share of the rows. Only the keys of such
+        groups are broadcast, and there are fewer of them than partitions.
         """
-        share = max(ceil(self.rows / shuffle_partitions(rows)), _SMALLEST_PIECE)
-        pieces = f"greatest(ceil(group_rows / {share}), 1)"
-        crowded = self.table.where(f"group_rows > {share}").selectExpr(self.key, f"{pieces} AS pieces")
-        salted = rows.join(F.broadcast(crowded), self.key, "left").selectExpr(
-            *rows.columns, f"pmod(xxhash64({spread_by}), coalesce(pieces, 1)) AS piece"
+        crowded = self.table.selectExpr(self.key, f"{self._pieces()} AS cut_into").where("cut_into > 1")
+        return rows.join(F.broadcast(crowded), self.key, "left").selectExpr(
+            *rows.columns, "coalesce(cut_into, 1) AS pieces", f"pmod(xxhash64({spread_by}), pieces) AS piece"
         )
-        repeated = self.table.selectExpr("*", f"explode(sequence(0, {pieces} - 1)) AS piece")
-        return salted.join(repeated, [self.key, "piece"], how).drop("piece")
+
+    def join(self, rows: DataFrame, spread_by: str) -> DataFrame:
+        """The rows that have a group, with its columns. Each piece of a group is joined on its own."""
+        repeated = self.table.selectExpr("*", f"explode(sequence(0, {self._pieces()} - 1)) AS piece")
+        return self.salted(rows, spread_by).drop("pieces").join(repeated, [self.key, "piece"]).drop("piece")
+
+
+def rows_with_company(rows: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Exactly the rows whose key recurs, with about how often: ``group_rows``. It takes one shuffle.
+
+    Which groups to cut into pieces is planned from a sample. That cannot change which rows are found,
+    since a group that is cut has been seen to recur.
+    """
+    probed = rows.where(f"pmod(xxhash64({spread_by}, 'probe'), {_ROWS_PER_PROBE}) = 0")
+    seen = probed.groupBy(key).count().where("count > 1")
+    salted = Groups(seen.selectExpr(key, f"count * {_ROWS_PER_PROBE} AS group_rows"), key).salted(rows, spread_by)
+    size = f"pieces * count(*) OVER (PARTITION BY {key}, piece) AS group_rows"
+    return salted.selectExpr(*rows.columns, size).where("group_rows > 1")

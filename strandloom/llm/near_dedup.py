@@ -9,6 +9,7 @@ component are then held against every block, so that no link within a bucket is
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
 
@@ -19,9 +20,9 @@ from pyspark.sql import DataFrame
 from strandloom.functions.letters import as_lists
 from strandloom.functions.sql import exprs
 from strandloom.llm.corpus import DOC_TYPE, as_report, keyed_texts, store, store_counting, without_documents
-from strandloom.llm.groups import Groups
+from strandloom.llm.groups import Groups, rows_with_company
 from strandloom.llm.superminhash import ShingleSets, SuperMinHash, band_buckets, rows_per_band
-from strandloom.llm.words import as_blobs, chunks, from_blobs, run_starts
+from strandloom.llm.words import as_blobs, chunks, run_starts
 from strandloom.operators.components import connected_components, smallest_connected
 from strandloom.runtime.scratch import frees_scratch
 
@@ -44,20 +45,6 @@ def _sketch(texts: DataFrame, shingle_words: int, band_rows: int) -> DataFrame:
     return texts.mapInArrow(run, f"doc {DOC_TYPE}, n_shingles bigint, set_digest binary, buckets array<bigint>")
 
 
-def _with_full_sets(members: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
-    """Add ``weight`` and ``shingles``. Sets outweigh their texts, so only these few are ever stored."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in chunks(batches):
-            sets = ShingleSets.of(part["text"], shingle_words)
-            weighed = part.drop_columns("text").append_column("weight", pa.array(sets.sizes.clip(_LEAST_WEIGHT)))
-            yield weighed.append_column("shingles", as_blobs(sets.hashes, sets.sizes))
-
-    wanted = texts.selectExpr("doc.id AS node", "text").join(members.hint("shuffle_hash"), "node")
-    schema = "node bigint, company bigint, buckets array<bigint>, weight bigint, shingles binary"
-    return wanted.distinct().mapInArrow(run, schema)
-
-
 def intersection_sizes(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """What each two different sets of a block have in common, from the shingles that recur in it."""
     order = np.argsort(hashes, kind="stable")
@@ -74,20 +61,29 @@ def intersection_sizes(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return common
 
 
-def _verify(tiles: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Compare the full sets within each ``pivot`` and ``tile``; give a spanning forest of ``label``."""
+@dataclass(frozen=True)
+class _Verifier:
+    threshold: Fraction
+    shingle_words: int
 
-    def link(rows: pa.Table) -> pa.Table:
-        hashes, sizes = from_blobs(rows["shingles"], np.uint64)
-        common = intersection_sizes(hashes, sizes)
-        union = sizes[:, None] + sizes - common
-        one, other = np.nonzero((threshold.denominator * common >= threshold.numerator * union) & (common > 0))
+    def link(self, rows: pa.Table) -> pa.Table:
+        sets = ShingleSets.of(rows["text"].combine_chunks(), self.shingle_words)
+        common = intersection_sizes(sets.hashes, sets.sizes)
+        union = sets.sizes[:, None] + sets.sizes - common
+        similar = self.threshold.denominator * common >= self.threshold.numerator * union
+        one, other = np.nonzero(similar & (common > 0))
         labels, numbers = np.unique(rows["label"].to_numpy(), return_inverse=True)
         roots = labels[smallest_connected(len(labels), numbers[one], numbers[other])]
         return pa.table({"src": labels[labels != roots], "dst": roots[labels != roots]})
 
-    filled = tiles.join(sets, "node").select("pivot", "tile", "label", "shingles")
-    return store(filled.groupBy("pivot", "tile").applyInArrow(link, "src bigint, dst bigint"))
+
+def _verify(tiles: DataFrame, verifier: _Verifier) -> DataFrame:
+    """Compare the full sets within each ``pivot`` and ``tile``; give a spanning forest of ``label``.
+
+    Tiles hold texts, which are smaller than their sets.
+    """
+    grouped = tiles.select("pivot", "tile", "label", "text").groupBy("pivot", "tile")
+    return store(grouped.applyInArrow(lambda rows: verifier.link(rows), "src bigint, dst bigint"))
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -130,22 +126,25 @@ def _stray_tiles(placed: DataFrame, links: DataFrame, block_shingles: int) -> Da
 
 
 @frees_scratch
-def _near_links(entries: DataFrame, texts: DataFrame, threshold: Fraction, shingle_words: int, block_shingles: int):
-    """Links that connect every two similar sets among the ``entries`` of a ``bucket``."""
-    members = (
-        Groups.of(entries, "bucket", having="group_rows > 1")
-        .join(entries, spread_by="node")
+def _near_links(sets: DataFrame, texts: DataFrame, verifier: _Verifier, block_shingles: int) -> DataFrame:
+    """Links that connect every two similar ones of the distinct ``sets`` that share a bucket."""
+    weights = sets.selectExpr("node", f"greatest(n_shingles, {_LEAST_WEIGHT}) AS weight")
+    candidates = store(
+        rows_with_company(sets.selectExpr("node", "explode(buckets) AS bucket"), "bucket", spread_by="node")
         .groupBy("node")
-        .agg(*exprs("sum(group_rows) AS company", "sort_array(collect_set(bucket)) AS buckets"))
+        .agg(*exprs("sum(group_rows) AS company", "collect_set(bucket) AS buckets"))
+        .join(weights, "node")
     )
-    candidates = store(_with_full_sets(members, texts, shingle_words))
-    sets = candidates.select("node", "shingles")
     placed, divided = store_counting(_neighbourhoods(candidates, block_shingles), "count_if(blocks > 1)")
+    seats = placed.groupBy("node").agg(*exprs("sort_array(collect_list((pivot, blocks, block))) AS seats"))
+    seated = store(texts.selectExpr("doc.id AS node", "text").join(seats.hint("shuffle_hash"), "node").distinct())
     own_tiles = "explode(if(node = pivot, sequence(0, blocks - 1), array(block))) AS tile"
-    links = _verify(placed.selectExpr("pivot", "node", "node AS label", own_tiles), sets, threshold)
+    tiles = seated.selectExpr("*", "inline(seats)").selectExpr("*", "node AS label", own_tiles)
+    links = _verify(tiles, verifier)
     if not divided:
         return links
-    return links.union(_verify(_stray_tiles(placed.where("blocks > 1"), links, block_shingles), sets, threshold))
+    rest = _stray_tiles(placed.where("blocks > 1"), links, block_shingles)
+    return links.union(_verify(rest.join(seated.where("array_max(seats.blocks) > 1"), "node"), verifier))
 
 
 @frees_scratch
@@ -176,11 +175,11 @@ def near_duplicate_groups(
     texts = keyed_texts(docs)
     sketches = store(_sketch(texts, shingle_words, rows_per_band(threshold, miss_rate)))
     linkable = sketches.where("n_shingles > 0 AND doc.id IS NOT NULL")
-    sets = Groups.of(linkable, "set_digest", "min(doc.id) AS node", "first(buckets) AS buckets")
+    facts = ("min(doc.id) AS node", "first(n_shingles) AS n_shingles", "first(buckets) AS buckets")
+    sets = Groups.of(linkable, "set_digest", *facts)
     copies = sets.join(linkable.selectExpr("set_digest", "doc.id AS src"), spread_by="src")
-    entries = sets.table.selectExpr("node", "explode(buckets) AS bucket")
-    exact = Fraction(threshold).limit_denominator(10**6)
-    near = _near_links(entries, texts, exact, shingle_words, block_shingles)
+    verifier = _Verifier(Fraction(threshold).limit_denominator(10**6), shingle_words)
+    near = _near_links(sets.table, texts, verifier, block_shingles)
     links = copies.where("group_rows > 1 AND src != node").selectExpr("src", "node AS dst").union(near)
 
     documents = sketches.selectExpr("doc", "n_shingles", "doc.id AS node").distinct()
