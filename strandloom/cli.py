@@ -20,7 +20,8 @@ from strandloom.sinks.tables import write_parquet
 from strandloom.sources import catalogs
 from strandloom.sources.study import Study
 from strandloom.workflows import file_jobs
-from strandloom.workflows.from_reads import analyze_fastq_files
+from strandloom.workflows.from_fastq import FastqStudy
+from strandloom.workflows.from_result_files import import_study_files
 from strandloom.workflows.project import Project
 
 _Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
@@ -39,9 +40,16 @@ def _build_references(spark: SparkSession, args: argparse.Namespace) -> DataFram
 
 
 def _analyze(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Run the whole analysis on the FASTQ files of a sample sheet. Run it again to resume."""
-    project, sheet = Project(spark, args.out, args.settings), catalogs.scan_samples(spark, args.sheet)
-    return analyze_fastq_files(project, sheet, Study(spark, args.references).references)
+    """Analyze the FASTQ files of a sample sheet. Run it again to resume, or to add or repair samples."""
+    references = Study(spark, args.references, args.index).references
+    return FastqStudy(spark, args.out).update(
+        catalogs.scan_samples(spark, args.sheet), references, args.settings
+    )
+
+
+def _import_results(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Build the final tables from a folder of outside tools' files."""
+    return import_study_files(Project(spark, args.out, args.settings), args.results)
 
 
 def _ingest_fastq(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -57,7 +65,7 @@ def _call_resistance(spark: SparkSession, args: argparse.Namespace) -> DataFrame
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run one job on a study's Parquet tables. Its main result goes to OUT/JOB.parquet."""
     job = JOBS[args.job]
-    offered = {"out_dir": args.out, "settings": args.settings}
+    offered = {"out_dir": args.out, "settings": args.settings, "index_dir": args.index}
     options = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
     if args.settings != DEFAULTS and "settings" not in options:
         raise SystemExit(f"{args.job} takes no settings")
@@ -90,14 +98,16 @@ def _parser() -> argparse.ArgumentParser:
     command(
         "build-references", _build_references, "--annotations", "--nodes", "--names", "--ontology"
     ).add_argument("--fasta", nargs=2, action="append", required=True, metavar=("DATABASE", "PATH"))
-    command("analyze", _analyze, "--sheet", "--references", settings=True)
+    analyzing = command("analyze", _analyze, "--sheet", "--references", settings=True)
+    command("import-results", _import_results, "--results", settings=True)
     command("ingest-fastq", _ingest_fastq, "--sheet")
     calling = command("call-resistance", _call_resistance, "--ontology")
     calling.add_argument("--hits", nargs="+", required=True, help="files or folders, plain or gzip")
     calling.add_argument("--window", type=float, default=DEFAULTS.rescue_window)
-    command("run", _run, "--data", settings=True).add_argument(
-        "job", choices=JOBS, metavar="JOB", help=", ".join(JOBS)
-    )
+    running = command("run", _run, "--data", settings=True)
+    running.add_argument("job", choices=JOBS, metavar="JOB", help=", ".join(JOBS))
+    for looks_up_kmers in (analyzing, running):
+        looks_up_kmers.add_argument("--index", help="the folder that the job reference_kmer_index stored")
     return parser
 
 

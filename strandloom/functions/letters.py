@@ -131,3 +131,20 @@ def generate(rows: DataFrame, fields: Mapping[str, str], generator: Generator) -
     schema = [f"{name} {kind}" for name, kind in carried] + [f"items array<struct<{item_type}>>"]
     listed = rows.mapInArrow(run, ", ".join(schema))
     return listed.selectExpr(*(name for name, _ in carried), "inline(items)")
+
+
+def sorted_codes(column: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
+    """A column's distinct values in order, and each row's place among them; -1 for null."""
+    names = pc.unique(column).drop_null().sort()
+    return names, pc.fill_null(pc.index_in(column, names), -1).to_numpy().astype(np.int64)
+
+
+class RowsByCode:
+    """Finds the rows that have given codes, which count from 0."""
+
+    def __init__(self, codes: np.ndarray, count: int):
+        self.sizes = np.bincount(codes, minlength=count)
+        self._firsts, self._order = np.cumsum(self.sizes) - self.sizes, np.argsort(codes, kind="stable")
+
+    def __getitem__(self, codes: np.ndarray) -> np.ndarray:
+        return self._order[ranges(self._firsts[codes], self.sizes[codes])]

@@ -60,6 +60,12 @@ def parsed(text: str, data_type: str) -> str:
     return f"nanvl({value}, NULL)" if data_type == "double" else value
 
 
+def whole_number(value: str) -> str:
+    """A count that may be written like ``12.00``; null for anything else."""
+    number = f"try_cast({value} AS double)"
+    return f"if({number} % 1 = 0, try_cast({number} AS bigint), NULL)"
+
+
 def csv_field(column: str) -> str:
     """A value as one CSV field, in quotes where it needs them. Null is the empty field."""
     text = f"coalesce(CAST({column} AS string), '')"

@@ -107,10 +107,8 @@ def reported_bins(tool_reports: DataFrame, criteria: MagCriteria = DEFAULTS.mags
 
 
 def bin_sequences(contigs: DataFrame, members: DataFrame, bins: DataFrame) -> DataFrame:
-    """The header and sequence of each contig of ``bins``, with the bin's ``is_mag`` and size."""
-    sizes = members.groupBy(*BIN).agg(*exprs("sum(contig_len) AS bin_size"))
-    listed = bins.select(*BIN, "is_mag").join(sizes, BIN)
-    return members.select(*BIN, "contig_id").join(listed, BIN).join(contigs, CONTIG)
+    """The header and sequence of each contig of ``bins``, with the bin's ``is_mag``."""
+    return members.select(*BIN, "contig_id").join(bins.select(*BIN, "is_mag"), BIN).join(contigs, CONTIG)
 
 
 def binner_agreement(

@@ -10,6 +10,7 @@ from strandloom.functions.dna import reverse_complement
 from strandloom.functions.identifiers import contig_overlap, header_length, record_id
 from strandloom.functions.sql import exprs
 from strandloom.operators.components import linked_components
+from strandloom.operators.joins import join_in_blocks
 from strandloom.runtime.scratch import materialize
 from strandloom.schemas import BIN, CONTIG, SAMPLE
 from strandloom.settings import DEFAULTS
@@ -125,7 +126,7 @@ def contig_overlap_graph(contigs: DataFrame) -> DataFrame:
         "contig_id AS dst_contig_id",
         "if(strand = '+', '-', '+') AS dst_strand",
     )
-    return sources.join(targets, [*junction, "side"]).selectExpr(
+    return join_in_blocks(sources, targets, [*junction, "side"]).selectExpr(
         "* EXCEPT (junction, side)", "length(junction) AS overlap_len"
     )
 

@@ -18,41 +18,57 @@ from pyspark.sql import DataFrame
 
 from strandloom.functions.kmers import explode_kmer_sites, tile_sequences
 from strandloom.functions.sql import exprs, quoted_list, string_array
+from strandloom.operators.joins import join_in_blocks
 from strandloom.operators.kmer_lookup import KmerIndex
 from strandloom.operators.reads import split_mates
+from strandloom.operators.reference_index import DNA_DATABASES, DNA_K, stored_sites
 from strandloom.runtime.limits import lookup_side
 from strandloom.runtime.parallel import spread
-from strandloom.runtime.scratch import materialize_counting
+from strandloom.runtime.scratch import materialize, materialize_counting
 from strandloom.schemas import PAIR, READ
 from strandloom.settings import DEFAULTS
-from strandloom.sources.study import of_database
+from strandloom.sources.study import References, Study, of_database
 
 KEPT = "kept"
 
 
 class HostIndex(KmerIndex):
-    """The distinct k-mers of the reference databases named in ``hosts``, and their flanks."""
+    """The distinct k-mers of the reference databases named in ``hosts``, and their flanks.
 
-    def __init__(self, ref_seqs: DataFrame, hosts: Sequence[str] = DEFAULTS.hosts, k: int = 21):
-        genomes = of_database(ref_seqs, *hosts).selectExpr(
-            f"int(array_position({string_array(hosts)}, db_name)) AS host_no", "ref_id", "seq"
-        )
+    ``sites`` are those databases' stored k-mers, which spare cutting up the sequences again.
+    """
+
+    def __init__(
+        self,
+        ref_seqs: DataFrame,
+        hosts: Sequence[str] = DEFAULTS.hosts,
+        k: int = DNA_K,
+        sites: DataFrame | None = None,
+    ):
+        if sites is None or k != DNA_K or not set(hosts) <= set(DNA_DATABASES):
+            # Tiles overlap by a whole k-mer, so that each site shows both its flanks in some tile.
+            tiles = tile_sequences(of_database(ref_seqs, *hosts).select("db_name", "ref_id", "seq"), k + 1)
+            sites = explode_kmer_sites(spread(tiles), k, flanks=True).selectExpr(
+                "* EXCEPT (offset)", "tile_start + offset AS offset"
+            )
         self.k, self.hosts = k, hosts
-        # Tiles overlap by a whole k-mer, so that each site shows both its flanks in some tile.
-        self.sites = explode_kmer_sites(spread(tile_sequences(genomes, k + 1)), k, flanks=True)
+        self.sites = sites.selectExpr("*", f"int(array_position({string_array(hosts)}, db_name)) AS host_no")
         seen = self.sites.groupBy("kmer", "host_no").agg(*exprs("bit_or(flanks) AS seen_flanks"))
         super().__init__(seen)
 
+    @classmethod
+    def of(cls, references: References | Study, hosts: Sequence[str]) -> HostIndex:
+        return cls(references.ref_seqs, hosts, sites=stored_sites(references.kmer_index, *hosts))
+
 
 def _on_one_diagonal(doubtful: DataFrame, seeds: int, sites: DataFrame) -> DataFrame:
     """The mates among ``doubtful`` with two lone windows that agree at one offset."""
-    windows = doubtful.selectExpr(*READ, "host_no", "inline(lone)")
-    places = sites.selectExpr(
-        "host_no", "kmer", "ref_id", "tile_start + offset AS pos", "forward AS ref_forward"
-    )
+    windows, key = doubtful.selectExpr(*READ, "host_no", "inline(lone)"), ["host_no", "kmer"]
+    places = sites.selectExpr(*key, "ref_id", "offset AS pos", "forward AS ref_forward")
+    wanted = materialize(places.join(lookup_side(windows.select(key), seeds), key, "left_semi"))
     diagonal = "if(forward = ref_forward, pos - offset, pos + offset)"
     return (
-        places.join(lookup_side(windows, seeds), ["host_no", "kmer"])
+        join_in_blocks(windows, wanted, key)
         .groupBy(*exprs(*READ, "host_no", "ref_id", "forward = ref_forward", diagonal))
         .agg(*exprs("min(offset) < max(offset) AS matched"))
         .where("matched")

@@ -12,10 +12,11 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from strandloom.functions.kmers import KeyFinder, explode_kmers
+from strandloom.functions.kmers import KeyFinder
 from strandloom.functions.letters import Letters, generate
 from strandloom.functions.lookups import KeyTable, Sieve, tally
 from strandloom.functions.sql import exprs
+from strandloom.operators.joins import join_in_blocks
 from strandloom.runtime.limits import BROADCAST_ROWS, SIEVE_BYTES, lookup_side
 from strandloom.runtime.parallel import share
 from strandloom.runtime.scratch import materialize, materialize_counting
@@ -62,8 +63,15 @@ class KmerIndex:
 
     @property
     def join_side(self) -> DataFrame:
+        """For an index in which each k-mer has few entries."""
         return lookup_side(self.entries, self.size)
 
+    def join(self, probes: DataFrame) -> DataFrame:
+        """Each probe with every entry of its ``kmer``. A repeat's matches are spread over tasks."""
+        if self.size <= BROADCAST_ROWS.of(probes):
+            return probes.join(self.join_side, "kmer")
+        return join_in_blocks(probes, self.entries, ["kmer"])
+
 
 class ReferenceIndex(KmerIndex):
     """An index of the distinct k-mers of each ``ref_id``."""
@@ -77,23 +85,46 @@ class ReferenceIndex(KmerIndex):
         self._table = share(self.entries.sparkSession, (KeyTable(kmers, numbers), ref_ids))
         return kmers
 
-    def count_matches(self, rows: DataFrame, finder: KeyFinder) -> DataFrame:
+    def count_matches(self, rows: DataFrame, finder: KeyFinder, with_totals: bool = False) -> DataFrame:
         """Replace ``seq`` by each ``ref_id`` that has some of its keys, and how many: ``matches``.
 
-        The other columns must tell the rows apart.
+        The other columns must tell the rows apart. ``with_totals`` adds a row with a null ``ref_id``
+        that counts all of a sequence's keys, from the same pass.
         """
         sieve, shared = self.sieve, self._table
-        if shared is None:
-            by = [name for name in rows.columns if name != "seq"]
-            matched = explode_kmers(rows, finder, sieve).join(self.join_side, "kmer")
-            return matched.groupBy(*by, "ref_id").agg(*exprs("count(*) AS matches"))
-
-        def count(letters: Letters):
-            table, ref_ids = shared.value
-            counts, (keys,) = finder(letters, sieve)
-            owner_bits = np.repeat(np.arange(len(letters)) << _ENTRY_BITS, counts)
-            pairs, matches = tally(owner_bits[asking] | found for asking, found in table.find(keys))
-            owners, references = np.divmod(pairs, 1 << _ENTRY_BITS)
-            return np.bincount(owners, minlength=len(letters)), [ref_ids.take(references), matches]
 
-        return generate(rows, {"ref_id": "string", "matches": "bigint"}, count)
+        def find(letters: Letters) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            """The owners of the keys that pass the sieve, those keys, and the totals to report."""
+            counts, (keys,) = finder(letters, None if with_totals else sieve)
+            owners = np.repeat(np.arange(len(letters)), counts)
+            passing = sieve.value.passes(keys) if with_totals and sieve else slice(None)
+            return owners[passing], keys[passing], counts if with_totals else counts[:0]
+
+        def listed(letters: Letters):
+            owners, keys, totals = find(letters)
+            firsts = np.searchsorted(owners, np.arange(len(totals)))
+            columns = [np.insert(keys, firsts, -1), np.insert(np.ones_like(keys), firsts, totals)]
+            return np.bincount(owners, minlength=len(letters)) + with_totals, columns
+
+        def counted(letters: Letters):
+            (table, ref_ids), (owners, keys, totals) = shared.value, find(letters)
+            pairs, matches = tally(
+                owners[asking] << _ENTRY_BITS | found for asking, found in table.find(keys)
+            )
+            owners, references = np.divmod(pairs, 1 << _ENTRY_BITS)
+            firsts = np.searchsorted(owners, np.arange(len(totals)))
+            references = np.insert(references, firsts, -1)
+            columns = [
+                ref_ids.take(pa.array(references, mask=references < 0)), np.insert(matches, firsts, totals)
+            ]
+            return np.bincount(owners, minlength=len(letters)) + with_totals, columns
+
+        if shared is not None:
+            return generate(rows, {"ref_id": "string", "matches": "bigint"}, counted)
+        by = [name for name in rows.columns if name != "seq"]
+        keys = generate(rows, {"kmer": "bigint", "matches": "bigint"}, listed)
+        if not with_totals:
+            return self.join(keys).groupBy(*by, "ref_id").agg(*exprs("count(*) AS matches"))
+        keys = materialize(keys)
+        matched = self.join(keys.where("kmer >= 0")).groupBy(*by, "ref_id").agg(*exprs("count(*) AS matches"))
+        return matched.union(keys.where("kmer < 0").selectExpr(*by, "NULL", "matches"))

@@ -19,6 +19,11 @@ from strandloom.settings import DEFAULTS, ReadFilter
 # What the tests say about a read, in the order in which they apply. A pair has the lower verdict
 # of its mates.
 ORPHAN, TOO_SHORT, LOW_QUALITY, TOO_MANY_N, PASSED = range(5)
+# What keeps a scanned FASTQ record from being a read, or null.
+DEFECT = """CASE
+    WHEN NOT well_formed THEN 'malformed'
+    WHEN coalesce(seq, '') = '' OR coalesce(qual, '') = '' THEN 'empty'
+    WHEN length(seq) != length(qual) THEN 'length_mismatch' END AS defect"""
 
 
 def valid_reads(raw_reads: DataFrame) -> DataFrame:
@@ -28,15 +33,11 @@ def valid_reads(raw_reads: DataFrame) -> DataFrame:
 
 def triage_records(records: DataFrame) -> DataFrame:
     """One row per read of a FASTQ scan, with its number of ``copies`` and its ``defect``, if any."""
-    defect = """CASE
-        WHEN NOT well_formed THEN 'malformed'
-        WHEN coalesce(seq, '') = '' OR coalesce(qual, '') = '' THEN 'empty'
-        WHEN length(seq) != length(qual) THEN 'length_mismatch' END AS defect"""
     return (
         records.groupBy(*READ)
         .agg(*exprs("count(*) AS copies", "max(struct(well_formed, seq, qual)) AS record"))
         .selectExpr(*READ, "copies", "record.*")
-        .selectExpr(*READ, "seq", "qual", "copies", defect)
+        .selectExpr(*READ, "seq", "qual", "copies", DEFECT)
     )
 
 

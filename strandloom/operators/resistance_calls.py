@@ -40,8 +40,8 @@ def _can_rescue(window: str) -> str:
     """A point-mutation variant differs too little from its wild type to be trusted in second place."""
     return f"""coalesce(
         best_kind = 'background' AND kind = 'resistance' AND NOT {_IS_VARIANT}
-        AND pident >= best_pident * (1D - {window})
-        AND bitscore >= best_bitscore * (1D - {window}), false)"""
+        AND nanvl(pident, NULL) >= best_pident * (1D - {window})
+        AND nanvl(bitscore, NULL) >= best_bitscore * (1D - {window}), false)"""
 
 
 def first_n_hits(hits: DataFrame, n: int = HITS_EXAMINED) -> DataFrame:

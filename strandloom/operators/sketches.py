@@ -157,11 +157,10 @@ def screen_genomes(
     )
     sequences = spread(contigs.select("sample_name", "seq"))
     return (
-        explode_kmers(sequences, dna_kmers(k, hashed=True), probes.sieve)
-        .join(probes.join_side, "kmer")
+        probes.join(explode_kmers(sequences, dna_kmers(k, hashed=True), probes.sieve))
         .groupBy("sample_name", "ref_id", "probes")
         .agg(*exprs("count(DISTINCT kmer) / probes AS containment"))
         .where(f"containment >= {double(min_containment)}")
-        .join(genomes.select("ref_id", "taxid"), "ref_id")
+        .join(genomes.groupBy("ref_id").agg(*exprs("min(taxid) AS taxid")), "ref_id")
         .select("sample_name", "ref_id", "taxid", "containment")
     )

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strandloom.functions.sql import exprs
 from strandloom.operators import alignments, coverage, mapping
+from strandloom.operators.contigs import contig_lengths
 from strandloom.operators.reads import pair_mates
 from strandloom.plans import inputs
 from strandloom.runtime.scratch import frees_scratch, materialize
 from strandloom.schemas import READ, SAMPLE
+from strandloom.settings import DEFAULTS, Settings
 from strandloom.sinks.outputs import write_outputs
 from strandloom.sinks.sequences import write_fastq, write_sam
 from strandloom.sinks.summary_files import depth_files, write_overview
@@ -19,17 +21,24 @@ from strandloom.sources.study import Study, of_database
 
 
 @frees_scratch
-def map_reads_to_assembly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def map_reads_to_assembly(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    index_dir: str | None = None,
+) -> DataFrame:
     """Place every host-free read on its own sample's contigs.
 
     Writes coordinate-sorted SAM and the number of mapped reads per sample.
     """
-    study = Study(spark, data_dir)
-    mapped = materialize(mapping.map_reads(inputs.host_free_pairs(study), study.contigs))
+    study = Study(spark, data_dir, index_dir)
+    mapped = materialize(mapping.map_reads(inputs.host_free_pairs(study, settings), study.contigs))
     records = mapping.as_alignments(mapped)
+    references = contig_lengths(study.contigs).toDF("sample_name", "rname", "ref_length")
     outputs = {
         "alignments": partial(
-            write_sam, records, by=SAMPLE, coordinate_order=alignments.COORDINATE_ORDER
+            write_sam, records, by=SAMPLE, coordinate_order=alignments.COORDINATE_ORDER, references=references
         ),
         "mapped_reads": partial(write_overview, alignments.mapped_read_count(records)),
     }

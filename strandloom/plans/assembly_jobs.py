@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from strandloom.operators import assembly, bins, composition, contigs, sketches, summaries
 from strandloom.plans import inputs
 from strandloom.runtime.scratch import frees_scratch, materialize
+from strandloom.settings import DEFAULTS, Settings
 from strandloom.sinks.outputs import write_outputs
 from strandloom.sinks.sequences import write_fasta
 from strandloom.sinks.summary_files import assembly_summary_files, write_overview
@@ -21,24 +22,36 @@ from strandloom.sources.study import Study, of_database
 def _deliver(assembled: DataFrame, out_dir: str | None) -> DataFrame:
     outputs = {
         "assemblies": partial(write_fasta, assembled),
-        "assembly_stats": partial(write_overview, contigs.assembly_stats(assembled)),
+        "assembly_stats": partial(write_overview, contigs.assembly_stats(assembled, min_length=0)),
     }
     write_outputs(assembled.sparkSession, out_dir, outputs)
     return assembled.drop("header_line")
 
 
 @frees_scratch
-def assemble_contigs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def assemble_contigs(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    index_dir: str | None = None,
+) -> DataFrame:
     """Assemble each sample's host-free reads with 31-mers. Writes gzip FASTA and size figures."""
-    pairs = inputs.host_free_pairs(Study(spark, data_dir))
-    return _deliver(assembly.assemble_unitigs(pairs), out_dir)
+    pairs = inputs.host_free_pairs(Study(spark, data_dir, index_dir), settings)
+    return _deliver(assembly.assemble_unitigs(pairs, min_length=settings.min_contig_length), out_dir)
 
 
 @frees_scratch
-def assemble_multi_k(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def assemble_multi_k(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    index_dir: str | None = None,
+) -> DataFrame:
     """Assemble longer contigs with a rising k and graph cleaning. Writes the same files."""
-    pairs = inputs.host_free_pairs(Study(spark, data_dir))
-    return _deliver(assembly.assemble_multi_k(pairs), out_dir)
+    pairs = inputs.host_free_pairs(Study(spark, data_dir, index_dir), settings)
+    return _deliver(assembly.assemble_multi_k(pairs, min_length=settings.min_contig_length), out_dir)
 
 
 @frees_scratch

@@ -7,6 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from strandloom.operators import bin_scores, bins, composition, consensus, genomes, graph_binning
+from strandloom.operators.dereplication import dereplicate
+from strandloom.operators.placement import place_bins
+from strandloom.operators.reference_index import stored_sites
+from strandloom.operators.taxonomy import taxon_paths
 from strandloom.plans import inputs
 from strandloom.runtime.parallel import concurrently
 from strandloom.runtime.scratch import frees_scratch, materialize
@@ -14,6 +18,7 @@ from strandloom.schemas import CONTIG
 from strandloom.settings import DEFAULTS, Settings
 from strandloom.sinks import bin_files
 from strandloom.sinks.outputs import write_outputs
+from strandloom.sinks.summary_files import write_overview
 from strandloom.sinks.tables import write_table
 from strandloom.sources.reports import bin_taxonomy_reports
 from strandloom.sources.sequences import scan_bin_fasta
@@ -99,21 +104,66 @@ def bin_quality(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     study = Study(spark, data_dir)
     members, markers, set_sizes = inputs.bins_with_markers(study)
     quality = materialize(bin_scores.bin_quality(members, study.contigs, markers, set_sizes))
-    write_outputs(spark, out_dir, {"bin_quality": partial(write_table, quality, sep="\t")})
+    write_outputs(spark, out_dir, {"bin_quality": partial(write_table, quality, sep="\t", one_file=True)})
     return quality
 
 
 @frees_scratch
-def classify_bins(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def classify_bins(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, index_dir: str | None = None
+) -> DataFrame:
     """Each candidate's closest reference genome and species. Also written as TSV."""
-    study = Study(spark, data_dir)
-    known = of_database(study.ref_seqs, "genome")
-    closest = genomes.nearest_genome(inputs.candidate_bins(study), study.contigs, known, study.taxonomy)
+    study = Study(spark, data_dir, index_dir)
+    known, sites = of_database(study.ref_seqs, "genome"), stored_sites(study.kmer_index, "genome")
+    members = inputs.candidate_bins(study)
+    closest = genomes.nearest_genome(members, study.contigs, known, study.taxonomy, sites=sites)
     named = materialize(closest.drop("ani_radius"))
-    write_outputs(spark, out_dir, {"bin_classification": partial(write_table, named, sep="\t")})
+    write_outputs(
+        spark, out_dir, {"bin_classification": partial(write_table, named, sep="\t", one_file=True)}
+    )
     return named
 
 
+@frees_scratch
+def place_bins_in_taxonomy(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each candidate's species by a collection of draft genomes, or else its genus or a higher rank.
+
+    Writes a TSV per sample, with each bin's lineage.
+    """
+    study = Study(spark, data_dir)
+    members, paths = concurrently(
+        spark, partial(inputs.candidate_bins, study), partial(taxon_paths, study.taxonomy)
+    )
+    placed = materialize(place_bins(members, study.contigs, study.genome_catalog, paths))
+    write = partial(write_table, placed, sep="\t", order=["bin_id"], one_file=True, samples=study.contigs)
+    write_outputs(spark, out_dir, {"bin_classification": write})
+    return placed.drop("lineage")
+
+
+@frees_scratch
+def dereplicate_genomes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The MAGs of all samples grouped into species, each under its best genome.
+
+    Writes that table, and a gzip FASTA file of each representative.
+    """
+    study = Study(spark, data_dir)
+    members, mags = inputs.candidate_bins(study), bins.select_mags(
+        bins.reported_bins(study.tool_reports, settings.mags)
+    )
+    grouped = materialize(dereplicate(mags, members, study.contigs))
+    leaders = grouped.selectExpr("rep_sample_name AS sample_name", "rep_bin_id AS bin_id", "true AS is_mag")
+    outputs = {
+        "genome_groups": partial(write_overview, grouped),
+        "representatives": partial(
+            bin_files.write_bin_fasta, bins.bin_sequences(study.contigs, members, leaders.distinct())
+        ),
+    }
+    write_outputs(spark, out_dir, outputs)
+    return grouped
+
+
 @frees_scratch
 def bin_abundance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of its sample's community each candidate bin stands for."""
@@ -135,16 +185,19 @@ def bin_taxon_purity(spark: SparkSession, data_dir: str) -> DataFrame:
 @frees_scratch
 def bin_taxonomy(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The genome classifications that the manifests list, stacked. Also written as CSV."""
-    taxonomy = materialize(bin_taxonomy_reports(Study(spark, data_dir).tool_reports))
-    write_outputs(spark, out_dir, {"bin_taxonomy": partial(bin_files.write_bin_taxonomy, taxonomy)})
+    reports = Study(spark, data_dir).tool_reports
+    taxonomy = materialize(bin_taxonomy_reports(reports))
+    write = partial(bin_files.write_bin_taxonomy, taxonomy, samples=reports)
+    write_outputs(spark, out_dir, {"bin_taxonomy": write})
     return taxonomy
 
 
 @frees_scratch
 def bin_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One row per bin from the score, quality and taxonomy reports. Writes bin and MAG summaries."""
-    summary = materialize(bins.reported_bins(Study(spark, data_dir).tool_reports))
-    write_outputs(spark, out_dir, bin_files.bin_summary_files(summary))
+    reports = Study(spark, data_dir).tool_reports
+    summary = materialize(bins.reported_bins(reports))
+    write_outputs(spark, out_dir, bin_files.bin_summary_files(summary, samples=reports))
     return summary
 
 

@@ -9,23 +9,25 @@ from strandloom.operators.bin_scores import SetSizes, marker_set_sizes
 from strandloom.operators.contigs import contig_lengths
 from strandloom.operators.resistance_calls import annotate_args
 from strandloom.runtime.parallel import concurrently
-from strandloom.runtime.scratch import materialize
+from strandloom.runtime.scratch import frees_scratch, materialize
 from strandloom.settings import DEFAULTS, Settings
 from strandloom.sources.study import Study, of_database
 
 
 def pair_fates(study: Study, settings: Settings = DEFAULTS) -> DataFrame:
-    """The cleaned read pairs with their ``fate`` in the host filters. Cheap to scan again."""
+    """The cleaned read pairs with their ``fate`` in the host filters."""
     cleaned, index = concurrently(
         study.spark,
         lambda: materialize(reads.clean_pairs(study.raw_reads, settings.reads)),
-        lambda: hosts.HostIndex(study.ref_seqs, settings.hosts),
+        lambda: hosts.HostIndex.of(study, settings.hosts),
     )
     return hosts.deplete_hosts(cleaned, index)
 
 
-def host_free_pairs(study: Study) -> DataFrame:
-    return hosts.host_free(pair_fates(study))
+@frees_scratch
+def host_free_pairs(study: Study, settings: Settings = DEFAULTS) -> DataFrame:
+    """A stored table of the pairs that pass all filters, so that no later scan repeats the host join."""
+    return materialize(hosts.host_free(pair_fates(study, settings)))
 
 
 def assembly_alignments(study: Study) -> DataFrame:

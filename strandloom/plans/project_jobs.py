@@ -2,62 +2,99 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from strandloom.operators.resistance_counts import TAXON_COLUMNS, nonzero_class_cells
 from strandloom.plans import inputs
 from strandloom.runtime.scratch import frees_scratch, output_folder
 from strandloom.schemas import BIN, CONTIG
-from strandloom.settings import DEFAULTS, Settings
+from strandloom.settings import DEFAULTS, Methods, Settings
 from strandloom.sources.study import Study
 from strandloom.workflows import from_contigs, from_reads, from_tool_results, genome_recovery
 from strandloom.workflows.project import Project
 
 
-def _project(spark: SparkSession, out_dir: str | None, settings: Settings) -> Project:
-    return Project(spark, output_folder(spark, out_dir), settings)
+def _open(
+    spark: SparkSession, data_dir: str, out_dir: str | None, settings: Settings, index_dir: str | None = None
+) -> tuple[Study, Project]:
+    """A project that can be resumed refuses to go on once the study's tables have changed."""
+    study, project = Study(spark, data_dir, index_dir), Project(
+        spark, output_folder(spark, out_dir), settings
+    )
+    if out_dir:
+        project.require_unchanged("inputs", study.fingerprint())
+    return study, project
 
 
 @frees_scratch
 def analyze_project(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    index_dir: str | None = None,
 ) -> DataFrame:
     """Everything from sample sheet and raw reads to the final tables; one row per usable sample."""
-    study, project = Study(spark, data_dir), _project(spark, out_dir, settings)
+    study, project = _open(spark, data_dir, out_dir, settings, index_dir)
     return from_reads.analyze_project(project, study.sample_sheet, study.raw_reads, study.references)
 
 
+@frees_scratch
+def analyze_project_sensitive(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    index_dir: str | None = None,
+) -> DataFrame:
+    """The same with multi-k assembly, the gene model and gapped searches; one row per contig."""
+    methods = Methods(multi_k_assembly=True, gene_model=True, gapped_search=True)
+    study, project = _open(spark, data_dir, out_dir, replace(settings, methods=methods), index_dir)
+    from_reads.analyze_project(project, study.sample_sheet, study.raw_reads, study.references)
+    return from_reads.annotated_assembly(project)
+
+
 @frees_scratch
 def summarize_tool_results(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """All final tables from the results of outside tools; one row per usable sample."""
-    project = _project(spark, out_dir, settings)
-    return from_tool_results.summarize_tool_results(project, Study(spark, data_dir))
+    study, project = _open(spark, data_dir, out_dir, settings)
+    return from_tool_results.summarize_tool_results(project, study)
 
 
 @frees_scratch
 def resistance_from_contigs(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    index_dir: str | None = None,
 ) -> DataFrame:
     """Which organisms resist which drug classes, starting from assembled sequences alone."""
-    study, project = Study(spark, data_dir), _project(spark, out_dir, settings)
-    annotated = from_contigs.annotate_contigs(project, study.contigs, study.references)
+    study, project = _open(spark, data_dir, out_dir, settings, index_dir)
+    annotated = from_contigs.annotate_contigs(project, study.contigs, study.references, samples=study.contigs)
     cells = nonzero_class_cells(annotated.class_matrix)
     return cells.selectExpr(*CONTIG, "drug_class", *TAXON_COLUMNS, "args", "class_args")
 
 
 @frees_scratch
 def recover_genomes(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    index_dir: str | None = None,
 ) -> DataFrame:
     """Bin each assembly in two ways, choose a consensus, and assess and name the chosen bins."""
-    study, project = Study(spark, data_dir), _project(spark, out_dir, settings)
+    study, project = _open(spark, data_dir, out_dir, settings, index_dir)
     depth, markers = project.stages(
         contig_depth=lambda: inputs.depth(study), marker_genes=lambda: inputs.markers(study)
     )
     bins = genome_recovery.recover_genomes(
-        project, study.contigs, depth, markers, study.ref_seqs, study.taxonomy
+        project, study.contigs, depth, markers, study.references, samples=study.contigs
     )
     quality = ["genome_size", "completeness", "contamination", "is_mag"]
     return bins.selectExpr(*BIN, "contigs", "bin_score", *quality, "closest_ref_id", "species")

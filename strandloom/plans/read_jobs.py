@@ -51,13 +51,17 @@ def trim_adapters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @frees_scratch
 def deplete_hosts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    index_dir: str | None = None,
 ) -> DataFrame:
     """The fate of each cleaned pair: the first of ``settings.hosts`` that it matches, or ``kept``.
 
     Writes the kept pairs as gzip FASTQ, and the pairs left after each filter.
     """
-    fates = inputs.pair_fates(Study(spark, data_dir), settings)
+    fates = inputs.pair_fates(Study(spark, data_dir, index_dir), settings)
     outputs = {
         "filtered_reads": partial(write_fastq, hosts.host_free(fates)),
         "surviving_pairs": partial(write_overview, hosts.surviving_pairs(fates, settings.hosts)),
@@ -67,12 +71,19 @@ def deplete_hosts(
 
 
 @frees_scratch
-def qc_funnel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def qc_funnel(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    index_dir: str | None = None,
+) -> DataFrame:
     """Per sample, the reads lost at each step from raw to host-free. Also written as CSV."""
+    study = Study(spark, data_dir, index_dir)
     pairs, index = concurrently(
         spark,
-        lambda: materialize(reads.judge_pairs(_judged_reads(spark, data_dir), ["seq"])),
-        lambda: hosts.HostIndex(Study(spark, data_dir).ref_seqs),
+        lambda: materialize(reads.judge_pairs(reads.judge_reads(study.raw_reads, settings.reads), ["seq"])),
+        lambda: hosts.HostIndex.of(study, settings.hosts),
     )
     removed = hosts.host_pairs(reads.filter_read_pairs(pairs), index)
     funnel = materialize(summaries.qc_funnel(pairs, removed))

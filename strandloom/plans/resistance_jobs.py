@@ -12,8 +12,10 @@ from strandloom.operators.bin_scores import marker_set_sizes
 from strandloom.plans import inputs
 from strandloom.runtime.scratch import frees_scratch, materialize
 from strandloom.schemas import BIN, CONTIG
+from strandloom.settings import DEFAULTS, Settings
 from strandloom.sinks import resistance_files
 from strandloom.sinks.outputs import write_outputs
+from strandloom.sources import result_files
 from strandloom.sources.reports import orf_resistance_reports
 from strandloom.sources.study import Study, of_database
 
@@ -94,17 +96,66 @@ def rescue_near_best(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @frees_scratch
 def map_reads_to_resistance_genes(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    index_dir: str | None = None,
 ) -> DataFrame:
     """Resistance genes found directly in host-free reads, with their coverage. Also written as TSV."""
-    study = Study(spark, data_dir)
-    pairs = inputs.host_free_pairs(study)
+    study = Study(spark, data_dir, index_dir)
+    pairs = inputs.host_free_pairs(study, settings)
     found = materialize(resistance_reads.map_to_resistance_genes(pairs, study.ref_seqs, study.ontology))
     write_outputs(spark, out_dir, {"gene_mapping": partial(resistance_files.write_gene_mapping, found)})
     figures = ["mapped_reads", "refs_hit", "mean_covered_bases", "mean_pct_covered"]
     return found.selectExpr("sample_name", "aro_id", "aro_name", "classes", *figures)
 
 
+@frees_scratch
+def rank_read_resistance_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The genes that an outside tool's read-level reports show as over 15% covered, with their pathogens.
+
+    Writes a CSV per sample in rank order.
+    """
+    reports = Study(spark, data_dir).result_files
+    ranked = materialize(resistance_reads.rank_report_lines(result_files.gene_mapping_lines(reports)))
+    write = partial(
+        resistance_files.write_read_resistance, ranked, samples=reports.where("report_kind = 'gene_mapping'")
+    )
+    write_outputs(spark, out_dir, {"read_resistance": write})
+    figures = ["mapped_reads", "mean_pct_covered AS pct_covered", "mean_covered_bases AS covered_bases"]
+    notes = ["ref_length", "mean_mapq", "pathogens", "gene_family", "classes", "mechanism"]
+    return ranked.selectExpr(
+        "sample_name", "report_rank", "file_path", "aro_id", "aro_name", *figures, *notes
+    )
+
+
+@frees_scratch
+def merge_count_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The non-zero cells of per-sample count files, whatever ontology release each was made with.
+
+    Writes the drug class and gene matrices of the classified contigs, with the features of all files.
+    """
+    study = Study(spark, data_dir)
+    profiles = result_files.count_profiles(study.result_files)
+    matrix, outputs = materialize(counts.args_by_taxon(profiles, inputs.contig_taxa(study))), {}
+    for report_kind, name in result_files.COUNT_KINDS.items():
+        of_kind = f"report_kind = '{report_kind}'"
+        features = result_files.count_features(study.result_files).where(of_kind)
+        outputs |= resistance_files.wide_files(
+            matrix.where(of_kind), name, partial(counts.sorted_terms, features, "features")
+        )
+    write_outputs(spark, out_dir, outputs)
+    return matrix.selectExpr("*", "explode(counts) AS (feature, feature_args)").selectExpr(
+        *CONTIG,
+        "replace(report_kind, '_counts') AS feature_kind",
+        "feature",
+        *counts.TAXON_COLUMNS,
+        "args",
+        "feature_args",
+    )
+
+
 def _covered_genes(study: Study) -> DataFrame:
     records = of_database(study.alignments, "arg_dna")
     mapping = resistance_reads.gene_mapping(records, study.ref_seqs, study.ontology)

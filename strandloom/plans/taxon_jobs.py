@@ -7,9 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from strandloom.operators import classification, community, taxonomy
+from strandloom.operators.reference_index import stored_sites
 from strandloom.plans import inputs
 from strandloom.runtime.parallel import concurrently
 from strandloom.runtime.scratch import frees_scratch, materialize
+from strandloom.settings import DEFAULTS, Settings
 from strandloom.sinks import taxon_files
 from strandloom.sinks.outputs import write_outputs
 from strandloom.sources.study import Study, of_database
@@ -18,16 +20,25 @@ _CALL = ["call_status", "taxid", "matches"]
 
 
 def _peptide_index(study: Study) -> classification.PeptideIndex:
-    return classification.PeptideIndex(of_database(study.ref_seqs, "taxon_protein"), study.taxonomy)
+    proteins, sites = of_database(study.ref_seqs, "taxon_protein"), stored_sites(
+        study.kmer_index, "taxon_protein"
+    )
+    return classification.PeptideIndex(proteins, study.taxonomy, sites=sites)
 
 
 @frees_scratch
-def classify_reads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def classify_reads(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    index_dir: str | None = None,
+) -> DataFrame:
     """A taxon for each host-free pair. Writes the calls, six abundance tables and lineage counts."""
-    study = Study(spark, data_dir)
+    study = Study(spark, data_dir, index_dir)
     pairs, index, paths = concurrently(
         spark,
-        partial(inputs.host_free_pairs, study),
+        partial(inputs.host_free_pairs, study, settings),
         partial(_peptide_index, study),
         partial(taxonomy.taxon_paths, study.taxonomy),
     )
@@ -41,9 +52,11 @@ def classify_reads(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 @frees_scratch
-def classify_contigs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def classify_contigs(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, index_dir: str | None = None
+) -> DataFrame:
     """A taxon for each contig. Writes the calls and the species and genus abundance tables."""
-    study = Study(spark, data_dir)
+    study = Study(spark, data_dir, index_dir)
     index, paths = concurrently(
         spark, partial(_peptide_index, study), partial(taxonomy.taxon_paths, study.taxonomy)
     )
@@ -70,8 +83,10 @@ def lineage_counts(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 @frees_scratch
 def contig_taxa(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The contigs classified to a species or genus, with name and length. Also written as CSV."""
-    named = materialize(inputs.contig_taxa(Study(spark, data_dir)))
-    write_outputs(spark, out_dir, {"classified_contigs": partial(taxon_files.write_contig_taxa, named)})
+    study = Study(spark, data_dir)
+    named = materialize(inputs.contig_taxa(study))
+    write = partial(taxon_files.write_contig_taxa, named, samples=study.contigs)
+    write_outputs(spark, out_dir, {"classified_contigs": write})
     return named
 
 

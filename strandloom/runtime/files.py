@@ -46,6 +46,15 @@ def visible_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def describe(spark: SparkSession, path: str) -> list[tuple[str, int, int]] | None:
+    """The path, size and time of a file, or of each file in a folder; None if there is neither."""
+    system, location = _resolve(spark, path)
+    if not system.exists(location):
+        return None
+    listed = system.listStatus(location)
+    return sorted((file.getPath().toString(), file.getLen(), file.getModificationTime()) for file in listed)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _resolve(spark, path)
     stream = system.open(location)

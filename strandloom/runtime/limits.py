@@ -32,6 +32,8 @@ TASK_ROWS = Limit("taskRows", 500_000)
 TASK_BASES = Limit("taskBases", 8_000_000)
 # Vectors on each side of one in-memory distance matrix.
 BLOCK_VECTORS = Limit("blockVectors", 2_048)
+# Rows with one key that a row of the other side may meet in one task of a join.
+BLOCK_ROWS = Limit("blockRows", 128)
 # Size of the Bloom filter that tasks use to drop k-mers which an index cannot hold.
 SIEVE_BYTES = Limit("sieveBytes", 512 * 2**20)
 

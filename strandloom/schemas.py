@@ -42,6 +42,15 @@ TAXONOMY = (
     "taxid bigint, parent_taxid bigint, taxon_rank string, "
     "taxon_names array<struct<name_text: string, name_class: string>>"
 )
+RESULT_FILES = TOOL_REPORTS
+GENOME_CATALOG = (
+    "genome_id bigint, taxid bigint, ani_radius double, "
+    "seq_records array<struct<record_id: bigint, seq: string>>"
+)
+KMER_INDEX = (
+    "db_name string, kmer string, ref_id string, position bigint, strand string, packed bigint, "
+    "context int, occurrences bigint, masked boolean"
+)
 
 # The eleven fixed fields of a SAM record, in file order.
 SAM_FIELDS = {

@@ -42,6 +42,15 @@ class MagCriteria:
     max_contamination: float = 30
 
 
+@dataclass(frozen=True)
+class Methods:
+    """Slower methods that find more, each in place of one stage of a whole analysis."""
+
+    multi_k_assembly: bool = False
+    gene_model: bool = False
+    gapped_search: bool = False
+
+
 @dataclass(frozen=True)
 class Settings:
     """All thresholds of a project.
@@ -53,6 +62,7 @@ class Settings:
     reads: ReadFilter = ReadFilter()
     binning: Binning = Binning()
     mags: MagCriteria = MagCriteria()
+    methods: Methods = Methods()
     hosts: tuple[str, ...] = ("host", "human")
     min_contig_length: int = 300
     rescue_window: float = 0.01
@@ -61,7 +71,7 @@ class Settings:
     def from_dict(cls, values: Mapping[str, Any]) -> Settings:
         """Build settings from parsed JSON. Missing keys keep their default; unknown ones raise."""
         given = dict(values)
-        sections = {"reads": ReadFilter, "binning": Binning, "mags": MagCriteria}
+        sections = {"reads": ReadFilter, "binning": Binning, "mags": MagCriteria, "methods": Methods}
         for name, section in sections.items():
             given[name] = section(**given.get(name, {}))
         given["hosts"] = tuple(given.get("hosts", cls.hosts))

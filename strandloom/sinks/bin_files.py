@@ -34,38 +34,37 @@ def write_contig_to_bin(members: DataFrame, path: str, by: Sequence[str] = PER_S
 def consensus_files(members: DataFrame, scores: DataFrame) -> Outputs:
     return {
         "consensus_bins": partial(write_contig_to_bin, members),
-        "consensus_summary": partial(write_table, scores, sep="\t"),
+        "consensus_summary": partial(write_table, scores, sep="\t", one_file=True),
     }
 
 
-def bin_summary_files(bins: DataFrame) -> Outputs:
+def bin_summary_files(bins: DataFrame, samples: DataFrame | None = None) -> Outputs:
+    write = partial(write_table, one_file=True, samples=samples)
     return {
-        "bin_summary": partial(write_table, bins, columns={"bin_id": "bin"} | _SUMMARY_TITLES),
-        "mag_summary": partial(
-            write_table, select_mags(bins), columns={"bin_id": "MAG"} | _SUMMARY_TITLES
-        ),
+        "bin_summary": partial(write, bins, columns={"bin_id": "bin"} | _SUMMARY_TITLES),
+        "mag_summary": partial(write, select_mags(bins), columns={"bin_id": "MAG"} | _SUMMARY_TITLES),
     }
 
 
-def write_bin_taxonomy(taxonomy: DataFrame, path: str) -> None:
-    write_table(taxonomy.withColumnRenamed("bin_id", "bin"), path)
+def write_bin_taxonomy(taxonomy: DataFrame, path: str, samples: DataFrame | None = None) -> None:
+    write_table(taxonomy.withColumnRenamed("bin_id", "bin"), path, one_file=True, samples=samples)
 
 
-def write_bin_fasta(sequences: DataFrame, path: str, bases_per_file: int = 10**9) -> None:
+def write_bin_fasta(sequences: DataFrame, path: str) -> None:
     """Write each bin as ``<sample>/mags/<bin>.fa.gz`` or ``<sample>/bins/<bin>.fa.gz``.
 
-    A bin far larger than any genome is shared between tasks as ``<bin>.fa.<n>.gz``.
+    A task streams a bin's contigs into its file, so the size of a bin takes time but no memory.
     """
-    pieces = f"ceil(bin_size / {bases_per_file})"
-    name = f"""concat(
-        {safe_name("sample_name")}, if(is_mag, '/mags/', '/bins/'), {safe_name("bin_id")}, '.fa',
-        if({pieces} > 1, concat('.', pmod(xxhash64(contig_id), {pieces})), ''), '.gz')"""
+    sample, bin_id = safe_name("sample_name"), safe_name("bin_id")
+    name = f"concat({sample}, if(is_mag, '/mags/', '/bins/'), {bin_id}, '.fa.gz')"
     record = fasta_record("concat('>', contig_id)", "seq")
     write_named_files(sequences, path, name, record, order=["contig_id"], gzip=True)
 
 
-def mobile_element_files(elements: DataFrame) -> Outputs:
+def mobile_element_files(elements: DataFrame, samples: DataFrame | None = None) -> Outputs:
     return {
-        f"{kind}_summary": partial(write_table, elements.where(f"element_type = '{kind}'"), sep="\t")
+        f"{kind}_summary": partial(
+            write_table, elements.where(f"element_type = '{kind}'"), sep="\t", samples=samples
+        )
         for kind in ("plasmid", "virus")
     }

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import csv
-import io
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -12,31 +10,11 @@ from strandloom.functions.sql import csv_field, string_array
 from strandloom.operators.resistance_counts import possible_terms, present_terms
 from strandloom.schemas import HIT_FIELDS
 from strandloom.sinks.outputs import Outputs
-from strandloom.sinks.tables import PER_SAMPLE, write_lines, write_table
-from strandloom.sources.results import GENE_MAPPING
+from strandloom.sinks.tables import PER_SAMPLE, header_line, write_lines, write_table
+from strandloom.sources.results import ARG_CALLS, GENE_MAPPING
 
 # Column titles of the result files.
-_CALL_TITLES = {
-    "query_id": "query",
-    "contig_id": "contig",
-    "target_id": "target",
-    "aro_id": "ARO_ID",
-    "pident": "%identity",
-    "aln_length": "length",
-    "mismatches": "#mismatches",
-    "gap_opens": "#gaps",
-    "qstart": "query_start",
-    "qend": "query_end",
-    "tstart": "target_start",
-    "tend": "target_end",
-    "evalue": "evalue",
-    "bitscore": "bitscore",
-    "aro_name": "ARO_name",
-    "classes": "classes",
-    "antibiotics": "antibiotics",
-    "gene_family": "gene_family",
-    "mechanism": "mechanism",
-}
+_CALL_TITLES = {name: title for name, (title, _) in ARG_CALLS.items()}
 _COUNT_TITLES = {"contig_id": "contig", "args": "#ARGs"}
 _MATRIX_TITLES = {
     "sample_name": "sampleID",
@@ -69,20 +47,20 @@ def write_hits(hit_lines: DataFrame, path: str, gzip: bool = True) -> None:
     write_table(hit_lines, path, list(HIT_FIELDS), order=order, sep="\t", header=False, gzip=gzip)
 
 
-def write_resistance_calls(calls: DataFrame, path: str) -> None:
-    write_table(calls, path, _CALL_TITLES)
+def write_resistance_calls(calls: DataFrame, path: str, samples: DataFrame | None = None) -> None:
+    write_table(calls, path, _CALL_TITLES, samples=samples)
 
 
 def _mapping_titles(mapping: DataFrame) -> dict[str, str]:
     return {name: title for name, (title, _) in GENE_MAPPING.items() if name in mapping.columns}
 
 
-def write_gene_mapping(mapping: DataFrame, path: str) -> None:
-    write_table(mapping, path, _mapping_titles(mapping), sep="\t")
+def write_gene_mapping(mapping: DataFrame, path: str, samples: DataFrame | None = None) -> None:
+    write_table(mapping, path, _mapping_titles(mapping), sep="\t", one_file=True, samples=samples)
 
 
-def write_read_resistance(ranked: DataFrame, path: str) -> None:
-    write_table(ranked, path, _mapping_titles(ranked), order=["report_rank"])
+def write_read_resistance(ranked: DataFrame, path: str, samples: DataFrame | None = None) -> None:
+    write_table(ranked, path, _mapping_titles(ranked), order=["report_rank"], one_file=True, samples=samples)
 
 
 def write_orf_resistance(ranked: DataFrame, path: str) -> None:
@@ -112,10 +90,8 @@ def _write_wide(
             concat(done.text, repeat(',0', cell.place - done.place - 1), ',', cell.value) AS text),
         done -> concat(done.text, repeat(',0', {len(terms)} - done.place)))"""
     line = f"concat(concat_ws(',', {', '.join(map(csv_field, titles))}), {cells})"
-    header = io.StringIO()
-    csv.writer(header, lineterminator="").writerow([*titles.values(), *terms])
     order = [name for name in ("sample_name", "contig_id") if name not in by]
-    write_lines(profiles, path, line, by=by, order=order, first_line=header.getvalue())
+    write_lines(profiles, path, line, by=by, order=order, first_line=header_line([*titles.values(), *terms]))
 
 
 def write_contig_counts(profiles: DataFrame, terms: Sequence[str], path: str) -> None:
@@ -123,13 +99,18 @@ def write_contig_counts(profiles: DataFrame, terms: Sequence[str], path: str) ->
     _write_wide(profiles, path, _COUNT_TITLES, terms, PER_SAMPLE)
 
 
-def matrix_files(matrix: DataFrame, ontology: DataFrame, term_kind: str) -> Outputs:
-    """A project matrix twice: with every term of the ontology, and with only those that occur."""
+def wide_files(matrix: DataFrame, name: str, possible: Callable[[], Sequence[str]]) -> Outputs:
+    """A project matrix twice: with every ``possible`` term, and with only those that occur."""
+
+    def writer(terms: Callable[[], Sequence[str]]) -> Callable[[str], None]:
+        return lambda path: _write_wide(matrix, path, _MATRIX_TITLES, terms(), by=())
+
     return {
-        f"{term_kind}_matrix_all_possible": lambda path: _write_wide(
-            matrix, path, _MATRIX_TITLES, possible_terms(ontology, term_kind), by=()
-        ),
-        f"{term_kind}_matrix_all_present": lambda path: _write_wide(
-            matrix, path, _MATRIX_TITLES, present_terms(matrix), by=()
-        ),
+        f"{name}_matrix_all_possible": writer(possible),
+        f"{name}_matrix_all_present": writer(lambda: present_terms(matrix)),
     }
+
+
+def matrix_files(matrix: DataFrame, ontology: DataFrame, term_kind: str) -> Outputs:
+    """:func:`wide_files` with the terms of the ontology."""
+    return wide_files(matrix, term_kind, lambda: possible_terms(ontology, term_kind))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
@@ -83,9 +83,26 @@ def write_sam(
     path: str,
     by: Sequence[str] = ("sample_name", "db_name"),
     coordinate_order: Sequence[str] = (),
+    references: DataFrame | None = None,
 ) -> None:
-    """Write SAM text. Optional fields come from a ``tags`` column, or else from ``nm``."""
+    """Write SAM text. Optional fields come from a ``tags`` column, or else from ``nm``.
+
+    ``references`` has the ``by`` columns, ``rname`` and ``ref_length`` of the ``@SQ`` lines. Such a
+    header can be as large as the records, so it is written once: the parts of a folder, joined in
+    order of their names, are then one SAM file.
+    """
     tags = "tags" if "tags" in alignments.columns else "concat('NM:i:', nm)"
     line = rf"concat_ws('\t', {', '.join(SAM_FIELDS)}, {tags})"
     header = f"@HD\tVN:1.6\tSO:{'coordinate' if coordinate_order else 'unsorted'}"
-    write_lines(alignments, path, line, by=by, order=coordinate_order, first_line=header)
+    if references is None:
+        write_lines(alignments, path, line, by=by, order=coordinate_order, first_line=header)
+        return
+    folders = references.select(*by).union(alignments.select(*by)).distinct()
+    sections = (
+        folders.selectExpr("*", "0 AS section", f"'{header}' AS line"),
+        references.selectExpr("*", "1 AS section", r"concat('@SQ\tSN:', rname, '\tLN:', ref_length) AS line"),
+        alignments.selectExpr("*", "2 AS section", f"{line} AS line"),
+    )
+    lines = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sections)
+    order = ["section", "if(section = 1, rname, NULL)", *(coordinate_order or ["qname"])]
+    write_lines(lines, path, "line", by=by, order=order)

@@ -6,11 +6,13 @@ hold consecutive key ranges, so reading them by name gives that order.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import csv
+import io
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from strandloom.functions.sql import exprs
+from strandloom.functions.sql import exprs, quoted
 from strandloom.runtime.files import NO_CHECKSUM_FILES
 
 PER_SAMPLE = ("sample_name",)
@@ -51,14 +53,33 @@ def write_table(
     sep: str = ",",
     header: bool = True,
     gzip: bool = False,
+    one_file: bool = False,
+    samples: DataFrame | None = None,
 ) -> None:
-    """Write CSV or TSV. ``columns`` lists expressions, or maps them to their titles."""
+    """Write CSV or TSV. ``columns`` lists expressions, or maps them to their titles.
+
+    ``one_file`` is for tables with a row per bin or gene family, which are never worth splitting: each
+    folder then has one file, and so one header. Those of ``samples`` that have no rows get a file with
+    just the header, so that "nothing found" does not look like "never run".
+    """
     if columns is None:
         columns = [name for name in rows.columns if name not in by]
-    titles = columns.values() if isinstance(columns, Mapping) else columns
-    titled = arranged(rows, by, order).selectExpr(*by, *columns).toDF(*by, *titles)
+    titles = list(columns.values() if isinstance(columns, Mapping) else columns)
+    placed = rows.repartition(*by).sortWithinPartitions(
+        *exprs(*by, *order)
+    ) if one_file else arranged(rows, by, order)
+    titled = placed.selectExpr(*by, *columns).toDF(*by, *titles)
     # Readers of tab-separated files take a quotation mark literally, so it is not escaped there.
     _writer(titled, by, gzip).options(**_CSV).csv(path, sep=sep, header=header, escapeQuotes=sep != "\t")
+    if samples is not None:
+        empty = samples.select(*by).distinct().join(rows.select(*by).distinct(), list(by), "left_anti")
+        _writer(empty.selectExpr(*by, quoted(header_line(titles, sep))), by, gzip).mode("append").text(path)
+
+
+def header_line(titles: Iterable[str], sep: str = ",") -> str:
+    line = io.StringIO()
+    csv.writer(line, delimiter=sep, lineterminator="").writerow(titles)
+    return line.getvalue()
 
 
 def write_arranged_lines(

@@ -25,7 +25,8 @@ def scan_references(
     """The ``ref_seqs`` table from one FASTA source per database and a TSV of annotations.
 
     The TSV has a header with ``ref_id`` and any of ``taxid``, ``aro_id``, ``marker_set`` and
-    ``ani_radius``, and at most one line per sequence.
+    ``ani_radius``, and at most one line per sequence. The records of a draft genome name it in a column
+    ``genome_id``, which then becomes the ``ref_id`` of them all.
     """
     databases = (
         scan_fasta(spark, paths, keys=()).selectExpr("seq_id AS ref_id", f"{quoted(name)} AS db_name", "seq")
@@ -33,8 +34,10 @@ def scan_references(
     )
     notes = spark.read.csv(annotations, sep="\t", header=True)
     kinds = {"taxid": "bigint", "aro_id": "string", "marker_set": "string", "ani_radius": "double"}
+    kinds["genome_id"] = "string"
     typed = (f"{kind}({name if name in notes.columns else 'NULL'}) AS {name}" for name, kind in kinds.items())
-    return reduce(DataFrame.union, databases).join(notes.selectExpr("ref_id", *typed), "ref_id", "left")
+    annotated = reduce(DataFrame.union, databases).join(notes.selectExpr("ref_id", *typed), "ref_id", "left")
+    return annotated.selectExpr("coalesce(genome_id, ref_id) AS ref_id", "* EXCEPT (ref_id, genome_id)")
 
 
 def scan_ontology(spark: SparkSession, path: str) -> DataFrame:

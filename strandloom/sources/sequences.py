@@ -33,7 +33,7 @@ def scan_fasta(
 
 def scan_bin_fasta(spark: SparkSession, paths: Paths) -> DataFrame:
     """The contigs of bins that are stored as ``<sample>/<folder>/<bin>.fa``, plain or gzip."""
-    stem = r"regexp_extract(file_path, r'([^/]*)\.fa(\.\d+)?(\.gz)?\z', 1)"
+    stem = r"regexp_extract(file_path, r'([^/]*)\.fa(\.gz)?\z', 1)"
     return scan_fasta(spark, paths, ["sample_name", "folder"]).selectExpr(
         f"{unescaped('sample_name')} AS sample_name",
         f"{unescaped(stem)} AS bin_id",
@@ -59,3 +59,19 @@ def scan_alignments(
             f"{tags} AS tags",
         )
     )
+
+
+def scan_sam_references(
+    spark: SparkSession, paths: Paths, keys: Sequence[str] = ("sample_name", "db_name")
+) -> DataFrame:
+    """The distinct ``rname`` and ``ref_length`` of the ``@SQ`` lines of SAM files."""
+    return (
+        scan_text(spark, paths, keys)
+        .where(r"startswith(value, '@SQ\t')")
+        .selectExpr(
+            *keys,
+            r"regexp_extract(value, r'\tSN:([^\t]*)', 1) AS rname",
+            r"regexp_extract(value, r'\tLN:(\d+)', 1) AS ref_length",
+        )
+        .distinct()
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strandloom import schemas
 from strandloom.functions.sql import quoted_list
+from strandloom.sources.text import folder_fingerprint
 
 
 def of_database(rows: DataFrame, *names: str) -> DataFrame:
@@ -17,11 +18,22 @@ def of_database(rows: DataFrame, *names: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class References:
-    """What samples are compared with. ``ref_seqs`` holds all sequence databases by ``db_name``."""
+    """What samples are compared with. ``ref_seqs`` holds all sequence databases by ``db_name``.
+
+    ``kmer_index`` is the stored index of ``ref_seqs``, if one was made.
+    """
 
     ref_seqs: DataFrame
     taxonomy: DataFrame
     ontology: DataFrame
+    kmer_index: DataFrame | None = None
+
+    def fingerprint(self) -> list[str]:
+        """Checksums that change with the content of any table, whatever its order."""
+        tables = (self.ref_seqs, self.taxonomy, self.ontology)
+        return [
+            table.selectExpr("string(sum(CAST(xxhash64(*) AS decimal(28))))").first()[0] for table in tables
+        ]
 
 
 class _Table:
@@ -54,11 +66,20 @@ class Study:
     ref_seqs = _Table(schemas.REF_SEQS)
     ontology = _Table(schemas.ONTOLOGY)
     taxonomy = _Table(schemas.TAXONOMY)
+    result_files = _Table(schemas.RESULT_FILES)
+    genome_catalog = _Table(schemas.GENOME_CATALOG)
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, index_dir: str | None = None):
+        """``index_dir`` is where ``reference_kmer_index`` stored the index of these references."""
         self.spark = spark
         self.folder = folder
+        self.kmer_index = spark.read.schema(schemas.KMER_INDEX).parquet(index_dir) if index_dir else None
 
     @property
     def references(self) -> References:
-        return References(self.ref_seqs, self.taxonomy, self.ontology)
+        return References(self.ref_seqs, self.taxonomy, self.ontology, self.kmer_index)
+
+    def fingerprint(self) -> dict[str, int]:
+        """Figures that change with the name, size or time of any file of the tables."""
+        names = (name for name, member in vars(Study).items() if isinstance(member, _Table))
+        return folder_fingerprint(self.spark, f"{self.folder}/{{{','.join(names)}}}.parquet")

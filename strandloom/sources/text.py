@@ -6,17 +6,23 @@ value (``ww1/hits.tsv``) or a Spark partition (``sample_name=ww1/part-0.csv``).
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Callable, Mapping, Sequence
+from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from strandloom.functions.sql import parsed, quoted
+from strandloom.functions.sql import parsed, quoted, quoted_list
 from strandloom.operators.ordering import number_chunked_rows
 
 Paths = str | Sequence[str]
 # Our name for a column, then its title in a file's header line and its type.
 TitledColumns = Mapping[str, tuple[str, str]]
 
+_FAILED_READ = re.compile(r"\[FAILED_READ_FILE[.A-Z_]*\] Encountered error while reading file (\S+)\.\s")
+
 
 def unescaped(text: str) -> str:
     """SQL that undoes the percent escapes of a URI or a partition folder."""
@@ -47,6 +53,31 @@ def scan_text(
     return records.selectExpr("*", *folders).selectExpr(*records.columns, *values)
 
 
+def around_unreadable_files(attempt: Callable[[list[str]], DataFrame]) -> DataFrame:
+    """Call ``attempt`` with the files that it must leave out, until it has stored all the others.
+
+    Spark's own option for corrupt files would keep their first part and not say which they were.
+    """
+    unreadable: list[str] = []
+    while True:
+        try:
+            return attempt(unreadable)
+        except (Py4JJavaError, PySparkException) as error:
+            failed = _FAILED_READ.search(str(error))
+            path = failed and unquote(failed[1]).replace(":///", ":/", 1)
+            if not path or path in unreadable:
+                raise
+            unreadable.append(path)
+
+
+def folder_fingerprint(spark: SparkSession, folder: str) -> dict[str, int]:
+    """Figures that change with the name, size or time of any file in a folder."""
+    listing = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    return listing.selectExpr(
+        "count(*) AS files", "bit_xor(xxhash64(path, length, modificationTime)) AS hash"
+    ).first().asDict()
+
+
 def number_lines(lines: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add ``line_no`` to a text scan, counting through a group's files in the order of their paths."""
     chunk = [name for name in ("file_path", "split_start") if name not in by]
@@ -67,11 +98,14 @@ def title_places(header: str, columns: TitledColumns) -> str:
     return f"array({', '.join(places)})"
 
 
-def titled_fields(array: str, places: str, columns: TitledColumns) -> list[str]:
-    """SQL that picks columns at their ``places``. ``N/A``, empty and unreadable values are null."""
+def titled_fields(
+    array: str, places: str, columns: TitledColumns, nulls: Sequence[str] = ("", "N/A")
+) -> list[str]:
+    """SQL that picks columns at their ``places``. Unreadable values and those in ``nulls`` are null."""
 
     def text(index: int) -> str:
-        return f"nullif(nullif(get({array}, {places}[{index}]), ''), 'N/A')"
+        field = f"get({array}, {places}[{index}])"
+        return f"if({field} IN ({quoted_list(nulls)}), NULL, {field})"
 
     return [
         f"{parsed(text(index), data_type)} AS {name}"

@@ -20,7 +20,7 @@ from strandloom.sinks.taxon_files import write_abundance
 from strandloom.sources.catalogs import scan_ontology, scan_samples, scan_taxonomy
 from strandloom.sources.fastq import scan_fastq
 from strandloom.sources.results import scan_hits, scan_taxon_calls
-from strandloom.sources.sequences import scan_alignments
+from strandloom.sources.sequences import scan_alignments, scan_sam_references
 from strandloom.sources.text import Paths
 
 
@@ -50,7 +50,8 @@ def ingest_fastq_files(manifest: DataFrame, out_dir: str) -> DataFrame:
 def sort_sam_files(spark: SparkSession, sam_files: Paths, out_dir: str) -> DataFrame:
     """Write SAM files under ``<sample>/<database>/`` again in coordinate order, and number them."""
     numbered = alignments.sort_alignments(scan_alignments(spark, sam_files))
-    write_sam(numbered, f"{out_dir}/sorted_alignments", coordinate_order=["record_no"])
+    references = materialize(scan_sam_references(spark, sam_files))
+    write_sam(numbered, f"{out_dir}/sorted_alignments", coordinate_order=["record_no"], references=references)
     return numbered
 
 

@@ -5,35 +5,32 @@ Each stage handles all samples in one job. Branches that do not depend on each o
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
-from strandloom.functions.sql import string_array
+from strandloom.functions.sql import exprs
 from strandloom.operators import alignments, genes, hosts, mapping, read_quality, reads, summaries
-from strandloom.operators.assembly import assemble_unitigs
+from strandloom.operators.assembly import assemble_multi_k, assemble_unitigs
 from strandloom.operators.classification import classify_reads
 from strandloom.operators.contigs import assembly_stats, contig_lengths
 from strandloom.operators.coverage import contig_depth
 from strandloom.operators.resistance_reads import map_to_resistance_genes, read_arg_summary
-from strandloom.operators.samples import file_manifest
 from strandloom.operators.summaries import per_sample, with_counts
-from strandloom.runtime import files
 from strandloom.runtime.parallel import concurrently
-from strandloom.schemas import PAIR
+from strandloom.schemas import BIN, CONTIG, PAIR
 from strandloom.sinks import resistance_files, summary_files, taxon_files
 from strandloom.sinks.bin_files import mobile_element_files
 from strandloom.sinks.sequences import gene_files, write_fasta, write_fastq
-from strandloom.sources.fastq import scan_fastq
 from strandloom.sources.study import References
-from strandloom.workflows.from_contigs import Classifier, annotate_contigs, search_stage
+from strandloom.workflows.from_contigs import Classifier, annotate_contigs, gene_stage, search_stage
 from strandloom.workflows.genome_recovery import recover_genomes
 from strandloom.workflows.project import Project
 from strandloom.workflows.steps import admit_samples, of_samples
 
 
 def _filter_reads(
-    project: Project, raw_reads: DataFrame, ref_seqs: DataFrame
+    project: Project, raw_reads: DataFrame, references: References
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The host-free pairs, the read statistics and the quality summary."""
     settings = project.settings
@@ -45,7 +42,7 @@ def _filter_reads(
     judged = project.stage("judged_pairs", judge)
     cleaned = reads.filter_read_pairs(judged).select(*PAIR, "seq1", "qual1", "seq2", "qual2")
     fates, stats = project.stages(
-        pair_fates=lambda: hosts.deplete_hosts(cleaned, hosts.HostIndex(ref_seqs, settings.hosts)),
+        pair_fates=lambda: hosts.deplete_hosts(cleaned, hosts.HostIndex.of(references, settings.hosts)),
         read_stats=lambda: read_quality.read_stats(judged),
     )
     counts = summaries.measured_read_counts(stats, fates, bool(set(settings.hosts) - {"human"}))
@@ -53,7 +50,7 @@ def _filter_reads(
 
 
 def _analyze_reads(
-    project: Project, pairs: DataFrame, references: References, classifier: Classifier
+    project: Project, pairs: DataFrame, references: References, samples: DataFrame, classifier: Classifier
 ) -> DataFrame:
     """What needs no assembly. Returns the taxon calls of the read pairs."""
     calls, covered = project.stages(
@@ -63,21 +60,28 @@ def _analyze_reads(
     project.export(
         {
             "filtered_reads": partial(write_fastq, pairs),
-            "gene_mapping": partial(resistance_files.write_gene_mapping, covered),
-            "read_resistance": partial(resistance_files.write_read_resistance, read_arg_summary(covered)),
+            "gene_mapping": partial(resistance_files.write_gene_mapping, covered, samples=samples),
+            "read_resistance": partial(
+                resistance_files.write_read_resistance, read_arg_summary(covered), samples=samples
+            ),
         }
     )
     return calls
 
 
 def _bin_assembly(
-    project: Project, pairs: DataFrame, contigs: DataFrame, found: DataFrame, references: References
+    project: Project,
+    pairs: DataFrame,
+    contigs: DataFrame,
+    found: DataFrame,
+    references: References,
+    samples: DataFrame,
 ) -> tuple[DataFrame, DataFrame]:
     """Genomes and mobile elements. Returns the bins and the reads assembled per sample."""
     ref_seqs = references.ref_seqs
     records, markers = project.stages(
         alignments=lambda: mapping.as_alignments(mapping.map_reads(pairs, contigs)).drop("seq", "qual"),
-        marker_genes=lambda: genes.marker_genes(search_stage(project, found, ref_seqs, "marker"), ref_seqs),
+        marker_genes=lambda: genes.marker_genes(search_stage(project, found, references, "marker"), ref_seqs),
     )
     depth, mobile = project.stages(
         contig_depth=lambda: contig_depth(records, contig_lengths(contigs)),
@@ -85,27 +89,34 @@ def _bin_assembly(
     )
     bins, _ = concurrently(
         project.spark,
-        lambda: recover_genomes(project, contigs, depth, markers, ref_seqs, references.taxonomy),
-        lambda: project.export(mobile_element_files(mobile)),
+        lambda: recover_genomes(project, contigs, depth, markers, references, samples),
+        lambda: project.export(mobile_element_files(mobile, samples)),
     )
     mapped = alignments.mapped_read_count(records)
     return bins, mapped.selectExpr("sample_name", "mapped_records AS assembled_reads")
 
 
 def _analyze_assembly(
-    project: Project, pairs: DataFrame, qc: DataFrame, references: References, classifier: Classifier
+    project: Project,
+    pairs: DataFrame,
+    qc: DataFrame,
+    references: References,
+    samples: DataFrame,
+    classifier: Classifier,
 ) -> tuple[DataFrame, list[DataFrame]]:
     """What starts from the assembly. Returns the contigs' taxon calls and per-sample counts."""
     min_length = project.settings.min_contig_length
-    contigs = project.stage("contigs", lambda: assemble_unitigs(pairs, min_length=min_length))
-    found, sizes = project.stages(
-        genes=lambda: genes.call_orfs(contigs, sequences=("protein", "dna")),
-        assembly_stats=lambda: assembly_stats(contigs, min_length),
+    assemble = assemble_multi_k if project.settings.methods.multi_k_assembly else assemble_unitigs
+    contigs = project.stage("contigs", lambda: assemble(pairs, min_length=min_length))
+    found, sizes = concurrently(
+        project.spark,
+        lambda: gene_stage(project, contigs, with_dna=True),
+        lambda: project.stage("assembly_stats", lambda: assembly_stats(contigs, min_length)),
     )
     annotated, (bins, mapped) = concurrently(
         project.spark,
-        lambda: annotate_contigs(project, contigs, references, classifier),
-        lambda: _bin_assembly(project, pairs, contigs, found, references),
+        lambda: annotate_contigs(project, contigs, references, samples, classifier),
+        lambda: _bin_assembly(project, pairs, contigs, found, references, samples),
     )
     summary = project.stage("assembly_summary", lambda: summaries.assembly_summary(qc, sizes, mapped, bins))
     project.export(
@@ -130,7 +141,7 @@ def analyze_project(
 ) -> DataFrame:
     """Analyze the sheet's usable samples, and return what each stage found in each of them."""
     samples = admit_samples(project, sheet)
-    pairs, stats, qc = _filter_reads(project, of_samples(raw_reads, samples), references.ref_seqs)
+    pairs, stats, qc = _filter_reads(project, of_samples(raw_reads, samples), references)
     classifier = Classifier(project, references)
     quality_files = {
         "qc_reports": partial(summary_files.write_qc_reports, stats),
@@ -138,8 +149,8 @@ def analyze_project(
     }
     read_calls, (contig_calls, assembly_counts), _ = concurrently(
         project.spark,
-        lambda: _analyze_reads(project, pairs, references, classifier),
-        lambda: _analyze_assembly(project, pairs, qc, references, classifier),
+        lambda: _analyze_reads(project, pairs, references, samples, classifier),
+        lambda: _analyze_assembly(project, pairs, qc, references, samples, classifier),
         lambda: project.export(quality_files),
     )
     project.export(taxon_files.profile_files(read_calls.unionByName(contig_calls), classifier.paths()))
@@ -147,14 +158,30 @@ def analyze_project(
     return with_counts(samples, read_counts, *assembly_counts)
 
 
-def analyze_fastq_files(project: Project, sheet: DataFrame, references: References) -> DataFrame:
-    """:func:`analyze_project` for the FASTQ files that the sheet names.
+def annotated_assembly(project: Project) -> DataFrame:
+    """One row per contig of a finished analysis, with its genes, resistance calls, organism and bin."""
+    stored = partial(Project.stored, project.spark, project.folder)
+
+    def listed(stage: str, count: str, column: str) -> DataFrame:
+        items = f"array_join(sort_array(collect_list({column})), ';') AS {column}s"
+        return stored(stage).groupBy(*CONTIG).agg(*exprs(f"count(*) AS {count}", items))
 
-    A sample whose files do not exist is rejected like one without a path.
-    """
-    manifest = file_manifest(sheet).select("file_path").toArrow()["file_path"].to_pylist()
-    absent = string_array(path for path in manifest if not files.exists(project.spark, path))
-    paths = (f"if(array_contains({absent}, trim({fq})), NULL, {fq}) AS {fq}" for fq in ("fq1", "fq2"))
-    found = sheet.selectExpr("sample_name", *paths)
-    records = project.stage("raw_reads", lambda: scan_fastq(file_manifest(found)).where("well_formed"))
-    return analyze_project(project, found, records, references)
+    facts = (
+        listed("genes", "genes", "protein"),
+        listed("resistance_calls", "args", "aro_id"),
+        stored("contig_taxa"),
+        stored("consensus_bins").join(stored("bin_quality"), BIN).select(*CONTIG, "bin_id", "is_mag"),
+    )
+    return reduce(lambda rows, more: rows.join(more, CONTIG, "left"), facts, stored("contigs")).selectExpr(
+        "sample_name",
+        "seq",
+        "contig_id",
+        "coalesce(genes, 0) AS genes",
+        "coalesce(proteins, '') AS proteins",
+        "coalesce(args, 0) AS args",
+        "coalesce(aro_ids, '') AS aro_ids",
+        "taxon_level",
+        "classification",
+        "bin_id",
+        "is_mag",
+    )

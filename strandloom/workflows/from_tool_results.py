@@ -22,7 +22,9 @@ from strandloom.workflows.project import Project
 from strandloom.workflows.steps import admit_samples, of_samples, report_resistance
 
 
-def _summarize_runs(project: Project, logs: DataFrame, reports: DataFrame) -> tuple[DataFrame, DataFrame]:
+def summarize_runs(
+    project: Project, logs: DataFrame, reports: DataFrame, samples: DataFrame
+) -> tuple[DataFrame, DataFrame]:
     """Write what logs and bin reports say. Returns the quality summary and the bins."""
     qc, bins, named = project.stages(
         qc_summary=lambda: summaries.qc_summary(summaries.logged_read_counts(logs)),
@@ -35,8 +37,8 @@ def _summarize_runs(project: Project, logs: DataFrame, reports: DataFrame) -> tu
     )
     project.export(
         {
-            "bin_taxonomy": partial(bin_files.write_bin_taxonomy, named),
-            **bin_files.bin_summary_files(bins),
+            "bin_taxonomy": partial(bin_files.write_bin_taxonomy, named, samples=samples),
+            **bin_files.bin_summary_files(bins, samples),
             **summary_files.qc_summary_files(qc),
             **summary_files.assembly_summary_files(assemblies),
         }
@@ -56,7 +58,7 @@ def _summarize_calls(project: Project, study: Study, samples: DataFrame) -> list
     )
     matrix, _ = concurrently(
         project.spark,
-        lambda: report_resistance(project, calls, contig_taxa, study.ontology),
+        lambda: report_resistance(project, calls, contig_taxa, study.ontology, samples),
         lambda: project.export({"taxon_abundance": partial(write_abundance, abundance)}),
     )
     named_reads = "seq_kind = 'read' AND taxon_rank = 'species' AND row_kind != 'unclassified'"
@@ -74,7 +76,7 @@ def summarize_tool_results(project: Project, study: Study) -> DataFrame:
     logs, reports = of_samples(study.run_logs, samples), of_samples(study.tool_reports, samples)
     (qc, bins), call_counts = concurrently(
         project.spark,
-        lambda: _summarize_runs(project, logs, reports),
+        lambda: summarize_runs(project, logs, reports, samples),
         lambda: _summarize_calls(project, study, samples),
     )
     filtered = samples.join(qc.select("sample_name", "reads_after_filtering"), "sample_name", "left")

@@ -66,6 +66,11 @@ class Project:
                 table.replace(build())
         return table.read()
 
+    @staticmethod
+    def stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
+        """A finished stage of the project in ``folder``."""
+        return VersionedTable(spark, f"{folder}/stages/{name}").read()
+
     def stages(self, by: Sequence[str] = (), /, **builds: Callable[[], DataFrame]) -> list[DataFrame]:
         """Several stages that do not depend on each other, run side by side."""
         runs = (partial(self.stage, name, build, by) for name, build in builds.items())

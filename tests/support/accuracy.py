@@ -153,6 +153,22 @@ def search_proteins_gapped(rows, truth):
     assert mean(best.get((h["sample_name"], h["query_id"]), 0) >= h["score"] for h in strong) >= 0.99
 
 
+def analyze_project_sensitive(rows, truth):
+    """Usable samples get at least the bases that one k gives, and each contig's lists fit its counts."""
+    usable = {row["sample_name"] for row in truth.rows("validate_sample_sheet") if row["status"] == "ok"}
+    plain = sum(row["contig_len"] for row in truth.assemble_contigs if row["sample_name"] in usable)
+    assert {row.sample_name for row in rows} <= usable and sum(len(row.seq) for row in rows) >= plain
+    assert any(row.args for row in rows) and any(row.classification for row in rows)
+    for row in rows:
+        proteins, aro_ids = (listed.split(";") if listed else [] for listed in (row.proteins, row.aro_ids))
+        assert len(aro_ids) == row.args <= row.genes == len(proteins) and proteins == sorted(proteins)
+        frames = " ".join(
+            translate(strand[frame:]) for strand in (row.seq, rc(row.seq)) for frame in range(3)
+        )
+        assert all(f"{protein[1:]}*" in frames for protein in proteins)
+        assert (row.bin_id is None) == (row.is_mag is None)
+
+
 CHECKS = {
     check.__name__: check
     for check in (
@@ -167,5 +183,6 @@ CHECKS = {
         learn_gene_model,
         assemble_multi_k,
         search_proteins_gapped,
+        analyze_project_sensitive,
     )
 }

@@ -63,6 +63,31 @@ def find_genes(seq):
     return sorted(found)
 
 
+def gene_peptides(sequences):
+    runs = (run for seq in sequences for *_, protein in find_genes(seq) for run in protein.split("X"))
+    return {run[i : i + 11] for run in runs for i in range(len(run) - 10)}
+
+
+def identity(one, other):
+    common = len(one & other)
+    return common and 100 * (1 + math.log(2 * common / (len(one) + len(other))) / 21)
+
+
+def dereplicate(genomes):
+    """From each genome's sample, bin, quality and sequences."""
+    leaders, rows = {}, []
+    for sample, bin_id, quality, seqs in sorted(genomes, key=lambda g: (-g[2], g[:2])):
+        kmers = kmer_set(seqs, 21)
+        likeness = {leader: identity(kmers, other) for leader, other in leaders.items()}
+        leader = max(likeness, key=likeness.get, default=None)
+        if likeness.get(leader, 0) < 95:
+            leader = (sample, bin_id)
+            leaders[leader], likeness[leader] = kmers, 100.0
+        rows.append((sample, bin_id, quality, *leader, likeness[leader]))
+    groups = grouped(rows, 3, 4)
+    return [(*row, len(groups[row[3:5]]), len(grouped(groups[row[3:5]], 0))) for row in rows]
+
+
 def site_index(sequences, limit=math.inf):
     """Where each 21-mer occurs, without those that occur more than ``limit`` times on both strands."""
     sites = defaultdict(list)
@@ -558,6 +583,53 @@ class BruteForce:
     def classify_bins(self):
         return self._per_candidate(self._closest)
 
+    @cached_property
+    def _catalog(self):
+        """Per usable genome: its row, its 21-mers and its proteins' peptides."""
+        known = (g for g in self.rows("genome_catalog") if g["taxid"] in self.lineages)
+        records = ((g, [r["seq"] for r in g["seq_records"] or () if r and r["seq"]]) for g in known)
+        return [(genome, kmer_set(seqs, 21), gene_peptides(seqs)) for genome, seqs in records]
+
+    def _place(self, contigs):
+        def taxon(steps, *ranks):
+            step = next((step for step in steps if step["ancestor_rank"] in ranks), {})
+            fields = {"taxid": "ancestor_taxid", "taxon_rank": "ancestor_rank", "taxon_name": "ancestor_name"}
+            return {name: step.get(field) for name, field in fields.items()}
+
+        seqs = [self.contigs[contig] for contig in contigs]
+        kmers, peptides = kmer_set(seqs, 21), gene_peptides(seqs)
+        similar = [
+            (ani, -g["genome_id"], g) for g, other, _ in self._catalog if (ani := identity(kmers, other))
+        ]
+        ani, _, closest = max(similar, default=(None, None, {}))
+        row = {"closest_genome_id": closest.get("genome_id"), "ani": ani}
+        if closest and ani >= (closest["ani_radius"] or math.inf):
+            return row | {"method": "identity"} | taxon(self.lineages[closest["taxid"]], "species")
+        scores = [(len(peptides & other), g["taxid"]) for g, _, other in self._catalog]
+        best = max(scores, default=[0])[0]
+        if best < 20:
+            return row | {"method": "none"} | taxon([])
+        paths = [self.lineages[taxid] for score, taxid in scores if 2 * score >= best]
+        shared = set.intersection(*({step["ancestor_taxid"] for step in path} for path in paths))
+        common = [step for step in paths[0] if step["ancestor_taxid"] in shared]
+        ranks = ("genus", "family", "order", "class", "phylum", "superkingdom")
+        return row | {"method": "proteins"} | taxon(common, *ranks)
+
+    @property
+    def place_bins_in_taxonomy(self):
+        return self._per_candidate(self._place)
+
+    @property
+    def dereplicate_genomes(self):
+        members = self._as_bins(self.rows("import_binnings"))
+        qualities = {
+            (row["sample_name"], row["bin_id"]): round(row["completeness"] - 5 * row["contamination"], 6)
+            for row in self.rows("bin_summary")
+            if row["is_mag"]
+        }
+        genomes = qualities.keys() & members.keys()
+        return dereplicate((*key, qualities[key], map(self.contigs.get, members[key])) for key in genomes)
+
     @cached_property
     def recover_genomes(self):
         chosen = list(self._consensus(self.bin_by_composition + self.bin_by_graph))

@@ -392,6 +392,52 @@ def _tool_reports():
     return [*rows, ("awkward/quality", AWKWARD, "bin_quality", awkward)]
 
 
+def _result_files():
+    mapping = "ARO Term|ARO Accession|All Mapped Reads|Average Percent Coverage|Reference Length"
+    totals = "3|Viruses\nNA|unassigned\nNA|unclassified\n\n"
+    files = {
+        "s1/a/gene_mapping": f"{mapping}\n"
+        + "geneA|3000001|12.00|90|861; 876\n" * 2
+        + 'edge|3000003|99.00|15|1\ngeneD|3000004|2.5|15.01\nnameless|NA|N/A|90|\n'
+        + 'gene "x"|3000002|30|90|5\nx|1|1|NaN|1\n',
+        "s1/b/gene_mapping": "Average Percent Coverage|All Mapped Reads|ARO Accession\n90.00|12|0300005\n",
+        "s10/a/gene_mapping": f"{mapping}\n",
+        "s1/a/gene_counts": "contig,#ARGs,geneA,GENEA,never\r\n"
+        "k30_1,3,2.0,1,0\r\n,1,1,1,1\r\nk30_1,9,9,9,9\r\nk30_3,1,0,0,1\r\n",
+        "s1/b/gene_counts": 'geneA,"gene(6\')-B.1, ""x""",contig,#ARGs\n5,5,k30_1,5\n1.5,"4",k30_2\n',
+        "s10/a/gene_counts": "contig,#ARGs,unseen\n",
+        "s10/a/class_counts": 'contig,#ARGs,β-lactam,"penam, 2nd"\nk30_1,2,,2\nk30_2,1,1,oops\nk30_3,1,1,0\n',
+        "s1/a/species_abundance": f"taxon_id|taxon_name\n100|old name\n101|NA\nx|no key\n{totals}",
+        "s1/b/species_abundance": f"taxon_id|taxon_name\n100|new name\n110|Bétella secunda\n{totals}",
+        "s1/a/genus_abundance": f"taxon_id|taxon_name\n10|Alphella\n110|both ranks\n{totals}",
+        "s10/a/genus_abundance": "taxon_id|taxon_name\n10|too few lines\n",
+        "s1/a/depth": "contigName|totalAvgDepth\nk30_1|4.5\nk30_1|9\nk30_2|oops\n|1\n",
+        "s1/a/arg_calls": "query,contig,ARO_name,classes\n"
+        "g1,k30_1,geneA,penam\ng1,k30_2,,\n,k30_2,,\ng2,k30_1,new,\ng3,,,\n",
+    }
+    return [(path, *path.split("/")[::2], text.replace("|", "\t")) for path, text in files.items()]
+
+
+def _genome_catalog(rng, truth):
+    def genome(genome_id, taxid, radius, *sequences):
+        return genome_id, taxid, radius, [{"record_id": n, "seq": seq} for n, seq in enumerate(sequences)]
+
+    def recoded(proteins):
+        return ["TAA" + encode(rng, protein, 0.3) for protein in proteins]
+
+    whole = truth.genomes[100]
+    pieces = [whole[:2_000].lower(), rc(whole[2_000:4_500]), None, "AC", whole[4_500:]]
+    return [
+        genome(10, 101, 95.0, *pieces),
+        genome(9, 1000, 97.0, *reversed(pieces)),
+        genome(3, 77, 95.0, truth.genomes[110]),
+        genome(4, 110, 95.0, *recoded(truth.own[110])),
+        genome(5, 101, None, *recoded(truth.own[110][:9])),
+        genome(6, 100, 95.0),
+        (7, 100, 95.0, None),
+    ]
+
+
 def _run_logs():
     def report(before, after, q30):
         figures = {"total_reads": after, "total_bases": 1_400 * after, "q30_rate": q30}
@@ -447,13 +493,18 @@ def build_tables():
         "ref_seqs": ref_seqs,
         "ontology": ONTOLOGY,
         "taxonomy": _taxonomy(),
+        "result_files": _result_files(),
+        "genome_catalog": _genome_catalog(rng, truth),
     }
 
 
 def write_tables(tables, folder):
-    names = pa.list_(pa.struct([("name_text", pa.string()), ("name_class", pa.string())]))
+    lists = {
+        "taxon_names": pa.list_(pa.struct([("name_text", pa.string()), ("name_class", pa.string())])),
+        "seq_records": pa.list_(pa.struct([("record_id", pa.int64()), ("seq", pa.string())])),
+    }
     for table, rows in tables.items():
         declared = getattr(schemas, table.upper()).split("<")[0].split(", ")
-        schema = pa.schema((n, _ARROW_TYPES.get(kind, names)) for n, kind in map(str.split, declared))
+        schema = pa.schema((n, lists.get(n) or _ARROW_TYPES[kind]) for n, kind in map(str.split, declared))
         records = [dict(zip(schema.names, row, strict=True)) for row in rows]
         pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{table}.parquet")

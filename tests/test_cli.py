@@ -7,8 +7,9 @@ import pytest
 
 from strandloom.cli import main
 from strandloom.schemas import HIT_FIELDS
+from strandloom.workflows.from_fastq import FastqStudy
 from tests.support.brute_force import grouped
-from tests.support.compare import csv_rows, data_files
+from tests.support.compare import assert_same_rows, csv_rows, data_files
 from tests.support.small_study import SETTINGS
 from tests.support.text_files import tab_separated, write_ontology, write_taxonomy, write_text
 
@@ -58,31 +59,56 @@ def build_references(truth, folder):
     return folder / "references"
 
 
-def test_analyze_goes_from_fastq_to_genomes_and_resumes(spark, expected, tmp_path):
+def test_analyze_goes_from_fastq_to_genomes_and_takes_up_repairs(spark, expected, tmp_path):
     reads = grouped(expected.rows("valid_reads"), "sample_name", "mate")
-    first, second = (
-        write_text(
-            tmp_path / name, "".join("@{read_id}\n{seq}\n+\n{qual}\n".format(**r) for r in reads["s1", mate])
-        )
-        for mate, name in ((1, "1.fq.gz"), (2, "2.fq"))
-    )
+
+    def fastq(sample, mate, suffix=".gz", extra=""):
+        text = "".join("@{read_id}\n{seq}\n+\n{qual}\n".format(**read) for read in reads[sample, mate])
+        return write_text(tmp_path / f"{sample}_{mate}.fq{suffix}", extra + text)
+
+    def snapshot():
+        return {path: path.stat().st_mtime_ns for path in data_files(project / "batches")}
+
+    def outcomes():
+        record = FastqStudy(spark, str(project)).record()
+        return {row.sample_name: (row.reason or row.outcome, row.broken_records) for row in record.collect()}
+
+    rows = [
+        ("sample_name", "fq1", "fq2"),
+        ("s1", fastq("s1", 1, extra="@cut\nAC\n"), fastq("s1", 2, suffix="")),
+        ("s10", fastq("s10", 1), fastq("s10", 2)),
+        ("lost", fastq("s10", 2), "nowhere"),
+    ]
+    broken, project = tmp_path / "s10_1.fq.gz", tmp_path / "project"
+    broken.write_bytes(broken.read_bytes()[:-100])
     options = {
-        "sheet": write_text(
-            tmp_path / "sheet.csv", f"sample_name,fq1,fq2\ns1,{first},{second}\nlost,{first},nowhere\n"
-        ),
+        "sheet": write_text(tmp_path / "sheet.csv", "".join(",".join(row) + "\n" for row in rows)),
         "references": build_references(expected, tmp_path),
         "settings": write_text(tmp_path / "settings.json", json.dumps(asdict(SETTINGS))),
-        "out": tmp_path / "project",
+        "out": project,
     }
     run("analyze", **options)
-    results = tmp_path / "project" / "results"
-    assert [row[0] for row in csv_rows(results / "rejected_samples")[1]] == ["lost"]
+    assert outcomes() == {"s1": ("computed", 1), "s10": ("unreadable_file", 0), "lost": ("missing_file", 0)}
+    (results,) = project.glob("batches/*/results")
+    assert [
+        row[0] for row in csv_rows(project / "runs" / "000001" / "rejected_samples")[1]
+    ] == ["lost", "s10"]
+    assert [row.read_id for row in spark.read.parquet(str(results / "quarantine")).collect()] == ["cut"]
     assert {row[-2] for row in csv_rows(results / "mag_summary")[1]} == {
         "Alphella prima", 'Bétella "secunda", sp.'
     }
     assert len(data_files(results / "genomes" / "s1" / "mags")) == 2
-    assert "penam" in csv_rows(results / "drug_class_matrix_all_present")[0]
+    assert "penam" in csv_rows(project / "runs" / "000001" / "drug_class_matrix_all_present")[0]
+
+    written = snapshot()
+    fastq("s10", 1)
+    run("analyze", **options)
+    assert outcomes() == {"s1": ("reused", 1), "s10": ("computed", 0), "lost": ("missing_file", 0)}
+    assert written.items() < snapshot().items()
+    wanted = [row for row in expected.analyze_project if row["sample_name"] in ("s1", "s10")]
+    assert_same_rows(FastqStudy(spark, str(project)).table("overview"), wanted)
 
-    written = {path: path.stat().st_mtime_ns for path in data_files(tmp_path / "project")}
+    written = snapshot()
     run("analyze", **options)
-    assert {path: path.stat().st_mtime_ns for path in data_files(tmp_path / "project")} == written
+    assert snapshot() == written and outcomes()["s10"] == ("reused", 0)
+    assert [row[0] for row in csv_rows(project / "runs" / "000003" / "quality_summary")[1]] == ["s1", "s10"]

@@ -13,10 +13,11 @@ from strandloom.learning.contig_labels import learn_contig_labels, model_inputs
 from strandloom.learning.discriminant import CompositionModel
 from strandloom.learning.gene_model import GeneModel
 from strandloom.operators import assembly, composition, genes, protein_search, sketches
+from strandloom.operators.vector_blocks import squared_distances
 from strandloom.plans.catalog import JOBS
 from tests.support.accuracy import CHECKS
 from tests.support.brute_force import BruteForce
-from tests.support.compare import assert_same_rows, csv_rows
+from tests.support.compare import assert_same_rows, csv_rows, data_files
 from tests.support.sequences import encode, mutate_protein, random_dna, random_protein, rc, substitute
 
 CONTIG = ["sample_name", "contig_id", "seq"]
@@ -48,20 +49,22 @@ def test_full_sketches_are_close_and_ignore_partitioning(spark):
     assert_same_rows(sketches.estimate_distinct_kmers(contigs.repartition(7), k=21), counts)
 
 
-def test_neighbours_found_through_pivots_are_mostly_the_true_ones(spark):
+@pytest.mark.parametrize(("size", "options"), [(60, {}), (9_000, {}), (2_000, {"cell_size": 12})])
+def test_neighbours_found_through_pivots_are_mostly_the_true_ones(spark, size, options):
     rng = np.random.default_rng(2)
     genomes = rng.dirichlet(np.full(136, 12), 30)
-    counts = np.array([rng.multinomial(rng.integers(1_500, 9_000), genomes[n % 30]) for n in range(2_000)])
-    counts[1_400:] = counts[0]
-    columns = {"sample_name": ["s"] * 2_000, "contig_id": list(map(str, range(2_000)))}
+    counts = np.array([rng.multinomial(rng.integers(1_500, 9_000), genomes[n % 30]) for n in range(size)])
+    counts[size * 7 // 10 :] = counts[0]
+    columns = {"sample_name": ["s"] * size, "contig_id": list(map(str, range(size)))}
     profiles = spark.createDataFrame(
         pa.table(columns | {"tetramers": list(counts), "windows": counts.sum(1)})
     )
-    found = composition.composition_neighbors(profiles, exact_up_to=100, cell_size=12).collect()
+    found = composition.composition_neighbors(profiles, **options).collect()
     shares = counts / counts.sum(axis=1, keepdims=True)
-    fifth = [np.sort(np.linalg.norm(shares - own, axis=1))[5] for own in shares]
-    assert len(found) == 5 * 2_000
-    assert mean(float(row.distance <= fifth[int(row.contig_id)] + 1e-12) for row in found) >= 0.9
+    blocks = (squared_distances(block, shares) for block in np.array_split(shares, 20))
+    fifth = np.concatenate([np.partition(block, 5)[:, 5] for block in blocks])
+    assert len(found) == 5 * size
+    assert mean(float(row.distance**2 <= fifth[int(row.contig_id)] + 1e-15) for row in found) >= 0.9
 
 
 @pytest.fixture(scope="module")
@@ -142,3 +145,38 @@ def test_rising_k_assembles_through_errors_repeats_and_thin_coverage(spark):
     assert max(row.contig_len for row in assembly.assemble_unitigs(pairs).collect()) < len(genome) / 3
     (contig,) = assembly.assemble_multi_k(pairs).collect()
     assert contig.seq in (genome, rc(genome)) and math.isfinite(contig.mean_count)
+
+
+def test_long_insertions_and_deletions_align_whole(spark):
+    rng = random.Random(7)
+    target = random_protein(rng, 300)
+    proteins = {str(size): target[:150] + "P" * size + target[150:] for size in (20, 30, 60)}
+    proteins["-60"] = target[:120] + target[180:]
+    queries = spark.createDataFrame(
+        [("s", *row) for row in proteins.items()], ["sample_name", "gene_id", "protein"]
+    )
+    hits = protein_search.search_proteins_gapped(
+        queries, spark.createDataFrame([("t", target)], ["ref_id", "seq"])
+    )
+    wanted = [(name, 1, len(protein), 1, 300, 1) for name, protein in proteins.items()]
+    assert_same_rows(hits.select("query_id", "qstart", "qend", "tstart", "tend", "gap_opens"), wanted)
+
+
+def test_cleaning_goes_on_until_no_tip_is_left(spark):
+    rng = random.Random(8)
+    genome = random_dna(rng, 400)
+    branches = [substitute(genome[:201], 200)]
+    for _ in range(4):
+        branches = [branch + base + random_dna(rng, 5) for branch in branches for base in "AC"]
+    pairs = spark.createDataFrame(
+        [("s", read, read) for read in branches + [genome] * 40], ["sample_name", "seq1", "seq2"]
+    )
+    (contig,) = assembly.assemble_multi_k(pairs, k_values=[21], min_length=0).collect()
+    assert contig.seq in (genome, rc(genome))
+
+
+def test_the_sensitive_methods_run_through_a_whole_study(spark, small_dir, expected, tmp_path):
+    rows = JOBS["analyze_project_sensitive"](spark, small_dir, str(tmp_path), expected.settings).collect()
+    CHECKS["analyze_project_sensitive"](rows, expected)
+    assert any(row.is_mag for row in rows) and data_files(tmp_path / "results" / "gene_model")
+    assert all(row.contig_id.startswith("k50_") for row in rows)

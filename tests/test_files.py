@@ -12,12 +12,12 @@ from strandloom.operators.resistance_reads import gene_mapping, read_arg_summary
 from strandloom.plans import inputs
 from strandloom.plans.catalog import JOBS
 from strandloom.plans.definitions import SqlDefinitions
-from strandloom.sinks.bin_files import write_bin_fasta
+from strandloom.sinks.bin_files import write_bin_fasta, write_bin_taxonomy
 from strandloom.sinks.resistance_files import write_gene_mapping
 from strandloom.sinks.sequences import write_sam
 from strandloom.sinks.tables import write_table
 from strandloom.sinks.taxon_files import write_abundance, write_taxon_calls
-from strandloom.sources import catalogs, logs, results, sequences
+from strandloom.sources import catalogs, fastq, logs, results, sequences
 from strandloom.sources.fastq import scan_fastq
 from strandloom.sources.study import of_database
 from strandloom.sources.text import scan_whole_files
@@ -86,6 +86,34 @@ def test_a_cut_gzip_file_does_not_shift_the_records_of_the_next(spark, tmp_path)
     assert_same_rows(scanned, wanted + [(f"cut{lane}", "AC", None, False) for lane in range(8)])
 
 
+@pytest.mark.parametrize("name", ["reads.fq", "reads.fq.gz"])
+def test_a_damaged_record_spoils_no_other_and_no_line_is_lost(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(fastq, "_BLOCK_LINES", 50)
+    records = [[f"@r{n}", "ACGTAC", "+", ("@FFFFF", "+FFFFF", "FFFFFF")[n % 3]] for n in range(200)]
+    damaged = range(5, 200, 7)
+    for n in damaged:
+        del records[n][n % 4]
+    records[100] += [f"junk{n}" for n in range(9)]
+    path = write_text(tmp_path / name, "".join(f"{line}\n" for record in records for line in record))
+    manifest = spark.sql(f"SELECT 's' AS sample_name, 1 AS mate, '{path}' AS file_path")
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "11"):
+        scanned = scan_fastq(manifest).collect()
+    intact = [(f"r{n}", record[1], record[3]) for n, record in enumerate(records) if n not in damaged]
+    assert_same_rows([(row.read_id, row.seq, row.qual) for row in scanned if row.well_formed], intact)
+    # A stray quality line with an @ opens a record of its own, as does each junk line after the fourth.
+    assert sum(not row.well_formed for row in scanned) == sum(
+        1 + ("@FFFFF" in records[n]) for n in damaged
+    ) + 6
+
+
+def test_a_large_taxonomy_table_has_one_header(spark, tmp_path):
+    rows = spark.range(20_000).selectExpr("'s' AS sample_name", "md5(string(id)) AS bin_id")
+    with session_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "1000"):
+        write_bin_taxonomy(rows, str(tmp_path / "out"))
+    lines = folder_lines(tmp_path / "out")
+    assert len(lines) == 20_001 and lines.count("bin") == 1
+
+
 def test_fasta_line_width_line_ends_and_splits_do_not_matter(spark, tmp_path):
     records = [(f"c{n}", "ACgtN" * 3 * n) for n in range(9)]
     for sample, name, width, end in (("a", "x.fa", 7, "\n"), ("b", "x.fa.gz", 60, "\r\n")):
@@ -116,7 +144,8 @@ def test_sam_is_sorted_and_keeps_every_field(spark, study, tmp_path):
     assert_same_rows(written.where("qname != 'z'").drop("tags"), study.alignments.collect())
     lines = folder_lines(tmp_path / "sorted_alignments" / "sample_name=s1" / "db_name=assembly")
     places = [(fields[2], int(fields[3])) for line in lines if len(fields := line.split("\t")) > 10]
-    assert lines[0] == "@HD\tVN:1.6\tSO:coordinate" and extra in lines and places == sorted(places)
+    assert lines[:2] == ["@HD\tVN:1.6\tSO:coordinate", "@SQ\tSN:k30_1\tLN:9"]
+    assert extra in lines and places == sorted(places)
 
 
 def test_sheet_ontology_and_taxonomy_files(spark, study, expected, tmp_path):
@@ -222,15 +251,16 @@ def test_gene_files_agree_with_each_other(spark, study, tmp_path):
     assert header == "##gff-version 3" and all(line.count("\t") == 8 for line in features)
 
 
-def test_bins_get_one_named_file_unless_they_are_huge(spark, tmp_path):
-    rows = [("s", "good", True, 70, "c0", "a" * 70)] + [
-        ("s", "huge", False, 900, f"c{n}", "C" * 90) for n in range(10)
+def test_each_bin_is_one_named_file(spark, tmp_path):
+    rows = [("s", "good", True, "c0", "a" * 70)] + [
+        ("s", "huge", False, f"c{n}", "C" * 90) for n in range(10)
     ]
-    members = spark.createDataFrame(rows, ["sample_name", "bin_id", "is_mag", "bin_size", "contig_id", "seq"])
-    write_bin_fasta(members, str(tmp_path / "out"), bases_per_file=300)
+    members = spark.createDataFrame(rows, ["sample_name", "bin_id", "is_mag", "contig_id", "seq"])
+    with session_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "50"):
+        write_bin_fasta(members, str(tmp_path / "out"))
     text = gzip.decompress((tmp_path / "out" / "s" / "mags" / "good.fa.gz").read_bytes()).decode()
     assert text == f">c0\n{'a' * 60}\n{'a' * 10}\n"
-    assert len(data_files(tmp_path / "out" / "s" / "bins")) == 3
+    assert [file.name for file in data_files(tmp_path / "out" / "s" / "bins")] == ["huge.fa.gz"]
     assert sequences.scan_bin_fasta(spark, str(tmp_path / "out")).where("bin_id = 'huge'").count() == 10
     with pytest.raises(FileExistsError):
         write_bin_fasta(members, str(tmp_path / "out"))
