@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import heapq
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
 from strandloom.functions.sql import exprs
 from strandloom.operators.ordering import top_rows
-from strandloom.operators.resistance_calls import annotate_args, first_n_hits
+from strandloom.operators.resistance_calls import HITS_EXAMINED, annotate_args
 from strandloom.operators.taxonomy import CLASSIFIED, IS_VIRAL, nearest
-from strandloom.runtime.parallel import concurrently
-from strandloom.runtime.scratch import discard, materialize
 from strandloom.schemas import PROTEIN_HITS, QUERY, SAMPLE, TAXON_CALLS
 from strandloom.settings import DEFAULTS
 from strandloom.sources.study import of_database
@@ -56,14 +60,29 @@ class TopSpeciesStream(StreamingJob):
         return self._ranking.read().selectExpr(*columns)
 
 
+def _keep_first_hits(
+    gene: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Update a gene's examined hits, and pass them on if they have changed."""
+    before = first = dict(zip(*state.get)) if state.exists else {}
+    for hits in arrivals:
+        first = dict(
+            heapq.nsmallest(HITS_EXAMINED, (dict(zip(hits["line_no"].tolist(), hits["hit"])) | first).items())
+        )
+    if first != before:
+        state.update((list(first), list(first.values())))
+        yield pd.DataFrame({"hit": first.values()})
+
+
 class ResistanceCallsStream(StreamingJob):
     """Resistance calls that a late hit can create, replace or withdraw.
 
-    Only a gene's first ten hits can ever matter, so those are all that is kept of it. Each batch
-    rewrites just the genes that it mentions.
+    Only a gene's first ten hits can ever matter, so those are its entry in the state. A batch reads
+    the entries of the genes that it mentions, and rewrites the calls of those that it changes.
     """
 
     schema = PROTEIN_HITS
+    output_mode = "update"
 
     def __init__(
         self,
@@ -76,24 +95,26 @@ class ResistanceCallsStream(StreamingJob):
         super().__init__(spark, inbox, folder)
         self._ontology = ontology
         self._window = window
-        self._first_hits = self.table("first_hits")
         self._calls = self.table("calls")
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        return of_database(arrivals, "arg_protein").drop("db_name")
+        hits = of_database(arrivals, "arg_protein").drop("db_name")
+        examined = (
+            hits.selectExpr(*QUERY, "line_no", "to_json(struct(*)) AS hit")
+            .groupBy(*QUERY)
+            .applyInPandasWithState(
+                _keep_first_hits,
+                "hit string",
+                "lines array<bigint>, hits array<string>",
+                "update",
+                "NoTimeout",
+            )
+        )
+        return examined.select(F.from_json("hit", hits.schema).alias("hit")).select("hit.*")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        if self._first_hits.exists():
-            batch = batch.unionByName(self._first_hits.read().join(batch, QUERY, "left_semi"))
-        ranked = materialize(first_n_hits(batch.distinct()))
-        hits, genes = ranked.drop("hit_rank"), ranked.where("hit_rank = 1").select(*QUERY)
-        calls = annotate_args(hits, self._ontology, self._window)
-        concurrently(
-            self.spark,
-            lambda: self._first_hits.upsert(hits, genes, batch_id),
-            lambda: self._calls.upsert(calls, genes, batch_id),
-        )
-        discard(ranked)
+        calls = annotate_args(batch, self._ontology, self._window)
+        self._calls.upsert(calls, batch.select(*QUERY).distinct(), batch_id)
 
     def result(self) -> DataFrame:
         return self._calls.read()

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strandloom.functions.dna import bases_below, count_letters
 from strandloom.functions.sql import exprs
-from strandloom.operators.reads import PASSED, judge_reads, pair_mates, split_mates, valid_reads
+from strandloom.operators.reads import PASSED, judge_reads, pair_mates, valid_reads
 from strandloom.runtime import files
-from strandloom.runtime.scratch import discard, materialize
 from strandloom.schemas import PAIR, RAW_READS, READ
 from strandloom.settings import DEFAULTS, ReadFilter
 from strandloom.sinks.tables import write_parquet
@@ -54,37 +53,31 @@ class ReadQcStream(StreamingJob):
 class CleanReadsStream(StreamingJob):
     """Trimmed pairs that pass the filters, each appended once when its second mate arrives.
 
-    Spark's state holds only read keys. Sequences are kept just for reads that still wait for their
-    mate, in a table that shrinks again as mates arrive.
+    The state has one entry per pair with a mate that passed, and a batch touches only the entries of
+    its own pairs.
     """
 
     schema = RAW_READS
+    output_mode = "update"
 
     def __init__(
         self, spark: SparkSession, inbox: str, folder: str, rules: ReadFilter = DEFAULTS.reads
     ):
         super().__init__(spark, inbox, folder)
         self._rules = rules
-        self._waiting = self.table("waiting_mates")
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        if_passed = (f"if(verdict = {PASSED}, {name}, NULL) AS {name}" for name in ("seq", "qual"))
-        judged = judge_reads(arrivals, self._rules).selectExpr(*READ, *if_passed, "verdict")
-        return judged.dropDuplicates(READ)
+        passed = judge_reads(arrivals, self._rules).where(f"verdict = {PASSED}")
+        # Without repeats, a pair's entry is updated for the last time by the mate that completes it.
+        pairs = pair_mates(passed.select(*READ, "seq", "qual").dropDuplicates(READ), ["seq", "qual"])
+        return pairs.where("seq1 IS NOT NULL AND seq2 IS NOT NULL")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        columns = ["seq", "qual", "verdict"]
-        reads = batch.unionByName(self._waiting.read()) if self._waiting.exists() else batch
-        pairs = materialize(pair_mates(reads, columns))
-        kept = pairs.where(f"verdict1 = {PASSED} AND verdict2 = {PASSED}").drop("verdict1", "verdict2")
         files.write_once(
-            self.spark,
-            f"{self.folder}/pairs/batch={batch_id}",
-            lambda path: write_parquet(kept, path, by=()),
+            self.spark, f"{self.folder}/pairs/batch={batch_id}", lambda path: write_parquet(
+                batch, path, by=()
+            )
         )
-        lonely = split_mates(pairs.where("verdict1 IS NULL OR verdict2 IS NULL"), columns)
-        self._waiting.replace(lonely.where("verdict IS NOT NULL"), batch_id)
-        discard(pairs)
 
     def result(self) -> DataFrame:
         stored = self.spark.read.parquet(f"{self.folder}/pairs")
