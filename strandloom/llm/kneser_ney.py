@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 
 from strandloom.functions.letters import ranges
@@ -33,6 +33,7 @@ _UNITS_PER_NAT = 1 << 20
 # The discounts for counts of 0, 1, 2 and more where too little text is there to estimate them.
 _DEFAULT_DISCOUNTS = np.array([0, 0.5, 1.0, 1.5])
 _COUNT_BLOCKS = "shard bigint, keys binary, counts binary"
+_LANE = ["shard", "lane"]
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -103,7 +104,9 @@ class _Layout:
         middle = np.searchsorted(running, cuts, "right") - 1
         within = (cuts - running[middle]) / vocabulary.uses[middle]
         first = np.searchsorted(running, within * running[-1], "right") - 1
-        self._contexts = np.array(sorted({0, *(middle << SYMBOL_BITS | first).tolist(), 1 << 2 * SYMBOL_BITS}))
+        self._contexts = np.array(
+            sorted({0, *(middle << SYMBOL_BITS | first).tolist(), 1 << 2 * SYMBOL_BITS})
+        )
 
     def trigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """A key for each word and for the end of each text with words, and their number per text."""
@@ -177,9 +180,13 @@ def _tally(ngrams: DataFrame, layout: Broadcast) -> np.ndarray:
                 tallied = {2: block.counts[own].clip(max=5), 1: block.keys[own] & _SYMBOL}
             for length, values in tallied.items():
                 totals = np.bincount(values)
-                yield pa.record_batch({"cell": length << SYMBOL_BITS | np.arange(len(totals)), "total": totals})
+                yield pa.record_batch(
+                    {"cell": length << SYMBOL_BITS | np.arange(len(totals)), "total": totals}
+                )
 
-    cells, totals = ngrams.mapInArrow(run, "cell bigint, total bigint").groupBy("cell").sum("total").toArrow().columns
+    cells, totals = ngrams.mapInArrow(
+        run, "cell bigint, total bigint"
+    ).groupBy("cell").sum("total").toArrow().columns
     return np.bincount(cells.to_numpy(), totals.to_numpy(), 4 << SYMBOL_BITS).astype(np.int64).reshape(4, -1)
 
 
@@ -215,6 +222,33 @@ class _Order:
         return self._look_up(self._keys, self._shares, keys, 0.0) + left_over * lower
 
 
+def _ask(texts: pa.RecordBatch, layout: _Layout, block: int) -> Iterator[pa.RecordBatch]:
+    """One request per shard: sorted trigram ``keys``, and for each its owner's place among ``docs``."""
+    keys, counts = layout.trigrams(texts["text"])
+    if not len(keys):
+        return
+    postings = np.sort((keys << _OWNER_BITS | np.repeat(np.arange(len(texts)), counts)).view(np.uint64))
+    keys, owners = (postings >> _OWNER_BITS).view(np.int64), postings.view(np.int64) & (1 << _OWNER_BITS) - 1
+    shards, begins, ends = layout.divide(keys)
+    packed, docs = {"keys": [], "owners": []}, []
+    for begin, end in zip(begins, ends):
+        present = np.bincount(owners[begin:end]) > 0
+        packed["keys"].append(_pack(np.diff(keys[begin:end], prepend=0)))
+        packed["owners"].append(_pack((np.cumsum(present) - 1).take(owners[begin:end])))
+        docs.append(np.flatnonzero(present))
+    named = ragged(texts["doc"].take(np.concatenate(docs)), list(map(len, docs)))
+    addressed = {"block": np.full(len(shards), block), "shard": shards, "words": ends - begins}
+    yield pa.record_batch({**addressed, **packed, "docs": named})
+
+
+def _add_answers(answers: pa.Table) -> pa.Table:
+    """The answers of all shards to one block, as one row per document."""
+    ids, digests = answers["docs"].combine_chunks().flatten().flatten()
+    parts = {name: np.concatenate(list(map(_unpack, answers[name]))) for name in ("cost", "words")}
+    by_document = pa.table({"id": ids, "digest": digests, **parts}).group_by(["id", "digest"], False)
+    return by_document.aggregate([("cost", "sum"), ("words", "sum")])
+
+
 class TrigramModel:
     """Trained on every word of ``texts``. Its counts are a scratch table of the current scope."""
 
@@ -233,29 +267,15 @@ class TrigramModel:
         self._unigrams = unigrams.interpolate(np.arange(symbols), np.full(symbols, 1 / symbols))
 
     def _requests(self, texts: DataFrame) -> DataFrame:
-        """Per block and shard: the sorted trigrams, and for each its owner's place among ``docs``."""
         layout = self._layout
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for part in chunks(batches, _BLOCK_BYTES):
-                keys, counts = layout.value.trigrams(part["text"])
-                if not len(keys):
-                    continue
-                postings = np.sort((keys << _OWNER_BITS | np.repeat(np.arange(len(part)), counts)).view(np.uint64))
-                keys, owners = (postings >> _OWNER_BITS).view(np.int64), postings.view(np.int64) % (1 << _OWNER_BITS)
-                shards, begins, ends = layout.value.divide(keys)
-                packed_keys, packed_owners, docs = [], [], []
-                for begin, end in zip(begins, ends):
-                    present = np.bincount(owners[begin:end]) > 0
-                    packed_keys.append(_pack(np.diff(keys[begin:end], prepend=0)))
-                    packed_owners.append(_pack((np.cumsum(present) - 1).take(owners[begin:end])))
-                    docs.append(np.flatnonzero(present))
-                named = ragged(part["doc"].take(np.concatenate(docs)), list(map(len, docs)))
-                yield pa.record_batch(
-                    {"shard": shards, "words": ends - begins, "keys": packed_keys, "owners": packed_owners, "docs": named}
-                )
+            first_block = TaskContext.get().partitionId() << 32
+            for block, part in enumerate(chunks(batches, _BLOCK_BYTES), first_block):
+                yield from _ask(part, layout.value, block)
 
-        return texts.mapInArrow(run, f"shard bigint, words bigint, keys binary, owners binary, docs array<{DOC_TYPE}>")
+        packed = f"keys binary, owners binary, docs array<{DOC_TYPE}>"
+        return texts.mapInArrow(run, f"block bigint, shard bigint, words bigint, {packed}")
 
     def cross_entropy(self, texts: DataFrame) -> DataFrame:
         """For each ``doc`` with words in its ``text``, the ``entropy``: the log of its perplexity.
@@ -265,29 +285,33 @@ class TrigramModel:
         """
         discounts, unigrams = self._discounts, self._unigrams
 
+        def order(held: pa.Table, length: int) -> _Order:
+            blocks = held.filter(held["length"].to_numpy() == length).to_batches()
+            return _Order(_Counts.read(blocks), discounts[length])
+
         def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
-            bigrams, trigrams = (
-                _Order(_Counts.read(held.filter(held["length"].to_numpy() == length).to_batches()), discounts[length])
-                for length in (2, 3)
-            )
-            costs, words = [], []
+            bigrams, trigrams, costs, words = order(held, 2), order(held, 3), [], []
             for packed_keys, packed_owners in zip(asked["keys"], asked["owners"]):
                 keys, owners = np.cumsum(_unpack(packed_keys)), _unpack(packed_owners)
                 starts = run_starts(keys)
-                keys = keys.take(starts)
+                keys, repeats = keys.take(starts), np.diff(starts, append=len(owners))
                 lower = bigrams.interpolate(_bigram_keys(keys), unigrams.take(keys & _SYMBOL))
                 cost = np.rint(-_UNITS_PER_NAT * np.log(trigrams.interpolate(keys, lower)))
-                costs.append(np.bincount(owners, np.repeat(cost, np.diff(starts, append=len(owners)))))
-                words.append(np.bincount(owners))
-            docs = asked["docs"].combine_chunks().flatten()
-            return pa.table({"doc": docs, "cost": np.concatenate(costs).astype(np.int64), "words": np.concatenate(words)})
+                costs.append(_pack(np.bincount(owners, np.repeat(cost, repeats))))
+                words.append(_pack(np.bincount(owners)))
+            return pa.table({"block": asked["block"], "docs": asked["docs"], "cost": costs, "words": words})
 
         requests = store(self._requests(texts.select("doc", "text")))
         demand = requests.groupBy("shard").agg(*exprs(f"ceil(sum(words) / {self._lane_words}) AS lanes"))
         lanes = lookup_side(*store_counting(demand))
-        asked = requests.join(lanes, "shard").selectExpr("*", "pmod(xxhash64(docs[0], words), lanes) AS lane")
-        wanted = asked.select("shard", "lane").distinct()
-        held = self._ngrams.join(lookup_side(*store_counting(wanted)), "shard")
-        answers = asked.groupBy("shard", "lane").cogroup(held.groupBy("shard", "lane"))
-        costs = answers.applyInArrow(answer, f"doc {DOC_TYPE}, cost bigint, words bigint")
-        return costs.groupBy("doc").agg(*exprs(f"sum(cost) / sum(words) / {_UNITS_PER_NAT} AS entropy"))
+        asked = requests.join(lanes, "shard").selectExpr("*", "pmod(xxhash64(block), lanes) AS lane")
+        held = self._ngrams.join(lookup_side(*store_counting(asked.select(_LANE).distinct())), "shard")
+        return (
+            asked.groupBy(_LANE)
+            .cogroup(held.groupBy(_LANE))
+            .applyInArrow(answer, f"block bigint, docs array<{DOC_TYPE}>, cost binary, words binary")
+            .groupBy("block")
+            .applyInArrow(_add_answers, "id bigint, digest bigint, cost_sum bigint, words_sum bigint")
+            .groupBy(*exprs("struct(id, digest) AS doc"))
+            .agg(*exprs(f"sum(cost_sum) / sum(words_sum) / {_UNITS_PER_NAT} AS entropy"))
+        )
