@@ -11,8 +11,8 @@ from strandloom.llm.kneser_ney import TrigramModel
 from strandloom.runtime.limits import lookup_side
 from strandloom.runtime.scratch import discard, frees_scratch
 
-# Quantiles come from a histogram of entropies with this many bins per nat.
-_BINS = 1000
+# Quantiles are taken over rounded entropies, so a language costs a few thousand counters at any size.
+_STEPS_PER_NAT = 1000
 
 
 @frees_scratch
@@ -26,16 +26,11 @@ def _score_half(texts: DataFrame, trusted: DataFrame, half: int, **model_options
     return store(model.cross_entropy(texts.where(in_half)))
 
 
-def _limits(histogram: DataFrame, quantile: float, margin: float, min_trusted: int) -> DataFrame:
-    """Each ``language``'s ``limit`` on entropy; null where it has too few trusted documents."""
-    running = histogram.selectExpr(
-        "*",
-        "sum(trusted) OVER (PARTITION BY language ORDER BY bin) AS below",
-        "sum(trusted) OVER (PARTITION BY language) AS total",
-    )
-    middle, upper = (f"min(if(trusted > 0 AND below >= {double(q)} * total, bin, NULL))" for q in (0.5, quantile))
-    limit = f"if(sum(trusted) >= {min_trusted}, ({upper} + {double(margin)} * ({upper} - {middle})) / {_BINS}, NULL)"
-    return running.groupBy("language").agg(*exprs("sum(documents) AS group_rows", f"{limit} AS limit"))
+def _limit(quantile: float, margin: float, min_trusted: int) -> str:
+    """An aggregate for the highest entropy to keep; null with too few trusted documents."""
+    steps = f"if(is_trusted, ceil(entropy * {_STEPS_PER_NAT}), NULL)"
+    middle, upper = (f"percentile({steps}, {double(level)}) / {_STEPS_PER_NAT}" for level in (0.5, quantile))
+    return f"if(count({steps}) >= {min_trusted}, {upper} + {double(margin)} * ({upper} - {middle}), NULL)"
 
 
 @frees_scratch
@@ -74,14 +69,11 @@ def classify_quality(
         .join(one.union(other), "doc", "left")
         .join(trusted, "id", "left")
     )
-    counts = exprs("count(*) AS documents", "count_if(is_trusted AND entropy IS NOT NULL) AS trusted")
-    histogram = store(scored.groupBy("language", *exprs(f"ceil(entropy * {_BINS}) AS bin")).agg(*counts))
-    pooled = histogram.groupBy("bin").agg(*exprs("sum(documents) AS documents", "sum(trusted) AS trusted"))
-    overall = _limits(pooled.selectExpr("*", "bin IS NULL AS language"), quantile, margin, 1)
-    (fallback,) = overall.selectExpr("max(limit)").first()
+    languages = Groups.of(scored, "language", f"{_limit(quantile, margin, min_trusted)} AS limit")
+    (fallback,) = scored.selectExpr(_limit(quantile, margin, 1)).first()
     limit = f"coalesce(limit, {'NULL' if fallback is None else double(fallback)})"
     return as_report(
-        Groups(_limits(histogram, quantile, margin, min_trusted), "language").join(scored, spread_by="doc"),
+        languages.join(scored, spread_by="doc"),
         "language.lang",
         "exp(entropy) AS perplexity",
         f"exp({limit}) AS threshold",
