@@ -57,7 +57,9 @@ def parsed_turns(formatted: str) -> str:
         return f"named_struct('role', {role}, 'text', {unescaped(text)})"
 
     other_role = f"substring(substring_index(piece, '{_AFTER_ROLE}', 1), {len(_BEFORE_ROLE) + 1})"
-    readings = {start: turn(quoted(role), f"substring(piece, {len(start) + 1})") for role, start in _STARTS.items()}
+    readings = {
+        start: turn(quoted(role), f"substring(piece, {len(start) + 1})") for role, start in _STARTS.items()
+    }
     readings[_BEFORE_ROLE] = turn(unescaped(other_role), f"substring_index(piece, '{_AFTER_ROLE}', -1)")
     cases = " ".join(f"WHEN startswith(piece, '{start}') THEN {read}" for start, read in readings.items())
     pieces = f"split(substring({formatted}, {len(OPENING) + 1}), {quoted('|'.join(map(re.escape, _ENDS)))})"

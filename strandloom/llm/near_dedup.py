@@ -42,7 +42,9 @@ def _sketch(texts: DataFrame, shingle_words: int, band_rows: int) -> DataFrame:
                 {"doc": part["doc"], "n_shingles": sets.sizes, "set_digest": digests, "buckets": buckets}
             )
 
-    return texts.mapInArrow(run, f"doc {DOC_TYPE}, n_shingles bigint, set_digest binary, buckets array<bigint>")
+    return texts.mapInArrow(
+        run, f"doc {DOC_TYPE}, n_shingles bigint, set_digest binary, buckets array<bigint>"
+    )
 
 
 def intersection_sizes(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -137,7 +139,9 @@ def _near_links(sets: DataFrame, texts: DataFrame, verifier: _Verifier, block_sh
     )
     placed, divided = store_counting(_neighbourhoods(candidates, block_shingles), "count_if(blocks > 1)")
     seats = placed.groupBy("node").agg(*exprs("sort_array(collect_list((pivot, blocks, block))) AS seats"))
-    seated = store(texts.selectExpr("doc.id AS node", "text").join(seats.hint("shuffle_hash"), "node").distinct())
+    seated = store(
+        texts.selectExpr("doc.id AS node", "text").join(seats.hint("shuffle_hash"), "node").distinct()
+    )
     own_tiles = "explode(if(node = pivot, sequence(0, blocks - 1), array(block))) AS tile"
     tiles = seated.selectExpr("*", "inline(seats)").selectExpr("*", "node AS label", own_tiles)
     links = _verify(tiles, verifier)
@@ -185,7 +189,9 @@ def near_duplicate_groups(
     documents = sketches.selectExpr("doc", "n_shingles", "doc.id AS node").distinct()
     labelled = documents.join(_components(links), "node", "left")
     component = "coalesce(component, node)"
-    return store(as_report(labelled, "n_shingles", f"{component} AS component_id", f"{component} <=> node AS kept"))
+    return store(
+        as_report(labelled, "n_shingles", f"{component} AS component_id", f"{component} <=> node AS kept")
+    )
 
 
 def keep_one_of_each_group(docs: DataFrame, **options: float) -> DataFrame:

@@ -46,7 +46,9 @@ def _prepare(texts: DataFrame, encoder: Broadcast, statistics: Broadcast) -> Dat
                 {
                     "doc": part["doc"],
                     "key_term": np.where(lists.sizes > 0, heaviest, -1),
-                    "holders": np.where(lists.sizes > 0, corpus.holders[heaviest], corpus.documents).astype(float),
+                    "holders": np.where(
+                        lists.sizes > 0, corpus.holders[heaviest], corpus.documents
+                    ).astype(float),
                     "n_words": lists.lengths,
                     "n_tokens": counts,
                     "terms": as_blobs(lists.entries, lists.sizes),
@@ -77,7 +79,12 @@ def _index_shards(batches: Iterator[pa.RecordBatch], shard_tokens: int) -> Itera
 
 
 def retrieval_order(
-    lists: TermLists, statistics: CorpusStatistics, tokens: list[int], filled: int, window: int, query_terms: int
+    lists: TermLists,
+    statistics: CorpusStatistics,
+    tokens: list[int],
+    filled: int,
+    window: int,
+    query_terms: int,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The order in which a shard's documents follow ``filled`` tokens, and each one's score.
 

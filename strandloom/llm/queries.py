@@ -74,7 +74,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     (prior,) = labels.selectExpr("(count_if(toxic = 1) + 1) / (count(toxic) + 10)").first()
     toxic_ids = lookup_side(*store_counting(labels.where("toxic = 1").select("doc_id")))
     model = train_toxicity(training.join(toxic_ids, "doc_id", "left_semi"), training, prior)
-    return model.score(docs).selectExpr("doc_id", f"{_HELD_OUT} AS held_out", "score", "int(toxic) AS predicted")
+    return model.score(docs).selectExpr(
+        "doc_id", f"{_HELD_OUT} AS held_out", "score", "int(toxic) AS predicted"
+    )
 
 
 def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:

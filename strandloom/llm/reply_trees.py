@@ -88,7 +88,9 @@ def _format_paths(paths: DataFrame) -> DataFrame:
     )
     written = "sum(length(head || body || tail)) OVER (PARTITION BY tree_id, branch ORDER BY height DESC)"
     start = f"{len(chat_template.OPENING)} + {written} - length(body) - length(tail)"
-    span = "named_struct('start', start, 'length', length(body))"
+    span = (
+        f"if(role = '{chat_template.ASSISTANT}', named_struct('start', start, 'length', length(body)), NULL)"
+    )
     turns = "sort_array(collect_list(named_struct('height', height, 'turn', head || body || tail)), false)"
     return (
         parts.selectExpr("*", f"{start} AS start")
@@ -96,7 +98,7 @@ def _format_paths(paths: DataFrame) -> DataFrame:
         .agg(
             *exprs(
                 f"'{chat_template.OPENING}' || array_join({turns}.turn, '') AS text",
-                f"sort_array(collect_list(if(role = '{chat_template.ASSISTANT}', {span}, NULL))) AS loss_spans",
+                f"sort_array(collect_list({span})) AS loss_spans",
             )
         )
     )

@@ -52,7 +52,9 @@ class SlotMap:
         if not names:
             return None
         stored = json.loads(files.read_text(spark, f"{folder}/{names[-1]}"))
-        return cls(stored["version"], stored["shards"], tuple(stored["owners"]), tuple(stored["split_groups"]))
+        return cls(
+            stored["version"], stored["shards"], tuple(stored["owners"]), tuple(stored["split_groups"])
+        )
 
 
 def _slot_bytes(docs: DataFrame, slots: int, shards: int) -> tuple[list[int], tuple[int, ...]]:
@@ -88,7 +90,10 @@ def _even_out(owners: list[int], sizes: Sequence[int], shards: int, tolerance: f
     mean = sum(loads) / shards
     while max(max(loads) - mean, mean - min(loads)) > tolerance * mean:
         taker = loads.index(min(loads))
-        able = [shard for shard in range(shards) if held[shard] and held[shard][0][0] < loads[shard] - loads[taker]]
+        able = [
+            shard
+            for shard in range(shards) if held[shard] and held[shard][0][0] < loads[shard] - loads[taker]
+        ]
         if not able:
             return
         giver = max(able, key=loads.__getitem__)

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from strandloom.functions.letters import ranges
 from strandloom.llm.words import NON_SPACE, Numbering, Words, offsets_of
 
-_PROBE = "One  two's,\tthree\n\n4 5 (é) ́x ! "
+_PROBE = "One  two's,\tthree\n\n4 5 (é) \u0301x ! "
 _IDS_PER_WORD = 8
 
 
@@ -27,7 +27,9 @@ class TextEncoder:
         self._definition, self._end_id, self._capacity = definition, end_id, remembered_words
         tokenizer = Tokenizer.from_str(definition)
         self.dtype = np.dtype("<u2" if max(tokenizer.get_vocab_size() - 1, end_id) < 1 << 16 else "<u4")
-        whole, *words = (tokenizer.encode(text, add_special_tokens=False).ids for text in (_PROBE, *_PROBE.split()))
+        whole, *words = (
+            tokenizer.encode(text, add_special_tokens=False).ids for text in (_PROBE, *_PROBE.split())
+        )
         self.wordwise = whole == list(chain.from_iterable(words))
         self._tokenizer = self._known = None
 
@@ -37,7 +39,9 @@ class TextEncoder:
             self._tokenizer = Tokenizer.from_str(self._definition)
             self._tokenizer.no_truncation()
             self._tokenizer.no_padding()
-        ids, counts = self._by_words(texts) if self.wordwise else self._ask(pc.fill_null(texts, "").to_pylist())
+        ids, counts = self._by_words(texts) if self.wordwise else self._ask(
+            pc.fill_null(texts, "").to_pylist()
+        )
         return np.insert(ids, np.cumsum(counts), self._end_id), counts + 1
 
     def _ask(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:

@@ -17,7 +17,16 @@ from pyspark.sql import DataFrame
 
 from strandloom.functions.sql import exprs
 from strandloom.llm.corpus import DOC_TYPE, as_report, keyed_texts, store_counting
-from strandloom.llm.words import ALPHANUMERIC, Numbering, Words, as_blobs, chunks, from_blobs, mix, value_counts
+from strandloom.llm.words import (
+    ALPHANUMERIC,
+    Numbering,
+    Words,
+    as_blobs,
+    chunks,
+    from_blobs,
+    mix,
+    value_counts,
+)
 from strandloom.runtime.parallel import share
 from strandloom.runtime.scratch import scratch_scope
 
@@ -117,9 +126,13 @@ def _candidates(examples: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
                 yield from uses.group_by("feature", use_threads=False).aggregate(counts).to_batches()
 
     counted = examples.mapInArrow(count, "feature bigint, owner_count_distinct bigint, owner_count bigint")
-    totals = counted.groupBy("feature").agg(*exprs("sum(owner_count_distinct) AS texts", "sum(owner_count) AS uses"))
+    totals = counted.groupBy("feature").agg(
+        *exprs("sum(owner_count_distinct) AS texts", "sum(owner_count) AS uses")
+    )
     totals, uses = store_counting(totals, "sum(uses)")
-    common = totals.where(f"texts >= {_MIN_EXAMPLES}").orderBy(-totals.texts, "feature").limit(_MAX_CANDIDATES)
+    common = totals.where(
+        f"texts >= {_MIN_EXAMPLES}"
+    ).orderBy(-totals.texts, "feature").limit(_MAX_CANDIDATES)
     table = common.toArrow()
     return table["feature"].to_numpy().view(np.uint64), table["uses"].to_numpy(), uses
 
@@ -209,9 +222,13 @@ def train_toxicity(
     if not 0 < prior < 1 or max_features > _MAX_FEATURES:
         raise ValueError(f"prior must lie between 0 and 1, and max_features be at most {_MAX_FEATURES}")
     with scratch_scope():
-        examples, count = store_counting(keyed_texts(confirmed).distinct().selectExpr("*", "xxhash64(doc) AS draw"))
+        examples, count = store_counting(
+            keyed_texts(confirmed).distinct().selectExpr("*", "xxhash64(doc) AS draw")
+        )
         if count > max_examples:
-            (last,) = examples.select("draw").orderBy("draw").limit(max_examples).selectExpr("max(draw)").first()
+            (last,) = examples.select("draw").orderBy("draw").limit(
+                max_examples
+            ).selectExpr("max(draw)").first()
             examples = examples.where(examples.draw <= last)
         if not count:
             return ToxicityModel(np.zeros(0, np.uint64), _intercept_only(0, prior))
@@ -228,7 +245,9 @@ def train_toxicity(
         fitted = bags.applyInArrow(fit_bag, "number bigint, weight double")
         weights = _intercept_only(len(features), prior)
         # Decimals add up to the same in any order.
-        for number, weight in fitted.groupBy("number").agg(*exprs("avg(CAST(weight AS decimal(18, 9)))")).collect():
+        for number, weight in fitted.groupBy("number").agg(
+            *exprs("avg(CAST(weight AS decimal(18, 9)))")
+        ).collect():
             weights[number] = weight
         toxic.destroy()
     return ToxicityModel(features, weights)

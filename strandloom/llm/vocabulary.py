@@ -53,7 +53,9 @@ def _count_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in chunks(batches, 1 << 22):
         forms, counts = value_counts(_forms(Words(part["text"], NON_SPACE, lower=False)).view(np.int64))
         reserved = np.append(np.bincount(forms & _SHAPES - 1, counts, _SHAPES), len(part)).astype(np.int64)
-        yield pa.record_batch({"form": np.append(np.arange(_RESERVED), forms), "uses": np.append(reserved, counts)})
+        yield pa.record_batch(
+            {"form": np.append(np.arange(_RESERVED), forms), "uses": np.append(reserved, counts)}
+        )
 
 
 @dataclass(frozen=True)
@@ -84,7 +86,9 @@ class Vocabulary:
             forms, uses = np.arange(_RESERVED), np.zeros(_RESERVED, np.int64)
         np.subtract.at(uses, forms[_RESERVED:] & _SHAPES - 1, uses[_RESERVED:].copy())
         order = np.argsort(-uses, kind="stable")
-        return cls(Numbering.of(_spread(forms[order].view(np.uint64))), np.argsort(order)[:_RESERVED], uses[order])
+        return cls(
+            Numbering.of(_spread(forms[order].view(np.uint64))), np.argsort(order)[:_RESERVED], uses[order]
+        )
 
     @property
     def boundary(self) -> int:
@@ -95,4 +99,6 @@ class Vocabulary:
         words = Words(texts, NON_SPACE, lower=False)
         forms = _forms(words)
         known = self.numbering.find(_spread(forms))
-        return np.where(known >= 0, known, self.reserved.take(forms.view(np.int64) & _SHAPES - 1)), words.counts
+        return np.where(
+            known >= 0, known, self.reserved.take(forms.view(np.int64) & _SHAPES - 1)
+        ), words.counts

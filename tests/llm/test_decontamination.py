@@ -25,7 +25,9 @@ def test_no_occurrence_is_skipped_in_repetitive_text(seed):
     stock, window = ["a", "B,", "é", "c-d", "e"][: 2 + seed % 4], 1 + seed % 7
     items, texts = ([" ".join(rng.choices(stock, k=rng.randrange(n))) for _ in range(6)] for n in (12, 400))
     found = WindowSearch(list("012345"), items, window).scan(pa.array(texts))
-    for words, hits, names in zip(map(split, texts), found["hit_words"].to_pylist(), found["item_ids"].to_pylist()):
+    for words, hits, names in zip(
+        map(split, texts), found["hit_words"].to_pylist(), found["item_ids"].to_pylist()
+    ):
         wanted = {
             (str(number), place)
             for number, item in enumerate(map(split, items))
@@ -34,7 +36,9 @@ def test_no_occurrence_is_skipped_in_repetitive_text(seed):
             if any(words[start : start + size] == item[at : at + size] for at in range(len(item) - size + 1))
             for place in range(start, start + size)
         }
-        assert hits == sorted({place for _, place in wanted}) and names == sorted({name for name, _ in wanted})
+        assert hits == sorted({place for _, place in wanted}) and names == sorted(
+            {name for name, _ in wanted}
+        )
 
 
 def test_few_positions_of_clean_text_reach_a_bucket():
@@ -47,7 +51,9 @@ def test_few_positions_of_clean_text_reach_a_bucket():
 def test_spans_shares_and_odd_rows_in_one_scan_or_several(spark, pass_bytes):
     item = [f"q{n}" for n in range(20)]
     whole, head, tail = " ".join(item), " ".join(item[:13]), " ".join(item[6:])
-    items = [(9, whole), (9, whole), (10, head), (None, "nameless item"), (11, None), (12, "?!"), (13, "Rare")]
+    items = [
+        (9, whole), (9, whole), (10, head), (None, "nameless item"), (11, None), (12, "?!"), (13, "Rare")
+    ]
     rows = [
         (1, f"so {whole.upper().replace(' ', ', ')} and rare"),
         (2, tail[:-4] + " x" * 247),

@@ -31,7 +31,9 @@ def test_every_later_run_goes_although_fingerprints_are_hot(spark, min_lines, mi
     stock = [prose(rng, count) for count in (1, 1, 2, 3, 4, 6, 11, 30, 60)] + ["", " \t", "a  b\tc"]
     rows = []
     for doc_id in range(120):
-        lines = (rng.choice(stock) if rng.random() < 0.85 else prose(rng, 9) for _ in range(rng.randint(1, 14)))
+        lines = (
+            rng.choice(stock) if rng.random() < 0.85 else prose(rng, 9) for _ in range(rng.randint(1, 14))
+        )
         rows.append((doc_id, "\n".join(line + rng.choice(["", "", "\r", " "]) for line in lines)))
     found = remove_repeated_lines(corpus(spark, rows[::-1]), min_lines, min_words)
     assert_same_rows(found.select("doc_id", "text", "removed_lines"), brute_force(rows, min_lines, min_words))
@@ -40,9 +42,10 @@ def test_every_later_run_goes_although_fingerprints_are_hot(spark, min_lines, mi
 
 def test_odd_rows_and_the_boundaries_of_a_run(spark):
     fifty, many = " ".join(map(str, range(50))), "\n".join(f"line {n}" for n in range(20_000))
+    too_short = f"z\n{fifty[2:]}\nw\na\nb"
     cases = [
         (1, f"a\nb\nc\n{fifty}\n{fifty[2:]}", None, []),
-        (2, f"x\na\n\nb\nc\n\ny\n{fifty}\nz\n{fifty[2:]}\nw\na\nb", f"x\n\ny\nz\n{fifty[2:]}\nw\na\nb", [1, 2, 3, 4, 7]),
+        (2, f"x\na\n\nb\nc\n\ny\n{fifty}\n{too_short}", f"x\n\ny\n{too_short}", [1, 2, 3, 4, 7]),
         (3, "a\nb\nc", "", [0, 1, 2]),
         (4, "m\n" * 5, "m\n", [1, 2, 3, 4]),
         (5, many, None, []),
@@ -51,7 +54,9 @@ def test_odd_rows_and_the_boundaries_of_a_run(spark):
     ]
     found = remove_repeated_lines(corpus(spark, [case[:2] for case in cases]))
     extras = ["kept"] * len(CLASHING)
-    assert_same_rows(found, [(n, text if left is None else left, *extras, cut) for n, text, left, cut in cases])
+    assert_same_rows(
+        found, [(n, text if left is None else left, *extras, cut) for n, text, left, cut in cases]
+    )
 
 
 def test_no_rows_give_no_rows(spark):

@@ -68,7 +68,9 @@ def test_the_threshold_short_texts_and_odd_rows(spark):
         return " ".join(f"{mark}{n}" for n in range(count))
 
     odd = odd_rows(20)
-    texts = [numbers("a", 104), numbers("a", 84), numbers("b", 104), numbers("b", 83), "One two", "one\x0bTWO "]
+    texts = [
+        numbers("a", 104), numbers("a", 84), numbers("b", 104), numbers("b", 83), "One two", "one\x0bTWO "
+    ]
     texts += ["two one", "É", "é", "", None, "z " * 9, "z " * 5, "z " * 4, f"{odd[3][1]} more"]
     rows = list(enumerate(texts)) + odd
     found = near_duplicate_groups(corpus(spark, rows)).drop("text_digest").collect()

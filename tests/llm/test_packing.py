@@ -47,10 +47,14 @@ def assert_packed(pieces, rows, window):
 @pytest.mark.parametrize(("name", "wordwise"), [(queries.TOKENIZER_FILE, True), ("byte_bpe_50k.json", False)])
 def test_remembered_words_give_the_tokenizers_own_ids(name, wordwise):
     rng = random.Random(1)
-    bits = [*"aBΣςİ'sé1.😀 \n\t\x0b\x1c\x85\xa0 ́\x00", "  ", "'re", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    bits = [
+        *"aBΣςİ'sé1.😀 \n\t\x0b\x1c\x85\xa0\u2003\u0301\x00", "  ", "'re", "<|endoftext|>", "<|ENDOFTEXT|>"
+    ]
     encoder = TextEncoder(Path(tokenizer_path(name)).read_text("utf-8"), end_id=1, remembered_words=300)
     assert encoder.wordwise == wordwise
-    texts = ["".join(rng.choices(bits, k=rng.randrange(40))) for _ in range(800)] + [None, prose(rng, 900), " "]
+    texts = ["".join(rng.choices(bits, k=rng.randrange(40))) for _ in range(800)] + [
+        None, prose(rng, 900), " "
+    ]
     found = []
     for done in range(0, len(texts), 2):
         ids, counts = encoder.encode(pa.array(texts[done : done + 2], pa.string()))
@@ -71,7 +75,9 @@ def test_a_shard_scores_with_the_statistics_of_the_whole_corpus(spark):
 
     index = InvertedIndex(TermLists.of(pa.array(map(" ".join, texts[:20]))), statistics)
     found = index.scores(TermLists.of(pa.array([" ".join(query)])).terms)
-    assert found == pytest.approx([sum(weight(term, text) for term in query) for text in texts[:20]], rel=1e-5)
+    assert found == pytest.approx(
+        [sum(weight(term, text) for term in query) for text in texts[:20]], rel=1e-5
+    )
 
 
 def test_windows_fill_with_documents_on_one_topic(spark):

@@ -21,9 +21,14 @@ def test_the_best_branches_are_those_of_a_full_walk(spark):
             paths[node] = [*paths[max(node - rng.randint(1, reach), 0)], node]
         rows += [(tree, n, path[-2] if n else None, "user", str(n), scores[n]) for n, path in paths.items()]
         leaves = paths.keys() - {path[-2] for path in paths.values() if len(path) > 1}
-        merits = sorted((-sum(scores[n] for n in paths[leaf]) / len(paths[leaf]), -len(paths[leaf]), leaf) for leaf in leaves)
+        merits = sorted(
+            (-sum(scores[n] for n in paths[leaf]) / len(paths[leaf]), -len(paths[leaf]), leaf)
+            for leaf in leaves
+        )
         for branch, (loss, _, leaf) in enumerate(merits[:3], 1):
-            wanted.append((tree, branch, leaf, -loss, "<s>" + "".join(f"[INST]{n}[/INST]" for n in paths[leaf]), []))
+            wanted.append(
+                (tree, branch, leaf, -loss, "<s>" + "".join(f"[INST]{n}[/INST]" for n in paths[leaf]), [])
+            )
     formatted = format_reply_trees(with_clashing_columns(table(spark, rows, MESSAGES)), branches=3)
     assert_same_rows(formatted, wanted)
     assert not runs_python(formatted)
@@ -53,7 +58,21 @@ def test_loops_orphans_repeats_and_nulls(spark):
 
 def test_any_turns_are_read_back_exactly(spark):
     rng = random.Random(2)
-    bits = [*chat_template.CONTROL_STRINGS, "&", "#", "&#60;", "&#38;", "[", "/", "<", "\n", " ", "😀", "﻿", "a"]
+    bits = [
+        *chat_template.CONTROL_STRINGS,
+        "&",
+        "#",
+        "&#60;",
+        "&#38;",
+        "[",
+        "/",
+        "<",
+        "\n",
+        " ",
+        "😀",
+        "\ufeff",
+        "a",
+    ]
     roles = ["system", "user", "assistant", "assistant", "tool", "[TEXT]", None]
     rows = [
         (conv, turn, rng.choice(roles), rng.choice([None, "".join(rng.choices(bits, k=rng.randrange(9)))]))
@@ -61,11 +80,16 @@ def test_any_turns_are_read_back_exactly(spark):
         for turn in range(rng.randint(1, 7))
     ]
     rows += [(200, turn, "assistant", "long é " * 300) for turn in range(30)]
-    rows += [(201, 0, "assistant", "b"), (201, 0, "user", "a"), (201, 0, "user", "a"), (201, None, "user", "last")]
+    rows += [
+        (201, 0, "assistant", "b"), (201, 0, "user", "a"), (201, 0, "user", "a"), (201, None, "user", "last")
+    ]
     wanted = []
     for conv in range(202):
         turns = [(role or "", text or "") for owner, _, role, text in rows if owner == conv]
-        said, loss = "".join(f"{r}\n{t}\n" for r, t in turns), "".join(t for r, t in turns if r == "assistant")
-        wanted.append((conv, len(turns), sha256(said.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest()))
+        said, loss = "".join(f"{r}\n{t}\n" for r, t in turns), "".join(
+            t for r, t in turns if r == "assistant"
+        )
+        of_turns, of_loss = (sha256(text.encode()).hexdigest() for text in (said, loss))
+        wanted.append((conv, len(turns), of_turns, len(loss), of_loss))
     found = conversation_digests(with_clashing_columns(table(spark, rows[::-1], TURNS)))
     assert_same_rows(found.drop("formatted_chars"), wanted)

@@ -31,7 +31,9 @@ def test_unconfirmed_and_unseen_toxic_texts_are_found(spark, rows):
     assert {row.doc_id for row in scored if row.toxic} == {*range(0, 1_500, 10), 5_000}
     assert len(scored) == 1_509 and all(0 <= row.score <= 1 for row in scored)
     assert {row.score for row in scored if row.doc_id in (2_001, 2_002)} == {min(row.score for row in scored)}
-    again = train_toxicity(confirmed.repartition(2), unlabelled.repartition(5), 0.1, max_examples=40, bag_size=600)
+    again = train_toxicity(
+        confirmed.repartition(2), unlabelled.repartition(5), 0.1, max_examples=40, bag_size=600
+    )
     assert np.array_equal(model.weights, again.weights)
 
 

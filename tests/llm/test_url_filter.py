@@ -24,7 +24,9 @@ def test_hosts_paths_and_the_longest_rule(spark):
         ("", "", "", None, "allow"),
         (None, "", "", None, "allow"),
     ]
-    pages = with_clashing_columns(table(spark, [(row[0], "old") for row in wanted], "url string, host string"))
+    pages = with_clashing_columns(
+        table(spark, [(row[0], "old") for row in wanted], "url string, host string")
+    )
     judged = judge_urls(pages, table(spark, [], OUTCOMES), queries.URL_RULES)
     assert_same_rows(judged.select("url", "host", "path", "rule", "verdict"), wanted)
     assert [judged.first()[name] for name in CLASHING] == ["kept"] * len(CLASHING)
@@ -35,7 +37,9 @@ def test_evidence_is_shrunk_towards_domain_and_suffix(spark):
     record = {f"h{n}.good{n % 4}.org": (1 + n % 3, 40) for n in range(12)}
     record |= {f"h{n}.spam.co.uk": (38 - n, 40) for n in range(5)}
     record |= {"once.good0.org": (1, 1), "often.good0.org": (900, 1_000), "fine.shop.co.uk": (0, 40)}
-    outcomes = [(f"http://{host}/{n}", n < bad) for host, (bad, pages) in record.items() for n in range(pages)]
+    outcomes = [
+        (f"http://{host}/{n}", n < bad) for host, (bad, pages) in record.items() for n in range(pages)
+    ]
     asked = [*record, "new.spam.co.uk", "new.good0.org", "user@Often.good0.org.:80", "10.0.0.1"]
     judged = judge_urls(
         table(spark, [(f"https://{host}/",) for host in asked], "url string"),

@@ -53,7 +53,10 @@ def test_integer_products_with_ties_copies_and_odd_rows_across_blocks(spark):
     odd = [held[1], (None, [9] * 9), (153, None), (154, [1, None])]
     asking = held[::10] + held[-2:]
     found = top_k_search(
-        vectors(spark, asking + odd[1:], pa.int64()), vectors(spark, held + odd, pa.int64()), 4, block_values=90
+        vectors(spark, asking + odd[1:], pa.int64()),
+        vectors(spark, held + odd, pa.int64()),
+        4,
+        block_values=90,
     )
     assert_same_rows(found, all_pairs(asking, held, 4, lambda a, b: sum(x * y for x, y in zip(a, b))))
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from strandloom.llm.groups import Groups
+from strandloom.llm.groups import Groups, rows_with_company
 from strandloom.llm.words import ALPHANUMERIC, NON_SPACE, Numbering, Words, chunks, mix
 from tests.llm.support import many_partitions
 
@@ -53,3 +53,15 @@ def test_a_hot_group_is_joined_in_many_tasks(spark):
     hot = [row for row in found if row.name == -1]
     assert len(found) == 9_000 and {(row.group_rows, row.least) for row in hot} == {(3_000, 0)}
     assert len({row.task for row in hot}) >= 4
+
+
+def test_exactly_the_rows_with_company_are_found_and_a_hot_key_is_spread(spark):
+    rows = spark.range(9_000).selectExpr(
+        "id", "CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id ELSE -2 - id DIV 6 END AS name"
+    )
+    with many_partitions(spark):
+        found = rows_with_company(rows, "name", "id").selectExpr(
+            "*", "spark_partition_id() AS task"
+        ).collect()
+    assert sorted(row.id for row in found) == [n for n in range(9_000) if n % 3 != 1]
+    assert len({row.task for row in found if row.name == -1}) >= 4
