@@ -6,6 +6,9 @@ size is capped, to drop most of the k-mers that cannot match before they become
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -73,6 +76,38 @@ class KmerIndex:
         return join_in_blocks(probes, self.entries, ["kmer"])
 
 
+@dataclass(frozen=True)
+class _Probe:
+    """The generators of :meth:`ReferenceIndex.count_matches`. A sequence's total has the key -1."""
+
+    finder: KeyFinder
+    sieve: Broadcast | None
+    with_totals: bool
+
+    def _find(self, letters: Letters) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The owners of the keys that pass the sieve, those keys, and each sequence's count."""
+        counts, (keys,) = self.finder(letters, None if self.with_totals else self.sieve)
+        passing = self.sieve.value.passes(keys) if self.with_totals and self.sieve else slice(None)
+        return np.repeat(np.arange(len(letters)), counts)[passing], keys[passing], counts
+
+    def _items(self, owners: np.ndarray, keys: np.ndarray, values: np.ndarray, totals: np.ndarray):
+        sizes = np.bincount(owners, minlength=len(totals))
+        if not self.with_totals:
+            return sizes, [keys, values]
+        firsts = np.cumsum(sizes) - sizes
+        return sizes + 1, [np.insert(keys, firsts, -1), np.insert(values, firsts, totals)]
+
+    def keys(self, letters: Letters):
+        owners, keys, totals = self._find(letters)
+        return self._items(owners, keys, np.zeros_like(keys), totals)
+
+    def matches(self, index: Broadcast, letters: Letters):
+        (table, ref_ids), (owners, keys, totals) = index.value, self._find(letters)
+        pairs, matches = tally(owners[asking] << _ENTRY_BITS | found for asking, found in table.find(keys))
+        sizes, (references, matches) = self._items(*np.divmod(pairs, 1 << _ENTRY_BITS), matches, totals)
+        return sizes, [ref_ids.take(pa.array(references, mask=references < 0)), matches]
+
+
 class ReferenceIndex(KmerIndex):
     """An index of the distinct k-mers of each ``ref_id``."""
 
@@ -91,40 +126,14 @@ class ReferenceIndex(KmerIndex):
         The other columns must tell the rows apart. ``with_totals`` adds a row with a null ``ref_id``
         that counts all of a sequence's keys, from the same pass.
         """
-        sieve, shared = self.sieve, self._table
-
-        def find(letters: Letters) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            """The owners of the keys that pass the sieve, those keys, and the totals to report."""
-            counts, (keys,) = finder(letters, None if with_totals else sieve)
-            owners = np.repeat(np.arange(len(letters)), counts)
-            passing = sieve.value.passes(keys) if with_totals and sieve else slice(None)
-            return owners[passing], keys[passing], counts if with_totals else counts[:0]
-
-        def listed(letters: Letters):
-            owners, keys, totals = find(letters)
-            firsts = np.searchsorted(owners, np.arange(len(totals)))
-            columns = [np.insert(keys, firsts, -1), np.insert(np.ones_like(keys), firsts, totals)]
-            return np.bincount(owners, minlength=len(letters)) + with_totals, columns
-
-        def counted(letters: Letters):
-            (table, ref_ids), (owners, keys, totals) = shared.value, find(letters)
-            pairs, matches = tally(
-                owners[asking] << _ENTRY_BITS | found for asking, found in table.find(keys)
+        probe = _Probe(finder, self.sieve, with_totals)
+        if self._table is not None:
+            return generate(
+                rows, {"ref_id": "string", "matches": "bigint"}, partial(probe.matches, self._table)
             )
-            owners, references = np.divmod(pairs, 1 << _ENTRY_BITS)
-            firsts = np.searchsorted(owners, np.arange(len(totals)))
-            references = np.insert(references, firsts, -1)
-            columns = [
-                ref_ids.take(pa.array(references, mask=references < 0)), np.insert(matches, firsts, totals)
-            ]
-            return np.bincount(owners, minlength=len(letters)) + with_totals, columns
-
-        if shared is not None:
-            return generate(rows, {"ref_id": "string", "matches": "bigint"}, counted)
         by = [name for name in rows.columns if name != "seq"]
-        keys = generate(rows, {"kmer": "bigint", "matches": "bigint"}, listed)
-        if not with_totals:
-            return self.join(keys).groupBy(*by, "ref_id").agg(*exprs("count(*) AS matches"))
-        keys = materialize(keys)
+        keys = generate(rows, {"kmer": "bigint", "total": "bigint"}, probe.keys)
+        keys = materialize(keys) if with_totals else keys
         matched = self.join(keys.where("kmer >= 0")).groupBy(*by, "ref_id").agg(*exprs("count(*) AS matches"))
-        return matched.union(keys.where("kmer < 0").selectExpr(*by, "NULL", "matches"))
+        totals = keys.where("kmer < 0").selectExpr(*by, "NULL", "total")
+        return matched.union(totals) if with_totals else matched

@@ -54,6 +54,12 @@ def assemble_multi_k(
     return _deliver(assembly.assemble_multi_k(pairs, min_length=settings.min_contig_length), out_dir)
 
 
+@frees_scratch
+def assemble_controls(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Multi-k assembly of the deeply sequenced control mixtures, to judge a run by. Writes the same files."""
+    return _deliver(assembly.assemble_multi_k(Study(spark, data_dir).control_reads), out_dir)
+
+
 @frees_scratch
 def ingest_fasta(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the assemblies as gzip FASTA, and list what the files hold with its header fields.

@@ -149,9 +149,8 @@ def dereplicate_genomes(
     Writes that table, and a gzip FASTA file of each representative.
     """
     study = Study(spark, data_dir)
-    members, mags = inputs.candidate_bins(study), bins.select_mags(
-        bins.reported_bins(study.tool_reports, settings.mags)
-    )
+    members = inputs.candidate_bins(study)
+    mags = bins.select_mags(bins.reported_bins(study.tool_reports, settings.mags))
     grouped = materialize(dereplicate(mags, members, study.contigs))
     leaders = grouped.selectExpr("rep_sample_name AS sample_name", "rep_bin_id AS bin_id", "true AS is_mag")
     outputs = {

@@ -20,9 +20,8 @@ def _open(
     spark: SparkSession, data_dir: str, out_dir: str | None, settings: Settings, index_dir: str | None = None
 ) -> tuple[Study, Project]:
     """A project that can be resumed refuses to go on once the study's tables have changed."""
-    study, project = Study(spark, data_dir, index_dir), Project(
-        spark, output_folder(spark, out_dir), settings
-    )
+    study = Study(spark, data_dir, index_dir)
+    project = Project(spark, output_folder(spark, out_dir), settings)
     if out_dir:
         project.require_unchanged("inputs", study.fingerprint())
     return study, project

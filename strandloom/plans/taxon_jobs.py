@@ -20,9 +20,8 @@ _CALL = ["call_status", "taxid", "matches"]
 
 
 def _peptide_index(study: Study) -> classification.PeptideIndex:
-    proteins, sites = of_database(study.ref_seqs, "taxon_protein"), stored_sites(
-        study.kmer_index, "taxon_protein"
-    )
+    proteins = of_database(study.ref_seqs, "taxon_protein")
+    sites = stored_sites(study.kmer_index, "taxon_protein")
     return classification.PeptideIndex(proteins, study.taxonomy, sites=sites)
 
 

@@ -42,6 +42,8 @@ TAXONOMY = (
     "taxid bigint, parent_taxid bigint, taxon_rank string, "
     "taxon_names array<struct<name_text: string, name_class: string>>"
 )
+CONTROL_READS = "pair_id bigint, sample_name string, seq1 string, seq2 string"
+CATALOG_PROTEINS = "protein_id bigint, sample_name string, seq string"
 RESULT_FILES = TOOL_REPORTS
 GENOME_CATALOG = (
     "genome_id bigint, taxid bigint, ani_radius double, "

@@ -65,9 +65,10 @@ def write_table(
     if columns is None:
         columns = [name for name in rows.columns if name not in by]
     titles = list(columns.values() if isinstance(columns, Mapping) else columns)
-    placed = rows.repartition(*by).sortWithinPartitions(
-        *exprs(*by, *order)
-    ) if one_file else arranged(rows, by, order)
+    if one_file:
+        placed = rows.repartition(*by).sortWithinPartitions(*exprs(*by, *order))
+    else:
+        placed = arranged(rows, by, order)
     titled = placed.selectExpr(*by, *columns).toDF(*by, *titles)
     # Readers of tab-separated files take a quotation mark literally, so it is not escaped there.
     _writer(titled, by, gzip).options(**_CSV).csv(path, sep=sep, header=header, escapeQuotes=sep != "\t")

@@ -66,6 +66,8 @@ class Study:
     ref_seqs = _Table(schemas.REF_SEQS)
     ontology = _Table(schemas.ONTOLOGY)
     taxonomy = _Table(schemas.TAXONOMY)
+    control_reads = _Table(schemas.CONTROL_READS)
+    catalog_proteins = _Table(schemas.CATALOG_PROTEINS)
     result_files = _Table(schemas.RESULT_FILES)
     genome_catalog = _Table(schemas.GENOME_CATALOG)
 

@@ -66,9 +66,8 @@ def _keep_first_hits(
     """Update a gene's examined hits, and pass them on if they have changed."""
     before = first = dict(zip(*state.get)) if state.exists else {}
     for hits in arrivals:
-        first = dict(
-            heapq.nsmallest(HITS_EXAMINED, (dict(zip(hits["line_no"].tolist(), hits["hit"])) | first).items())
-        )
+        known = dict(zip(hits["line_no"].tolist(), hits["hit"])) | first
+        first = dict(heapq.nsmallest(HITS_EXAMINED, known.items()))
     if first != before:
         state.update((list(first), list(first.values())))
         yield pd.DataFrame({"hit": first.values()})

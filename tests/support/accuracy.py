@@ -8,7 +8,7 @@ from collections import Counter
 from itertools import combinations
 from statistics import mean
 
-from tests.support.brute_force import grouped
+from tests.support.brute_force import grouped, n50, search, unitigs
 from tests.support.sequences import kmer_set, rc, translate, windows
 
 
@@ -146,13 +146,36 @@ def assemble_multi_k(rows, truth):
         assert kmer_set((row.seq for row in own), 21) <= seen
 
 
-def search_proteins_gapped(rows, truth):
+def assemble_controls(rows, truth):
+    """Every control's contigs are longer than with one k, and hold only what its reads hold."""
+    contigs = grouped(rows, "sample_name")
+    for sample, pairs in grouped(truth.rows("control_reads"), "sample_name").items():
+        reads = [pair[mate] for pair in pairs for mate in ("seq1", "seq2")]
+        plain = [len(seq) for seq in unitigs(reads) if len(seq) >= 300]
+        assert n50([row.contig_len for row in contigs[sample]]) > n50(plain)
+        assert kmer_set((row.seq for row in contigs[sample]), 21) <= kmer_set(reads, 21)
+
+
+def _improves_on(rows, gapless_hits):
     """Nearly every strong gapless best hit is found again, and scores at least as well."""
     best = {(row.sample_name, row.query_id): row.score for row in rows if row.hit_order == 1}
-    strong = [h for h in truth.search_resistance_proteins if h["hit_order"] == 1 and h["score"] > 150]
+    strong = [h for h in gapless_hits if h["hit_order"] == 1 and h["score"] > 150]
     assert mean(best.get((h["sample_name"], h["query_id"]), 0) >= h["score"] for h in strong) >= 0.99
 
 
+def search_proteins_gapped(rows, truth):
+    _improves_on(rows, truth.search_resistance_proteins)
+
+
+def search_catalog_proteins(rows, truth):
+    proteins = [
+        row | {"gene_id": str(row["protein_id"]), "protein": row["seq"].upper()}
+        for row in truth.rows("catalog_proteins")
+        if row["seq"]
+    ]
+    _improves_on(rows, search(proteins, truth.database("arg_protein")))
+
+
 def analyze_project_sensitive(rows, truth):
     """Usable samples get at least the bases that one k gives, and each contig's lists fit its counts."""
     usable = {row["sample_name"] for row in truth.rows("validate_sample_sheet") if row["status"] == "ok"}
@@ -182,7 +205,9 @@ CHECKS = {
         learn_bin_completeness,
         learn_gene_model,
         assemble_multi_k,
+        assemble_controls,
         search_proteins_gapped,
+        search_catalog_proteins,
         analyze_project_sensitive,
     )
 }

@@ -438,6 +438,19 @@ def _genome_catalog(rng, truth):
     ]
 
 
+def _control_reads(truth):
+    reads = [truth.plasmid[start : start + 100] for start in range(0, len(truth.plasmid) - 100, 9)]
+    return [(n, "mock1", read, rc(read)) for n, read in enumerate([*reads, substitute(reads[80], 50)])]
+
+
+def _catalog_proteins(truth):
+    known = truth.args["3000004"]
+    proteins = [
+        known, known.lower(), known[:70] + "X" * 40 + known[70:], truth.shared + known, "Q" * 90, "", None
+    ]
+    return [(n, "s1", protein) for n, protein in enumerate(proteins)]
+
+
 def _run_logs():
     def report(before, after, q30):
         figures = {"total_reads": after, "total_bases": 1_400 * after, "q30_rate": q30}
@@ -495,6 +508,8 @@ def build_tables():
         "taxonomy": _taxonomy(),
         "result_files": _result_files(),
         "genome_catalog": _genome_catalog(rng, truth),
+        "control_reads": _control_reads(truth),
+        "catalog_proteins": _catalog_proteins(truth),
     }
 
 

@@ -21,9 +21,10 @@ from tests.support.compare import assert_same_rows, csv_rows, data_files
 from tests.support.sequences import encode, mutate_protein, random_dna, random_protein, rc, substitute
 
 CONTIG = ["sample_name", "contig_id", "seq"]
+SKETCHED = [name for name in CHECKS if name.startswith("approx")]
 
 
-@pytest.mark.parametrize("name", [name for name in CHECKS if name.startswith("approx")])
+@pytest.mark.parametrize("name", [*SKETCHED, "assemble_controls", "search_catalog_proteins"])
 def test_estimates_keep_their_bounds_on_odd_rows(spark, small_dir, expected, name):
     CHECKS[name](JOBS[name](spark, small_dir).collect(), expected)
 

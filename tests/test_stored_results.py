@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from strandloom.operators.resistance_calls import annotate_args
 from strandloom.operators.resistance_counts import class_cells, present_terms
 from strandloom.plans import inputs
+from strandloom.plans.catalog import JOBS
 from strandloom.runtime import files, scratch
 from strandloom.runtime.parallel import concurrently
 from strandloom.settings import Settings
@@ -130,6 +131,16 @@ def test_a_project_refuses_other_settings(spark, tmp_path):
         Project(spark, str(tmp_path), Settings(rescue_window=0.05))
 
 
+def test_a_project_refuses_changed_tables(spark, tmp_path):
+    small_study.write_tables({"ontology": small_study.ONTOLOGY}, tmp_path)
+    Project(spark, str(tmp_path / "out")).require_unchanged(
+        "inputs", Study(spark, str(tmp_path)).fingerprint()
+    )
+    small_study.write_tables({"ontology": small_study.ONTOLOGY[1:]}, tmp_path)
+    with pytest.raises(ValueError, match="other inputs"):
+        JOBS["analyze_project"](spark, str(tmp_path), str(tmp_path / "out"))
+
+
 def test_a_supplied_stage_is_not_computed(spark, study, tmp_path):
     contigs = study.contigs
     assert Project(spark, str(tmp_path), supplied={"contigs": contigs}).stage(

@@ -56,6 +56,40 @@ def test_the_boundaries_of_trimming_and_filtering(spark, tmp_path):
     }
 
 
+def test_a_position_counts_only_the_reads_that_reach_it(spark, tmp_path):
+    reads = [("s", "a", 1, "aCTGTCTCTTATA", "+" + "I" * 12, None), ("s", "b", 1, "G.", "?5", None)] * 2
+    profile = run_on(spark, tmp_path, "position_profile", raw_reads=reads).where("base_pos <= 3")
+    assert_same_rows(
+        profile.drop("sample_name", "mate"),
+        [
+            ("before", 1, 2, 20.0, 0.5, 0.0, 0.5, 0.0, 0.0, 0.0),
+            ("before", 2, 2, 30.0, 0.0, 0.5, 0.0, 0.0, 0.5, 0.5),
+            ("before", 3, 1, 40.0, 0.0, 0.0, 0.0, 1.0, 0.0, 1.0),
+        ],
+    )
+
+
+def test_lanes_are_pooled_but_duplicates_count_within_each(spark, tmp_path):
+    reads = pairs(
+        a=("AC" * 20, "I" * 40), b=("AC" * 20, "I" * 40), short=("AC", "II"), poor=("AC" * 20, "#" * 40)
+    )
+    lanes = [(name, *read[1:]) for name in ("x_S1", "x.2.gz") for read in reads] + [("y_s", *reads[4][1:])]
+    overview = run_on(spark, tmp_path, "cohort_qc", raw_reads=lanes)
+    assert_same_rows(overview, [("x", 2, 16, 8, 50.0, 50.0), ("y_s", 1, 1, 0, 0.0, None)])
+
+
+def test_rejected_binner_lines_are_listed_with_their_reason(spark, small_dir, tmp_path):
+    JOBS["import_binnings"](spark, small_dir, str(tmp_path))
+    assert sorted(row[-2:] for row in csv_rows(tmp_path / "rejected_lines")[1]) == [
+        [" ", "blank_line"],
+        ["k30_1", "unknown_binner"],
+        ["k30_10", "bad_file_name"],
+        ["k30_11 flag=0 ", "bad_line"],
+        ["k30_11 flag=0 len=9,", "bad_line"],
+        ["k30_999", "unknown_contig"],
+    ]
+
+
 def test_figures_that_are_not_numbers_rescue_nothing(spark):
     nan = float("nan")
     cases = {"edge": (100.0, 99.0, 99.0), "below": (100.0, 98.9, 99.0), "nan_identity": (100.0, nan, 99.0)}
