@@ -39,9 +39,10 @@ class TextEncoder:
             self._tokenizer = Tokenizer.from_str(self._definition)
             self._tokenizer.no_truncation()
             self._tokenizer.no_padding()
-        ids, counts = self._by_words(texts) if self.wordwise else self._ask(
-            pc.fill_null(texts, "").to_pylist()
-        )
+        if self.wordwise:
+            ids, counts = self._by_words(texts)
+        else:
+            ids, counts = self._ask(pc.fill_null(texts, "").to_pylist())
         return np.insert(ids, np.cumsum(counts), self._end_id), counts + 1
 
     def _ask(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:

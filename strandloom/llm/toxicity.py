@@ -178,6 +178,42 @@ def _in_order(rows: pa.Table) -> _Vectors:
     return _Vectors(*from_blobs(rows.sort_by("draw")["entries"], np.uint32))
 
 
+def _draw_examples(confirmed: DataFrame, max_examples: int) -> DataFrame:
+    examples, count = store_counting(
+        keyed_texts(confirmed).distinct().selectExpr("*", "xxhash64(doc) AS draw")
+    )
+    if count <= max_examples:
+        return examples
+    (last,) = examples.select("draw").orderBy("draw").limit(max_examples).selectExpr("max(draw)").first()
+    return examples.where(examples.draw <= last)
+
+
+def _fit_in_bags(
+    examples: DataFrame, texts: DataFrame, features: np.ndarray, prior: float, bag_size: int
+) -> np.ndarray:
+    """The mean weights of one classifier per bag of unlabelled texts."""
+    toxic = share(texts.sparkSession, _in_order(_vectorize(examples, features).toArrow()))
+    vectors, rows = store_counting(_vectorize(texts, features).distinct())
+
+    def fit_bag(bag: pa.Table) -> pa.Table:
+        weights = _fit(_Matrix(toxic.value), _Matrix(_in_order(bag)), prior, len(features))
+        return pa.table({"number": np.arange(len(weights)), "weight": weights})
+
+    # Decimals add up to the same in any order.
+    means = (
+        vectors.selectExpr("*", f"pmod(draw, {max(ceil(rows / bag_size), 1)}) AS bag")
+        .groupBy("bag")
+        .applyInArrow(fit_bag, "number bigint, weight double")
+        .groupBy("number")
+        .agg(*exprs("avg(CAST(weight AS decimal(18, 9)))"))
+    )
+    weights = _intercept_only(len(features), prior)
+    for number, weight in means.collect():
+        weights[number] = weight
+    toxic.destroy()
+    return weights
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """The hashes of the ``features``, and their ``weights`` followed by the intercept."""
@@ -222,32 +258,8 @@ def train_toxicity(
     if not 0 < prior < 1 or max_features > _MAX_FEATURES:
         raise ValueError(f"prior must lie between 0 and 1, and max_features be at most {_MAX_FEATURES}")
     with scratch_scope():
-        examples, count = store_counting(
-            keyed_texts(confirmed).distinct().selectExpr("*", "xxhash64(doc) AS draw")
-        )
-        if count > max_examples:
-            (last,) = examples.select("draw").orderBy("draw").limit(
-                max_examples
-            ).selectExpr("max(draw)").first()
-            examples = examples.where(examples.draw <= last)
-        if not count:
+        examples, texts = _draw_examples(confirmed, max_examples), keyed_texts(unlabelled)
+        if examples.isEmpty():
             return ToxicityModel(np.zeros(0, np.uint64), _intercept_only(0, prior))
-        texts = keyed_texts(unlabelled)
         features = _select_features(examples.select("text"), texts, max_features)
-        toxic = share(texts.sparkSession, _in_order(_vectorize(examples, features).toArrow()))
-        vectors, rows = store_counting(_vectorize(texts, features).distinct())
-
-        def fit_bag(bag: pa.Table) -> pa.Table:
-            weights = _fit(_Matrix(toxic.value), _Matrix(_in_order(bag)), prior, len(features))
-            return pa.table({"number": np.arange(len(weights)), "weight": weights})
-
-        bags = vectors.selectExpr("*", f"pmod(draw, {max(ceil(rows / bag_size), 1)}) AS bag").groupBy("bag")
-        fitted = bags.applyInArrow(fit_bag, "number bigint, weight double")
-        weights = _intercept_only(len(features), prior)
-        # Decimals add up to the same in any order.
-        for number, weight in fitted.groupBy("number").agg(
-            *exprs("avg(CAST(weight AS decimal(18, 9)))")
-        ).collect():
-            weights[number] = weight
-        toxic.destroy()
-    return ToxicityModel(features, weights)
+        return ToxicityModel(features, _fit_in_bags(examples, texts, features, prior, bag_size))

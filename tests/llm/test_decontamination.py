@@ -36,9 +36,8 @@ def test_no_occurrence_is_skipped_in_repetitive_text(seed):
             if any(words[start : start + size] == item[at : at + size] for at in range(len(item) - size + 1))
             for place in range(start, start + size)
         }
-        assert hits == sorted({place for _, place in wanted}) and names == sorted(
-            {name for name, _ in wanted}
-        )
+        assert hits == sorted({place for _, place in wanted})
+        assert names == sorted({name for name, _ in wanted})
 
 
 def test_few_positions_of_clean_text_reach_a_bucket():

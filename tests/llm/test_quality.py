@@ -51,9 +51,8 @@ def test_sharded_counts_give_the_textbook_probabilities(spark):
     stock = sorted(set(words(rng, 900)))
     weights = [1 / rank**1.3 for rank in range(1, len(stock) + 1)]
     texts = [" ".join(rng.choices(stock, weights, k=rng.randint(1, 60))) for _ in range(160)]
-    training, asked = texts[:150], list(
-        enumerate([*texts[145:], "NEVER seen!! 42", f"{stock[0]} {stock[1]} " * 900])
-    )
+    training = texts[:150]
+    asked = list(enumerate([*texts[145:], "NEVER seen!! 42", f"{stock[0]} {stock[1]} " * 900]))
     model = TrigramModel(corpus(spark, list(enumerate(training))), min_uses=1, shard_words=300)
     textbook = Textbook(model.vocabulary, training)
     context = textbook.trigrams(training[0])[1][:2]

@@ -86,9 +86,8 @@ def test_any_turns_are_read_back_exactly(spark):
     wanted = []
     for conv in range(202):
         turns = [(role or "", text or "") for owner, _, role, text in rows if owner == conv]
-        said, loss = "".join(f"{r}\n{t}\n" for r, t in turns), "".join(
-            t for r, t in turns if r == "assistant"
-        )
+        said = "".join(f"{r}\n{t}\n" for r, t in turns)
+        loss = "".join(t for r, t in turns if r == "assistant")
         of_turns, of_loss = (sha256(text.encode()).hexdigest() for text in (said, loss))
         wanted.append((conv, len(turns), of_turns, len(loss), of_loss))
     found = conversation_digests(with_clashing_columns(table(spark, rows[::-1], TURNS)))

@@ -63,9 +63,8 @@ def test_odd_rows_all_get_a_place_and_a_file(spark, tmp_path):
 def test_no_rows_give_an_even_map(spark, tmp_path):
     docs = corpus(spark, [])
     slot_map = rebalance(docs, str(tmp_path), shards=4, slots=8)
-    assert slot_map.owners == (0, 1, 2, 3) * 2 and number_in_shards(
-        assign_shards(docs, slot_map)
-    ).collect() == []
+    assert slot_map.owners == (0, 1, 2, 3) * 2
+    assert number_in_shards(assign_shards(docs, slot_map)).collect() == []
 
 
 def test_query_fills_24_shards_evenly(spark, data_root):
@@ -75,6 +74,5 @@ def test_query_fills_24_shards_evenly(spark, data_root):
     wanted = [(doc_id, zlib.crc32(text.encode())) for doc_id, text in texts.items()]
     assert_same_rows([(row.doc_id, row.text_crc32) for row in found], wanted)
     assert_gapless(found, "slot")
-    assert sorted(loads(found)) == list(range(24)) and max(loads(found).values()) < 1.01 * min(
-        loads(found).values()
-    )
+    assert sorted(loads(found)) == list(range(24))
+    assert max(loads(found).values()) < 1.01 * min(loads(found).values())
