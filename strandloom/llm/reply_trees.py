@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 
 from strandloom.functions.sql import exprs
 from strandloom.llm import chat_template
-from strandloom.llm.corpus import store_counting
+from strandloom.llm.corpus import store, store_counting
 from strandloom.operators.ordering import first_row, top_rows
+from strandloom.runtime.scratch import frees_scratch
 
 _MESSAGE = ["tree_id", "message_id"]
 _BRANCH = ["tree_id", "branch", "leaf_id", "score"]
@@ -39,41 +40,53 @@ def _distinct_messages(messages: DataFrame) -> DataFrame:
     return first_row(complete, _MESSAGE, "score DESC, role, text, parent_id")
 
 
-def _climb(messages: DataFrame, climbing: int) -> list[DataFrame]:
-    """Table ``i`` has each message's ``ancestor`` at distance ``2**i``, null beyond the root, and the
-    ``total`` score and number of ``turns`` below that ancestor. In the last, only loops still climb.
+def _jumps(messages: DataFrame, replies: int) -> tuple[dict[int, DataFrame], DataFrame]:
+    """Tables by distance, longest first, and the messages that never reach a root.
+
+    A table has the messages with an ``ancestor`` at its distance, and the ``total`` score below that
+    ancestor. Shallow trees thus drop out early. If a pass drops nothing, only loops are left.
     """
-    levels = [messages.selectExpr(*_MESSAGE, "parent_id AS ancestor", "score AS total", "1L AS turns")]
-    before = None
-    while climbing not in (0, before):
-        above = levels[-1].toDF("tree_id", "ancestor", "next_ancestor", "more_total", "more_turns")
-        doubled = levels[-1].join(above, ["tree_id", "ancestor"], "left").selectExpr(
-            *_MESSAGE,
-            "next_ancestor AS ancestor",
-            "total + coalesce(more_total, 0) AS total",
-            "turns + coalesce(more_turns, 0) AS turns",
+    level = messages.where("parent_id IS NOT NULL").selectExpr(
+        *_MESSAGE, "parent_id AS ancestor", "score AS total"
+    )
+    jumps, before = {}, None
+    while replies not in (0, before):
+        jumps, before = {2 ** len(jumps): level} | jumps, replies
+        doubled = level.join(level.toDF("tree_id", "ancestor", "further", "more"), ["tree_id", "ancestor"])
+        level, replies = store_counting(
+            doubled.selectExpr(*_MESSAGE, "further AS ancestor", "total + more AS total")
+        )
+    return jumps, level
+
+
+def _scored_leaves(leaves: DataFrame, jumps: dict[int, DataFrame], messages: DataFrame) -> DataFrame:
+    """The mean ``score`` and the ``turns`` of each leaf's path. A leaf takes every jump that it can."""
+    climbed = leaves.selectExpr(*_MESSAGE, "message_id AS leaf_id", "0D AS gathered", "0L AS turns")
+    for distance, jump in jumps.items():
+        climbed = climbed.join(jump, _MESSAGE, "left").selectExpr(
+            "tree_id",
+            "coalesce(ancestor, message_id) AS message_id",
+            "leaf_id",
+            "gathered + coalesce(total, 0) AS gathered",
+            f"turns + if(ancestor IS NULL, 0, {distance}) AS turns",
         )
-        before = climbing
-        level, climbing = store_counting(doubled, "count(ancestor)")
-        levels.append(level)
-    return levels
+    turns = "(turns + int(score IS NOT NULL))"
+    return climbed.join(messages.select(*_MESSAGE, "score"), _MESSAGE, "left").selectExpr(
+        "tree_id", "leaf_id", f"(gathered + coalesce(score, 0)) / {turns} AS score", f"{turns} AS turns"
+    )
 
 
 def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     """The messages of each tree's best root-to-leaf paths; ``height`` counts from 0 at the leaf."""
     messages, replies = store_counting(_distinct_messages(messages), "count(parent_id)")
-    *jumps, climbed = _climb(messages, replies)
-    answered = messages.selectExpr("tree_id", "parent_id AS message_id").distinct()
-    leaves = (
-        climbed.where("ancestor IS NULL")
-        .join(answered, _MESSAGE, "left_anti")
-        .selectExpr("tree_id", "message_id AS leaf_id", "total / turns AS score", "turns")
-    )
-    chosen = top_rows(leaves, ["tree_id"], "score DESC, turns DESC, leaf_id", branches, "branch")
+    jumps, looping = _jumps(messages, replies)
+    no_leaves = messages.select("tree_id", "parent_id").union(looping.select(_MESSAGE)).distinct()
+    leaves = _scored_leaves(messages.join(no_leaves.toDF(*_MESSAGE), _MESSAGE, "left_anti"), jumps, messages)
+    chosen = store(top_rows(leaves, ["tree_id"], "score DESC, turns DESC, leaf_id", branches, "branch"))
     steps = chosen.selectExpr(*_BRANCH, "leaf_id AS message_id", "0L AS height")
-    for power, jump in reversed(list(enumerate(jumps))):
-        both = f"stack(2, message_id, height, ancestor, height + {2**power}) AS (message_id, height)"
-        steps = steps.join(jump, _MESSAGE).selectExpr(*_BRANCH, both).where("message_id IS NOT NULL")
+    for distance, jump in jumps.items():
+        both = f"stack(2, message_id, height, ancestor, height + {distance}) AS (message_id, height)"
+        steps = steps.join(jump, _MESSAGE, "left").selectExpr(*_BRANCH, both).where("message_id IS NOT NULL")
     return steps.join(messages.select(*_MESSAGE, "role", "text"), _MESSAGE)
 
 
@@ -104,6 +117,7 @@ def _format_paths(paths: DataFrame) -> DataFrame:
     )
 
 
+@frees_scratch
 def format_reply_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
     """The best ``branches`` root-to-leaf paths of each tree, each formatted as one conversation.
 
