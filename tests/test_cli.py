@@ -63,7 +63,7 @@ def test_analyze_goes_from_fastq_to_genomes_and_takes_up_repairs(spark, expected
     reads = grouped(expected.rows("valid_reads"), "sample_name", "mate")
 
     def fastq(sample, mate, suffix=".gz", extra=""):
-        text = "".join("@{read_id}\n{seq}\n+\n{qual}\n".format(**read) for read in reads[sample, mate])
+        text = "".join("@{read_id}/{mate}\n{seq}\n+\n{qual}\n".format(**read) for read in reads[sample, mate])
         return write_text(tmp_path / f"{sample}_{mate}.fq{suffix}", extra + text)
 
     def snapshot():
