@@ -166,9 +166,9 @@ def pack_by_retrieval(
             filled += sum(tokens)
 
     # A word makes a token or more, so no task gets much less than a shard. A key term is split
-    # once its holders could fill an eighth of a task.
+    # once its holders could fill an eighth of a shuffle partition.
     tasks = min(max(ceil((corpus.words + corpus.documents) / shard_tokens), 1), shuffle_partitions(docs))
-    piece = max(corpus.documents // (8 * tasks), _SMALLEST_PIECE)
+    piece = max(corpus.documents // (8 * shuffle_partitions(docs)), _SMALLEST_PIECE)
     return (
         _prepare(texts, share(docs.sparkSession, encoder), statistics)
         .selectExpr("*", f"pmod(xxhash64(doc), greatest(ceil(holders / {piece}), 1)) AS piece")
