@@ -46,7 +46,9 @@ def unwrap_rows(rows: DataFrame, results: Mapping[str, str] | None = None) -> Da
 def without_documents(docs: DataFrame, report: DataFrame, once: bool = False) -> DataFrame:
     """The rows whose document a report does not name; with ``once``, one row per document."""
     named = report.selectExpr("named_struct('id', doc_id, 'digest', text_digest) AS doc")
-    rest = wrap_rows(docs, DOC).join(named.hint("shuffle_hash"), "doc", "left_anti")
+    # With keys of exactly one type, the join's partitioning also serves ``once``.
+    keyed = wrap_rows(docs, DOC).withColumn("doc", F.col("doc").cast(DOC_TYPE))
+    rest = keyed.join(named.hint("shuffle_hash"), "doc", "left_anti")
     return unwrap_rows(rest.dropDuplicates(["doc"]) if once else rest)
 
 

@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 
 from strandloom.llm import definitions, queries
-from strandloom.llm.near_dedup import near_duplicate_groups
+from strandloom.llm.corpus import store
+from strandloom.llm.near_dedup import keep_one_of_each_group, near_duplicate_groups
 from strandloom.llm.superminhash import SIGNATURE_SIZE, ShingleSets, SuperMinHash
 from strandloom.llm.words import mix
 from tests.llm.support import corpus, odd_rows, words
@@ -87,3 +88,9 @@ def test_query_matches_its_definition(spark, data_root):
     found = queries.near_duplicates(spark, data_dir)
     assert not found.where("NOT kept").isEmpty()
     assert_matches_sql(found, definitions.NEAR_DUPLICATES, data_dir)
+
+
+def test_dropping_copies_shuffles_the_texts_once(spark):
+    kept = keep_one_of_each_group(store(corpus(spark, [(2, "a b"), (1, "A b"), (1, "A b"), (3, "c")])))
+    assert kept._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 3]
