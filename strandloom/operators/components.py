@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from itertools import count
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -114,7 +115,7 @@ def linked_components(rows: DataFrame, node: str, link: str) -> DataFrame:
     """
     ties = rows.selectExpr("sample_name", f"{node} AS src", f"{link} AS link")
     hubs = ties.groupBy("sample_name", "link").agg(*exprs("min(src) AS dst"))
-    edges = ties.join(hubs, ["sample_name", "link"]).where("src != dst")
+    edges = ties.join(hubs, ["sample_name", "link"]).where("src != dst").drop("link").distinct()
     return connected_components(edges).withColumnRenamed("node", node)
 
 
@@ -131,24 +132,22 @@ class WorkUnits:
 
 
 def split_into_units(rows: DataFrame, node: str, link: str) -> WorkUnits:
-    """Pack the components of :func:`linked_components` into units of about ``taskRows`` rows."""
-    stored, total = materialize_counting(rows)
-    if _samples_fit(stored, total):
-        return WorkUnits(stored.selectExpr("*", "0 AS unit"), None)
+    """Deal the components of :func:`linked_components` into units of at most about ``taskRows`` rows.
 
-    limit = TASK_ROWS.of(rows)
-    labelled = materialize(
-        stored.join(linked_components(stored, node, link), ["sample_name", node], "left").selectExpr(
-            *rows.columns, f"coalesce(component, {node}) AS component"
-        )
-    )
-    discard(stored)
-    key = ["sample_name", "component"]
-    giants, found = materialize_counting(labelled.groupBy(*key).count().where(f"count > {limit}"))
-    units = labelled.groupBy("sample_name").agg(*exprs(f"ceil(count(*) / {limit}) AS units"))
-    bounded = (
-        labelled.join(giants, key, "left_anti")
-        .join(units, "sample_name")
-        .selectExpr(*rows.columns, "pmod(xxhash64(component), units) AS unit")
+    Every sample is dealt over at least as many units as there are cores, whatever its share of the rows.
+    """
+    stored, total = materialize_counting(rows)
+    limit, key, oversized = TASK_ROWS.of(rows), ["sample_name", "component"], None
+    labelled = stored.join(linked_components(stored, node, link), ["sample_name", node], "left").selectExpr(
+        *rows.columns, f"coalesce(component, {node}) AS component"
     )
-    return WorkUnits(bounded, labelled.join(giants, key, "left_semi") if found else None)
+    if total > limit:
+        labelled = materialize(labelled)
+        discard(stored)
+        giants, found = materialize_counting(labelled.groupBy(*key).count().where(f"count > {limit}"))
+        if found:
+            oversized = labelled.join(giants, key, "left_semi")
+            labelled = labelled.join(giants, key, "left_anti")
+    units = max(ceil(total / limit), rows.sparkSession.sparkContext.defaultParallelism)
+    unit = f"pmod(xxhash64(component), {units}) AS unit"
+    return WorkUnits(labelled.selectExpr(*rows.columns, unit), oversized)
