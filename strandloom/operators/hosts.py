@@ -24,7 +24,7 @@ from strandloom.operators.reads import split_mates
 from strandloom.operators.reference_index import DNA_DATABASES, DNA_K, stored_sites
 from strandloom.runtime.limits import lookup_side
 from strandloom.runtime.parallel import spread
-from strandloom.runtime.scratch import materialize, materialize_counting
+from strandloom.runtime.scratch import materialize, materialize_counting, materialize_weighing
 from strandloom.schemas import PAIR, READ
 from strandloom.settings import DEFAULTS
 from strandloom.sources.study import References, Study, of_database
@@ -45,7 +45,8 @@ class HostIndex(KmerIndex):
         k: int = DNA_K,
         sites: DataFrame | None = None,
     ):
-        if sites is None or k != DNA_K or not set(hosts) <= set(DNA_DATABASES):
+        stored = sites is not None and k == DNA_K and set(hosts) <= set(DNA_DATABASES)
+        if not stored:
             # Tiles overlap by a whole k-mer, so that each site shows both its flanks in some tile.
             tiles = tile_sequences(of_database(ref_seqs, *hosts).select("db_name", "ref_id", "seq"), k + 1)
             sites = explode_kmer_sites(spread(tiles), k, flanks=True).selectExpr(
@@ -54,7 +55,7 @@ class HostIndex(KmerIndex):
         self.k, self.hosts = k, hosts
         self.sites = sites.selectExpr("*", f"int(array_position({string_array(hosts)}, db_name)) AS host_no")
         seen = self.sites.groupBy("kmer", "host_no").agg(*exprs("bit_or(flanks) AS seen_flanks"))
-        super().__init__(seen)
+        super().__init__(seen, bucketed=stored)
 
     @classmethod
     def of(cls, references: References | Study, hosts: Sequence[str]) -> HostIndex:
@@ -80,8 +81,7 @@ def host_pairs(pairs: DataFrame, index: HostIndex) -> DataFrame:
     mates = split_mates(spread(pairs.select(*PAIR, "seq1", "seq2")), ["seq"])
     lone = "if((flanks & seen_flanks) = 0, struct(kmer, offset, forward), NULL)"
     evidence, lone_seeds = materialize_counting(
-        explode_kmer_sites(mates, index.k, index.sieve, flanks=True)
-        .join(index.join_side, "kmer")
+        index.join(explode_kmer_sites(mates, index.k, index.sieve, flanks=True), repeats=False)
         .selectExpr(*READ, "host_no", f"{lone} AS seed")
         .distinct()
         .groupBy(*READ, "host_no")
@@ -102,8 +102,7 @@ def deplete_hosts(pairs: DataFrame, index: HostIndex) -> DataFrame:
 
     ``pairs`` is scanned twice, so pass a stored table.
     """
-    removed, count = materialize_counting(host_pairs(pairs, index))
-    judged = pairs.join(lookup_side(removed, count), PAIR, "left")
+    judged = pairs.join(lookup_side(*materialize_weighing(host_pairs(pairs, index))), PAIR, "left")
     return judged.selectExpr(*pairs.columns, f"coalesce(fate, '{KEPT}') AS fate")
 
 

@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame
 
 from strandloom.functions.sql import exprs
 from strandloom.runtime.limits import BLOCK_ROWS, lookup_side
-from strandloom.runtime.scratch import materialize_counting
+from strandloom.runtime.scratch import materialize, materialize_weighing
+
+# A key with ``blockRows`` probes is expected this often in the sample that finds frequent keys.
+_SIGHTINGS = 8
 
 
 def join_in_blocks(probes: DataFrame, entries: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -19,7 +22,7 @@ def join_in_blocks(probes: DataFrame, entries: DataFrame, key: Sequence[str]) ->
     block. What a task reads then bounds what it makes. ``entries`` is scanned twice.
     """
     sizes = entries.groupBy(*key).agg(*exprs(f"ceil(count(*) / {BLOCK_ROWS.of(entries)}) AS blocks"))
-    crowded, count = materialize_counting(sizes.where("blocks > 1"))
+    crowded, count = materialize_weighing(sizes.where("blocks > 1"))
     if not count:
         return probes.join(entries.hint("merge"), list(key))
 
@@ -30,3 +33,21 @@ def join_in_blocks(probes: DataFrame, entries: DataFrame, key: Sequence[str]) ->
     held = dealt(entries, f"pmod(xxhash64({', '.join(entries.columns)}), coalesce(blocks, 1))")
     asking = dealt(probes, "explode(sequence(0, coalesce(blocks, 1) - 1))")
     return asking.join(held.hint("merge"), [*key, "block"]).drop("block")
+
+
+def join_in_place(probes: DataFrame, entries: DataFrame, key: Sequence[str]) -> DataFrame:
+    """An inner join that sends the probes to ``entries``, which are stored in buckets of ``key``.
+
+    Adaptive execution cannot split a bucket, so keys with more than about ``blockRows`` probes are
+    joined by :func:`join_in_blocks`. A sample picks those keys, which cannot change the result.
+    """
+    probes, key, most = materialize(probes), list(key), BLOCK_ROWS.of(probes)
+    share = min(_SIGHTINGS / most, 1.0)
+    seen = probes.sample(fraction=share, seed=0).groupBy(*key).count()
+    frequent, weight = materialize_weighing(seen.where(f"count > {most * share}").select(key))
+    if not weight:
+        return probes.join(entries.hint("merge"), key)
+    frequent = lookup_side(frequent, weight)
+    usual = probes.join(frequent, key, "left_anti").join(entries.hint("merge"), key)
+    in_demand = materialize(entries.join(frequent, key, "left_semi"))
+    return usual.unionByName(join_in_blocks(probes.join(frequent, key, "left_semi"), in_demand, key))

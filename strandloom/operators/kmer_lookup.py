@@ -19,10 +19,10 @@ from strandloom.functions.kmers import KeyFinder
 from strandloom.functions.letters import Letters, generate
 from strandloom.functions.lookups import KeyTable, Sieve, tally
 from strandloom.functions.sql import exprs
-from strandloom.operators.joins import join_in_blocks
-from strandloom.runtime.limits import BROADCAST_ROWS, SIEVE_BYTES, lookup_side
+from strandloom.operators.joins import join_in_blocks, join_in_place
+from strandloom.runtime.limits import BROADCAST_ROWS, SIEVE_BYTES, lookup_side, narrow_rows
 from strandloom.runtime.parallel import share
-from strandloom.runtime.scratch import materialize, materialize_counting
+from strandloom.runtime.scratch import materialize, materialize_weighing
 
 _ENTRY_BITS = 32
 _WORDS_PER_TASK = 1 << 15
@@ -47,11 +47,16 @@ def _fill_in_tasks(sieve: Sieve, keys: DataFrame) -> np.ndarray:
 class KmerIndex:
     """A stored table whose ``kmer`` column holds packed DNA k-mers or peptides.
 
-    ``sieve`` is None if the index is so large that one would pass nearly everything.
+    ``sieve`` is None if the index is so large that one would pass nearly everything. Entries that are
+    ``bucketed`` by ``kmer`` are used where they lie, and lookups move only their probes.
     """
 
-    def __init__(self, entries: DataFrame):
-        self.entries, self.size = materialize_counting(entries)
+    def __init__(self, entries: DataFrame, bucketed: bool = False):
+        self._bucketed = bucketed
+        if bucketed:
+            self.entries, self.size = entries, entries.selectExpr(narrow_rows(entries)).first()[0] or 0
+        else:
+            self.entries, self.size = materialize_weighing(entries)
         sieve = Sieve(self.size, SIEVE_BYTES.of(entries))
         useful = sieve.bits_per_key >= 0.5
         if self.size <= BROADCAST_ROWS.of(entries):
@@ -69,11 +74,17 @@ class KmerIndex:
         """For an index in which each k-mer has few entries."""
         return lookup_side(self.entries, self.size)
 
-    def join(self, probes: DataFrame) -> DataFrame:
-        """Each probe with every entry of its ``kmer``. A repeat's matches are spread over tasks."""
-        if self.size <= BROADCAST_ROWS.of(probes):
-            return probes.join(self.join_side, "kmer")
-        return join_in_blocks(probes, self.entries, ["kmer"])
+    def join(self, probes: DataFrame, repeats: bool = True) -> DataFrame:
+        """Each probe with every entry of its ``kmer``.
+
+        ``repeats`` says that a k-mer may have many entries, whose matches are then spread over tasks.
+        """
+        large = self.size > BROADCAST_ROWS.of(probes)
+        if large and self._bucketed:
+            return join_in_place(probes, self.entries, ["kmer"])
+        if large and repeats:
+            return join_in_blocks(probes, self.entries, ["kmer"])
+        return probes.join(self.join_side, "kmer")
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from strandloom.functions.sql import exprs
 from strandloom.runtime.limits import TASK_ROWS, lookup_side
-from strandloom.runtime.scratch import discard, materialize, materialize_counting
+from strandloom.runtime.scratch import discard, materialize, materialize_counting, materialize_weighing
 
 
 def top_rows(rows: DataFrame, by: Sequence[str], order: str, n: int, name: str) -> DataFrame:
@@ -41,7 +41,7 @@ def number_chunked_rows(
         .agg(*exprs("count(*) AS size", "min(serial) AS first_serial"))
         .selectExpr(*by, *chunk, f"{earlier} - first_serial + 1 AS shift")
     )
-    shifted = stored.join(lookup_side(*materialize_counting(shifts)), [*by, *chunk])
+    shifted = stored.join(lookup_side(*materialize_weighing(shifts)), [*by, *chunk])
     return shifted.selectExpr(*rows.columns, f"serial + shift AS {name}")
 
 

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from strandloom.functions.alphabets import AMINO_ACIDS
 from strandloom.functions.kmers import explode_kmer_sites, tile_sequences
 from strandloom.functions.sql import exprs
-from strandloom.runtime.limits import lookup_side
+from strandloom.runtime.limits import TASK_BASES, lookup_side
 from strandloom.runtime.parallel import spread
-from strandloom.runtime.scratch import materialize, materialize_counting
+from strandloom.runtime.scratch import materialize, materialize_weighing
 from strandloom.sources.study import of_database
 
 DNA_DATABASES = ("human", "host", "genome", "arg_dna")
@@ -74,12 +74,18 @@ def kmer_index(ref_seqs: DataFrame, max_occurrences: int = 50) -> DataFrame:
     """
     peptides = (_protein_sites(of_database(ref_seqs, name), *shape) for name, shape in PEPTIDES.items())
     sites = materialize(reduce(DataFrame.union, peptides, _dna_sites(ref_seqs)))
-    repeats = materialize_counting(sites.groupBy("db_name", "kmer").count().where("count > 1"))
+    repeats = materialize_weighing(sites.groupBy("db_name", "kmer").count().where("count > 1"))
     return sites.join(lookup_side(*repeats), ["db_name", "kmer"], "left").selectExpr(
         *sites.columns, "coalesce(count, 1) AS occurrences", f"occurrences > {max_occurrences} AS masked"
     )
 
 
+def index_buckets(ref_seqs: DataFrame) -> int:
+    """How many buckets keep each within ``taskBases`` sites and give every core one."""
+    (needed,) = ref_seqs.selectExpr(f"ceil(sum(octet_length(seq)) / {TASK_BASES.of(ref_seqs)})").first()
+    return max(needed or 1, ref_seqs.sparkSession.sparkContext.defaultParallelism)
+
+
 def index_profile(index: DataFrame) -> DataFrame:
     """Per database and frequency, the number of distinct k-mers and the smallest of them."""
     return (

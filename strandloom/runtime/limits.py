@@ -24,6 +24,8 @@ class Limit:
         return int(rows.sparkSession.conf.get(self.setting, str(self.default)))
 
 
+# A row weighs as much as one more narrow row for each so many bytes of its strings.
+NARROW_ROW_BYTES = 32
 # Narrow rows that may be broadcast; a larger join side is shuffled.
 BROADCAST_ROWS = Limit("broadcastRows", 4_000_000)
 # Rows of one group that a single task may hold; a larger group is split.
@@ -38,6 +40,12 @@ BLOCK_ROWS = Limit("blockRows", 128)
 SIEVE_BYTES = Limit("sieveBytes", 512 * 2**20)
 
 
+def narrow_rows(rows: DataFrame) -> str:
+    """SQL for the weight of flat ``rows`` in narrow rows, which bounds their bytes and their number."""
+    lengths = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind == "string"]
+    return f"sum(1 + ({' + '.join(lengths)}) DIV {NARROW_ROW_BYTES})" if lengths else "count(*)"
+
+
 def lookup_side(index: DataFrame, rows: int) -> DataFrame:
     """Mark a join side of known size for broadcast, or for a shuffle join if it is too large.
 

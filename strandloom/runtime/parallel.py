@@ -11,6 +11,8 @@ from typing import Any
 from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from strandloom.runtime.scratch import at_end_of_scope
+
 _SCAN_SPLIT_BYTES = 128 * 2**20
 
 
@@ -42,8 +44,18 @@ class _WithItsCode:
 
 
 def share(spark: SparkSession, value: object) -> Broadcast:
-    """Broadcast an object of this package. The caller must have checked or bounded its size."""
-    return spark.sparkContext.broadcast(_WithItsCode(value))
+    """Broadcast an object of this package. The caller must have checked or bounded its size.
+
+    Executors drop their copies when the scratch scope ends, and fetch new ones if a later task asks.
+    """
+    shared = spark.sparkContext.broadcast(_WithItsCode(value))
+
+    def release() -> None:
+        if shared._jbroadcast.isValid():
+            shared.unpersist()
+
+    at_end_of_scope(release)
+    return shared
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

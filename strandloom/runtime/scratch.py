@@ -12,7 +12,7 @@ import tempfile
 import threading
 import weakref
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import wraps
 from typing import ParamSpec
@@ -21,10 +21,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strandloom.runtime.files import NO_CHECKSUM_FILES, OwnFolder, unique_name
+from strandloom.runtime.limits import narrow_rows
 
 _lock = threading.Lock()
 _folders: weakref.WeakKeyDictionary[DataFrame, OwnFolder] = weakref.WeakKeyDictionary()
 _scope: ContextVar[list[OwnFolder]] = ContextVar("scratch_scope")
+_releases: ContextVar[ExitStack] = ContextVar("scope_releases")
 _Arguments = ParamSpec("_Arguments")
 
 
@@ -67,6 +69,11 @@ def materialize_counting(rows: DataFrame, measure: str = "count(*)") -> tuple[Da
     return stored, observation.get["total"] or 0
 
 
+def materialize_weighing(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like :func:`materialize`, and also return the weight that decides whether to broadcast it."""
+    return materialize_counting(rows, narrow_rows(rows))
+
+
 def discard(*tables: DataFrame) -> None:
     """Free scratch tables that nothing will read again. Any other DataFrame is left alone."""
     for table in tables:
@@ -75,6 +82,11 @@ def discard(*tables: DataFrame) -> None:
             folder.remove()
 
 
+def at_end_of_scope(release: Callable[[], object]) -> None:
+    """Call ``release`` when the current :func:`scratch_scope` ends, and never outside of one."""
+    _releases.get(ExitStack()).callback(release)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[list[OwnFolder]]:
     """Free the scratch tables made inside the block when it ends.
@@ -82,13 +94,14 @@ def scratch_scope() -> Iterator[list[OwnFolder]]:
     Write or collect results inside the block: DataFrames built there may read those tables.
     """
     made: list[OwnFolder] = []
-    token = _scope.set(made)
-    try:
-        yield made
-    finally:
-        _scope.reset(token)
-        for folder in made:
-            folder.remove()
+    with ExitStack() as releases:
+        releases.callback(_scope.reset, _scope.set(made))
+        releases.callback(_releases.reset, _releases.set(releases))
+        try:
+            yield made
+        finally:
+            for folder in made:
+                folder.remove()
 
 
 def frees_scratch(job: Callable[_Arguments, DataFrame]) -> Callable[_Arguments, DataFrame]:

@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[3, 2]",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Makes the temporary folders reachable through a Hadoop file system other than ``file:``.
         "spark.hadoop.fs.viewfs.mounttable.test.link./tmp": tmp_path_factory.getbasetemp().as_uri(),
     }
