@@ -131,6 +131,13 @@ class ReferenceIndex(KmerIndex):
         self._table = share(self.entries.sparkSession, (KeyTable(kmers, numbers), ref_ids))
         return kmers
 
+    def covering(self, ref_ids: DataFrame) -> ReferenceIndex:
+        """An index of at least these references. A large one is cut down to them, and may then be small."""
+        if self._table is not None:
+            return self
+        wanted = lookup_side(*materialize_weighing(ref_ids.toDF("ref_id").distinct()))
+        return ReferenceIndex(self.entries.join(wanted, "ref_id", "left_semi"))
+
     def count_matches(self, rows: DataFrame, finder: KeyFinder, with_totals: bool = False) -> DataFrame:
         """Replace ``seq`` by each ``ref_id`` that has some of its keys, and how many: ``matches``.
 
