@@ -107,9 +107,8 @@ class CorpusStatistics:
         counted = texts.select("text").mapInArrow(_count_terms, schema)
         holders, documents, words = np.zeros((_TERM_RANGES, _RANGE_TERMS), np.float32), 0, 0
         for row in counted.groupBy("term_range").applyInArrow(_add_range, schema).collect():
-            holders[row.term_range, np.frombuffer(row.terms, np.uint16)] = np.frombuffer(
-                row.holders, np.float32
-            )
+            terms = np.frombuffer(row.terms, np.uint16)
+            holders[row.term_range, terms] = np.frombuffer(row.holders, np.float32)
             documents, words = row.documents, row.words
         return cls(documents, words, holders.ravel())
 
@@ -148,6 +147,5 @@ class InvertedIndex:
         lists = self._terms.searchsorted(terms)
         begins = self._bounds[lists]
         postings = ranges(begins, self._bounds[lists + 1] - begins)
-        return np.bincount(
-            self._documents[postings], self._weights[postings], self._size
-        ).astype(float, copy=False)
+        sums = np.bincount(self._documents[postings], self._weights[postings], self._size)
+        return sums.astype(float, copy=False)

@@ -56,8 +56,7 @@ def rows_with_company(rows: DataFrame, key: str, spread_by: str) -> DataFrame:
     """
     probed = rows.where(f"pmod(xxhash64({spread_by}, 'probe'), {_ROWS_PER_PROBE}) = 0")
     seen = probed.groupBy(key).count().where("count > 1")
-    salted = Groups(
-        seen.selectExpr(key, f"count * {_ROWS_PER_PROBE} AS group_rows"), key
-    ).salted(rows, spread_by)
+    estimated = Groups(seen.selectExpr(key, f"count * {_ROWS_PER_PROBE} AS group_rows"), key)
+    salted = estimated.salted(rows, spread_by)
     size = f"pieces * count(*) OVER (PARTITION BY {key}, piece) AS group_rows"
     return salted.selectExpr(*rows.columns, size).where("group_rows > 1")

@@ -184,9 +184,8 @@ def _tally(ngrams: DataFrame, layout: Broadcast) -> np.ndarray:
                     {"cell": length << SYMBOL_BITS | np.arange(len(totals)), "total": totals}
                 )
 
-    cells, totals = ngrams.mapInArrow(
-        run, "cell bigint, total bigint"
-    ).groupBy("cell").sum("total").toArrow().columns
+    by_block = ngrams.mapInArrow(run, "cell bigint, total bigint")
+    cells, totals = by_block.groupBy("cell").sum("total").toArrow().columns
     return np.bincount(cells.to_numpy(), totals.to_numpy(), 4 << SYMBOL_BITS).astype(np.int64).reshape(4, -1)
 
 

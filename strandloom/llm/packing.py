@@ -42,13 +42,12 @@ def _prepare(texts: DataFrame, encoder: Broadcast, statistics: Broadcast) -> Dat
             ids, counts = encoder.value.encode(part["text"])
             lists = corpus.shared_by_weight(TermLists.of(part["text"]))
             heaviest = np.append(lists.terms, 0)[offsets_of(lists.sizes)[:-1]]
+            holders = np.where(lists.sizes > 0, corpus.holders[heaviest], corpus.documents)
             yield pa.record_batch(
                 {
                     "doc": part["doc"],
                     "key_term": np.where(lists.sizes > 0, heaviest, -1),
-                    "holders": np.where(
-                        lists.sizes > 0, corpus.holders[heaviest], corpus.documents
-                    ).astype(float),
+                    "holders": holders.astype(float),
                     "n_words": lists.lengths,
                     "n_tokens": counts,
                     "terms": as_blobs(lists.entries, lists.sizes),

@@ -130,10 +130,8 @@ def _candidates(examples: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
         *exprs("sum(owner_count_distinct) AS texts", "sum(owner_count) AS uses")
     )
     totals, uses = store_counting(totals, "sum(uses)")
-    common = totals.where(
-        f"texts >= {_MIN_EXAMPLES}"
-    ).orderBy(-totals.texts, "feature").limit(_MAX_CANDIDATES)
-    table = common.toArrow()
+    common = totals.where(f"texts >= {_MIN_EXAMPLES}")
+    table = common.orderBy(-common.texts, "feature").limit(_MAX_CANDIDATES).toArrow()
     return table["feature"].to_numpy().view(np.uint64), table["uses"].to_numpy(), uses
 
 

@@ -99,6 +99,5 @@ class Vocabulary:
         words = Words(texts, NON_SPACE, lower=False)
         forms = _forms(words)
         known = self.numbering.find(_spread(forms))
-        return np.where(
-            known >= 0, known, self.reserved.take(forms.view(np.int64) & _SHAPES - 1)
-        ), words.counts
+        by_shape = self.reserved.take(forms.view(np.int64) & _SHAPES - 1)
+        return np.where(known >= 0, known, by_shape), words.counts
