@@ -6,6 +6,7 @@ import posixpath
 import uuid
 from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 # Writer options that leave out the hidden ``.crc`` twin that Hadoop gives each ``file:`` output.
@@ -14,6 +15,7 @@ NO_CHECKSUM_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
+_MOST_PROBES = 16
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -114,3 +116,27 @@ class OwnFolder:
     def remove(self) -> None:
         system, location = _resolve(self._spark, self.path)
         system.delete(location, True)
+
+
+def on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def require_shared(spark: SparkSession, folder: str) -> None:
+    """Refuse a ``file:`` folder in which tasks do not see what this process wrote.
+
+    Each machine would write to its own disk there, and readers would miss those rows without an error.
+    """
+    if on_one_machine(spark) or not qualified(spark, folder).startswith("file:"):
+        return
+    probes = OwnFolder(spark, folder, "probes")
+    try:
+        for number in range(min(spark.sparkContext.defaultParallelism, _MOST_PROBES)):
+            write_text(spark, f"{probes.path}/{number}", "seen")
+        listed = spark.read.option("ignoreMissingFiles", False).text(probes.path)
+        try:
+            listed.collect()
+        except Py4JJavaError as error:
+            raise ValueError(f"{folder} is not a folder that all executors share") from error
+    finally:
+        probes.remove()

@@ -17,14 +17,16 @@ from contextvars import ContextVar
 from functools import wraps
 from typing import ParamSpec
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from strandloom.runtime.files import NO_CHECKSUM_FILES, OwnFolder, unique_name
+from strandloom.runtime.files import NO_CHECKSUM_FILES, OwnFolder, on_one_machine, require_shared, unique_name
 from strandloom.runtime.limits import narrow_rows
 
 _lock = threading.Lock()
 _folders: weakref.WeakKeyDictionary[DataFrame, OwnFolder] = weakref.WeakKeyDictionary()
+_checked: weakref.WeakKeyDictionary[SparkContext, str] = weakref.WeakKeyDictionary()
 _scope: ContextVar[list[OwnFolder]] = ContextVar("scratch_scope")
 _releases: ContextVar[ExitStack] = ContextVar("scope_releases")
 _Arguments = ParamSpec("_Arguments")
@@ -33,12 +35,15 @@ _Arguments = ParamSpec("_Arguments")
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured
     context = spark.sparkContext
     with _lock:
+        if configured:
+            if _checked.get(context) != configured:
+                require_shared(spark, configured)
+                _checked[context] = configured
+            return configured
         if context.getCheckpointDir() is None:
-            if not context.master.startswith("local"):
+            if not on_one_machine(spark):
                 raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="strandloom-")
             atexit.register(shutil.rmtree, folder, ignore_errors=True)
