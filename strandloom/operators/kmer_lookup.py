@@ -69,11 +69,6 @@ class KmerIndex:
         """Fetch an index that is known to be small, and return its k-mers."""
         return self.entries.select("kmer").toArrow()["kmer"].to_numpy()
 
-    @property
-    def join_side(self) -> DataFrame:
-        """For an index in which each k-mer has few entries."""
-        return lookup_side(self.entries, self.size)
-
     def join(self, probes: DataFrame, repeats: bool = True) -> DataFrame:
         """Each probe with every entry of its ``kmer``.
 
@@ -84,7 +79,7 @@ class KmerIndex:
             return join_in_place(probes, self.entries, ["kmer"])
         if large and repeats:
             return join_in_blocks(probes, self.entries, ["kmer"])
-        return probes.join(self.join_side, "kmer")
+        return probes.join(lookup_side(self.entries, self.size), "kmer")
 
 
 @dataclass(frozen=True)

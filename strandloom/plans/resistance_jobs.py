@@ -105,7 +105,7 @@ def map_reads_to_resistance_genes(
     """Resistance genes found directly in host-free reads, with their coverage. Also written as TSV."""
     study = Study(spark, data_dir, index_dir)
     pairs = inputs.host_free_pairs(study, settings)
-    found = materialize(resistance_reads.map_to_resistance_genes(pairs, study.ref_seqs, study.ontology))
+    found = materialize(resistance_reads.map_to_resistance_genes(pairs, study))
     write_outputs(spark, out_dir, {"gene_mapping": partial(resistance_files.write_gene_mapping, found)})
     figures = ["mapped_reads", "refs_hit", "mean_covered_bases", "mean_pct_covered"]
     return found.selectExpr("sample_name", "aro_id", "aro_name", "classes", *figures)

@@ -73,9 +73,8 @@ def around_unreadable_files(attempt: Callable[[list[str]], DataFrame]) -> DataFr
 def folder_fingerprint(spark: SparkSession, folder: str) -> dict[str, int]:
     """Figures that change with the name, size or time of any file in a folder."""
     listing = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    return listing.selectExpr(
-        "count(*) AS files", "bit_xor(xxhash64(path, length, modificationTime)) AS hash"
-    ).first().asDict()
+    combined = "bit_xor(xxhash64(path, length, modificationTime)) AS hash"
+    return listing.selectExpr("count(*) AS files", combined).first().asDict()
 
 
 def number_lines(lines: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -55,7 +55,7 @@ def _analyze_reads(
     """What needs no assembly. Returns the taxon calls of the read pairs."""
     calls, covered = project.stages(
         read_calls=lambda: classify_reads(pairs, classifier.index(), classifier.paths()),
-        gene_mapping=lambda: map_to_resistance_genes(pairs, references.ref_seqs, references.ontology),
+        gene_mapping=lambda: map_to_resistance_genes(pairs, references),
     )
     project.export(
         {

@@ -96,9 +96,8 @@ def import_study_files(project: Project, folder: str) -> DataFrame:
     )
     # Calls made with another release of the ontology may have terms that this one lacks.
     terms = ["aro_name", "classes", "antibiotics"]
-    vocabulary = scan_ontology(
-        project.spark, f"{folder}/ontology.json"
-    ).select(terms).union(calls.select(terms))
+    listed_terms = scan_ontology(project.spark, f"{folder}/ontology.json").select(terms)
+    vocabulary = listed_terms.union(calls.select(terms))
     unreadable = found.files.where("value IS NULL").selectExpr(*_SKIPPED[:3], "'unreadable_file' AS reason")
     problems = {
         "skipped_lines": partial(write_overview, found.skipped_lines()),
