@@ -149,3 +149,16 @@ class InvertedIndex:
         postings = ranges(begins, self._bounds[lists + 1] - begins)
         sums = np.bincount(self._documents[postings], self._weights[postings], self._size)
         return sums.astype(float, copy=False)
+
+    def score_block(self, terms: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """A row of scores for each of several queries, which may have terms that the index lacks."""
+        if not len(self._terms):
+            return np.zeros((len(sizes), self._size))
+        lists = self._terms[:-1].searchsorted(terms)
+        begins = self._bounds.take(lists)
+        counts = np.where(self._terms.take(lists) == terms, self._bounds[1:].take(lists) - begins, 0)
+        postings = ranges(begins, counts)
+        cells = np.repeat(np.repeat(np.arange(len(sizes)) * self._size, sizes), counts)
+        cells += self._documents.take(postings)
+        sums = np.bincount(cells, self._weights.take(postings), len(sizes) * self._size)
+        return sums.reshape(len(sizes), self._size)

@@ -1,97 +1,110 @@
 """Packing related documents into training sequences by lexical retrieval (Staniszewski et al. 2023).
 
-Each document goes to the shard of its most telling term, so that related ones tend to meet. A shard
-is indexed with the statistics of the whole corpus. The document that opens a window asks the index
-for its best unused neighbours, which fill the window in order. The one that overflows is cut, and its
-rest opens the next window, so only the last window of a task has room left.
+The document that opens a window asks for its best unused neighbours in the whole corpus, which fill
+the window in order. The one that overflows is cut, and its rest is first in line to open another
+window, so only the very last window has room left.
+
+Seeds ask in blocks, and every block goes to all index shards. Once the unused documents fit into one
+shard, that shard answers the remaining seeds one by one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from itertools import chain
 from math import ceil
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from strandloom.functions.letters import ranges
+from strandloom.functions.sql import exprs
 from strandloom.llm.bm25 import CorpusStatistics, InvertedIndex, TermLists
-from strandloom.llm.corpus import DOC_TYPE, keyed_texts, shuffle_partitions
+from strandloom.llm.corpus import keyed_texts, store
+from strandloom.llm.neighbours import LEAST_TOKENS, Queries, best_neighbours, marked_rows, term_lists
 from strandloom.llm.tokenizing import TextEncoder
 from strandloom.llm.words import as_blobs, chunks, from_blobs, offsets_of
+from strandloom.runtime.limits import lookup_side
 from strandloom.runtime.parallel import share
+from strandloom.runtime.scratch import frees_scratch
 
-# A document takes up at least this many tokens of a shard, which bounds the documents in one.
-_LEAST_TOKENS = 128
-_SMALLEST_PIECE = 64
+_BUCKET_WORDS = 1 << 15
+# The neighbours that a block of seeds asks for in all, and the fewest that one seed asks for.
+_BLOCK_MATCHES, _LEAST_DEPTH = 1 << 21, 32
+# A span is a run of one document's tokens, at a ``position`` among all tokens of its block.
+_SPAN = np.dtype([(name, "i8") for name in ("number", "start", "length", "position")] + [("relevance", "f8")])
 _PIECES = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, "
     "relevance double, ids binary"
 )
 
 
-def _prepare(texts: DataFrame, encoder: Broadcast, statistics: Broadcast) -> DataFrame:
-    """Each document's ids and terms, its ``key_term``, and how many ``holders`` that term has."""
+def _in_buckets(texts: DataFrame, buckets: int) -> DataFrame:
+    """Each document once, with a ``bucket`` and a ``place`` in it that no input order changes."""
+    over = "OVER (PARTITION BY bucket ORDER BY doc)"
+    return (
+        texts.selectExpr("*", f"pmod(xxhash64(doc), {buckets}) AS bucket")
+        .selectExpr("*", f"dense_rank() {over} - 1 AS place", f"lag(doc) {over} <=> doc AS repeated")
+        .where("NOT repeated")
+        .selectExpr("bucket", "place", "doc.id AS doc_id", "text")
+    )
+
+
+def _prepare(texts: DataFrame, encoder: Broadcast, statistics: Broadcast, query_terms: int) -> DataFrame:
+    """Each document's ids and terms, and the ``query`` that it asks as a seed."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches):
-            corpus = statistics.value
             ids, counts = encoder.value.encode(part["text"])
-            lists = corpus.shared_by_weight(TermLists.of(part["text"]))
-            heaviest = np.append(lists.terms, 0)[offsets_of(lists.sizes)[:-1]]
-            holders = np.where(lists.sizes > 0, corpus.holders[heaviest], corpus.documents)
+            lists = statistics.value.shared_by_weight(TermLists.of(part["text"]))
+            asked = lists.sizes.clip(0, query_terms)
             yield pa.record_batch(
                 {
-                    "doc": part["doc"],
-                    "key_term": np.where(lists.sizes > 0, heaviest, -1),
-                    "holders": holders.astype(float),
+                    **{name: part[name] for name in ("bucket", "place", "doc_id")},
                     "n_words": lists.lengths,
                     "n_tokens": counts,
                     "terms": as_blobs(lists.entries, lists.sizes),
+                    "query": as_blobs(lists.terms.take(ranges(offsets_of(lists.sizes)[:-1], asked)), asked),
                     "ids": as_blobs(ids, counts),
                 }
             )
 
-    facts = "key_term bigint, holders double, n_words bigint, n_tokens bigint"
-    return texts.mapInArrow(run, f"doc {DOC_TYPE}, {facts}, terms binary, ids binary")
+    facts = "bucket bigint, place int, doc_id bigint, n_words bigint, n_tokens bigint"
+    return texts.mapInArrow(run, f"{facts}, terms binary, query binary, ids binary")
+
 
+def _numbered(prepared: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """The documents with a ``number`` from 0, and by number how many tokens each has."""
+    in_order = exprs("sort_array(collect_list(struct(place, int(n_tokens) AS size))).size AS sizes")
+    buckets = prepared.groupBy("bucket").agg(*in_order).toArrow().sort_by("bucket")
+    sizes = buckets["sizes"].combine_chunks()
+    firsts = pa.table({"bucket": buckets["bucket"], "first": sizes.offsets[:-1]})
+    joined = prepared.join(lookup_side(prepared.sparkSession.createDataFrame(firsts), len(firsts)), "bucket")
+    return joined.selectExpr("*", "bigint(first + place) AS number"), sizes.flatten().to_numpy()
 
-def _index_shards(batches: Iterator[pa.RecordBatch], shard_tokens: int) -> Iterator[pa.Table]:
-    """Cut a task's sorted rows into shards of a bounded size, and pass over repeated rows."""
-    held, size, previous = [], 0, None
-    for batch in batches:
-        rows = []
-        for row, (doc, tokens) in enumerate(zip(batch["doc"].to_pylist(), batch["n_tokens"].to_pylist())):
-            if doc != previous:
-                rows.append(row)
-                size, previous = size + max(tokens, _LEAST_TOKENS), doc
-            if size >= shard_tokens:
-                yield pa.Table.from_batches([*held, batch.take(rows)])
-                held, size, rows = [], 0, []
-        if rows:
-            held.append(batch.take(rows))
-    if held:
-        yield pa.Table.from_batches(held)
+
+def _fetch(documents: DataFrame, wanted: np.ndarray, *columns: str) -> pa.Table:
+    """Some columns of the documents that are ``wanted``, by number."""
+    bits, rows = share(documents.sparkSession, np.packbits(wanted)), documents.select("number", *columns)
+    found = rows.mapInArrow(lambda batches: marked_rows(batches, bits.value), rows.schema).toArrow()
+    bits.destroy()
+    return found.sort_by("number")
 
 
 def retrieval_order(
-    lists: TermLists,
-    statistics: CorpusStatistics,
-    tokens: list[int],
-    filled: int,
-    window: int,
-    query_terms: int,
+    lists: TermLists, statistics: CorpusStatistics, tokens: list[int], window: int, query_terms: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The order in which a shard's documents follow ``filled`` tokens, and each one's score.
+    """The order in which a shard's documents fill windows, and each one's score.
 
     A query is the first ``query_terms`` of the seed's entries. Ties go to the earlier document.
     """
     index, terms, firsts = InvertedIndex(lists, statistics), lists.terms, offsets_of(lists.sizes)
     order, relevance, penalty = [0], [0.0], np.zeros(len(tokens))
-    penalty[0], filled = -np.inf, filled + tokens[0]
+    penalty[0], filled = -np.inf, tokens[0]
     while len(order) < len(tokens):
         seed, window_end = order[-1], filled - filled % window + window
         scores = index.scores(terms[firsts[seed] : firsts[seed + 1]][:query_terms]) + penalty
@@ -104,28 +117,111 @@ def retrieval_order(
     return np.array(order), np.array(relevance)
 
 
-def _cut_pieces(shard: pa.Table, dtype: np.dtype, filled: int, window: int, first_sequence: int) -> pa.Table:
-    """Lay documents end to end after ``filled`` tokens, and cut them where windows end."""
-    ids, tokens = from_blobs(shard["ids"], dtype)
-    bounds = filled + offsets_of(tokens)
-    counts = (bounds[1:] - 1) // window - bounds[:-1] // window + 1
-    owners, windows = np.repeat(np.arange(len(shard)), counts), ranges(bounds[:-1] // window, counts)
-    begins = np.maximum(bounds[owners], windows * window)
-    lengths = np.diff(begins, append=bounds[-1])
-    return pa.table(
+class _Pool:
+    """By document number, its ``tokens`` and how many of them are ``left`` to pack."""
+
+    def __init__(self, tokens: np.ndarray, window: int):
+        self.tokens, self.left, self._window = tokens, tokens.copy(), window
+
+    def index_tokens(self) -> int:
+        return int(self.tokens[self.left > 0].clip(LEAST_TOKENS).sum())
+
+    def next_seeds(self, most: int) -> np.ndarray:
+        """Marks seeds for half of the windows that need one, the rests of cut documents first."""
+        count = min(ceil(self.left.clip(max=self._window).sum() / (2 * self._window)), most)
+        whole, marks = self.left == self.tokens, np.zeros(len(self.left), bool)
+        rests = np.flatnonzero(~whole & (self.left > 0))[:count]
+        marks[rests] = marks[np.flatnonzero(whole)[: count - len(rests)]] = True
+        return marks
+
+    def fill(self, seeds: np.ndarray, neighbours: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, int]:
+        """The spans of the seeds' windows, and how many seeds must ask again.
+
+        A seed whose list runs out takes nothing, unless no other related document exists.
+        """
+        left, spans, filled, waiting, first_unused = self.left, [], 0, 0, 0
+        for seed, numbers, relevance in zip(seeds.tolist(), neighbours, scores):
+            if not left[seed]:
+                continue
+            related = np.count_nonzero(relevance)
+            offers = zip(numbers[:related].tolist(), relevance.tolist())
+            if related < len(numbers):
+                while not left[first_unused]:
+                    first_unused += 1
+                offers = chain(offers, ((number, 0.0) for number in range(first_unused, len(left))))
+            taken, room = {seed: (int(left[seed]), 0.0)}, -int(left[seed]) % self._window
+            for number, score in offers:
+                if not room:
+                    break
+                if left[number] and number not in taken:
+                    length = min(int(left[number]), room)
+                    taken[number], room = (length, score), room - length
+            if room and related == len(numbers):
+                waiting += 1
+                continue
+            for number, (length, score) in taken.items():
+                spans.append((number, self.tokens[number] - left[number], length, filled, score))
+                left[number] -= length
+                filled += length
+        return np.array(spans, _SPAN), waiting
+
+
+def _blocks_of_spans(
+    documents: DataFrame,
+    tokens: np.ndarray,
+    corpus: CorpusStatistics,
+    statistics: Broadcast,
+    window: int,
+    query_terms: int,
+    shard_tokens: int,
+) -> Iterator[np.ndarray]:
+    """Spans that cover all tokens. Where many seeds want the same documents, they ask for more."""
+    pool, depth = _Pool(tokens, window), _LEAST_DEPTH
+    while pool.index_tokens() > shard_tokens:
+        asking = _fetch(documents, pool.next_seeds(max(_BLOCK_MATCHES // depth, 1)), "query")
+        terms, sizes = from_blobs(asking["query"], np.uint32)
+        queries = Queries(asking["number"].to_numpy(), terms, offsets_of(sizes))
+        found = best_neighbours(documents, pool.left > 0, queries, statistics, depth, shard_tokens)
+        spans, waiting = pool.fill(queries.seeds, *found)
+        if waiting > len(asking) / 8:
+            depth *= 4
+        elif not waiting:
+            depth = max(depth // 2, _LEAST_DEPTH)
+        if len(spans):
+            yield spans
+    if pool.left.any():
+        last = _fetch(documents, pool.left > 0, "n_words", "terms")
+        numbers = last["number"].to_numpy()
+        sizes = pool.left[numbers]
+        order, relevance = retrieval_order(term_lists(last), corpus, sizes.tolist(), window, query_terms)
+        numbers, sizes = numbers[order], sizes[order]
+        columns = [numbers, tokens[numbers] - sizes, sizes, offsets_of(sizes)[:-1], relevance]
+        yield np.rec.fromarrays(columns, _SPAN)
+
+
+def _cut_pieces(spans: pa.RecordBatch, dtype: np.dtype, window: int) -> pa.RecordBatch:
+    """Cut spans where windows end."""
+    ids, tokens = from_blobs(spans["ids"], dtype)
+    starts, positions, blocks = (spans[name].to_numpy() for name in ("start", "position", "block"))
+    counts = (positions + tokens - 1) // window - positions // window + 1
+    owners, windows = np.repeat(np.arange(len(spans)), counts), ranges(positions // window, counts)
+    begins = np.maximum(positions[owners], windows * window)
+    lengths = np.minimum((positions + tokens)[owners], (windows + 1) * window) - begins
+    return pa.record_batch(
         {
-            "doc_id": shard["doc"].flatten()[0].take(owners),
-            "start": begins - bounds[owners],
+            "doc_id": spans["doc_id"].take(owners),
+            "start": begins + (starts - positions)[owners],
             "length": lengths,
-            "doc_tokens": tokens[owners],
-            "sequence_id": first_sequence + windows,
+            "doc_tokens": spans["n_tokens"].take(owners),
+            "sequence_id": (blocks[owners] << 32) + windows,
             "offset": begins % window,
-            "relevance": shard["relevance"].take(owners),
+            "relevance": spans["relevance"].take(owners),
             "ids": as_blobs(ids.astype("<u4"), lengths),
         }
     )
 
 
+@frees_scratch
 def pack_by_retrieval(
     docs: DataFrame,
     tokenizer_path: str,
@@ -141,37 +237,38 @@ def pack_by_retrieval(
     ``sequence_id`` (unique, not consecutive), ``offset`` in the sequence, ``relevance`` (the BM25 score
     that fetched the document) and ``ids`` as little-endian unsigned 32-bit numbers.
 
-    A seed asks with its ``query_terms`` heaviest terms, in an index shard of about ``shard_tokens``
-    tokens. Where no related document is left, the next unused one follows.
+    A seed asks with its ``query_terms`` heaviest terms, in all index shards, which have about
+    ``shard_tokens`` tokens each. Where no related document is left, the next unused one follows. The
+    search grows with windows times documents, and the calling process keeps two counts per document.
 
     A null or empty text is ``end_id`` alone, and a long one runs through as many sequences as it
     needs. A null id stays null, repeated rows are packed once, other columns are ignored, and no rows
     give no rows. The result does not depend on the order of the input.
     """
-    if window < 1:
-        raise ValueError("window must be positive")
+    if window < 1 or shard_tokens < 1:
+        raise ValueError("window and shard_tokens must be positive")
     texts, encoder = keyed_texts(docs), TextEncoder(Path(tokenizer_path).read_text("utf-8"), end_id)
     corpus, dtype = CorpusStatistics.of(texts), encoder.dtype
-    statistics = share(docs.sparkSession, corpus)
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filled, first_sequence = 0, TaskContext.get().partitionId() << 32
-        for shard in _index_shards(batches, shard_tokens):
-            lists = TermLists(*from_blobs(shard["terms"], np.uint32), shard["n_words"].to_numpy())
-            tokens = shard["n_tokens"].to_pylist()
-            order, relevance = retrieval_order(lists, statistics.value, tokens, filled, window, query_terms)
-            ordered = shard.select(["doc", "ids"]).take(order).append_column("relevance", pa.array(relevance))
-            yield from _cut_pieces(ordered, dtype, filled, window, first_sequence).to_batches()
-            filled += sum(tokens)
-
-    # A word makes a token or more, so no task gets much less than a shard. A key term is split
-    # once its holders could fill an eighth of a shuffle partition.
-    tasks = min(max(ceil((corpus.words + corpus.documents) / shard_tokens), 1), shuffle_partitions(docs))
-    piece = max(corpus.documents // (8 * shuffle_partitions(docs)), _SMALLEST_PIECE)
+    spark = docs.sparkSession
+    if not corpus.documents:
+        return spark.createDataFrame([], _PIECES)
+    statistics = share(spark, corpus)
+    placed = _in_buckets(texts, ceil((corpus.words + LEAST_TOKENS * corpus.documents) / _BUCKET_WORDS))
+    documents, tokens = _numbered(store(_prepare(placed, share(spark, encoder), statistics, query_terms)))
+
+    def stored(block: int, spans: np.ndarray) -> DataFrame:
+        rows = spark.createDataFrame(pa.table({name: spans[name].copy() for name in _SPAN.names}))
+        return store(rows.selectExpr("*", f"{block}L AS block"))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _cut_pieces(batch, dtype, window)
+
+    blocks = _blocks_of_spans(documents, tokens, corpus, statistics, window, query_terms, shard_tokens)
+    spans = reduce(DataFrame.union, (stored(*block) for block in enumerate(blocks)))
+    own_ids = f"substring(ids, start * {dtype.itemsize} + 1, length * {dtype.itemsize}) AS ids"
     return (
-        _prepare(texts, share(docs.sparkSession, encoder), statistics)
-        .selectExpr("*", f"pmod(xxhash64(doc), greatest(ceil(holders / {piece}), 1)) AS piece")
-        .repartition(tasks, "key_term", "piece")
-        .sortWithinPartitions("key_term", "doc")
-        .mapInArrow(pack, _PIECES)
+        documents.join(lookup_side(spans, spans.count()), "number")
+        .selectExpr("doc_id", "n_tokens", "start", "position", "block", "relevance", own_ids)
+        .mapInArrow(cut, _PIECES)
     )

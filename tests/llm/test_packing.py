@@ -92,6 +92,49 @@ def test_windows_fill_with_documents_on_one_topic(spark):
     assert sum(len(held) == 1 for held in on_topics.values()) >= 0.85 * len(on_topics)
 
 
+def brute_force_scores(texts):
+    """Row by row, the BM25 score of every text for all words of one text."""
+    counts, average = list(map(Counter, texts)), sum(map(len, texts)) / len(texts)
+    holders = Counter(term for held in counts for term in held)
+
+    def weight(term, held):
+        rarity = math.log((len(texts) + 1) / (holders[term] + 0.5))
+        return rarity * held[term] * 2.2 / (held[term] + 1.2 * (0.25 + 0.75 * held.total() / average))
+
+    weights = [{term: weight(term, held) for term in held} for held in counts]
+    return np.array([[sum(held.get(term, 0) for term in query) for held in weights] for query in counts])
+
+
+def assert_best_neighbours(pieces, texts):
+    """No document that was still untouched scores more for a window's seed than one that it took."""
+    scores, untouched = brute_force_scores(texts), np.ones(len(texts), bool)
+    for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
+        untouched[piece.doc_id] = False
+        if piece.offset == 0:
+            of_seed = scores[piece.doc_id]
+        else:
+            assert of_seed[piece.doc_id] >= of_seed[untouched].max(initial=0) - 1e-3
+            assert piece.relevance == pytest.approx(of_seed[piece.doc_id], abs=1e-3)
+
+
+def test_seeds_find_their_best_neighbours_in_all_shards(spark):
+    rng = random.Random(5)
+    stock = sorted(set(words(rng, 900)))
+    texts = [rng.choices(stock, k=rng.randint(5, 30)) for _ in range(300)]
+    rows = list(enumerate(map(" ".join, texts)))
+    pieces = pack_by_retrieval(corpus(spark, rows), tokenizer_path(), 1, 256, shard_tokens=2_000).collect()
+    assert_best_neighbours(pieces, texts)
+    assert sum(size < 256 for size in assert_packed(pieces, rows, 256)) <= 1
+
+
+def test_seeds_ask_again_when_their_neighbours_run_out(spark):
+    texts = [["the"] * (1 + n % 3) for n in range(300)] + [[]] * 40
+    rows = list(enumerate(map(" ".join, texts)))
+    pieces = pack_by_retrieval(corpus(spark, rows), tokenizer_path(), 1, 256, shard_tokens=2_000).collect()
+    assert_best_neighbours(pieces, texts)
+    assert sum(size < 256 for size in assert_packed(pieces, rows, 256)) <= 1
+
+
 def test_odd_rows_and_a_hot_text_across_tasks_and_shards(spark):
     rng = random.Random(4)
     hot = prose(rng, 25)
