@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,15 +20,13 @@ from pyspark.sql import DataFrame
 from strandloom.functions.letters import ranges
 from strandloom.functions.sql import exprs
 from strandloom.llm.corpus import DOC_TYPE, store, store_counting
-from strandloom.llm.vocabulary import SYMBOL_BITS, Vocabulary
-from strandloom.llm.words import ROW_BYTES, chunks, offsets_of, ragged, run_starts, value_counts
+from strandloom.llm.vocabulary import SYMBOL_BITS, Vocabulary, learn_vocabulary
+from strandloom.llm.words import chunks, offsets_of, ragged, run_starts, value_counts
 from strandloom.runtime.limits import lookup_side
 from strandloom.runtime.parallel import share
 
 _SYMBOL = (1 << SYMBOL_BITS) - 1
-# A block has so few texts that a text's number fits beside a trigram in 64 bits.
-_OWNER_BITS = 64 - 3 * SYMBOL_BITS
-_BLOCK_BYTES = ROW_BYTES << _OWNER_BITS
+_BLOCK_BYTES = 1 << 22
 # Costs are added as integers, which gives the same sums in any order.
 _UNITS_PER_NAT = 1 << 20
 # The discounts for counts of 0, 1, 2 and more where too little text is there to estimate them.
@@ -43,8 +42,8 @@ def _pack(values: np.ndarray) -> bytes:
     return np.array([len(values), width], "<u4").tobytes() + pa.compress(planes, "zstd", asbytes=True)
 
 
-def _unpack(packed: pa.Scalar) -> np.ndarray:
-    data = packed.as_buffer()
+def _unpack(packed: pa.Scalar | pa.Buffer) -> np.ndarray:
+    data = packed.as_buffer() if isinstance(packed, pa.Scalar) else packed
     count, width = np.frombuffer(data, "<u4", 2).tolist()
     planes = np.frombuffer(pa.decompress(data[8:], count * width, "zstd"), np.uint8).reshape(width, count)
     values = np.zeros((count, 8), np.uint8)
@@ -53,21 +52,78 @@ def _unpack(packed: pa.Scalar) -> np.ndarray:
     return values.view("<i8").ravel()
 
 
+@dataclass(frozen=True)
+class _Keys:
+    """N-grams as their ``contexts``, of up to two symbols, and the ``symbols`` that they predict."""
+
+    contexts: np.ndarray
+    symbols: np.ndarray
+
+    def __len__(self) -> int:
+        return len(self.symbols)
+
+    def __getitem__(self, which: np.ndarray | slice) -> _Keys:
+        return _Keys(self.contexts[which], self.symbols[which])
+
+    def order(self) -> np.ndarray:
+        """The stable sorting order. One symbol at a time leaves room for a place in 64 bits."""
+        order = places = np.arange(len(self))
+        for digits in (self.symbols, self.contexts & _SYMBOL, self.contexts >> SYMBOL_BITS):
+            order = order.take(np.sort(digits.take(order) << SYMBOL_BITS | places) & _SYMBOL)
+        return order
+
+    def run_starts(self) -> np.ndarray:
+        return np.flatnonzero(np.diff(self.contexts, prepend=-1) | np.diff(self.symbols, prepend=-1))
+
+    def bigrams(self) -> _Keys:
+        return _Keys(self.contexts >> SYMBOL_BITS, self.symbols)
+
+    def pack(self) -> bytes:
+        """Sorted keys, each symbol as a step from the last key's while the symbols before it stay."""
+        same, parts = np.ones(len(self), bool), []
+        for digits in (self.contexts >> SYMBOL_BITS, self.contexts & _SYMBOL, self.symbols):
+            steps = np.diff(digits, prepend=0)
+            parts += [_pack(steps[same]), _pack(digits[~same])]
+            same &= steps == 0
+        return np.array(list(map(len, parts)), "<u4").tobytes() + b"".join(parts)
+
+    @classmethod
+    def unpack(cls, packed: pa.Scalar) -> _Keys:
+        data = packed.as_buffer()
+        sizes = np.frombuffer(data, "<u4", 6)
+        parts = [_unpack(data[a:b]) for a, b in pairwise((sizes.nbytes + offsets_of(sizes)).tolist())]
+        same, columns = np.ones(len(parts[0]), bool), []
+        for steps, fresh in zip(parts[::2], parts[1::2]):
+            digits, opens = np.zeros(len(same), np.int64), np.flatnonzero(~same)
+            digits[same] = steps
+            same &= digits == 0
+            digits = np.cumsum(digits)
+            bases = np.append(0, fresh - digits.take(opens))
+            columns.append(digits + np.repeat(bases, np.diff(opens, prepend=0, append=len(same))))
+        return cls(columns[0] << SYMBOL_BITS | columns[1], columns[2])
+
+
 @dataclass(frozen=True)
 class _Counts:
-    """Sorted, distinct n-gram ``keys`` with their ``counts``. A key ends with the predicted symbol."""
+    """Sorted, distinct n-gram ``keys`` with their ``counts``."""
 
-    keys: np.ndarray
+    keys: _Keys
     counts: np.ndarray
 
+    @classmethod
+    def of(cls, keys: _Keys) -> _Counts:
+        ordered = keys[keys.order()]
+        starts = ordered.run_starts()
+        return cls(ordered[starts], np.diff(starts, append=len(keys)))
+
     @classmethod
     def read(cls, blocks: Iterable[pa.RecordBatch]) -> _Counts:
         """The sum of packed blocks. It holds little more than the distinct keys at any time."""
-        held = [cls(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        held = [cls(_Keys(*np.zeros((2, 0), np.int64)), np.zeros(0, np.int64))]
         waiting = 0
         for batch in blocks:
             for keys, counts in zip(batch["keys"], batch["counts"]):
-                held.append(cls(np.cumsum(_unpack(keys)), _unpack(counts)))
+                held.append(cls(_Keys.unpack(keys), _unpack(counts)))
                 waiting += len(held[-1].keys)
                 if waiting > len(held[0].keys) // 2:
                     held, waiting = [cls._added(held)], 0
@@ -75,24 +131,23 @@ class _Counts:
 
     @classmethod
     def _added(cls, parts: list[_Counts]) -> _Counts:
-        keys = np.concatenate([part.keys for part in parts])
-        order = np.argsort(keys, kind="stable")
-        keys, counts = keys.take(order), np.concatenate([part.counts for part in parts]).take(order)
-        starts = run_starts(keys)
-        return cls(keys.take(starts), np.add.reduceat(counts, starts))
+        keys = _Keys(
+            np.concatenate([part.keys.contexts for part in parts]),
+            np.concatenate([part.keys.symbols for part in parts]),
+        )
+        order = keys.order()
+        keys, counts = keys[order], np.concatenate([part.counts for part in parts]).take(order)
+        starts = keys.run_starts()
+        return cls(keys[starts], np.add.reduceat(counts, starts))
 
     def blocks(self, shards: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
         """For each shard, the entries from its begin to its end."""
         parts = [slice(begin, end) for begin, end in zip(begins, ends)]
-        keys = pa.array([_pack(np.diff(self.keys[part], prepend=0)) for part in parts], pa.binary())
+        keys = pa.array([self.keys[part].pack() for part in parts], pa.binary())
         counts = pa.array([_pack(self.counts[part]) for part in parts], pa.binary())
         return pa.record_batch({"shard": pa.array(shards, pa.int64()), "keys": keys, "counts": counts})
 
 
-def _bigram_keys(trigrams: np.ndarray) -> np.ndarray:
-    return trigrams >> 2 * SYMBOL_BITS << SYMBOL_BITS | trigrams & _SYMBOL
-
-
 class _Layout:
     """How texts become trigram keys, and which shard has a key."""
 
@@ -104,33 +159,32 @@ class _Layout:
         middle = np.searchsorted(running, cuts, "right") - 1
         within = (cuts - running[middle]) / vocabulary.uses[middle]
         first = np.searchsorted(running, within * running[-1], "right") - 1
-        self._contexts = np.array(
-            sorted({0, *(middle << SYMBOL_BITS | first).tolist(), 1 << 2 * SYMBOL_BITS})
-        )
+        end = len(vocabulary.uses) << SYMBOL_BITS
+        self._contexts = np.array(sorted({0, *(middle << SYMBOL_BITS | first).tolist(), end}))
 
-    def trigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def trigrams(self, texts: pa.Array) -> tuple[_Keys, np.ndarray]:
         """A key for each word and for the end of each text with words, and their number per text."""
         symbols, counts = self.vocabulary.symbols(texts)
         firsts = offsets_of(counts + 2)
         padded = np.full(firsts[-1] + 1, self.vocabulary.boundary)
         padded[ranges(firsts[:-1] + 2, counts)] = symbols
-        keys = padded[1:-1] << 2 * SYMBOL_BITS | padded[:-2] << SYMBOL_BITS | padded[2:]
+        keys = _Keys(padded[1:-1] << SYMBOL_BITS | padded[:-2], padded[2:])
         counts = counts + (counts > 0)
-        return keys.take(ranges(firsts[:-1], counts)), counts
+        return keys[ranges(firsts[:-1], counts)], counts
 
     def shards_of(self, contexts: np.ndarray) -> np.ndarray:
         return np.searchsorted(self._contexts, contexts, "right") - 1
 
-    def divide(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def divide(self, keys: _Keys) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The shards among sorted trigram keys, and where each begins and ends."""
-        bounds = np.searchsorted(keys, self._contexts << SYMBOL_BITS)
+        bounds = np.searchsorted(keys.contexts, self._contexts)
         shards = np.flatnonzero(np.diff(bounds))
         return shards, bounds[shards], bounds[shards + 1]
 
-    def divide_bigrams(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def divide_bigrams(self, keys: _Keys) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Likewise for bigram keys. Shards that share a ``v`` each get all its bigrams."""
-        begins = np.searchsorted(keys, self._contexts[:-1] & ~_SYMBOL)
-        ends = np.searchsorted(keys, self._contexts[1:] - 1 | _SYMBOL, "right")
+        begins = np.searchsorted(keys.contexts, self._contexts[:-1] >> SYMBOL_BITS)
+        ends = np.searchsorted(keys.contexts, self._contexts[1:] - 1 >> SYMBOL_BITS, "right")
         shards = np.flatnonzero(ends > begins)
         return shards, begins[shards], ends[shards]
 
@@ -156,12 +210,12 @@ def _count_ngrams(texts: DataFrame, layout: Broadcast) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches, _BLOCK_BYTES):
-            counted = _Counts(*value_counts(layout.value.trigrams(part["text"])[0]))
+            counted = _Counts.of(layout.value.trigrams(part["text"])[0])
             yield counted.blocks(*layout.value.divide(counted.keys))
 
     def count_continuations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, block in _each_block(batches):
-            counted = _Counts(*value_counts(_bigram_keys(block.keys)))
+            counted = _Counts.of(block.keys.bigrams())
             yield counted.blocks(*layout.value.divide_bigrams(counted.keys))
 
     trigrams = _sum_by_shard(texts.select("text").mapInArrow(count, _COUNT_BLOCKS))
@@ -169,24 +223,22 @@ def _count_ngrams(texts: DataFrame, layout: Broadcast) -> DataFrame:
     return trigrams.selectExpr("*", "3 AS length").union(bigrams.selectExpr("*", "2 AS length"))
 
 
-def _tally(ngrams: DataFrame, layout: Broadcast) -> np.ndarray:
+def _tally(ngrams: DataFrame, layout: Broadcast, symbols: int) -> np.ndarray:
     """Row 1 has each symbol's continuation count; rows 2 and 3 how many n-grams have a count of 1 to 4."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, block in _each_block(batches):
             tallied = {3: block.counts.clip(max=5)}
             if row["length"][0].as_py() == 2:
-                own = layout.value.shards_of(block.keys & ~_SYMBOL) == row["shard"][0].as_py()
-                tallied = {2: block.counts[own].clip(max=5), 1: block.keys[own] & _SYMBOL}
+                own = layout.value.shards_of(block.keys.contexts << SYMBOL_BITS) == row["shard"][0].as_py()
+                tallied = {2: block.counts[own].clip(max=5), 1: block.keys.symbols[own]}
             for length, values in tallied.items():
-                totals = np.bincount(values)
-                yield pa.record_batch(
-                    {"cell": length << SYMBOL_BITS | np.arange(len(totals)), "total": totals}
-                )
+                cells, totals = value_counts(length * symbols + values)
+                yield pa.record_batch({"cell": cells, "total": totals})
 
     by_block = ngrams.mapInArrow(run, "cell bigint, total bigint")
     cells, totals = by_block.groupBy("cell").sum("total").toArrow().columns
-    return np.bincount(cells.to_numpy(), totals.to_numpy(), 4 << SYMBOL_BITS).astype(np.int64).reshape(4, -1)
+    return np.bincount(cells.to_numpy(), totals.to_numpy(), 4 * symbols).astype(np.int64).reshape(4, -1)
 
 
 def estimate_discounts(counts_of_counts: np.ndarray) -> np.ndarray:
@@ -202,23 +254,24 @@ class _Order:
     """The discounted counts of one order, and the weight that each context leaves to the next."""
 
     def __init__(self, table: _Counts, discounts: np.ndarray):
-        starts = run_starts(table.keys >> SYMBOL_BITS)
+        starts = run_starts(table.keys.contexts)
         taken, totals = discounts.take(table.counts, mode="clip"), np.add.reduceat(table.counts, starts)
-        self._keys, self._contexts = table.keys, table.keys[starts] >> SYMBOL_BITS
-        self._shares = (table.counts - taken) / np.repeat(totals, np.diff(starts, append=len(taken)))
+        self._contexts, sizes = table.keys.contexts[starts], np.diff(starts, append=len(taken))
+        # A context's place among those of the table fits beside a symbol in 64 bits.
+        self._keys = np.repeat(np.arange(len(starts)), sizes) << SYMBOL_BITS | table.keys.symbols
+        self._shares = (table.counts - taken) / np.repeat(totals, sizes)
         self._left_over = np.add.reduceat(taken, starts) / totals
 
-    @staticmethod
-    def _look_up(held: np.ndarray, values: np.ndarray, asked: np.ndarray, default: float) -> np.ndarray:
-        places = np.searchsorted(held[:-1], asked)
-        return np.where(held.take(places) == asked, values.take(places), default)
-
-    def interpolate(self, keys: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    def interpolate(self, keys: _Keys, lower: np.ndarray) -> np.ndarray:
         """The probabilities of n-grams, given those of the next lower order."""
         if not len(self._keys):
             return lower
-        left_over = self._look_up(self._contexts, self._left_over, keys >> SYMBOL_BITS, 1.0)
-        return self._look_up(self._keys, self._shares, keys, 0.0) + left_over * lower
+        contexts = np.searchsorted(self._contexts[:-1], keys.contexts)
+        asked = contexts << SYMBOL_BITS | keys.symbols
+        places = np.searchsorted(self._keys[:-1], asked)
+        shares = np.where(self._keys.take(places) == asked, self._shares.take(places), 0.0)
+        seen = self._contexts.take(contexts) == keys.contexts
+        return np.where(seen, shares + self._left_over.take(contexts) * lower, lower)
 
 
 def _ask(texts: pa.RecordBatch, layout: _Layout, block: int) -> Iterator[pa.RecordBatch]:
@@ -226,13 +279,13 @@ def _ask(texts: pa.RecordBatch, layout: _Layout, block: int) -> Iterator[pa.Reco
     keys, counts = layout.trigrams(texts["text"])
     if not len(keys):
         return
-    postings = np.sort((keys << _OWNER_BITS | np.repeat(np.arange(len(texts)), counts)).view(np.uint64))
-    keys, owners = (postings >> _OWNER_BITS).view(np.int64), postings.view(np.int64) & (1 << _OWNER_BITS) - 1
+    order = keys.order()
+    keys, owners = keys[order], np.repeat(np.arange(len(texts)), counts).take(order)
     shards, begins, ends = layout.divide(keys)
     packed, docs = {"keys": [], "owners": []}, []
     for begin, end in zip(begins, ends):
         present = np.bincount(owners[begin:end]) > 0
-        packed["keys"].append(_pack(np.diff(keys[begin:end], prepend=0)))
+        packed["keys"].append(keys[begin:end].pack())
         packed["owners"].append(_pack((np.cumsum(present) - 1).take(owners[begin:end])))
         docs.append(np.flatnonzero(present))
     named = ragged(texts["doc"].take(np.concatenate(docs)), list(map(len, docs)))
@@ -251,19 +304,19 @@ def _add_answers(answers: pa.Table) -> pa.Table:
 class TrigramModel:
     """Trained on every word of ``texts``. Its counts are a scratch table of the current scope."""
 
-    def __init__(
-        self, texts: DataFrame, vocabulary_size: int = 1 << 15, min_uses: int = 5, shard_words: int = 1 << 21
-    ):
-        self.vocabulary = Vocabulary.learn(texts, vocabulary_size, min_uses)
+    def __init__(self, texts: DataFrame, min_uses: int = 5, shard_words: int = 1 << 21):
+        self.vocabulary = learn_vocabulary(texts, min_uses)
+        symbols = len(self.vocabulary.uses)
         self._layout = share(texts.sparkSession, _Layout(self.vocabulary, shard_words))
         self._lane_words = 2 * shard_words
         self._ngrams = _count_ngrams(texts, self._layout)
-        _, continuations, of_bigrams, of_trigrams = _tally(self._ngrams, self._layout)
+        _, continuations, of_bigrams, of_trigrams = _tally(self._ngrams, self._layout, symbols)
         self._discounts = {2: estimate_discounts(of_bigrams), 3: estimate_discounts(of_trigrams)}
-        seen, symbols = np.flatnonzero(continuations), len(self.vocabulary.uses)
+        seen, keys = np.flatnonzero(continuations), _Keys(np.zeros(symbols, np.int64), np.arange(symbols))
         discounts = estimate_discounts(np.bincount(continuations.clip(max=5), minlength=5))
-        unigrams = _Order(_Counts(seen, continuations[seen]), discounts)
-        self._unigrams = unigrams.interpolate(np.arange(symbols), np.full(symbols, 1 / symbols))
+        unigrams = _Order(_Counts(keys[seen], continuations[seen]), discounts)
+        probabilities = unigrams.interpolate(keys, np.full(symbols, 1 / symbols))
+        self._by_symbol = share(texts.sparkSession, (probabilities, self.vocabulary.shares()))
 
     def _requests(self, texts: DataFrame) -> DataFrame:
         layout = self._layout
@@ -282,7 +335,7 @@ class TrigramModel:
         A shard is repeated in as many lanes as its requests fill, so a trigram that is everywhere is
         answered by many tasks.
         """
-        discounts, unigrams = self._discounts, self._unigrams
+        discounts, by_symbol = self._discounts, self._by_symbol
 
         def order(held: pa.Table, length: int) -> _Order:
             blocks = held.filter(held["length"].to_numpy() == length).to_batches()
@@ -290,12 +343,14 @@ class TrigramModel:
 
         def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
             bigrams, trigrams, costs, words = order(held, 2), order(held, 3), [], []
+            unigrams, shares = by_symbol.value
             for packed_keys, packed_owners in zip(asked["keys"], asked["owners"]):
-                keys, owners = np.cumsum(_unpack(packed_keys)), _unpack(packed_owners)
-                starts = run_starts(keys)
-                keys, repeats = keys.take(starts), np.diff(starts, append=len(owners))
-                lower = bigrams.interpolate(_bigram_keys(keys), unigrams.take(keys & _SYMBOL))
-                cost = np.rint(-_UNITS_PER_NAT * np.log(trigrams.interpolate(keys, lower)))
+                keys, owners = _Keys.unpack(packed_keys), _unpack(packed_owners)
+                starts = keys.run_starts()
+                keys, repeats = keys[starts], np.diff(starts, append=len(owners))
+                lower = bigrams.interpolate(keys.bigrams(), unigrams.take(keys.symbols))
+                of_words = trigrams.interpolate(keys, lower) * shares.take(keys.symbols)
+                cost = np.rint(-_UNITS_PER_NAT * np.log(of_words))
                 costs.append(_pack(np.bincount(owners, np.repeat(cost, repeats))))
                 words.append(_pack(np.bincount(owners)))
             return pa.table({"block": asked["block"], "docs": asked["docs"], "cost": costs, "words": words})

@@ -1,8 +1,8 @@
 """The symbols of the language model: frequent words as they are written, and shapes for the rest.
 
 A shape tells what kind of character a word starts and ends with, about how long it is, and whether it
-repeats the word before it. So an unusual name costs a text little, while shouting, markup and
-stuttering stand out even in words that the model has never seen.
+repeats the word before it. So shouting, markup and stuttering stand out even in words that the model
+has never seen. Such a word gets only one rare word's part of its shape's probability.
 """
 
 from __future__ import annotations
@@ -16,9 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from strandloom.functions.sql import exprs
+from strandloom.llm.corpus import store_counting
 from strandloom.llm.words import NON_SPACE, ODD, Numbering, Words, chunks, value_counts
+from strandloom.runtime.scratch import discard
 
-SYMBOL_BITS = 16
+SYMBOL_BITS = 32
 
 # Kinds of characters. Kind 0 is any other ASCII character, and kind 7 anything beyond ASCII.
 _KINDS = np.where(np.arange(256) < 0x80, 0, 7).astype(np.uint16)
@@ -60,35 +62,24 @@ def _count_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Symbols are numbered by falling frequency; ``uses`` counts each in the training texts."""
+    """Symbols are numbered by falling frequency; ``uses`` counts each in the training texts.
+
+    ``rare_words`` is the number of distinct words that were counted by their shape.
+    """
 
     numbering: Numbering
     reserved: np.ndarray
     uses: np.ndarray
+    rare_words: int
 
-    @classmethod
-    def learn(cls, texts: DataFrame, size: int, min_uses: int) -> Vocabulary:
-        """Count all words of ``texts``, and keep at most ``size`` symbols."""
-        if not _RESERVED <= size <= 1 << SYMBOL_BITS:
-            raise ValueError(f"a vocabulary has from {_RESERVED} to {1 << SYMBOL_BITS} symbols")
-        counted = texts.select("text").mapInArrow(_count_forms, "form bigint, uses bigint")
-        is_word = f"form NOT BETWEEN 0 AND {_BOUNDARY}"
-        kept = (
-            counted.groupBy("form")
-            .agg(*exprs("sum(uses) AS uses"))
-            .where(f"uses >= {min_uses} OR NOT {is_word}")
-            .orderBy(*exprs(is_word, f"if({is_word}, -uses, 0)", "form"))
-            .limit(size)
-            .toArrow()
-        )
-        forms, uses = kept["form"].to_numpy(), kept["uses"].to_numpy().copy()
-        if not len(kept):
-            forms, uses = np.arange(_RESERVED), np.zeros(_RESERVED, np.int64)
-        np.subtract.at(uses, forms[_RESERVED:] & _SHAPES - 1, uses[_RESERVED:].copy())
-        order = np.argsort(-uses, kind="stable")
-        return cls(
-            Numbering.of(_spread(forms[order].view(np.uint64))), np.argsort(order)[:_RESERVED], uses[order]
-        )
+    def shares(self) -> np.ndarray:
+        """The part of each symbol's probability that one word gets.
+
+        Any shape is divided among all rare words and a new one, so an odd shape is no bargain.
+        """
+        shares = np.ones(len(self.uses))
+        shares[self.reserved[:_SHAPES]] = 1 / (self.rare_words + 1)
+        return shares
 
     @property
     def boundary(self) -> int:
@@ -101,3 +92,23 @@ class Vocabulary:
         known = self.numbering.find(_spread(forms))
         by_shape = self.reserved.take(forms.view(np.int64) & _SHAPES - 1)
         return np.where(known >= 0, known, by_shape), words.counts
+
+
+def learn_vocabulary(texts: DataFrame, min_uses: int) -> Vocabulary:
+    """Count all words of ``texts``, and give a symbol to every one with ``min_uses`` or more."""
+    counted = texts.select("text").mapInArrow(_count_forms, "form bigint, uses bigint")
+    is_word = f"form NOT BETWEEN 0 AND {_BOUNDARY}"
+    is_rare = f"{is_word} AND uses < {min_uses}"
+    totals, rare_words = store_counting(
+        counted.groupBy("form").agg(*exprs("sum(uses) AS uses")), f"count_if({is_rare})"
+    )
+    kept = totals.where(f"NOT ({is_rare})").selectExpr("*", f"{is_word} AS is_word").toArrow()
+    kept = kept.sort_by([("is_word", "ascending"), ("form", "ascending")])
+    discard(totals)
+    forms, uses = kept["form"].to_numpy(), kept["uses"].to_numpy().copy()
+    if not len(kept):
+        forms, uses = np.arange(_RESERVED), np.zeros(_RESERVED, np.int64)
+    np.subtract.at(uses, forms[_RESERVED:] & _SHAPES - 1, uses[_RESERVED:].copy())
+    order = np.argsort(-uses, kind="stable")
+    numbering = Numbering.of(_spread(forms[order].view(np.uint64)))
+    return Vocabulary(numbering, np.argsort(order)[:_RESERVED], uses[order], rare_words)

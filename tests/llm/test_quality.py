@@ -67,6 +67,34 @@ def test_sharded_counts_give_the_textbook_probabilities(spark):
     assert {row.doc.id: row.entropy for row in found.collect()} == pytest.approx(wanted, abs=1e-5)
 
 
+def entropies(spark, model, texts):
+    found = model.cross_entropy(keyed_texts(corpus(spark, list(enumerate(texts))))).collect()
+    return [row.entropy for row in sorted(found)]
+
+
+def test_every_frequent_word_has_its_own_symbol(spark):
+    stock = [f"w{n:05}" for n in range(70_000)]
+    texts = [" ".join(stock[first : first + 1_000]) for first in range(0, len(stock), 1_000)]
+    model = TrigramModel(corpus(spark, list(enumerate(texts * 5))), shard_words=100_000)
+    assert len(set(model.vocabulary.symbols(pa.array(texts))[0].tolist())) == len(stock)
+    forwards, backwards = entropies(spark, model, [" ".join(stock), " ".join(stock[::-1])])
+    assert forwards < 1 and backwards > 10
+
+
+def test_unseen_words_cost_more_than_known_ones(spark):
+    rng = random.Random(3)
+    stock = words(rng, 200)
+
+    # Gibberish of random letters, made up for the test.
+    def gibberish(count):
+        return ["".join(rng.choices("bcdfghjpqwxz", k=7)) for _ in range(count)]
+
+    texts = [" ".join(rng.sample(rng.choices(stock, k=80) + gibberish(20), 100)) for _ in range(100)]
+    model = TrigramModel(corpus(spark, list(enumerate(texts))))
+    known, unseen = entropies(spark, model, [" ".join(rng.choices(stock, k=100)), " ".join(gibberish(100))])
+    assert unseen > known + 1
+
+
 def test_each_language_has_its_threshold_and_junk_fails_it(spark):
     rng = random.Random(2)
     stocks = {"plain": ["ab", "cd", "ef", "gh", "ij", "kl"], None: words(rng, 300)}
