@@ -10,6 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strandloom.functions.sql import exprs
 from strandloom.llm import chat_template, sharding
 from strandloom.llm.corpus import read_table, store_counting
 from strandloom.llm.decontamination import find_contamination
@@ -66,12 +67,15 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, by a model that never saw the fifth of them that is held out.
 
-    Labels give the confirmed examples and the share of toxic documents. None is used as a clean example.
+    Labels give the confirmed examples and the share of toxic texts, in which copies count once. None is
+    used as a clean example.
     """
     docs = read_table(spark, data_dir, "documents")
     training = docs.where(f"NOT {_HELD_OUT}")
     labels = read_table(spark, data_dir, "labels").where(f"NOT {_HELD_OUT}")
-    (prior,) = labels.selectExpr("(count_if(toxic = 1) + 1) / (count(toxic) + 10)").first()
+    digests = training.selectExpr("doc_id", "xxhash64(coalesce(text, '')) AS digest")
+    by_text = labels.join(digests, "doc_id").groupBy("digest").agg(*exprs("max(toxic) AS toxic"))
+    (prior,) = by_text.selectExpr("(count_if(toxic = 1) + 1) / (count(toxic) + 10)").first()
     toxic_ids = lookup_side(*store_counting(labels.where("toxic = 1").select("doc_id")))
     model = train_toxicity(training.join(toxic_ids, "doc_id", "left_semi"), training, prior)
     return model.score(docs).selectExpr(

@@ -27,6 +27,7 @@ from strandloom.llm.words import (
     mix,
     value_counts,
 )
+from strandloom.runtime.limits import lookup_side
 from strandloom.runtime.parallel import share
 from strandloom.runtime.scratch import scratch_scope
 
@@ -169,17 +170,23 @@ def _vectorize(texts: DataFrame, features: np.ndarray) -> DataFrame:
             vectors = _Vectors.of(part["text"], numbering)
             yield pa.record_batch({"draw": part["draw"], "entries": as_blobs(vectors.entries, vectors.sizes)})
 
-    return texts.selectExpr("xxhash64(doc) AS draw", "text").mapInArrow(run, "draw bigint, entries binary")
+    return texts.mapInArrow(run, "draw bigint, entries binary")
 
 
 def _in_order(rows: pa.Table) -> _Vectors:
     return _Vectors(*from_blobs(rows.sort_by("draw")["entries"], np.uint32))
 
 
+def _distinct_texts(docs: DataFrame) -> DataFrame:
+    """Each ``text`` once, with its digest as ``draw``. Texts without a copy need no shuffle."""
+    texts = keyed_texts(docs).fillna("", "text").selectExpr("xxhash64(text) AS draw", "text")
+    copied = lookup_side(*store_counting(texts.groupBy("draw").count().where("count > 1").select("draw")))
+    once = texts.join(copied, "draw", "left_semi").distinct()
+    return texts.join(copied, "draw", "left_anti").union(once)
+
+
 def _draw_examples(confirmed: DataFrame, max_examples: int) -> DataFrame:
-    examples, count = store_counting(
-        keyed_texts(confirmed).distinct().selectExpr("*", "xxhash64(doc) AS draw")
-    )
+    examples, count = store_counting(_distinct_texts(confirmed))
     if count <= max_examples:
         return examples
     (last,) = examples.select("draw").orderBy("draw").limit(max_examples).selectExpr("max(draw)").first()
@@ -191,7 +198,7 @@ def _fit_in_bags(
 ) -> np.ndarray:
     """The mean weights of one classifier per bag of unlabelled texts."""
     toxic = share(texts.sparkSession, _in_order(_vectorize(examples, features).toArrow()))
-    vectors, rows = store_counting(_vectorize(texts, features).distinct())
+    vectors, rows = store_counting(_vectorize(texts, features))
 
     def fit_bag(bag: pa.Table) -> pa.Table:
         weights = _fit(_Matrix(toxic.value), _Matrix(_in_order(bag)), prior, len(features))
@@ -250,13 +257,13 @@ def train_toxicity(
     ``max_features`` entries are broadcast. All unlabelled documents are used: they are dealt into bags
     of about ``bag_size``, a task fits one classifier per bag, and the weights are averaged.
 
-    Only ``doc_id`` and ``text`` are read. Null texts are empty, and repeated rows are fitted once.
+    Only ``doc_id`` and ``text`` are read. Null texts are empty, and copies of a text count once.
     Without examples or without unlabelled rows, the model gives every text the prior.
     """
     if not 0 < prior < 1 or max_features > _MAX_FEATURES:
         raise ValueError(f"prior must lie between 0 and 1, and max_features be at most {_MAX_FEATURES}")
     with scratch_scope():
-        examples, texts = _draw_examples(confirmed, max_examples), keyed_texts(unlabelled)
+        examples, texts = _draw_examples(confirmed, max_examples), _distinct_texts(unlabelled)
         if examples.isEmpty():
             return ToxicityModel(np.zeros(0, np.uint64), _intercept_only(0, prior))
         features = _select_features(examples.select("text"), texts, max_features)

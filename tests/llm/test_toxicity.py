@@ -9,7 +9,7 @@ import pytest
 
 from strandloom.llm import queries
 from strandloom.llm.toxicity import train_toxicity
-from tests.llm.support import corpus, odd_rows, prose
+from tests.llm.support import corpus, odd_rows, prose, table
 
 
 def insult(rng):
@@ -49,6 +49,23 @@ def test_examples_without_words_teach_nothing(spark, rows):
     assert not any(row.toxic for row in model.score(corpus(spark, rows[:50])).collect())
 
 
+def test_copies_of_one_toxic_text_change_no_score(spark, rows, tmp_path):
+    rng = random.Random(3)
+    copied = f"{prose(rng, 2_500)} {insult(rng)}"
+
+    def scored(copies):
+        docs, folder = rows + [(10_000 + 10 * n, copied) for n in range(copies)], tmp_path / str(copies)
+        labels = table(spark, [(n, int(n % 10 == 0)) for n, _ in docs], "doc_id bigint, toxic bigint")
+        labels.write.parquet(f"{folder}/labels.parquet")
+        corpus(spark, docs).write.parquet(f"{folder}/documents.parquet")
+        return sorted(queries.toxicity_scores(spark, str(folder)).where("doc_id < 10000").collect())
+
+    flooded = scored(len(rows) // 2)
+    assert mean(row.predicted for row in flooded if row.held_out and row.doc_id % 10 == 0) >= 0.9
+    assert mean(row.predicted for row in flooded if row.held_out and row.doc_id % 10) <= 0.02
+    assert flooded == scored(3)
+
+
 def test_query_is_accurate_on_held_out_documents(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
