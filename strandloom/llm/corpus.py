@@ -13,6 +13,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strandloom.runtime.limits import lookup_side
 from strandloom.runtime.scratch import materialize, materialize_counting
 
 DOC = "named_struct('id', CAST(doc_id AS bigint), 'digest', xxhash64(CAST(text AS string))) AS doc"
@@ -82,3 +83,15 @@ def store_counting(rows: DataFrame, measure: str = "count(*)") -> tuple[DataFram
     """Like :func:`store`, and also return a total that is taken during the write."""
     with _releasing_shuffles(rows.sparkSession):
         return materialize_counting(rows, measure)
+
+
+def each_once(rows: DataFrame, key: list[str]) -> DataFrame:
+    """One of the equal rows that share a ``key``. Rows without a copy need no shuffle.
+
+    ``rows`` is scanned several times.
+    """
+    copied, count = store_counting(rows.groupBy(key).count().where("count > 1").select(key))
+    if not count:
+        return rows
+    single, several = (rows.join(lookup_side(copied, count), key, how) for how in ("left_anti", "left_semi"))
+    return single.unionByName(several.dropDuplicates(key))

@@ -1,4 +1,4 @@
-"""What three of the queries return, in DuckDB SQL and without regard to cost. Tests hold them to it."""
+"""What some of the queries return, in DuckDB SQL and without regard to cost. Tests hold them to it."""
 
 NEAREST_EMBEDDINGS = """
 WITH vectors AS (
@@ -65,3 +65,65 @@ SELECT doc_id, min(len(shingles)) AS n_shingles, min(other) AS component_id, min
 FROM sets JOIN reached USING (doc_id)
 GROUP BY doc_id
 """
+
+HARD_NEGATIVES = """
+WITH vectors AS (
+    SELECT vec_id, label, [floor(256 * x::DOUBLE)::BIGINT FOR x IN embedding] AS v
+    FROM embeddings
+    WHERE label IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scored AS (
+    SELECT a.vec_id AS anchor_id, c.vec_id, a.label = c.label AS alike,
+        coalesce(list_sum([p[1] * p[2] FOR p IN list_zip(a.v, c.v)]), 0)::BIGINT AS score
+    FROM vectors a JOIN vectors c ON a.vec_id != c.vec_id
+    WHERE a.vec_id % 50 = 0
+), positives AS (
+    SELECT * FROM scored WHERE alike
+    QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
+)
+SELECT anchor_id, p.vec_id AS positive_id,
+    (row_number() OVER (PARTITION BY anchor_id, p.vec_id ORDER BY n.score DESC, n.vec_id))::INT AS rank,
+    n.vec_id AS negative_id, p.score AS positive_score, n.score AS negative_score
+FROM positives p JOIN scored n USING (anchor_id)
+WHERE NOT n.alike AND 100 * n.score BETWEEN 50 * p.score AND 95 * p.score
+QUALIFY rank <= 3
+"""
+
+RESAMPLED_DOCUMENTS = f"""
+WITH used AS (
+    SELECT doc_id, false AS in_target, unnest({_ALPHANUMERIC_WORDS}) AS word FROM documents
+    UNION ALL
+    SELECT NULL, true, unnest({_ALPHANUMERIC_WORDS}) FROM benchmark
+), spelled AS (
+    SELECT word, [get_bit(encode(word)::BIT, xor(i, 7)::INT)::BIGINT FOR i IN range(8 * strlen(word))] AS bits
+    FROM (SELECT DISTINCT word FROM used)
+), hashed AS (
+    SELECT word, xor(4294967295, list_reduce(
+        list_prepend(4294967295, bits), lambda crc, b: xor(crc >> 1, (xor(crc, b) & 1) * 3988292384)
+    )) % 10000 AS bucket
+    FROM spelled
+), counts AS (
+    SELECT bucket, count_if(NOT in_target)::DOUBLE AS s, count_if(in_target)::DOUBLE AS t
+    FROM used JOIN hashed USING (word)
+    GROUP BY bucket
+), gains AS (
+    SELECT bucket,
+        floor(1000 * ln((t + 1) * (sum(s) OVER () + 10000) / ((s + 1) * (sum(t) OVER () + 10000)))) AS gain
+    FROM counts
+), means AS (
+    SELECT doc_id, count(*) AS words, floor(sum(gain) / count(*))::BIGINT AS mean
+    FROM used JOIN hashed USING (word) JOIN gains USING (bucket)
+    WHERE NOT in_target
+    GROUP BY doc_id
+), scored AS (
+    SELECT doc_id, coalesce(words, 0) AS n_features, coalesce(mean, 0) AS weight,
+        ('0x' || sha256('2024:' || doc_id)[:8])::BIGINT AS h,
+        weight + floor(-1000 * ln(-ln((h::DOUBLE + 0.5) / 4294967296)))::BIGINT AS score
+    FROM documents LEFT JOIN means USING (doc_id)
+), ordered AS (
+    SELECT *, row_number() OVER (PARTITION BY n_features >= 20 ORDER BY score DESC, doc_id) AS place,
+        count(*) OVER (PARTITION BY n_features >= 20) AS rivals
+    FROM scored
+)
+SELECT doc_id, n_features, weight, score, if(n_features >= 20 AND place <= rivals // 10, place, NULL) AS rank
+FROM ordered
+"""

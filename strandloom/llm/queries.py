@@ -9,16 +9,20 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strandloom.functions.sql import exprs
 from strandloom.llm import chat_template, sharding
+from strandloom.llm.best_fit import pack_best_fit
 from strandloom.llm.corpus import read_table, store_counting
 from strandloom.llm.decontamination import find_contamination
+from strandloom.llm.hard_negatives import mine_hard_negatives
 from strandloom.llm.line_dedup import remove_repeated_lines
 from strandloom.llm.near_dedup import near_duplicate_groups
 from strandloom.llm.packing import pack_by_retrieval
 from strandloom.llm.quality import classify_quality
 from strandloom.llm.reply_trees import format_reply_trees, thread_turns
+from strandloom.llm.resampling import HashedNgrams, resample_towards
 from strandloom.llm.toxicity import train_toxicity
 from strandloom.llm.url_filter import Rule, judge_urls
 from strandloom.llm.vector_search import top_k_search, usable
@@ -111,10 +115,13 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
     )
 
 
+def _tokenizer_path(folder: str | None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pieces of 2,048-token sequences, each with a checksum. The folder defaults to ``TOKENIZER_DIR``."""
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return pack_by_retrieval(docs, path, END_OF_DOCUMENT, window=2048).selectExpr(
+    return pack_by_retrieval(docs, _tokenizer_path(tokenizer_dir), END_OF_DOCUMENT, window=2048).selectExpr(
         "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "* EXCEPT (doc_id, start, length)"
     )
 
@@ -160,3 +167,32 @@ def shard_assignments(spark: SparkSession, data_dir: str, map_dir: str | None =
         "virtual_slot",
         f"{slot_map.version} AS map_version",
     )
+
+
+def training_triples(embeddings: DataFrame) -> DataFrame:
+    """Three hard negatives for each of the five best positives of every fiftieth vector, in fixed point."""
+    vectors = embeddings.where(usable("embedding")).selectExpr(
+        "vec_id", "label", "transform(embedding, x -> floor(256 * double(x))) AS embedding"
+    )
+    return mine_hard_negatives(vectors, F.col("vec_id") % 50 == 0, 5, 3, band_pct=(50, 95))
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The :func:`training_triples` of all embeddings."""
+    return training_triples(read_table(spark, data_dir, "embeddings"))
+
+
+def best_fit_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where every document lies in sequences of 2,048 tokens, when only longer ones may be cut."""
+    docs = read_table(spark, data_dir, "documents")
+    return pack_best_fit(docs, _tokenizer_path(tokenizer_dir), end_id=0, capacity=2048).selectExpr(
+        "doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32", "sequence_id", "offset"
+    )
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark's words, and its rank if it is in the drawn tenth."""
+    docs, target = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    words = HashedNgrams(longest=1, buckets=10_000)
+    drawn = resample_towards(docs, target, percent=10, features=words, min_words=20, seed=2024)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")

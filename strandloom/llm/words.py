@@ -22,12 +22,14 @@ _LOW_BYTES = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
 _LONG_WORD = 32
 
 
-def chunks(batches: Iterable[pa.RecordBatch], size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
-    """Runs of whole rows with about ``size`` bytes of ``text``, which bounds the working arrays."""
+def chunks(
+    batches: Iterable[pa.RecordBatch], size: int = 1 << 20, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """Runs of whole rows with about ``size`` bytes in ``column``, which bounds the working arrays."""
     # Once the C allocator has freed a block this large, it keeps smaller ones for reuse.
     np.empty(30 * 2**20, np.uint8)
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy().astype(np.int64) + ROW_BYTES
+        sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy().astype(np.int64) + ROW_BYTES
         opens = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // size, prepend=-1))
         for first, end in pairwise([*opens.tolist(), len(sizes)]):
             yield batch.slice(first, end - first)
