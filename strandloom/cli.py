@@ -18,10 +18,12 @@ from strandloom.runtime.session import cluster_session, local_session
 from strandloom.settings import DEFAULTS, Settings
 from strandloom.sinks.tables import write_parquet
 from strandloom.sources import catalogs
+from strandloom.sources.stored_index import StoredIndex
 from strandloom.sources.study import Study
 from strandloom.workflows import file_jobs
 from strandloom.workflows.from_fastq import FastqStudy
 from strandloom.workflows.from_result_files import import_study_files
+from strandloom.workflows.indexing import extend_index
 from strandloom.workflows.project import Project
 
 _Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
@@ -39,6 +41,12 @@ def _build_references(spark: SparkSession, args: argparse.Namespace) -> DataFram
     return Study(spark, args.out).ref_seqs.groupBy("db_name").count()
 
 
+def _extend_index(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Index the reference sequences that the index in OUT does not hold yet, or start that index."""
+    index = extend_index(StoredIndex.at(spark, args.out), Study(spark, args.references).ref_seqs)
+    return index.table("references").groupBy("db_name").count()
+
+
 def _analyze(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Analyze the FASTQ files of a sample sheet. Run it again to resume, or to add or repair samples."""
     references = Study(spark, args.references, args.index).references
@@ -98,6 +106,7 @@ def _parser() -> argparse.ArgumentParser:
     command(
         "build-references", _build_references, "--annotations", "--nodes", "--names", "--ontology"
     ).add_argument("--fasta", nargs=2, action="append", required=True, metavar=("DATABASE", "PATH"))
+    command("extend-index", _extend_index, "--references")
     analyzing = command("analyze", _analyze, "--sheet", "--references", settings=True)
     command("import-results", _import_results, "--results", settings=True)
     command("ingest-fastq", _ingest_fastq, "--sheet")

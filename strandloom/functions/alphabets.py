@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from string import ascii_uppercase
 
 import numpy as np
 
 BASES = "ACGT"
 AMINO_ACIDS = "ARNDCQEGHILKMFPSTWYV"
+RESIDUE_LETTERS = ascii_uppercase.replace("X", "")
 # The standard genetic code for the codons AAA, AAC, AAG, AAT, ACA ... TTT, with * for a stop.
 GENETIC_CODE = "KNKNTTTTRSRSIIMIQHQHPPPPRRRRLLLLEDEDAAAAGGGGVVVV*Y*YSSSS*CWCLFLF"
 # The number that a codon gets when it holds a letter other than A, C, G and T.

@@ -17,6 +17,11 @@ def reverse_complement(seq: str) -> str:
     return f"reverse(translate({seq}, 'ACGT', 'TGCA'))"
 
 
+def spelled(kmer: str, k: int) -> str:
+    """A packed k-mer as its bases."""
+    return f"translate(lpad(conv({kmer}, 10, 4), {k}, '0'), '0123', 'ACGT')"
+
+
 def count_letters(seq: str, letters: str) -> str:
     """How many characters of ``seq`` are among the given ASCII letters."""
     rest = seq

@@ -179,30 +179,15 @@ def explode_kmers(rows: DataFrame, finder: KeyFinder, sieve: Broadcast | None =
     return generate(rows, {"kmer": "bigint"}, lambda letters: finder(letters, sieve))
 
 
-def explode_kmer_sites(
-    rows: DataFrame, k: int, sieve: Broadcast | None = None, flanks: bool = False
-) -> DataFrame:
-    """One row per window, with ``kmer``, its 0-based ``offset``, and whether it reads ``forward``.
-
-    ``flanks`` adds a bit set with one bit for the base before the canonical k-mer and one for the
-    base after it. Two sites whose sets intersect also agree in a neighbouring window.
-    """
+def explode_kmer_sites(rows: DataFrame, k: int, sieve: Broadcast | None = None) -> DataFrame:
+    """One row per window, with ``kmer``, its 0-based ``offset``, and whether it reads ``forward``."""
 
     def find(letters: Letters):
-        bases = recode(letters.text, BASE_CODES)
-        kmers, forward, valid = canonical_kmers(bases, k)
+        kmers, forward, valid = canonical_kmers(recode(letters.text, BASE_CODES), k)
         found = _passing(kmers, valid, sieve)
-        values = [kmers[found], letters.offsets(found), forward[found]]
-        if flanks:
-            # Bits for A, C, G, T and no base, as read forward and then as read backward.
-            before = np.array([1, 2, 4, 8, 0, 128, 64, 32, 16, 0], np.int32)
-            after = np.array([16, 32, 64, 128, 0, 8, 4, 2, 1, 0], np.int32)
-            turned = 5 * ~forward[found]
-            values.append(before[bases[found - 1] + turned] | after[bases[found + k] + turned])
-        return letters.count(found), values
+        return letters.count(found), [kmers[found], letters.offsets(found), forward[found]]
 
-    fields = {"kmer": "bigint", "offset": "bigint", "forward": "boolean"}
-    return generate(rows, {**fields, "flanks": "int"} if flanks else fields, find)
+    return generate(rows, {"kmer": "bigint", "offset": "bigint", "forward": "boolean"}, find)
 
 
 def explode_spelled_kmers(rows: DataFrame, k: int) -> DataFrame:
@@ -230,6 +215,16 @@ def peptide_windows(
     return found, peptides[found].astype(np.int64), np.where(before == radix, -1, before)
 
 
+def distinct_peptides(k: int) -> KeyFinder:
+    """Finds the distinct peptides of a protein, packed like those of :func:`translated_peptides`."""
+
+    def find(letters: Letters, sieve: Broadcast | None):
+        found, peptides, _ = peptide_windows(letters, k, AMINO_ACIDS, sieve)
+        return _distinct_per_row(peptides, letters.owners(found), len(letters))
+
+    return find
+
+
 def explode_peptides(
     proteins: DataFrame,
     k: int,

@@ -40,6 +40,18 @@ class Letters:
         self.starts = np.frombuffer(offsets, np.int32, len(lines) + 1).astype(np.int64)
         self.text = np.frombuffer(data, np.uint8, self.starts[-1])
 
+    @classmethod
+    def of_text(cls, lengths: np.ndarray, text: np.ndarray) -> Letters:
+        """The sequences that had these ``lengths`` and this ``text``."""
+        letters = cls.__new__(cls)
+        letters.starts, letters.text = np.append(0, np.cumsum(lengths + 1, dtype=np.int64)), text
+        return letters
+
+    def take(self, sequences: np.ndarray) -> Letters:
+        """The sequences with these indexes."""
+        sizes = self.starts[sequences + 1] - self.starts[sequences]
+        return self.of_text(sizes - 1, self.text.take(ranges(self.starts[sequences], sizes)))
+
     def __len__(self) -> int:
         return len(self.starts) - 1
 

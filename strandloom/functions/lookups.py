@@ -1,4 +1,4 @@
-"""Two forms in which tasks can consult an index of integer keys, both of a bounded size."""
+"""The forms in which tasks can consult an index of integer keys, all of a bounded size."""
 
 from __future__ import annotations
 
@@ -34,7 +34,8 @@ class Sieve:
         self.size = max(min(keys // 4, max_bytes // 8 - 1), 0) | 1
         self.bits_per_key = 64 * self.size / max(keys, 1)
         bits = np.clip(round(0.6 * self.bits_per_key), 1, 5)
-        choices = np.random.default_rng(0).integers(64, size=(_PATTERNS, bits))
+        # Filters are stored, and this generator gives the same numbers in every release of NumPy.
+        choices = np.random.RandomState(0).randint(64, size=(_PATTERNS, bits), dtype=np.int64)
         self._patterns = np.bitwise_or.reduce(1 << choices, axis=1)
         self.words = np.zeros(0, np.int64)
 
@@ -72,6 +73,18 @@ class KeyTable:
         np.cumsum(self._firsts, dtype=np.int32, out=self._firsts)
         self._keys, self._entries = keys.take(order), entries.take(order)
 
+    def arrays(self) -> list[np.ndarray]:
+        """The size of each slot, and the keys and entries slot by slot."""
+        return [np.diff(self._firsts), self._keys, self._entries]
+
+    @classmethod
+    def restored(cls, sizes: np.ndarray, keys: np.ndarray, entries: np.ndarray) -> KeyTable:
+        """The table that had these :meth:`arrays`."""
+        table = cls.__new__(cls)
+        table._slots, table._keys, table._entries = len(sizes), keys, entries
+        table._firsts = np.append(np.int32(0), np.cumsum(sizes, dtype=np.int32))
+        return table
+
     def find(self, keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Every match as the key's index and the entry, in the order of ``keys``.
 
@@ -88,6 +101,32 @@ class KeyTable:
             yield asking.take(equal), self._entries.take(places.take(equal))
 
 
+class FilteredTable:
+    """A :class:`KeyTable` behind its :class:`Sieve`, ready for use from the arrays in which it is stored.
+
+    ``context`` is any further arrays that its entries refer to.
+    """
+
+    def __init__(
+        self, words: np.ndarray, sizes: np.ndarray, keys: np.ndarray, entries: np.ndarray, *context: np.ndarray
+    ):
+        self._sieve, self._table = Sieve(len(keys)), KeyTable.restored(sizes, keys, entries)
+        self._sieve.words, self._size, self.context = words, len(keys), context
+
+    @staticmethod
+    def arrays_of(keys: np.ndarray, entries: np.ndarray, *context: np.ndarray) -> list[np.ndarray]:
+        return [Sieve(len(keys)).fill(keys).words, *KeyTable(keys, entries).arrays(), *context]
+
+    def __len__(self) -> int:
+        return self._size
+
+    def find(self, keys: np.ndarray, valid: np.ndarray | bool = True) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Like :meth:`KeyTable.find`, for the ``valid`` keys."""
+        passing = np.flatnonzero(valid & self._sieve.passes(keys))
+        for asking, entries in self._table.find(keys[passing]):
+            yield passing[asking], entries
+
+
 def tally(portions: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct values of one or more arrays and their counts, holding one array at a time."""
     counted = [np.unique(portion, return_counts=True) for portion in portions]

@@ -67,9 +67,9 @@ class ScoreStatistics:
         shift, unit = double(math.log(self.scale)), double(math.log(2))
         return f"(({double(self.decay)} * {score} - ({shift})) / {unit})"
 
-    def score_needed(self, search_space: int, max_evalue: float) -> int:
-        """A raw score below which the e-value is too high in this or any larger search space."""
-        return math.floor(math.log(self.scale * max(search_space, 1) / max_evalue) / self.decay)
+    def score_needed(self, search_space: np.ndarray, max_evalue: float) -> np.ndarray:
+        """For each search space, a raw score below which the e-value is too high."""
+        return np.floor(np.log(self.scale * np.maximum(search_space, 1) / max_evalue) / self.decay)
 
 
 UNGAPPED = ScoreStatistics(decay=0.3176, scale=0.134)

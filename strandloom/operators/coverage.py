@@ -43,6 +43,12 @@ def pile_up(blocks: DataFrame, by: Sequence[str], weights: Mapping[str, str]) ->
     )
 
 
+def covered_bases(blocks: DataFrame, by: Sequence[str], along: Sequence[str] = ()) -> DataFrame:
+    """Per group, the ``covered_bases`` in at least one block. ``along`` tells its sequences apart."""
+    runs = pile_up(blocks, [*by, *along], {"depth": "1"})
+    return runs.groupBy(*by).agg(*exprs("sum(run_end - run_start) AS covered_bases"))
+
+
 def _covering(alignments: DataFrame) -> DataFrame:
     counted = alignments.where(sam.lacks_flags(sam.UNMAPPED | sam.SECONDARY))
     return counted.withColumnRenamed("rname", "contig_id")

@@ -4,97 +4,165 @@ A mate matches a database if two of its k-base windows agree with one reference
 offset and on the same strand. Joining every window to every place where it occurs would multiply
 the reads from a repeat by the repeat's copies, so the test runs in two exact steps:
 
-1. Two *neighbouring* windows agree wherever a k-mer and one base next to it agree. An index with
-   one row per distinct k-mer, and a bit set of the bases seen around it, settles that without
-   positions. Nearly every host read is found here.
-2. Only mates with several matching windows, none of them neighbours, are checked against positions.
+1. Two *neighbouring* windows agree wherever a k-mer and one base next to it agree. An index of the
+   distinct k-mers, each with a bit set of the bases seen around it, settles that without positions.
+   Nearly every host read is found here. Each shard of the index has its own Bloom filter, so the filter
+   is as sharp for a whole mammal as for a plasmid.
+2. Only mates with several matching windows, none of them known neighbours, are checked against positions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 
-from strandloom.functions.kmers import explode_kmer_sites, tile_sequences
+from strandloom.functions.blobs import Arrays, aggregated
+from strandloom.functions.lookups import FilteredTable
 from strandloom.functions.sql import exprs, quoted_list, string_array
+from strandloom.functions.windows import Windows
 from strandloom.operators.joins import join_in_blocks
-from strandloom.operators.kmer_lookup import KmerIndex
+from strandloom.operators.ordering import first_row
 from strandloom.operators.reads import split_mates
-from strandloom.operators.reference_index import DNA_DATABASES, DNA_K, stored_sites
-from strandloom.runtime.limits import lookup_side
+from strandloom.operators.reference_index import DNA_K, HOST_DATABASES, dna_sites, stored_sites
+from strandloom.operators.shards import ShardedIndex, Tables, shard_count
+from strandloom.operators.site_index import WindowLookup, window_shards
+from strandloom.runtime.limits import TASK_BASES, lookup_side
 from strandloom.runtime.parallel import spread
 from strandloom.runtime.scratch import materialize, materialize_counting, materialize_weighing
-from strandloom.schemas import PAIR, READ
+from strandloom.schemas import CONTIG, PAIR
 from strandloom.settings import DEFAULTS
+from strandloom.sources.stored_index import StoredIndex, stored_part
 from strandloom.sources.study import References, Study, of_database
 
 KEPT = "kept"
+# In place of a k-mer: the sequence is known to match.
+_SETTLED = -1
 
 
-class HostIndex(KmerIndex):
-    """The distinct k-mers of the reference databases named in ``hosts``, and their flanks.
+def _flank_table(windows: Windows) -> Arrays:
+    order = np.argsort(windows.kmers)
+    kmers, flanks = windows.kmers[order], windows.flanks(np.arange(len(order)))[order]
+    firsts = np.flatnonzero(np.diff(kmers, prepend=-1))
+    return FilteredTable.arrays_of(kmers[firsts], np.bitwise_or.reduceat(flanks, firsts))
 
-    ``sites`` are those databases' stored k-mers, which spare cutting up the sequences again.
-    """
+
+def host_shards(references: DataFrame, shards: int, k: int = DNA_K) -> DataFrame:
+    """The distinct k-mers of each host database, with their flanks."""
+    return window_shards(references.selectExpr("db_name", "0L AS target", "seq"), k, shards, 1, _flank_table)
+
+
+@dataclass(frozen=True)
+class _Evidence(WindowLookup):
+    """One row for a sequence and host that are settled, or else one for each of its matching windows."""
+
+    hosts: Sequence[str]
+    fields = ("host_no", "kmer", "offset", "forward", "windows")
+
+    def find(self, tables: Tables, windows: Windows) -> Iterator[Arrays]:
+        for db_name, table in tables:
+            for found, seen in table.find(windows.kmers, windows.valid):
+                (owners, offsets), each = windows.places(found), np.ones_like(found)
+                kmers = np.where(windows.flanks(found) & seen, _SETTLED, windows.kmers[found])
+                yield owners, each * self.hosts.index(db_name), kmers, offsets, windows.forward[found], each
+
+    def _totals(self, owners: np.ndarray, hosts: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """For each row, the sum of the values of its sequence and host."""
+        cases = owners * len(self.hosts) + hosts
+        return np.bincount(cases, values)[cases]
+
+    def merge(self, *findings: np.ndarray) -> Arrays:
+        owners, hosts, kmers, offsets, forward, windows = findings
+        settled = self._totals(owners, hosts, kmers == _SETTLED) > 0
+        seeds = (np.where(settled, _SETTLED, column) for column in (kmers, offsets, forward))
+        return aggregated([owners, hosts, *seeds], sum=windows)
+
+    def wanted(self, *findings: np.ndarray) -> np.ndarray:
+        owners, hosts, *_, windows = findings
+        return self._totals(owners, hosts, windows) >= 2
+
+
+class HostIndex:
+    """The reference databases named in ``hosts``. A ``stored`` index spares cutting them up again."""
 
     def __init__(
         self,
         ref_seqs: DataFrame,
         hosts: Sequence[str] = DEFAULTS.hosts,
         k: int = DNA_K,
-        sites: DataFrame | None = None,
+        stored: StoredIndex | None = None,
     ):
-        stored = sites is not None and k == DNA_K and set(hosts) <= set(DNA_DATABASES)
-        if not stored:
-            # Tiles overlap by a whole k-mer, so that each site shows both its flanks in some tile.
-            tiles = tile_sequences(of_database(ref_seqs, *hosts).select("db_name", "ref_id", "seq"), k + 1)
-            sites = explode_kmer_sites(spread(tiles), k, flanks=True).selectExpr(
-                "* EXCEPT (offset)", "tile_start + offset AS offset"
-            )
-        self.k, self.hosts = k, hosts
-        self.sites = sites.selectExpr("*", f"int(array_position({string_array(hosts)}, db_name)) AS host_no")
-        seen = self.sites.groupBy("kmer", "host_no").agg(*exprs("bit_or(flanks) AS seen_flanks"))
-        super().__init__(seen, bucketed=stored)
+        self.k, self.hosts, self._references = k, hosts, of_database(ref_seqs, *hosts)
+        self._stored = stored_part(stored, *hosts) if k == DNA_K and set(hosts) <= set(HOST_DATABASES) else None
+        if self._stored:
+            self._shards = ShardedIndex(self._stored.table("shards"))
+        else:
+            letters = self._references.selectExpr("sum(octet_length(seq))").first()[0] or 0
+            shards = shard_count(letters, TASK_BASES.of(ref_seqs))
+            self._shards = ShardedIndex(host_shards(self._references, shards, k), letters)
 
     @classmethod
     def of(cls, references: References | Study, hosts: Sequence[str]) -> HostIndex:
-        return cls(references.ref_seqs, hosts, sites=stored_sites(references.kmer_index, *hosts))
-
-
-def _on_one_diagonal(doubtful: DataFrame, seeds: int, sites: DataFrame) -> DataFrame:
-    """The mates among ``doubtful`` with two lone windows that agree at one offset."""
-    windows, key = doubtful.selectExpr(*READ, "host_no", "inline(lone)"), ["host_no", "kmer"]
-    places = sites.selectExpr(*key, "ref_id", "offset AS pos", "forward AS ref_forward")
-    wanted = materialize(places.join(lookup_side(windows.select(key), seeds), key, "left_semi"))
-    diagonal = "if(forward = ref_forward, pos - offset, pos + offset)"
-    return (
-        join_in_blocks(windows, wanted, key)
-        .groupBy(*exprs(*READ, "host_no", "ref_id", "forward = ref_forward", diagonal))
-        .agg(*exprs("min(offset) < max(offset) AS matched"))
-        .where("matched")
-    )
+        return cls(references.ref_seqs, hosts, stored=references.kmer_index)
+
+    def _on_one_diagonal(self, windows: DataFrame, count: int, by: Sequence[str]) -> DataFrame:
+        """The sequences with two of these lone windows that agree at one offset."""
+        sites = stored_sites(self._stored) if self._stored else dna_sites(self._references, self.k)
+        wanted = sites.join(lookup_side(windows.select("kmer"), count), "kmer", "left_semi").selectExpr(
+            f"array_position({string_array(self.hosts)}, db_name) - 1 AS host_no",
+            "kmer",
+            "ref_id",
+            "offset AS pos",
+            "bigint(forward) AS ref_forward",
+        )
+        diagonal = "if(forward = ref_forward, pos - offset, pos + offset)"
+        return (
+            join_in_blocks(windows, materialize(wanted), ["host_no", "kmer"])
+            .groupBy(*exprs(*by, "ref_id", "forward = ref_forward", diagonal))
+            .agg(*exprs("min(offset) < max(offset) AS matched"))
+            .where("matched")
+        )
+
+    def matches(self, sequences: DataFrame) -> DataFrame:
+        """Replace ``seq`` by each host that it matches, as ``host_no`` from 0.
+
+        ``windows`` counts those of the sequence that occur in the host. The other columns must tell the
+        sequences apart.
+        """
+        by = [*sequences.drop("seq").columns, "host_no"]
+        found = self._shards.look_up(sequences, _Evidence(self.k, tuple(self.hosts)))
+        evidence, count = materialize_counting(found, f"count_if(kmer != {_SETTLED})")
+        settled = evidence.where(f"kmer = {_SETTLED}").select(*by, "windows")
+        if not count:
+            return settled
+        lone = evidence.where(f"kmer != {_SETTLED}")
+        confirmed = self._on_one_diagonal(lone, count, by)
+        return settled.union(lone.groupBy(by).count().join(confirmed, by, "left_semi"))
 
 
 def host_pairs(pairs: DataFrame, index: HostIndex) -> DataFrame:
     """The pairs with a mate that matches a host. ``fate`` is the first of the hosts to match."""
     mates = split_mates(spread(pairs.select(*PAIR, "seq1", "seq2")), ["seq"])
-    lone = "if((flanks & seen_flanks) = 0, struct(kmer, offset, forward), NULL)"
-    evidence, lone_seeds = materialize_counting(
-        index.join(explode_kmer_sites(mates, index.k, index.sieve, flanks=True), repeats=False)
-        .selectExpr(*READ, "host_no", f"{lone} AS seed")
-        .distinct()
-        .groupBy(*READ, "host_no")
-        .agg(*exprs("bool_or(seed IS NULL) AS matched", "collect_list(seed) AS lone"))
-        .where("matched OR size(lone) >= 2"),
-        "sum(if(matched, 0, size(lone)))",
+    first_host = f"{string_array(index.hosts)}[int(min(host_no))] AS fate"
+    return index.matches(mates).groupBy(*PAIR).agg(*exprs(first_host))
+
+
+def host_contigs(contigs: DataFrame, index: HostIndex) -> DataFrame:
+    """The contigs that match a host by the rule for reads, and so must not be published with an assembly.
+
+    ``host`` is the one in which most of the contig's windows occur, or the first of these. ``host_windows``
+    counts them, and ``pct_host`` is their share of all its windows.
+    """
+    measured = contigs.selectExpr(*CONTIG, "bigint(length(seq)) AS contig_len", "seq")
+    return first_row(index.matches(spread(measured)), CONTIG, "windows DESC, host_no").selectExpr(
+        *CONTIG,
+        "contig_len",
+        f"{string_array(index.hosts)}[int(host_no)] AS host",
+        "windows AS host_windows",
+        f"100 * windows / (contig_len - {index.k - 1}) AS pct_host",
     )
-    matches = evidence.where("matched").select(*PAIR, "host_no")
-    if lone_seeds:
-        confirmed = _on_one_diagonal(evidence.where("NOT matched"), lone_seeds, index.sites)
-        matches = matches.union(confirmed.select(*PAIR, "host_no"))
-    first_host = f"element_at({string_array(index.hosts)}, min(host_no)) AS fate"
-    return matches.groupBy(*PAIR).agg(*exprs(first_host))
 
 
 def deplete_hosts(pairs: DataFrame, index: HostIndex) -> DataFrame:

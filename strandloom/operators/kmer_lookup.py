@@ -6,7 +6,7 @@ size is capped, to drop most of the k-mers that cannot match before they become
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -19,8 +19,9 @@ from strandloom.functions.kmers import KeyFinder
 from strandloom.functions.letters import Letters, generate
 from strandloom.functions.lookups import KeyTable, Sieve, tally
 from strandloom.functions.sql import exprs
+from strandloom.operators.colours import ColourIndex
 from strandloom.operators.joins import join_in_blocks, join_in_place
-from strandloom.runtime.limits import BROADCAST_ROWS, SIEVE_BYTES, lookup_side, narrow_rows
+from strandloom.runtime.limits import BLOCK_ROWS, BROADCAST_ROWS, SIEVE_BYTES, lookup_side, narrow_rows
 from strandloom.runtime.parallel import share
 from strandloom.runtime.scratch import materialize, materialize_weighing
 
@@ -60,15 +61,11 @@ class KmerIndex:
         sieve = Sieve(self.size, SIEVE_BYTES.of(entries))
         useful = sieve.bits_per_key >= 0.5
         if self.size <= BROADCAST_ROWS.of(entries):
-            sieve.fill(self._load_small_index())
+            sieve.fill(self.entries.select("kmer").toArrow()["kmer"].to_numpy())
         elif useful:
             sieve.words = _fill_in_tasks(sieve, self.entries.select("kmer"))
         self.sieve = share(entries.sparkSession, sieve) if useful else None
 
-    def _load_small_index(self) -> np.ndarray:
-        """Fetch an index that is known to be small, and return its k-mers."""
-        return self.entries.select("kmer").toArrow()["kmer"].to_numpy()
-
     def join(self, probes: DataFrame, repeats: bool = True) -> DataFrame:
         """Each probe with every entry of its ``kmer``.
 
@@ -82,71 +79,59 @@ class KmerIndex:
         return probes.join(lookup_side(self.entries, self.size), "kmer")
 
 
-@dataclass(frozen=True)
-class _Probe:
-    """The generators of :meth:`ReferenceIndex.count_matches`. A sequence's total has the key -1."""
-
-    finder: KeyFinder
-    sieve: Broadcast | None
-    with_totals: bool
-
-    def _find(self, letters: Letters) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The owners of the keys that pass the sieve, those keys, and each sequence's count."""
-        counts, (keys,) = self.finder(letters, None if self.with_totals else self.sieve)
-        passing = self.sieve.value.passes(keys) if self.with_totals and self.sieve else slice(None)
-        return np.repeat(np.arange(len(letters)), counts)[passing], keys[passing], counts
-
-    def _items(self, owners: np.ndarray, keys: np.ndarray, values: np.ndarray, totals: np.ndarray):
-        sizes = np.bincount(owners, minlength=len(totals))
-        if not self.with_totals:
-            return sizes, [keys, values]
+def _count_matches(index: Broadcast, sieve: Broadcast, finder: KeyFinder, with_totals: bool, letters: Letters):
+    (table, ref_ids), (totals, (keys,)) = index.value, finder(letters, None if with_totals else sieve)
+    passing = sieve.value.passes(keys) if with_totals else slice(None)
+    owners, keys = np.repeat(np.arange(len(letters)), totals)[passing], keys[passing]
+    pairs, matches = tally(owners[asking] << _ENTRY_BITS | found for asking, found in table.find(keys))
+    owners, references = np.divmod(pairs, 1 << _ENTRY_BITS)
+    sizes = np.bincount(owners, minlength=len(letters))
+    if with_totals:
         firsts = np.cumsum(sizes) - sizes
-        return sizes + 1, [np.insert(keys, firsts, -1), np.insert(values, firsts, totals)]
+        references, matches = np.insert(references, firsts, -1), np.insert(matches, firsts, totals)
+    return sizes + with_totals, [ref_ids.take(pa.array(references, mask=references < 0)), matches]
+
 
-    def keys(self, letters: Letters):
-        owners, keys, totals = self._find(letters)
-        return self._items(owners, keys, np.zeros_like(keys), totals)
+class ReferenceIndex:
+    """The distinct k-mers of each ``ref_id``, few enough for tasks to count all matches themselves."""
 
-    def matches(self, index: Broadcast, letters: Letters):
-        (table, ref_ids), (owners, keys, totals) = index.value, self._find(letters)
-        pairs, matches = tally(owners[asking] << _ENTRY_BITS | found for asking, found in table.find(keys))
-        sizes, (references, matches) = self._items(*np.divmod(pairs, 1 << _ENTRY_BITS), matches, totals)
-        return sizes, [ref_ids.take(pa.array(references, mask=references < 0)), matches]
+    def __init__(self, entries: DataFrame, fetched: pa.Table):
+        kmers, ref_ids = fetched["kmer"].to_numpy(), pc.unique(fetched["ref_id"])
+        numbers = pc.index_in(fetched["ref_id"], ref_ids).to_numpy().astype(np.min_scalar_type(len(ref_ids)))
+        self._entries = entries
+        self._sieve = share(entries.sparkSession, Sieve(len(kmers)).fill(kmers))
+        self._table = share(entries.sparkSession, (KeyTable(kmers, numbers), ref_ids))
 
+    def count_matches(self, rows: DataFrame, finder: KeyFinder, with_totals: bool = False) -> DataFrame:
+        """Replace ``seq`` by each ``ref_id`` that has some of its keys, and how many: ``matches``.
 
-class ReferenceIndex(KmerIndex):
-    """An index of the distinct k-mers of each ``ref_id``."""
+        ``with_totals`` adds a row with a null ``ref_id`` that counts all of a sequence's keys.
+        """
+        count = partial(_count_matches, self._table, self._sieve, finder, with_totals)
+        return generate(rows, {"ref_id": "string", "matches": "bigint"}, count)
 
-    _table: Broadcast | None = None
+    def matching(self, rows: DataFrame, finder: KeyFinder, reference: str) -> DataFrame:
+        """The rows, without ``seq``, that share a key with the ``ref_id`` in their column ``reference``."""
+        return self.count_matches(rows, finder).where(f"ref_id = {reference}").drop("ref_id", "matches")
 
-    def _load_small_index(self) -> np.ndarray:
-        entries = self.entries.select("kmer", "ref_id").toArrow()
-        kmers, ref_ids = entries["kmer"].to_numpy(), pc.unique(entries["ref_id"])
-        numbers = pc.index_in(entries["ref_id"], ref_ids).to_numpy().astype(np.min_scalar_type(len(ref_ids)))
-        self._table = share(self.entries.sparkSession, (KeyTable(kmers, numbers), ref_ids))
-        return kmers
+    def similarities(self, counts: DataFrame, by: Sequence[str]) -> DataFrame:
+        """The Jaccard index ``j`` of each set of keys, named by ``by``, with each ``ref_id`` that it meets."""
+        total = f"max(if(ref_id IS NULL, matches, 0)) OVER (PARTITION BY {', '.join(by)}) AS total"
+        return (
+            counts.selectExpr("*", total)
+            .join(self._entries.groupBy("ref_id").agg(*exprs("count(*) AS kmers")), "ref_id")
+            .selectExpr(*by, "ref_id", "matches / (total + kmers - matches) AS j")
+        )
 
-    def covering(self, ref_ids: DataFrame) -> ReferenceIndex:
-        """An index of at least these references. A large one is cut down to them, and may then be small."""
-        if self._table is not None:
-            return self
-        wanted = lookup_side(*materialize_weighing(ref_ids.toDF("ref_id").distinct()))
-        return ReferenceIndex(self.entries.join(wanted, "ref_id", "left_semi"))
 
-    def count_matches(self, rows: DataFrame, finder: KeyFinder, with_totals: bool = False) -> DataFrame:
-        """Replace ``seq`` by each ``ref_id`` that has some of its keys, and how many: ``matches``.
+def index_references(entries: DataFrame, weight: int) -> ReferenceIndex | ColourIndex:
+    """Index a stored table of distinct ``kmer`` and ``ref_id`` that has this ``weight``.
 
-        The other columns must tell the rows apart. ``with_totals`` adds a row with a null ``ref_id``
-        that counts all of a sequence's keys, from the same pass.
-        """
-        probe = _Probe(finder, self.sieve, with_totals)
-        if self._table is not None:
-            return generate(
-                rows, {"ref_id": "string", "matches": "bigint"}, partial(probe.matches, self._table)
-            )
-        by = [name for name in rows.columns if name != "seq"]
-        keys = generate(rows, {"kmer": "bigint", "total": "bigint"}, probe.keys)
-        keys = materialize(keys) if with_totals else keys
-        matched = self.join(keys.where("kmer >= 0")).groupBy(*by, "ref_id").agg(*exprs("count(*) AS matches"))
-        totals = keys.where("kmer < 0").selectExpr(*by, "NULL", "total")
-        return matched.union(totals) if with_totals else matched
+    It is broadcast if it is small and no k-mer is in more than ``blockRows`` references.
+    """
+    if weight <= BROADCAST_ROWS.of(entries):
+        fetched, most = entries.select("kmer", "ref_id").toArrow(), BLOCK_ROWS.of(entries)
+        kmers = np.sort(fetched["kmer"].to_numpy())
+        if not (kmers[most:] == kmers[:-most]).any():
+            return ReferenceIndex(entries, fetched)
+    return ColourIndex.of_entries(entries, weight)

@@ -8,8 +8,8 @@ from strandloom.functions.kmers import explode_peptides
 from strandloom.functions.sql import exprs, quoted_list
 from strandloom.operators.classification import COMMON_ANCESTOR
 from strandloom.operators.genes import call_orfs
-from strandloom.operators.genomes import genome_kmers, genome_similarities, identity
-from strandloom.operators.kmer_lookup import KmerIndex, ReferenceIndex
+from strandloom.operators.genomes import genome_similarities, identity, index_genomes
+from strandloom.operators.kmer_lookup import KmerIndex
 from strandloom.operators.ordering import first_row
 from strandloom.runtime.parallel import concurrently
 from strandloom.runtime.scratch import materialize
@@ -63,7 +63,7 @@ def place_bins(
     genomes = genomes.drop("seq_records")
 
     def find_closest() -> DataFrame:
-        compared = genome_similarities(members, contigs, ReferenceIndex(genome_kmers(records, "ref_id")))
+        compared = genome_similarities(members, contigs, index_genomes(records))
         best = first_row(compared.join(genomes, "ref_id"), BIN, "j DESC, genome_id").selectExpr(
             *BIN, "genome_id", f"{identity('j')} AS ani", "if(ani >= ani_radius, taxid, NULL) AS own_taxid"
         )

@@ -1,50 +1,52 @@
-"""The stored k-mer index of the reference databases, which lookups take in place of the sequences."""
+"""The sites of all k-mers of the reference databases, and how often each k-mer occurs."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from string import ascii_uppercase, digits
 
 from pyspark.sql import DataFrame
 
-from strandloom.functions.alphabets import AMINO_ACIDS
+from strandloom.functions.alphabets import AMINO_ACIDS, RESIDUE_LETTERS
+from strandloom.functions.dna import spelled
 from strandloom.functions.kmers import explode_kmer_sites, tile_sequences
 from strandloom.functions.sql import exprs
-from strandloom.runtime.limits import TASK_BASES, lookup_side
+from strandloom.runtime.limits import lookup_side
 from strandloom.runtime.parallel import spread
-from strandloom.runtime.scratch import materialize, materialize_weighing
+from strandloom.runtime.scratch import materialize_counting, materialize_weighing
+from strandloom.sources.stored_index import MAX_OCCURRENCES, StoredIndex
 from strandloom.sources.study import of_database
 
-DNA_DATABASES = ("human", "host", "genome", "arg_dna")
+HOST_DATABASES = ("human", "host")
+DNA_DATABASES = (*HOST_DATABASES, "genome", "arg_dna")
+SEARCHED_DATABASES = ("arg_protein", "marker")
 DNA_K = 21
-RESIDUE_LETTERS = ascii_uppercase.replace("X", "")
-# Per protein database, the length of its peptides and the alphabet in which its lookup packs them.
-PEPTIDES = {
-    "taxon_protein": (11, AMINO_ACIDS), "arg_protein": (5, RESIDUE_LETTERS), "marker": (5, RESIDUE_LETTERS)
-}
+PEPTIDE_K = 11
+# Per protein database, the length of its peptides and the alphabet in which they are packed.
+_PEPTIDES = {"taxon_protein": (PEPTIDE_K, AMINO_ACIDS)} | dict.fromkeys(SEARCHED_DATABASES, (5, RESIDUE_LETTERS))
+DATABASES = (*DNA_DATABASES, *_PEPTIDES)
 
-_TILE = 32_000
+_KMER = ["db_name", "packed"]
 
 
-def _dna_sites(ref_seqs: DataFrame) -> DataFrame:
-    """Tiles overlap by two more bases, so that each site is taken where it shows both its flanks."""
-    dna = of_database(ref_seqs, *DNA_DATABASES).select("db_name", "ref_id", "seq")
-    return (
-        explode_kmer_sites(spread(tile_sequences(dna, DNA_K + 2, _TILE)), DNA_K, flanks=True)
-        .where(f"offset BETWEEN 1 AND {_TILE} OR tile_start + offset = 0")
-        .selectExpr(
-            "db_name",
-            f"translate(lpad(conv(kmer, 10, 4), {DNA_K}, '0'), '0123', 'ACGT') AS kmer",
-            "ref_id",
-            "tile_start + offset + 1 AS position",
-            "if(forward, '+', '-') AS strand",
-            "kmer AS packed",
-            "flanks AS context",
-        )
+def dna_sites(references: DataFrame, k: int = DNA_K) -> DataFrame:
+    """``db_name``, ``ref_id``, the packed ``kmer``, 0-based ``offset`` and ``forward`` of every window."""
+    tiles = spread(tile_sequences(references.select("db_name", "ref_id", "seq"), k))
+    return explode_kmer_sites(tiles, k).selectExpr(
+        "db_name", "ref_id", "kmer", "tile_start + offset AS offset", "forward"
+    )
+
+
+def stored_sites(index: StoredIndex) -> DataFrame:
+    """The same from an index, bucketed by ``kmer``. A k-mer is masked if any of its sites is ``masked``."""
+    return index.table("sites").selectExpr(
+        "db_name", "ref_id", "packed AS kmer", "position - 1 AS offset", "strand = '+' AS forward", "masked"
     )
 
 
 def _protein_sites(proteins: DataFrame, k: int, alphabet: str) -> DataFrame:
+    """A peptide with a letter outside the alphabet is packed as a negative hash."""
     numerals = (digits + ascii_uppercase)[: len(alphabet)]
     packed = f"bigint(conv(translate(kmer, '{alphabet}', '{numerals}'), {len(alphabet)}, 10))"
     return (
@@ -59,59 +61,50 @@ def _protein_sites(proteins: DataFrame, k: int, alphabet: str) -> DataFrame:
             "ref_id",
             "position",
             "'+'",
-            f"if(btrim(kmer, '{alphabet}') = '', {packed}, NULL)",
-            f"if(position = 1, 0, instr('{alphabet}', substr(seq, position - 1, 1))) - 1",
+            f"if(btrim(kmer, '{alphabet}') = '', {packed}, xxhash64(kmer) | shiftleft(1L, 63))",
         )
     )
 
 
-def kmer_index(ref_seqs: DataFrame, max_occurrences: int = 50) -> DataFrame:
-    """Every k-mer of every database with its ``ref_id``, 1-based ``position`` and ``strand``.
+def site_tables(added: DataFrame, index: StoredIndex, databases: Sequence[str]) -> dict[str, DataFrame]:
+    """The ``sites`` and ``deltas`` of references that are ``added`` to some ``databases`` of an index.
 
-    ``packed`` is the number that lookups join on, and ``context`` what they need to know of the
-    letters next to it. ``occurrences`` counts a k-mer in its database, and those above
-    ``max_occurrences`` are ``masked``. Most occur once, so only the other counts are joined back.
+    A site has its k-mer, ``ref_id``, 1-based ``position`` and ``strand``. ``occurrences`` counts the k-mer
+    in its database up to this segment. Most occur once, so only the other counts are joined back. A delta
+    says that a k-mer with ``earlier`` sites has got ``added`` ones, which spares rewriting the earlier.
     """
-    peptides = (_protein_sites(of_database(ref_seqs, name), *shape) for name, shape in PEPTIDES.items())
-    sites = materialize(reduce(DataFrame.union, peptides, _dna_sites(ref_seqs)))
-    repeats = materialize_weighing(sites.groupBy("db_name", "kmer").count().where("count > 1"))
-    return sites.join(lookup_side(*repeats), ["db_name", "kmer"], "left").selectExpr(
-        *sites.columns, "coalesce(count, 1) AS occurrences", f"occurrences > {max_occurrences} AS masked"
+    dna = dna_sites(of_database(added, *DNA_DATABASES)).selectExpr(
+        "db_name",
+        f"{spelled('kmer', DNA_K)} AS kmer",
+        "ref_id",
+        "offset + 1 AS position",
+        "if(forward, '+', '-') AS strand",
+        "kmer AS packed",
     )
+    peptides = (_protein_sites(of_database(added, name), *shape) for name, shape in _PEPTIDES.items())
+    sites, size = materialize_counting(reduce(DataFrame.union, peptides, dna))
+    counts = sites.groupBy(_KMER).agg(*exprs("0L AS earlier", "count(*) AS added"))
+    if index.segments:
+        held = index.table("sites")
+        again = (
+            of_database(held, name).join(lookup_side(of_database(sites, name), size), "packed", "left_semi")
+            for name in databases
+        )
+        both = counts.union(reduce(DataFrame.union, again).selectExpr(*_KMER, "occurrences", "0L"))
+        counts = both.groupBy(_KMER).agg(*exprs("max(earlier) AS earlier", "sum(added) AS added"))
+    repeats, weight = materialize_weighing(counts.where("earlier + added > 1"))
+    counted = sites.join(lookup_side(repeats, weight), _KMER, "left").selectExpr(
+        *sites.columns,
+        "coalesce(earlier + added, 1) AS occurrences",
+        f"occurrences > {MAX_OCCURRENCES} AS masked",
+    )
+    return {"sites": counted, "deltas": repeats.where("earlier > 0")}
 
 
-def index_buckets(ref_seqs: DataFrame) -> int:
-    """How many buckets keep each within ``taskBases`` sites and give every core one."""
-    (needed,) = ref_seqs.selectExpr(f"ceil(sum(octet_length(seq)) / {TASK_BASES.of(ref_seqs)})").first()
-    return max(needed or 1, ref_seqs.sparkSession.sparkContext.defaultParallelism)
-
-
-def index_profile(index: DataFrame) -> DataFrame:
+def index_profile(sites: DataFrame) -> DataFrame:
     """Per database and frequency, the number of distinct k-mers and the smallest of them."""
     return (
-        index.groupBy("db_name", "occurrences", "masked")
+        sites.groupBy("db_name", "occurrences", "masked")
         .agg(*exprs("count(*) AS sites", "min(kmer) AS first_kmer"))
         .selectExpr("db_name", "occurrences", "sites DIV occurrences AS kmers", "first_kmer", "masked")
     )
-
-
-def stored_sites(index: DataFrame | None, *databases: str) -> DataFrame | None:
-    """The sites of some databases, as the k-mer generators would give them; None without an index.
-
-    Masked k-mers stay, since whether a repeat counts is for each lookup to decide.
-    """
-    if index is None:
-        return None
-    return (
-        of_database(index, *databases)
-        .where("packed IS NOT NULL")
-        .selectExpr(
-            "db_name",
-            "ref_id",
-            "packed AS kmer",
-            "position - 1 AS offset",
-            "strand = '+' AS forward",
-            "context AS flanks",
-            "context AS before",
-        )
-    )

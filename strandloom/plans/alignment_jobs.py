@@ -10,13 +10,17 @@ from strandloom.functions.sql import exprs
 from strandloom.operators import alignments, coverage, mapping
 from strandloom.operators.contigs import contig_lengths
 from strandloom.operators.reads import pair_mates
+from strandloom.operators.resistance_reads import placed_gene_mapping
 from strandloom.plans import inputs
+from strandloom.runtime.parallel import concurrently
 from strandloom.runtime.scratch import frees_scratch, materialize
-from strandloom.schemas import READ, SAMPLE
+from strandloom.schemas import CONTIG, READ, SAMPLE
 from strandloom.settings import DEFAULTS, Settings
 from strandloom.sinks.outputs import write_outputs
+from strandloom.sinks.resistance_files import write_gene_mapping
 from strandloom.sinks.sequences import write_fastq, write_sam
 from strandloom.sinks.summary_files import depth_files, write_overview
+from strandloom.sources.stored_index import stored_part
 from strandloom.sources.study import Study, of_database
 
 
@@ -46,6 +50,45 @@ def map_reads_to_assembly(
     return mapped.selectExpr(*READ, "flag", "contig_id", "strand", "pos", "seeds", "mismatches")
 
 
+@frees_scratch
+def read_mapping_quality(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    index_dir: str | None = None,
+) -> DataFrame:
+    """How sure each host-free read's placement is, on its sample's contigs and on the resistance alleles.
+
+    Writes sorted SAM per sample and database, and a TSV per sample with each gene's completely mapped
+    reads and their mean quality.
+    """
+    study = Study(spark, data_dir, index_dir)
+    pairs, alleles = inputs.host_free_pairs(study, settings), of_database(study.ref_seqs, "arg_dna")
+    stored, is_placed = stored_part(study.kmer_index, "arg_dna"), "contig_id IS NOT NULL"
+    on_contigs, on_alleles = concurrently(
+        spark,
+        lambda: materialize(mapping.map_reads(pairs, study.contigs).where(is_placed)),
+        lambda: materialize(mapping.map_to_references(pairs, alleles, stored).where(is_placed)),
+    )
+    placed = on_alleles.selectExpr("*", "contig_id AS target_id", "length(seq) AS read_len")
+    genes = materialize(placed_gene_mapping(placed, alleles, study.ontology))
+    hit = on_alleles.select(CONTIG).distinct().join(alleles.selectExpr("ref_id AS contig_id", "*"), "contig_id")
+    targets = study.contigs.selectExpr(*CONTIG, "'assembly' AS db_name", "seq")
+    references = targets.union(hit.select(targets.columns)).selectExpr(
+        "sample_name", "db_name", "contig_id AS rname", "length(seq) AS ref_length"
+    )
+    records = mapping.as_alignments(on_contigs).union(mapping.as_alignments(on_alleles, "arg_dna"))
+    outputs = {
+        "alignments": partial(
+            write_sam, records, coordinate_order=alignments.COORDINATE_ORDER, references=references
+        ),
+        "gene_mapping": partial(write_gene_mapping, genes, samples=pairs),
+    }
+    write_outputs(spark, out_dir, outputs)
+    return mapping.mapping_quality(on_contigs, "assembly").union(mapping.mapping_quality(on_alleles, "arg_dna"))
+
+
 @frees_scratch
 def extract_unmapped_pairs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The reads that existing host and human alignments left unmapped together with their mate.

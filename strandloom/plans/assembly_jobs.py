@@ -7,6 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from strandloom.operators import assembly, bins, composition, contigs, sketches, summaries
+from strandloom.operators.assembly_checks import aligned_blocks, genome_recovery
+from strandloom.operators.hosts import HostIndex, host_contigs
 from strandloom.plans import inputs
 from strandloom.runtime.scratch import frees_scratch, materialize
 from strandloom.settings import DEFAULTS, Settings
@@ -134,3 +136,33 @@ def approx_genome_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reference genomes of which each assembly holds at least a fifth."""
     study = Study(spark, data_dir)
     return sketches.screen_genomes(study.contigs, of_database(study.ref_seqs, "genome"))
+
+
+@frees_scratch
+def evaluate_assemblies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How much of each reference genome every assembly recovers, in how long pieces and with which errors.
+
+    Writes a TSV per sample with the blocks of its misjoined contigs.
+    """
+    study = Study(spark, data_dir)
+    blocks = materialize(aligned_blocks(study.contigs, of_database(study.ref_seqs, "genome")))
+    misjoined, order = blocks.where("misjoined").drop("misjoined"), ["contig_id", "contig_start"]
+    write = partial(write_table, misjoined, sep="\t", order=order, samples=study.contigs)
+    write_outputs(spark, out_dir, {"misjoined_contigs": write})
+    return genome_recovery(blocks)
+
+
+@frees_scratch
+def find_host_contigs(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    index_dir: str | None = None,
+) -> DataFrame:
+    """The contigs that hold human or animal sequence, which a public archive refuses. Also written as TSV."""
+    study = Study(spark, data_dir, index_dir)
+    found = materialize(host_contigs(study.contigs, HostIndex.of(study, settings.hosts)))
+    write = partial(write_table, found, sep="\t", samples=study.contigs)
+    write_outputs(spark, out_dir, {"host_contigs": write})
+    return found

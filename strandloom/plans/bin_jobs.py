@@ -6,23 +6,24 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strandloom.operators import bin_scores, bins, composition, consensus, genomes, graph_binning
-from strandloom.operators.dereplication import dereplicate
+from strandloom.operators import bin_scores, bins, composition, consensus, genomes, graph_binning, tracking
 from strandloom.operators.placement import place_bins
-from strandloom.operators.reference_index import stored_sites
+from strandloom.operators.reference_index import index_profile
 from strandloom.operators.taxonomy import taxon_paths
 from strandloom.plans import inputs
 from strandloom.runtime.parallel import concurrently
-from strandloom.runtime.scratch import frees_scratch, materialize
+from strandloom.runtime.scratch import frees_scratch, materialize, output_folder
 from strandloom.schemas import CONTIG
 from strandloom.settings import DEFAULTS, Settings
 from strandloom.sinks import bin_files
 from strandloom.sinks.outputs import write_outputs
-from strandloom.sinks.summary_files import write_overview
+from strandloom.sinks.summary_files import write_genome_matrix, write_overview
 from strandloom.sinks.tables import write_table
 from strandloom.sources.reports import bin_taxonomy_reports
 from strandloom.sources.sequences import scan_bin_fasta
+from strandloom.sources.stored_index import StoredIndex, stored_part
 from strandloom.sources.study import Study, of_database
+from strandloom.workflows.indexing import extend_index
 
 
 @frees_scratch
@@ -114,9 +115,9 @@ def classify_bins(
 ) -> DataFrame:
     """Each candidate's closest reference genome and species. Also written as TSV."""
     study = Study(spark, data_dir, index_dir)
-    known, sites = of_database(study.ref_seqs, "genome"), stored_sites(study.kmer_index, "genome")
+    known, stored = of_database(study.ref_seqs, "genome"), stored_part(study.kmer_index, "genome")
     members = inputs.candidate_bins(study)
-    closest = genomes.nearest_genome(members, study.contigs, known, study.taxonomy, sites=sites)
+    closest = genomes.nearest_genome(members, study.contigs, known, study.taxonomy, stored=stored)
     named = materialize(closest.drop("ani_radius"))
     write_outputs(
         spark, out_dir, {"bin_classification": partial(write_table, named, sep="\t", one_file=True)}
@@ -150,8 +151,7 @@ def dereplicate_genomes(
     """
     study = Study(spark, data_dir)
     members = inputs.candidate_bins(study)
-    mags = bins.select_mags(bins.reported_bins(study.tool_reports, settings.mags))
-    grouped = materialize(dereplicate(mags, members, study.contigs))
+    grouped = inputs.genome_groups(study, members, settings)
     leaders = grouped.selectExpr("rep_sample_name AS sample_name", "rep_bin_id AS bin_id", "true AS is_mag")
     outputs = {
         "genome_groups": partial(write_overview, grouped),
@@ -163,6 +163,66 @@ def dereplicate_genomes(
     return grouped
 
 
+@frees_scratch
+def track_genomes_across_samples(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    index_dir: str | None = None,
+) -> DataFrame:
+    """How much of every sample's reads each representative genome draws, also where it was not assembled.
+
+    Writes the genome-by-sample table of these shares.
+    """
+    study = Study(spark, data_dir, index_dir)
+    pairs, pool = concurrently(
+        spark,
+        lambda: inputs.host_free_pairs(study, settings),
+        lambda: inputs.representatives(study, inputs.candidate_bins(study), settings),
+    )
+    tracked = materialize(tracking.track_genomes(pairs, pool))
+    write_outputs(spark, out_dir, {"genome_matrix": partial(write_genome_matrix, tracked, pool, study.raw_reads)})
+    return tracked
+
+
+@frees_scratch
+def match_bins_to_representatives(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The study's own species that each candidate bin is closest to, also the bins too poor to be MAGs."""
+    study = Study(spark, data_dir)
+    members = inputs.candidate_bins(study)
+    pool = inputs.representatives(study, members, settings)
+    return tracking.closest_representatives(members, study.contigs, pool)
+
+
+@frees_scratch
+def index_representative_genomes(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    index_dir: str | None = None,
+) -> DataFrame:
+    """Add the study's representatives to the genome index, and return how repetitive that now is.
+
+    Only they are indexed. Without an ``index_dir`` to add them to, a new ``kmer_index`` is started with the
+    reference genomes.
+    """
+    study = Study(spark, data_dir, index_dir)
+
+    def known_genomes() -> StoredIndex:
+        empty = StoredIndex.at(spark, f"{output_folder(spark, out_dir)}/kmer_index")
+        return study.kmer_index or extend_index(empty, of_database(study.ref_seqs, "genome"))
+
+    index, pool = concurrently(
+        spark, known_genomes, lambda: inputs.representatives(study, inputs.candidate_bins(study), settings)
+    )
+    extended = extend_index(index, tracking.as_references(pool))
+    return index_profile(stored_part(extended, "genome").current_sites())
+
+
 @frees_scratch
 def bin_abundance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of its sample's community each candidate bin stands for."""

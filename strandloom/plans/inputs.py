@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from strandloom.operators import bins, coverage, genes, hosts, reads, taxonomy
 from strandloom.operators.bin_scores import SetSizes, marker_set_sizes
 from strandloom.operators.contigs import contig_lengths
+from strandloom.operators.dereplication import dereplicate
 from strandloom.operators.resistance_calls import annotate_args
+from strandloom.operators.tracking import representative_contigs
 from strandloom.runtime.parallel import concurrently
 from strandloom.runtime.scratch import frees_scratch, materialize
 from strandloom.settings import DEFAULTS, Settings
@@ -58,6 +60,17 @@ def bins_with_markers(study: Study) -> tuple[DataFrame, DataFrame, SetSizes]:
     return members, found, set_sizes
 
 
+def genome_groups(study: Study, members: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """A stored table of the reported MAGs among the candidate bins, each with its representative."""
+    mags = bins.select_mags(bins.reported_bins(study.tool_reports, settings.mags))
+    return materialize(dereplicate(mags, members, study.contigs))
+
+
+def representatives(study: Study, members: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """A stored table of the contigs of one genome for each species of the study."""
+    return materialize(representative_contigs(genome_groups(study, members, settings), members, study.contigs))
+
+
 def resistance_hits(study: Study) -> DataFrame:
     return of_database(study.protein_hits, "arg_protein").drop("db_name")
 

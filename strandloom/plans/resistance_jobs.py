@@ -8,15 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strandloom.operators import bins, genes, resistance_calls, resistance_reads, resistome, taxonomy
 from strandloom.operators import resistance_counts as counts
+from strandloom.operators.alleles import allele_ties, gene_abundance, share_out_pairs
 from strandloom.operators.bin_scores import marker_set_sizes
+from strandloom.operators.mapping import place_on_references
+from strandloom.operators.mutations import base_counts, call_mutations
 from strandloom.plans import inputs
 from strandloom.runtime.scratch import frees_scratch, materialize
 from strandloom.schemas import BIN, CONTIG
 from strandloom.settings import DEFAULTS, Settings
 from strandloom.sinks import resistance_files
 from strandloom.sinks.outputs import write_outputs
+from strandloom.sinks.tables import write_table
 from strandloom.sources import result_files
 from strandloom.sources.reports import orf_resistance_reports
+from strandloom.sources.stored_index import stored_part
 from strandloom.sources.study import Study, of_database
 
 
@@ -111,6 +116,52 @@ def map_reads_to_resistance_genes(
     return found.selectExpr("sample_name", "aro_id", "aro_name", "classes", *figures)
 
 
+@frees_scratch
+def resistance_allele_abundance(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    index_dir: str | None = None,
+) -> DataFrame:
+    """How many host-free pairs came from each resistance allele, with tied pairs shared out by likelihood.
+
+    Writes a TSV per sample of the alleles, and one of their sums by gene.
+    """
+    study = Study(spark, data_dir, index_dir)
+    pairs, alleles = inputs.host_free_pairs(study, settings), of_database(study.ref_seqs, "arg_dna")
+    abundance = materialize(share_out_pairs(allele_ties(pairs, alleles), alleles))
+    write = partial(write_table, sep="\t", one_file=True, samples=pairs)
+    outputs = {
+        "allele_abundance": partial(write, abundance, order=["ref_id"]),
+        "gene_abundance": partial(write, gene_abundance(abundance), order=["aro_id"]),
+    }
+    write_outputs(spark, out_dir, outputs)
+    return abundance
+
+
+@frees_scratch
+def resistance_gene_mutations(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    index_dir: str | None = None,
+) -> DataFrame:
+    """The changed bases that a tenth or more of a sample's reads show on a resistance allele, with effects.
+
+    Writes a TSV per sample, by allele and position.
+    """
+    study = Study(spark, data_dir, index_dir)
+    pairs, alleles = inputs.host_free_pairs(study, settings), of_database(study.ref_seqs, "arg_dna")
+    placed = place_on_references(pairs, alleles, stored_part(study.kmer_index, "arg_dna"))
+    found = materialize(call_mutations(base_counts(placed, pairs), alleles, study.ontology))
+    order = ["ref_id", "pos", "alt_base"]
+    write = partial(write_table, found, sep="\t", order=order, one_file=True, samples=pairs)
+    write_outputs(spark, out_dir, {"resistance_mutations": write})
+    return found
+
+
 @frees_scratch
 def rank_read_resistance_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The genes that an outside tool's read-level reports show as over 15% covered, with their pathogens.

@@ -7,13 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from strandloom.operators import classification, community, taxonomy
-from strandloom.operators.reference_index import stored_sites
 from strandloom.plans import inputs
 from strandloom.runtime.parallel import concurrently
 from strandloom.runtime.scratch import frees_scratch, materialize
 from strandloom.settings import DEFAULTS, Settings
 from strandloom.sinks import taxon_files
 from strandloom.sinks.outputs import write_outputs
+from strandloom.sources.stored_index import stored_part
 from strandloom.sources.study import Study, of_database
 
 _CALL = ["call_status", "taxid", "matches"]
@@ -21,8 +21,8 @@ _CALL = ["call_status", "taxid", "matches"]
 
 def _peptide_index(study: Study) -> classification.PeptideIndex:
     proteins = of_database(study.ref_seqs, "taxon_protein")
-    sites = stored_sites(study.kmer_index, "taxon_protein")
-    return classification.PeptideIndex(proteins, study.taxonomy, sites=sites)
+    stored = stored_part(study.kmer_index, "taxon_protein")
+    return classification.PeptideIndex(proteins, study.taxonomy, stored=stored)
 
 
 @frees_scratch
@@ -69,6 +69,20 @@ def classify_contigs(
     return calls.selectExpr("sample_name", "seq_id AS contig_id", *_CALL)
 
 
+@frees_scratch
+def classify_catalog_proteins(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, index_dir: str | None = None
+) -> DataFrame:
+    """A taxon for each protein of an earlier study's gene catalog, whose contigs are gone. Also written."""
+    study = Study(spark, data_dir, index_dir)
+    index, paths = concurrently(
+        spark, partial(_peptide_index, study), partial(taxonomy.taxon_paths, study.taxonomy)
+    )
+    calls = materialize(classification.classify_proteins(study.catalog_proteins, index, paths))
+    write_outputs(spark, out_dir, {"protein_calls": partial(taxon_files.write_taxon_calls, calls, gzip=True)})
+    return calls.selectExpr("sample_name", "bigint(seq_id) AS protein_id", *_CALL)
+
+
 @frees_scratch
 def lineage_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Calls per full path from the root to a taxon. Also written as text for taxonomy charts."""

@@ -7,50 +7,51 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from hashlib import sha256
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strandloom.functions.sql import quoted
 from strandloom.runtime import files
 
+_catalog_lock = Lock()
+
 
 @dataclass(frozen=True)
 class BucketedFolder:
-    """One subfolder per value of ``partition``, each with one sorted file per bucket of ``key``."""
+    """Nested subfolders by the values of ``partitions``, each with one sorted file per bucket of ``key``."""
 
     spark: SparkSession
     path: str
-    partition: str
+    partitions: tuple[str, ...]
     key: str
+    buckets: int
 
-    def _table_name(self, buckets: int) -> str:
-        digest = sha256(files.qualified(self.spark, self.path).encode()).hexdigest()
-        return f"strandloom_{digest[:16]}_{buckets}"
-
-    def write(self, rows: DataFrame, buckets: int) -> None:
-        """Fill a new folder. The number of buckets is written last, and marks it as complete."""
-        if files.exists(self.spark, self.path):
-            raise FileExistsError(self.path)
+    def write(self, rows: DataFrame, value: str) -> None:
+        """Fill the new subfolder for one ``value`` of the outermost partition."""
+        folder = files.qualified(self.spark, f"{self.path}/{self.partitions[0]}={value}")
+        if files.exists(self.spark, folder):
+            raise FileExistsError(folder)
         name = files.unique_name("strandloom").replace("-", "_")
         (
-            rows.repartition(buckets, self.key)
-            .write.partitionBy(self.partition)
-            .bucketBy(buckets, self.key)
+            rows.repartition(self.buckets, self.key)
+            .write.partitionBy(*self.partitions[1:])
+            .bucketBy(self.buckets, self.key)
             .sortBy(self.key)
-            .saveAsTable(name, format="parquet", path=files.qualified(self.spark, self.path))
+            .saveAsTable(name, format="parquet", path=folder)
         )
         self.spark.sql(f"DROP TABLE {name}")
-        files.write_text(self.spark, f"{self.path}/_buckets", str(buckets))
 
     def read(self, schema: str) -> DataFrame:
         """The rows, through a catalog table that is named after the folder."""
-        buckets = int(files.read_text(self.spark, f"{self.path}/_buckets"))
-        name = self._table_name(buckets)
-        self.spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {name} ({schema}) USING parquet
-            PARTITIONED BY ({self.partition})
-            CLUSTERED BY ({self.key}) SORTED BY ({self.key}) INTO {buckets} BUCKETS
-            LOCATION {quoted(files.qualified(self.spark, self.path))}"""
-        )
-        self.spark.catalog.recoverPartitions(name)
-        return self.spark.table(name)
+        location = files.qualified(self.spark, self.path)
+        name = f"strandloom_{sha256(location.encode()).hexdigest()[:16]}_{self.buckets}"
+        with _catalog_lock:
+            self.spark.sql(
+                f"""CREATE TABLE IF NOT EXISTS {name} ({schema}) USING parquet
+                PARTITIONED BY ({", ".join(self.partitions)})
+                CLUSTERED BY ({self.key}) SORTED BY ({self.key}) INTO {self.buckets} BUCKETS
+                LOCATION {quoted(location)}"""
+            )
+            self.spark.catalog.recoverPartitions(name)
+            return self.spark.table(name)

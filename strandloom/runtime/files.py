@@ -15,6 +15,8 @@ NO_CHECKSUM_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
+# Writer options for Parquet rows of many megabytes, of which the writer would otherwise gather a hundred.
+LARGE_ROWS = {"parquet.page.size.row.check.min": "1"}
 _MOST_PROBES = 16
 
 

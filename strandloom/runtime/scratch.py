@@ -11,7 +11,7 @@ import shutil
 import tempfile
 import threading
 import weakref
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import wraps
@@ -56,12 +56,12 @@ def output_folder(spark: SparkSession, out_dir: str | None = None) -> str:
     return out_dir or f"{shared_folder(spark)}/{unique_name('results')}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return a scan of the stored result."""
+def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Compute ``rows`` once and return a scan of the stored result. ``options`` go to the writer."""
     spark = rows.sparkSession
     folder = OwnFolder(spark, shared_folder(spark), "scratch")
     _scope.get([]).append(folder)
-    rows.write.options(**NO_CHECKSUM_FILES).parquet(folder.path)
+    rows.write.options(**NO_CHECKSUM_FILES, **(options or {})).parquet(folder.path)
     stored = spark.read.schema(rows.schema).parquet(folder.path)
     _folders[stored] = folder
     return stored

@@ -10,6 +10,10 @@ READ = ["sample_name", "read_id", "mate"]
 CONTIG = ["sample_name", "contig_id"]
 QUERY = ["sample_name", "query_id"]
 BIN = ["sample_name", "bin_id"]
+REPRESENTATIVE = ["rep_sample_name", "rep_bin_id"]
+
+# Runs and matrices are planned with one small entry per sample, so a larger study is refused.
+MAX_SAMPLES = 1_000_000
 
 RAW_READS = (
     "sample_name string, read_id string, mate int, seq string, qual string, written_at timestamp"
@@ -49,10 +53,21 @@ GENOME_CATALOG = (
     "genome_id bigint, taxid bigint, ani_radius double, "
     "seq_records array<struct<record_id: bigint, seq: string>>"
 )
-KMER_INDEX = (
-    "db_name string, kmer string, ref_id string, position bigint, strand string, packed bigint, "
-    "context int, occurrences bigint, masked boolean"
-)
+
+# One of an index's ``shards``, or a ``part`` of one, with so many ``entries`` packed into ``data``.
+INDEX_SHARDS = "db_name string, shard bigint, part bigint, shards bigint, entries bigint, data binary"
+# The tables of the stored reference index.
+INDEX_TABLES = {
+    "references": "db_name string, ref_id string, letters bigint, checksum string",
+    "sites": (
+        "db_name string, kmer string, ref_id string, position bigint, strand string, packed bigint, "
+        "occurrences bigint, masked boolean"
+    ),
+    "deltas": "db_name string, packed bigint, earlier bigint, added bigint",
+    "shards": INDEX_SHARDS,
+    "members": "db_name string, colour bigint, ref_id string, kmers bigint",
+    "colours": "db_name string, colour bigint, size bigint, smallest string, fewest_kmers bigint",
+}
 
 # The eleven fixed fields of a SAM record, in file order.
 SAM_FIELDS = {

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from strandloom.functions.sql import csv_field, string_array
 from strandloom.operators.resistance_counts import possible_terms, present_terms
-from strandloom.schemas import HIT_FIELDS
+from strandloom.schemas import CONTIG, HIT_FIELDS
 from strandloom.sinks.outputs import Outputs
-from strandloom.sinks.tables import PER_SAMPLE, header_line, write_lines, write_table
+from strandloom.sinks.tables import PER_SAMPLE, write_table, write_wide
 from strandloom.sources.results import ARG_CALLS, GENE_MAPPING
 
 # Column titles of the result files.
@@ -52,7 +51,9 @@ def write_resistance_calls(calls: DataFrame, path: str, samples: DataFrame | Non
 
 
 def _mapping_titles(mapping: DataFrame) -> dict[str, str]:
-    return {name: title for name, (title, _) in GENE_MAPPING.items() if name in mapping.columns}
+    titles = {name: title for name, (title, _) in GENE_MAPPING.items()}
+    titles["complete_reads"] = "Completely Mapped Reads"
+    return {name: title for name, title in titles.items() if name in mapping.columns}
 
 
 def write_gene_mapping(mapping: DataFrame, path: str, samples: DataFrame | None = None) -> None:
@@ -69,41 +70,16 @@ def write_orf_resistance(ranked: DataFrame, path: str) -> None:
     write_table(ranked, path, leading | _ORF_TITLES, order=["report_rank"])
 
 
-def _write_wide(
-    profiles: DataFrame,
-    path: str,
-    titles: Mapping[str, str],
-    terms: Sequence[str],
-    by: Sequence[str],
-) -> None:
-    """Write profiles as CSV with one zero-filled column per term.
-
-    Each line is put together as text from the few counts that a contig has. Pivoting would give
-    Spark thousands of columns to plan, some with names that differ only in case.
-    """
-    place = f"int(array_position({string_array(terms)}, cell.key))"
-    cells = f"""aggregate(
-        sort_array(transform(map_entries(counts), cell -> struct({place} AS place, cell.value))),
-        struct(0 AS place, '' AS text),
-        (done, cell) -> struct(
-            cell.place,
-            concat(done.text, repeat(',0', cell.place - done.place - 1), ',', cell.value) AS text),
-        done -> concat(done.text, repeat(',0', {len(terms)} - done.place)))"""
-    line = f"concat(concat_ws(',', {', '.join(map(csv_field, titles))}), {cells})"
-    order = [name for name in ("sample_name", "contig_id") if name not in by]
-    write_lines(profiles, path, line, by=by, order=order, first_line=header_line([*titles.values(), *terms]))
-
-
 def write_contig_counts(profiles: DataFrame, terms: Sequence[str], path: str) -> None:
     """Write a wide CSV per sample: contig, number of calls, then one column per term."""
-    _write_wide(profiles, path, _COUNT_TITLES, terms, PER_SAMPLE)
+    write_wide(profiles, path, _COUNT_TITLES, terms, PER_SAMPLE, ["contig_id"])
 
 
 def wide_files(matrix: DataFrame, name: str, possible: Callable[[], Sequence[str]]) -> Outputs:
     """A project matrix twice: with every ``possible`` term, and with only those that occur."""
 
     def writer(terms: Callable[[], Sequence[str]]) -> Callable[[str], None]:
-        return lambda path: _write_wide(matrix, path, _MATRIX_TITLES, terms(), by=())
+        return lambda path: write_wide(matrix, path, _MATRIX_TITLES, terms(), (), CONTIG)
 
     return {
         f"{name}_matrix_all_possible": writer(possible),

@@ -8,10 +8,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from strandloom.functions.sql import display_count, display_percent, exprs
-from strandloom.schemas import SAMPLE
+from strandloom.schemas import MAX_SAMPLES, REPRESENTATIVE, SAMPLE
 from strandloom.sinks.named_files import safe_name, write_named_files
 from strandloom.sinks.outputs import Outputs
-from strandloom.sinks.tables import write_table
+from strandloom.sinks.tables import write_table, write_wide
 
 # Column titles of the two project-wide summaries.
 QC_TITLES = {
@@ -81,6 +81,22 @@ def write_qc_reports(read_stats: DataFrame, path: str) -> None:
     write_named_files(reports, path, name, "to_json(struct(summary))")
 
 
+def write_genome_matrix(tracked: DataFrame, genomes: DataFrame, samples: DataFrame, path: str) -> None:
+    """Write ``pct_reads`` with a line per genome and a column per sample; 0 where no read was placed."""
+    names = [name for (name,) in samples.select(SAMPLE).distinct().orderBy(SAMPLE).take(MAX_SAMPLES + 1)]
+    if len(names) > MAX_SAMPLES:
+        raise ValueError(f"a study can have at most {MAX_SAMPLES} samples")
+    shares = "map_from_entries(collect_list(struct(sample_name, pct_reads)) FILTER (WHERE pct_reads > 0))"
+    rows = (
+        genomes.select(REPRESENTATIVE)
+        .distinct()
+        .join(tracked, REPRESENTATIVE, "left")
+        .groupBy(REPRESENTATIVE)
+        .agg(*exprs(f"{shares} AS counts"))
+    )
+    write_wide(rows, path, dict(zip(REPRESENTATIVE, REPRESENTATIVE)), names, (), REPRESENTATIVE)
+
+
 def depth_files(depth: DataFrame) -> Outputs:
     """The abundance inputs of a graph binner and of a composition binner."""
     strict = {

@@ -12,7 +12,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from strandloom.functions.sql import exprs, quoted
+from strandloom.functions.sql import csv_field, exprs, quoted, string_array
 from strandloom.runtime.files import NO_CHECKSUM_FILES
 
 PER_SAMPLE = ("sample_name",)
@@ -114,3 +114,28 @@ def write_lines(
 ) -> None:
     """Write the text expression ``line`` for each row, after ``first_line`` in every file."""
     write_arranged_lines(arranged(rows, by, order), path, line, by, first_line=first_line, gzip=gzip)
+
+
+def write_wide(
+    profiles: DataFrame,
+    path: str,
+    titles: Mapping[str, str],
+    terms: Sequence[str],
+    by: Sequence[str],
+    order: Sequence[str],
+) -> None:
+    """Write rows with a map of ``counts`` as CSV with one zero-filled column per term.
+
+    Each line is put together as text from the few counts that a row has. Pivoting would give
+    Spark thousands of columns to plan, some with names that differ only in case.
+    """
+    place = f"int(array_position({string_array(terms)}, cell.key))"
+    cells = f"""aggregate(
+        sort_array(transform(map_entries(counts), cell -> struct({place} AS place, cell.value))),
+        struct(0 AS place, '' AS text),
+        (done, cell) -> struct(
+            cell.place,
+            concat(done.text, repeat(',0', cell.place - done.place - 1), ',', cell.value) AS text),
+        done -> concat(done.text, repeat(',0', {len(terms)} - done.place)))"""
+    line = f"concat(concat_ws(',', {', '.join(map(csv_field, titles))}), {cells})"
+    write_lines(profiles, path, line, by=by, order=order, first_line=header_line([*titles.values(), *terms]))

@@ -8,15 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strandloom import schemas
 from strandloom.functions.sql import quoted_list
-from strandloom.runtime.buckets import BucketedFolder
+from strandloom.sources.stored_index import StoredIndex
 from strandloom.sources.text import folder_fingerprint
 
 
-def index_folder(spark: SparkSession, path: str) -> BucketedFolder:
-    """Where the k-mer index of the reference databases is stored, by database and packed k-mer."""
-    return BucketedFolder(spark, path, partition="db_name", key="packed")
-
-
 def of_database(rows: DataFrame, *names: str) -> DataFrame:
     """Rows of reference sequences, alignments or hits that belong to the named databases."""
     return rows.where(f"db_name IN ({quoted_list(names)})" if names else "false")
@@ -32,7 +27,7 @@ class References:
     ref_seqs: DataFrame
     taxonomy: DataFrame
     ontology: DataFrame
-    kmer_index: DataFrame | None = None
+    kmer_index: StoredIndex | None = None
 
     def fingerprint(self) -> list[str]:
         """Checksums that change with the content of any table, whatever its order."""
@@ -81,7 +76,9 @@ class Study:
         """``index_dir`` is where ``reference_kmer_index`` stored the index of these references."""
         self.spark = spark
         self.folder = folder
-        self.kmer_index = index_folder(spark, index_dir).read(schemas.KMER_INDEX) if index_dir else None
+        self.kmer_index = StoredIndex.at(spark, index_dir) if index_dir else None
+        if self.kmer_index and not self.kmer_index.segments:
+            raise FileNotFoundError(f"{index_dir} holds no finished index")
 
     @property
     def references(self) -> References:

@@ -97,18 +97,36 @@ def site_index(sequences, limit=math.inf):
     return {k: v for k, v in sites.items() if len(v) + len(sites.get(rc(k), ())) <= limit}
 
 
-def best_placement(read, index):
-    """Target, position, strand and seeds, or None without two seeds."""
-    votes = Counter(
+def placements(read, index):
+    """The seeds of each target, position and strand."""
+    return Counter(
         (name, site - offset + 1, strand)
         for strand, bases in (("+", read), ("-", rc(read)))
         for offset, kmer in windows(bases, 21)
         for name, site in index.get(kmer, ())
     )
+
+
+def best_placement(read, index):
+    """Target, position, strand and seeds, or None without two seeds."""
+    votes = placements(read, index)
     best = min(votes, key=lambda place: (-votes[place], place), default=None)
     return (*best, votes[best]) if best and votes[best] >= 2 else None
 
 
+def tied_alleles(pairs, alleles):
+    """By sample and set of candidates, the number of pairs."""
+    index, ties = site_index(alleles), Counter()
+    for pair in pairs:
+        scores = Counter()
+        for read in (pair["seq1"], pair["seq2"]):
+            rising = sorted(placements(read, index).items(), key=lambda item: item[1])
+            scores.update({name: seeds for (name, *_), seeds in rising if seeds >= 2})
+        if best := max(scores.values(), default=0):
+            ties[pair["sample_name"], frozenset(name for name in scores if scores[name] == best)] += 1
+    return ties
+
+
 def unitigs(reads, k=31, min_count=2):
     """Each unitig's canonical sequence and its mean k-mer count."""
     counts = Counter(canonical(kmer) for read in reads for _, kmer in windows(read, k))
@@ -619,7 +637,7 @@ class BruteForce:
     def place_bins_in_taxonomy(self):
         return self._per_candidate(self._place)
 
-    @property
+    @cached_property
     def dereplicate_genomes(self):
         members = self._as_bins(self.rows("import_binnings"))
         qualities = {
@@ -630,6 +648,67 @@ class BruteForce:
         genomes = qualities.keys() & members.keys()
         return dereplicate((*key, qualities[key], map(self.contigs.get, members[key])) for key in genomes)
 
+    @cached_property
+    def _representatives(self):
+        members = self._as_bins(self.rows("import_binnings"))
+        return {leader: members[leader] for leader in sorted({row[3:5] for row in self.dereplicate_genomes})}
+
+    @property
+    def track_genomes_across_samples(self):
+        leaders = self._representatives
+        pool = {(leader, key[1]): self.contigs[key].upper() for leader in leaders for key in leaders[leader]}
+        index, laid = site_index(pool, 50), defaultdict(list)
+        for pair in self.host_free:
+            for read in (pair["seq1"], pair["seq2"]):
+                if place := best_placement(read, index):
+                    target, pos, strand, _ = place
+                    bases = enumerate(read if strand == "+" else rc(read), pos - 1)
+                    inside = [(site, base) for site, base in bases if 0 <= site < len(pool[target])]
+                    agreeing = {(target, site): base == pool[target][site] != "N" for site, base in inside}
+                    laid[pair["sample_name"], target[0]].append(agreeing)
+        pairs, rows = Counter(pair["sample_name"] for pair in self.host_free), []
+        for (sample, leader), reads in laid.items():
+            size, covered = sum(self._lengths(leaders[leader])), len(set().union(*reads))
+            agree = [same for read in reads for same in read.values()]
+            figures = size, covered, len(agree) / size, 100 * sum(agree) / len(agree), 10 * covered >= size
+            rows.append((sample, *leader, len(reads), 50 * len(reads) / pairs[sample], *figures))
+        detected = Counter(row[1:3] for row in rows if row[-1])
+        return [(*row, detected[row[1:3]]) for row in rows]
+
+    @property
+    def match_bins_to_representatives(self):
+        members = self._as_bins(self.rows("import_binnings"))
+        kmers, rows = {key: kmer_set(map(self.contigs.get, members[key]), 21) for key in members}, []
+        for key, own in kmers.items():
+            likeness = {leader: identity(own, kmers[leader]) for leader in self._representatives}
+            if ani := max(likeness.values(), default=0):
+                rows.append((*key, *max(likeness, key=likeness.get), ani, ani >= 95))
+        return rows
+
+    @property
+    def index_representative_genomes(self):
+        own = (self.contigs[contig] for contigs in self._representatives.values() for contig in contigs)
+        sequences = [*self.database("genome").values(), *own]
+        counts = Counter(canonical(kmer) for seq in sequences for _, kmer in windows(seq, 21))
+        return [("genome", n, len(held), min(held)[0], n > 50) for n, held in grouped(counts.items(), 1).items()]
+
+    @property
+    def match_gene_catalog(self):
+        filled = (row | {"seq": row["seq"].upper()} for row in self.rows("catalog_proteins") if row["seq"])
+        copies = {str(min(row["protein_id"] for row in rows)): rows for rows in grouped(filled, "seq").values()}
+        sizes = {(gene["sample_name"], gene["gene_id"]): len(gene["protein"]) for gene in self.predict_genes}
+        return [
+            pick(hit, "sample_name", "score", "pident", "evalue")
+            | {
+                "gene_id": hit["query_id"],
+                "protein_id": int(hit["target_id"]),
+                "catalog_samples": len(grouped(copies[hit["target_id"]], "sample_name")),
+                "pct_covered": 100 * hit["aln_length"] / sizes[hit["sample_name"], hit["query_id"]],
+            }
+            for hit in search(self.predict_genes, {name: rows[0]["seq"] for name, rows in copies.items()})
+            if hit["hit_order"] == 1
+        ]
+
     @cached_property
     def recover_genomes(self):
         chosen = list(self._consensus(self.bin_by_composition + self.bin_by_graph))

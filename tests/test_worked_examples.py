@@ -180,7 +180,9 @@ def test_mates_that_face_each_other_are_a_proper_pair(spark):
     fixed = (
         "'s' AS sample_name", "'c' AS contig_id", "50 AS overlap", "50 AS mate_overlap", "0 AS mismatches"
     )
-    records = mapping.as_alignments(mapped.selectExpr("*", *fixed, "repeat('A', 50) AS seq", "seq AS qual"))
+    records = mapping.as_alignments(
+        mapped.selectExpr("*", *fixed, "60 AS mapq", "repeat('A', 50) AS seq", "seq AS qual")
+    )
     wanted = [("facing", 99, 240), ("facing", 147, -240), ("outward", 81, 240), ("apart", 97, 0)]
     assert_same_rows(records.select("qname", "flag", "tlen"), wanted)
     assert_same_rows(alignments.insert_sizes(records), [("s", 1, 240, 240, 240)])
