@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from strandloom.functions.sql import double, exprs
 from strandloom.llm.corpus import DOC, as_report, keyed_texts, store, store_counting
+from strandloom.llm.crowds import distinct_voices
 from strandloom.llm.groups import Groups
 from strandloom.llm.kneser_ney import TrigramModel
 from strandloom.runtime.limits import lookup_side
@@ -26,11 +27,11 @@ def _score_half(texts: DataFrame, trusted: DataFrame, half: int, **model_options
     return store(model.cross_entropy(texts.where(in_half)))
 
 
-def _limit(quantile: float, margin: float, min_trusted: int) -> str:
-    """An aggregate for the highest entropy to keep; null with too few trusted documents."""
-    steps = f"if(is_trusted, ceil(entropy * {_STEPS_PER_NAT}), NULL)"
+def _limit(quantile: float, margin: float) -> str:
+    """An aggregate for the highest entropy to keep; null without any ``witness``."""
+    steps = f"if(witness, ceil(entropy * {_STEPS_PER_NAT}), NULL)"
     middle, upper = (f"percentile({steps}, {double(level)}) / {_STEPS_PER_NAT}" for level in (0.5, quantile))
-    return f"if(count({steps}) >= {min_trusted}, {upper} + {double(margin)} * ({upper} - {middle}), NULL)"
+    return f"{upper} + {double(margin)} * ({upper} - {middle})"
 
 
 @frees_scratch
@@ -39,7 +40,7 @@ def classify_quality(
     trusted_ids: DataFrame,
     quantile: float = 0.99,
     margin: float = 0.5,
-    min_trusted: int = 100,
+    pooling: int = 10,
     **model_options: int,
 ) -> DataFrame:
     """Per document: ``doc_id``, ``lang``, ``perplexity``, ``threshold``, ``keep`` and ``text_digest``.
@@ -50,16 +51,17 @@ def classify_quality(
 
     A language's threshold is the ``quantile`` of all its trusted documents' perplexities, raised by
     ``margin`` times its distance from their median on the log scale. A document is kept up to it, ties
-    included, so a corpus without junk loses next to nothing. A language with fewer than
-    ``min_trusted`` such documents uses those of all languages. Without any, no threshold applies.
+    included, so a corpus without junk loses next to nothing. A crowd of copies or near copies counts
+    once. Each threshold is drawn towards that of all languages together, as if by ``pooling`` more
+    documents, which steadies a rare language. Without any trusted document, no threshold applies.
 
-    Null and wordless texts have a null perplexity and are not kept. A null ``lang`` is a language of
-    its own, and a null id is never trusted. Repeated rows give one row, under their smallest ``lang``.
-    Other columns are ignored, and no rows give no rows.
+    Null and wordless texts have a null perplexity and are not kept. A text of any length is read whole in
+    one task. A null ``lang`` is a language of its own, and a null id is never trusted. Repeated rows give
+    one row, under their smallest ``lang``. Other columns are ignored, and no rows give no rows.
     """
-    if not 0.5 <= quantile <= 1:
-        raise ValueError("quantile must lie between 0.5 and 1")
-    ids = trusted_ids.selectExpr("CAST(doc_id AS bigint) AS id", "true AS is_trusted").distinct()
+    if not 0.5 <= quantile <= 1 or pooling < 1:
+        raise ValueError("quantile must lie between 0.5 and 1, and pooling be positive")
+    ids = trusted_ids.selectExpr("CAST(doc_id AS bigint) AS id").distinct()
     trusted = lookup_side(*store_counting(ids))
     one, other = (_score_half(keyed_texts(docs), trusted, half, **model_options) for half in (0, 1))
     scored = store(
@@ -67,11 +69,24 @@ def classify_quality(
         .groupBy("doc")
         .agg(*exprs("min(language) AS language", "doc.id AS id"))
         .join(one.union(other), "doc", "left")
-        .join(trusted, "id", "left")
     )
-    languages = Groups.of(scored, "language", f"{_limit(quantile, margin, min_trusted)} AS limit")
-    (fallback,) = scored.selectExpr(_limit(quantile, margin, 1)).first()
-    limit = f"coalesce(limit, {'NULL' if fallback is None else double(fallback)})"
+    voices = distinct_voices(keyed_texts(docs).selectExpr("doc.id", "text").join(trusted, "id", "left_semi"))
+    witnesses = store(
+        scored.join(trusted, "id", "left_semi")
+        .selectExpr("language", "entropy", "doc.digest", "true AS witness")
+        .join(voices, "digest", "left_semi")
+        .where("entropy IS NOT NULL")
+        .distinct()
+    )
+    languages = Groups.of(
+        witnesses.unionByName(scored.select("language"), allowMissingColumns=True),
+        "language",
+        f"{_limit(quantile, margin)} AS own",
+        "count(witness) AS witnesses",
+    )
+    (pooled,) = witnesses.selectExpr(_limit(quantile, margin)).first()
+    pooled = "double(NULL)" if pooled is None else double(pooled)
+    limit = f"({pooled} + coalesce((own - {pooled}) * witnesses / (witnesses + {pooling}), 0))"
     return as_report(
         languages.join(scored, spread_by="doc"),
         "language.lang",

@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 from statistics import mean
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -111,7 +112,7 @@ def test_each_language_has_its_threshold_and_junk_fails_it(spark):
     odd = [(doc_id, text, "rare") for doc_id, text in odd_rows(1_000)]
     docs = with_clashing_columns(table(spark, good + junk + odd + [(0, good[0][1], "zz")], DOCUMENTS))
     trusted = table(spark, [(n,) for n in (*range(200), 0, None, 1_000)], "doc_id bigint")
-    found = classify_quality(docs, trusted, min_trusted=50).collect()
+    found = classify_quality(docs, trusted).collect()
     by_id = {row.doc_id: row for row in found}
     assert len(found) == len(by_id) == 310 and by_id[0].lang == "plain"
     assert sum(by_id[n].keep for n in range(200, 300)) >= 98
@@ -120,6 +121,27 @@ def test_each_language_has_its_threshold_and_junk_fails_it(spark):
     assert by_id[0].threshold < by_id[1].threshold / 5 and by_id[None].threshold > by_id[0].threshold
 
 
+def test_thresholds_blend_quantiles_in_which_a_crowd_counts_once(spark):
+    rng = random.Random(4)
+    copied = prose(rng, 2_000)
+    rows = [(n, prose(rng, 80), "common" if n < 60 else "rare") for n in range(64)]
+    crowd = [(100 + n, f"{copied} extra{n // 2}", "common") for n in range(200)]
+    docs = table(spark, [*rows, *crowd, (999, prose(rng, 80), "unknown")], DOCUMENTS)
+    found = classify_quality(docs, docs.where("doc_id < 999")).collect()
+    speaker = min((row for row in found if 100 <= row.doc_id < 999), key=lambda row: row.text_digest)
+    witnesses = [speaker, *(row for row in found if row.doc_id < 100)]
+
+    def limit(rows):
+        middle, upper = np.quantile([math.ceil(1000 * math.log(row.perplexity)) for row in rows], [0.5, 0.99])
+        return (upper + 0.5 * (upper - middle)) / 1000
+
+    for row in found:
+        own = [other for other in witnesses if other.lang == row.lang]
+        blended = (len(own) * limit(own or witnesses) + 10 * limit(witnesses)) / (len(own) + 10)
+        assert math.log(row.threshold) == pytest.approx(blended)
+        assert row.keep == (row.perplexity <= row.threshold)
+
+
 @pytest.mark.parametrize("count", [0, 3])
 def test_without_trusted_text_nothing_with_words_is_rejected(spark, count):
     docs = table(spark, [(n, prose(random.Random(n), 9), "xx") for n in range(count)], DOCUMENTS)
