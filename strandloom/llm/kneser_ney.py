@@ -33,6 +33,8 @@ _UNITS_PER_NAT = 1 << 20
 _DEFAULT_DISCOUNTS = np.array([0, 0.5, 1.0, 1.5])
 _COUNT_BLOCKS = "shard bigint, keys binary, counts binary"
 _LANE = ["shard", "lane"]
+# Lanes are planned from one text in so many, which cannot change a score.
+_SAMPLING = 32
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -342,6 +344,8 @@ class TrigramModel:
             return _Order(_Counts.read(blocks), discounts[length])
 
         def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
+            if not len(asked):
+                return pa.table({})
             bigrams, trigrams, costs, words = order(held, 2), order(held, 3), [], []
             unigrams, shares = by_symbol.value
             for packed_keys, packed_owners in zip(asked["keys"], asked["owners"]):
@@ -355,11 +359,17 @@ class TrigramModel:
                 words.append(_pack(np.bincount(owners)))
             return pa.table({"block": asked["block"], "docs": asked["docs"], "cost": costs, "words": words})
 
-        requests = store(self._requests(texts.select("doc", "text")))
-        demand = requests.groupBy("shard").agg(*exprs(f"ceil(sum(words) / {self._lane_words}) AS lanes"))
+        texts = texts.select("doc", "text")
+        sampled = self._requests(texts.sample(fraction=1 / _SAMPLING, seed=0)).groupBy("shard")
+        demand = sampled.agg(*exprs(f"ceil({_SAMPLING} * sum(words) / {self._lane_words}) AS lanes"))
         lanes = lookup_side(*store_counting(demand))
-        asked = requests.join(lanes, "shard").selectExpr("*", "pmod(xxhash64(block), lanes) AS lane")
-        held = self._ngrams.join(lookup_side(*store_counting(asked.select(_LANE).distinct())), "shard")
+
+        def in_lanes(rows: DataFrame, lane: str) -> DataFrame:
+            return rows.join(lanes, "shard", "left").fillna(1, "lanes").selectExpr("*", f"{lane} AS lane")
+
+        # All blocks of a task share a lane, so a task that is run again may cut them differently.
+        asked = in_lanes(self._requests(texts), "pmod(shiftright(block, 32), lanes)")
+        held = in_lanes(self._ngrams, "explode(sequence(0, lanes - 1))")
         return (
             asked.groupBy(_LANE)
             .cogroup(held.groupBy(_LANE))
