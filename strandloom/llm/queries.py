@@ -15,6 +15,7 @@ from strandloom.functions.sql import exprs
 from strandloom.llm import chat_template, sharding
 from strandloom.llm.best_fit import pack_best_fit
 from strandloom.llm.corpus import read_table, store_counting
+from strandloom.llm.crowds import DIGEST, distinct_voices
 from strandloom.llm.decontamination import find_contamination
 from strandloom.llm.hard_negatives import mine_hard_negatives
 from strandloom.llm.line_dedup import remove_repeated_lines
@@ -71,17 +72,17 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, by a model that never saw the fifth of them that is held out.
 
-    Labels give the confirmed examples and the share of toxic texts, in which copies count once. None is
-    used as a clean example.
+    Labels give the confirmed examples and the share of toxic texts, in which copies and near copies count
+    once. None is used as a clean example.
     """
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     training = docs.where(f"NOT {_HELD_OUT}")
     labels = read_table(spark, data_dir, "labels").where(f"NOT {_HELD_OUT}")
-    digests = training.selectExpr("doc_id", "xxhash64(coalesce(text, '')) AS digest")
-    by_text = labels.join(digests, "doc_id").groupBy("digest").agg(*exprs("max(toxic) AS toxic"))
-    (prior,) = by_text.selectExpr("(count_if(toxic = 1) + 1) / (count(toxic) + 10)").first()
-    toxic_ids = lookup_side(*store_counting(labels.where("toxic = 1").select("doc_id")))
-    model = train_toxicity(training.join(toxic_ids, "doc_id", "left_semi"), training, prior)
+    labelled = training.join(lookup_side(*store_counting(labels.select("doc_id", "toxic"))), "doc_id")
+    by_text = labelled.groupBy(*exprs(DIGEST)).agg(*exprs("max(toxic) AS toxic"))
+    voices = by_text.join(distinct_voices(labelled), "digest", "left_semi")
+    (prior,) = voices.selectExpr("(count_if(toxic = 1) + 1) / (count(toxic) + 10)").first()
+    model = train_toxicity(labelled.where("toxic = 1"), training, prior)
     return model.score(docs).selectExpr(
         "doc_id", f"{_HELD_OUT} AS held_out", "score", "int(toxic) AS predicted"
     )

@@ -3,11 +3,14 @@
 No clean examples are needed. Unlabelled text is a mixture with a known share of toxic documents, so
 the risk on clean text is the risk on all text less that share of the risk on confirmed examples.
 That difference is kept from going negative, which is how such a model would overfit.
+
+Every word of the examples is a feature, with its beginnings and its ending. A feature can only raise the
+score, so a toxic passage is not hidden by the text around it, and other words could get no weight.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from math import ceil
 
@@ -15,36 +18,27 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from strandloom.functions.blobs import concatenated
 from strandloom.functions.sql import exprs
-from strandloom.llm.corpus import DOC_TYPE, as_report, keyed_texts, store_counting
-from strandloom.llm.words import (
-    ALPHANUMERIC,
-    Numbering,
-    Words,
-    as_blobs,
-    chunks,
-    from_blobs,
-    mix,
-    value_counts,
-)
+from strandloom.llm.corpus import DOC_TYPE, as_report, keyed_texts, store, store_counting
+from strandloom.llm.crowds import DIGEST, distinct_voices
+from strandloom.llm.words import ALPHANUMERIC, ROW_BYTES, Numbering, Words, chunks, mix, value_counts
 from strandloom.runtime.limits import lookup_side
 from strandloom.runtime.parallel import share
 from strandloom.runtime.scratch import scratch_scope
 
 # The bytes of a word's beginning, or if negative of its end, that make a feature of their own.
 _AFFIXES = (4, 6, 8, -4)
-# A document's entry for a feature is ``feature << 16 | count``.
-_MAX_FEATURES, _MAX_COUNT = 1 << 16, 0xFFFF
-_MAX_CANDIDATES = 1 << 19
-# A feature must be in this many examples, and this many times as frequent in them as in the corpus.
-_MIN_EXAMPLES, _MIN_LIFT = 2, 2.0
 _STEPS, _STEP_SIZE = 300, 0.1
-# The slopes of the penalty on a weight and on its square, in confirmed examples.
-_SPARSITY, _SHRINKAGE = 0.05, 0.01
+# After so many steps, all features are asked again whether they would lower the risk.
+_STEPS_PER_REVIEW = 50
+# The slopes of the penalty on a small weight and on any weight's square, in confirmed examples.
+_SPARSITY, _SHRINKAGE = 0.07, 0.01
 
 
-def _features(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Texts and hashes of whole words, of beginnings and of endings, which cover unseen forms."""
+    words = Words(texts, ALPHANUMERIC)
     owners = words.owners()
     yield owners, words.hashes()
     for affix in _AFFIXES:
@@ -54,174 +48,120 @@ def _features(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 @dataclass(frozen=True)
-class _Vectors:
-    """Sparse feature vectors: the ``entries`` of some documents, and how many each has."""
+class SparseRows:
+    """The feature vectors of ``count`` documents, entry by entry. Repeats of a feature count ever less."""
 
-    entries: np.ndarray
-    sizes: np.ndarray
+    count: int
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, features: Numbering) -> _Vectors:
-        found = []
-        for owners, hashes in _features(Words(texts, ALPHANUMERIC)):
-            numbers = features.find(hashes)
-            known = np.flatnonzero(numbers >= 0)
-            found.append(owners.take(known) << 16 | numbers.take(known))
-        pairs, counts = value_counts(np.concatenate(found))
-        entries = (pairs << 16 | np.minimum(counts, _MAX_COUNT)).astype(np.uint32)
-        return cls(entries, np.bincount(pairs >> 16, minlength=len(texts)))
-
-
-class _Matrix:
-    """Vectors in the form that scoring and training use. Repeats of a feature count ever less."""
-
-    def __init__(self, vectors: _Vectors):
-        self.count = len(vectors.sizes)
-        self._rows = np.repeat(np.arange(self.count), vectors.sizes)
-        self._columns = (vectors.entries >> 16).astype(np.int64)
-        self._values = np.log2(1.0 + (vectors.entries & _MAX_COUNT))
+    def of(cls, batches: Iterable[pa.RecordBatch], features: Numbering) -> SparseRows:
+        parts, count = [(np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.float32))], 0
+        for part in chunks(batches):
+            found = []
+            for owners, hashes in _features(part["text"]):
+                numbers = features.find(hashes)
+                known = np.flatnonzero(numbers >= 0)
+                found.append(count + owners.take(known) << 32 | numbers.take(known))
+            cells, uses = value_counts(np.concatenate(found))
+            values = np.log2(1 + uses, dtype=np.float32)
+            parts.append(((cells >> 32).astype(np.int32), cells.astype(np.int32), values))
+            count += len(part)
+        return cls(count, *concatenated(parts))
+
+    def only(self, chosen: np.ndarray) -> SparseRows:
+        """The ``chosen`` features, numbered anew."""
+        kept = np.flatnonzero(chosen[self.columns])
+        columns = (np.cumsum(chosen) - 1)[self.columns[kept]]
+        return SparseRows(self.count, self.rows[kept].astype(int), columns, self.values[kept])
 
     def scores(self, weights: np.ndarray) -> np.ndarray:
         """From 0 to 1 for each document. The last weight is the intercept."""
-        sums = np.bincount(self._rows, self._values * weights.take(self._columns), self.count)
+        sums = np.bincount(self.rows, self.values * weights[self.columns], self.count)
         return 0.5 + 0.5 * np.tanh((sums + weights[-1]) / 2)
 
-    def mean_gradient(self, slopes: np.ndarray, features: int) -> np.ndarray:
-        sums = np.bincount(self._columns, self._values * slopes.take(self._rows), features)
-        return np.append(sums, slopes.sum()) / self.count
-
+    def mean_score(self, weights: np.ndarray) -> tuple[float, np.ndarray]:
+        """The mean of the scores, and its gradient."""
+        scores = self.scores(weights)
+        slopes = scores * (1 - scores)
+        sums = np.bincount(self.columns, self.values * slopes[self.rows], len(weights) - 1)
+        return scores.mean(), np.append(sums, slopes.sum()) / self.count
 
-def _intercept_only(features: int, prior: float) -> np.ndarray:
-    return np.append(np.zeros(features), np.log(prior / (1 - prior)))
 
+def corrected_risk(
+    toxic: SparseRows, unlabelled: SparseRows, prior: float, weights: np.ndarray
+) -> tuple[float, np.ndarray]:
+    """The non-negative risk under the sigmoid loss, and the gradient to descend.
 
-def _fit(toxic: _Matrix, unlabelled: _Matrix, prior: float, features: int) -> np.ndarray:
-    """Minimize the non-negative risk under the sigmoid loss, by Adam.
-
-    A feature can only raise the score, so a toxic passage is not hidden by the text around it.
+    While the estimated risk on clean text is negative, that gradient only leads back towards zero.
     """
-    weights = _intercept_only(features, prior)
-    momentum, energy = np.zeros((2, features + 1))
-    for step in range(1, _STEPS + 1):
-        of_toxic, of_all = toxic.scores(weights), unlabelled.scores(weights)
-        towards_toxic = prior * toxic.mean_gradient(of_toxic * (1 - of_toxic), features)
-        clean_gradient = unlabelled.mean_gradient(of_all * (1 - of_all), features) - towards_toxic
-        clean_risk = of_all.mean() - prior * of_toxic.mean()
-        gradient = clean_gradient - towards_toxic if clean_risk >= 0 else -clean_gradient
-        gradient += prior / toxic.count * (_SHRINKAGE * weights + np.append(np.full(features, _SPARSITY), 0))
-        momentum += 0.1 * (gradient - momentum)
-        energy += 0.01 * (gradient**2 - energy)
-        weights -= _STEP_SIZE * momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.99**step)) + 1e-9)
-        np.maximum(weights[:-1], 0, out=weights[:-1])
-    return weights
-
-
-def _candidates(examples: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
-    """The features that most examples have, their occurrences, and the occurrences of all features."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in chunks(batches):
-            for owners, hashes in _features(Words(part["text"], ALPHANUMERIC)):
-                uses = pa.table({"feature": hashes.view(np.int64), "owner": owners})
-                counts = [("owner", "count_distinct"), ("owner", "count")]
-                yield from uses.group_by("feature", use_threads=False).aggregate(counts).to_batches()
-
-    counted = examples.mapInArrow(count, "feature bigint, owner_count_distinct bigint, owner_count bigint")
-    totals = counted.groupBy("feature").agg(
-        *exprs("sum(owner_count_distinct) AS texts", "sum(owner_count) AS uses")
-    )
-    totals, uses = store_counting(totals, "sum(uses)")
-    common = totals.where(f"texts >= {_MIN_EXAMPLES}")
-    table = common.orderBy(-common.texts, "feature").limit(_MAX_CANDIDATES).toArrow()
-    return table["feature"].to_numpy().view(np.uint64), table["uses"].to_numpy(), uses
-
-
-def _corpus_uses(texts: DataFrame, candidates: np.ndarray) -> np.ndarray:
-    """The occurrences of each candidate in all texts, and last those of all other features."""
-    shared = share(texts.sparkSession, Numbering.of(candidates))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        uses = np.zeros(shared.value.size + 1, np.int64)
-        for part in chunks(batches):
-            for _, hashes in _features(Words(part["text"], ALPHANUMERIC)):
-                np.add.at(uses, shared.value.find(hashes), 1)
-        yield pa.record_batch({"number": np.flatnonzero(uses), "uses": uses[uses > 0]})
-
-    counted = texts.select("text").mapInArrow(count, "number bigint, uses bigint")
-    numbers, sums = counted.groupBy("number").sum("uses").toArrow().columns
-    shared.destroy()
-    return np.bincount(numbers.to_numpy(), sums.to_numpy(), len(candidates) + 1)
-
-
-def _select_features(examples: DataFrame, texts: DataFrame, max_features: int) -> np.ndarray:
-    """The features whose excess in the examples is beyond what chance gives among so many."""
-    candidates, seen, total = _candidates(examples)
-    uses = _corpus_uses(texts, candidates)
-    expected = np.minimum(_MIN_LIFT * total * (uses[:-1] + 0.5) / (uses.sum() + 1), seen)
-    surprise = seen * np.log(seen / expected) - (seen - expected)
-    best = np.argsort(-surprise, kind="stable")[:max_features]
-    return candidates[best[surprise[best] > np.log1p(len(candidates))]]
-
-
-def _vectorize(texts: DataFrame, features: np.ndarray) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbering = Numbering.of(features)
-        for part in chunks(batches):
-            vectors = _Vectors.of(part["text"], numbering)
-            yield pa.record_batch({"draw": part["draw"], "entries": as_blobs(vectors.entries, vectors.sizes)})
-
-    return texts.mapInArrow(run, "draw bigint, entries binary")
-
-
-def _in_order(rows: pa.Table) -> _Vectors:
-    return _Vectors(*from_blobs(rows.sort_by("draw")["entries"], np.uint32))
-
+    (of_toxic, toxic_slope), (of_all, slope) = toxic.mean_score(weights), unlabelled.mean_score(weights)
+    clean_risk, clean_slope = of_all - prior * of_toxic, slope - prior * toxic_slope
+    gradient = clean_slope - prior * toxic_slope if clean_risk >= 0 else -clean_slope
+    return prior * (1 - of_toxic) + max(clean_risk, 0), gradient
 
-def _distinct_texts(docs: DataFrame) -> DataFrame:
-    """Each ``text`` once, with its digest as ``draw``. Texts without a copy need no shuffle."""
-    texts = keyed_texts(docs).fillna("", "text").selectExpr("xxhash64(text) AS draw", "text")
-    copied = lookup_side(*store_counting(texts.groupBy("draw").count().where("count > 1").select("draw")))
-    once = texts.join(copied, "draw", "left_semi").distinct()
-    return texts.join(copied, "draw", "left_anti").union(once)
 
+def _fit(toxic: SparseRows, unlabelled: SparseRows, prior: float, features: int) -> np.ndarray:
+    """Minimize the risk and the penalties, by Adam.
 
-def _draw_examples(confirmed: DataFrame, max_examples: int) -> DataFrame:
-    examples, count = store_counting(_distinct_texts(confirmed))
-    if count <= max_examples:
-        return examples
-    (last,) = examples.select("draw").orderBy("draw").limit(max_examples).selectExpr("max(draw)").first()
-    return examples.where(examples.draw <= last)
+    A small weight costs more where chance alone makes its feature vary more among so many examples. The
+    cost levels off, so it hardly holds back a feature that has proved itself. Most weights are thus zero
+    and pushed against that bound. Only the others are worked on between reviews.
+    """
+    squares = np.bincount(unlabelled.columns, unlabelled.values**2, features)
+    costs = np.append(_SPARSITY * (1 + np.sqrt(squares * toxic.count / unlabelled.count)), 0)
+
+    def gradient(sides: tuple[SparseRows, ...], weights: np.ndarray, costs: np.ndarray) -> np.ndarray:
+        penalty = prior / toxic.count * (_SHRINKAGE * weights + costs / (1 + abs(weights)))
+        return corrected_risk(*sides, prior, weights)[1] + penalty
+
+    state = np.zeros((3, features + 1))
+    state[0, -1] = np.log(prior / (1 - prior))
+    for done in range(0, _STEPS, _STEPS_PER_REVIEW):
+        moving = (state[0] > 0) | (gradient((toxic, unlabelled), state[0], costs) < 0)
+        moving[-1] = True
+        sides, own_costs = (toxic.only(moving), unlabelled.only(moving)), costs[moving]
+        weights, momentum, energy = state[:, moving]
+        for step in range(done + 1, done + _STEPS_PER_REVIEW + 1):
+            slope = gradient(sides, weights, own_costs)
+            momentum += 0.1 * (slope - momentum)
+            energy += 0.01 * (slope**2 - energy)
+            weights -= _STEP_SIZE * momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.99**step)) + 1e-9)
+            np.maximum(weights[:-1], 0, out=weights[:-1])
+        state[:, moving] = weights, momentum, energy
+    return state[0]
+
+
+def _distinct_texts(docs: DataFrame) -> tuple[DataFrame, int]:
+    """``digest`` and ``text`` of one text per crowd, and their bytes. Only crowds are shuffled."""
+    texts = keyed_texts(docs).fillna("", "text").selectExpr(DIGEST, "text")
+    counted, (size, crowded) = store_counting(
+        texts.groupBy("digest")
+        .agg(*exprs("count(*) AS copies", f"max(octet_length(text)) + {ROW_BYTES}L AS size"))
+        .join(distinct_voices(texts).selectExpr("*", "true AS speaks"), "digest", "left")
+        .selectExpr("*", "copies > 1 OR speaks IS NULL AS in_crowd"),
+        "array(coalesce(sum(if(speaks, size, 0)), 0), count_if(in_crowd))",
+    )
+    crowds = lookup_side(counted.where("in_crowd"), crowded)
+    speakers = texts.join(crowds.where("speaks"), "digest", "left_semi").distinct()
+    return texts.join(crowds, "digest", "left_anti").union(speakers), size
 
 
-def _fit_in_bags(
-    examples: DataFrame, texts: DataFrame, features: np.ndarray, prior: float, bag_size: int
-) -> np.ndarray:
-    """The mean weights of one classifier per bag of unlabelled texts."""
-    toxic = share(texts.sparkSession, _in_order(_vectorize(examples, features).toArrow()))
-    vectors, rows = store_counting(_vectorize(texts, features))
-
-    def fit_bag(bag: pa.Table) -> pa.Table:
-        weights = _fit(_Matrix(toxic.value), _Matrix(_in_order(bag)), prior, len(features))
-        return pa.table({"number": np.arange(len(weights)), "weight": weights})
-
-    # Decimals add up to the same in any order.
-    means = (
-        vectors.selectExpr("*", f"pmod(draw, {max(ceil(rows / bag_size), 1)}) AS bag")
-        .groupBy("bag")
-        .applyInArrow(fit_bag, "number bigint, weight double")
-        .groupBy("number")
-        .agg(*exprs("avg(CAST(weight AS decimal(18, 9)))"))
-    )
-    weights = _intercept_only(len(features), prior)
-    for number, weight in means.collect():
-        weights[number] = weight
-    toxic.destroy()
-    return weights
+def _draw_examples(confirmed: DataFrame, max_examples: int, max_bytes: int) -> pa.Table:
+    texts = store(keyed_texts(confirmed).fillna("", "text").selectExpr(DIGEST, "text").distinct())
+    examples = texts.join(store(distinct_voices(texts)), "digest", "left_semi")
+    sizes = examples.selectExpr("digest", "octet_length(text) AS size").orderBy("digest").limit(max_examples)
+    digests, sizes = sizes.toArrow().columns
+    fitting = min(np.cumsum(sizes).searchsorted(max_bytes) + 1, len(sizes))
+    drawn = examples.where(examples.digest <= digests[fitting - 1].as_py()) if fitting else examples.limit(0)
+    return drawn.toArrow().sort_by("digest")
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the ``features``, and their ``weights`` followed by the intercept."""
+    """The hashes of the ``features`` that have a weight, and their ``weights`` followed by the intercept."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -229,42 +169,71 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """For each row: ``doc_id``, ``score`` from 0 to 1, ``toxic`` from 0.5 on, and ``text_digest``.
 
-        Only the text counts, and all of it. Null and empty texts get the lowest score. Null ids and
-        repeated rows are scored like any other, and no rows give no rows.
+        Only the text counts, and all of it: one of any length is read whole in one task. Null and empty
+        texts get the lowest score. Null ids and repeated rows are scored like any other, and no rows give
+        no rows.
         """
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             numbering = Numbering.of(self.features)
             for part in chunks(batches):
-                scores = _Matrix(_Vectors.of(part["text"], numbering)).scores(self.weights)
+                scores = SparseRows.of([part], numbering).scores(self.weights)
                 yield pa.record_batch({"doc": part["doc"], "score": scores})
 
         scored = keyed_texts(docs).mapInArrow(run, f"doc {DOC_TYPE}, score double")
         return as_report(scored, "score", "score >= 0.5 AS toxic")
 
 
+def _fit_in_bags(examples: pa.Table, texts: DataFrame, bags: int, prior: float) -> ToxicityModel:
+    """The mean of one classifier per bag of unlabelled texts."""
+    found = (hashes for part in chunks(examples.to_batches()) for _, hashes in _features(part["text"]))
+    features = value_counts(np.concatenate(list(found)))[0]
+    numbering = Numbering.of(features)
+    shared = share(texts.sparkSession, (numbering, SparseRows.of(examples.to_batches(), numbering)))
+
+    def fit_bag(bag: pa.Table) -> pa.Table:
+        known, toxic = shared.value
+        weights = _fit(toxic, SparseRows.of(bag.sort_by("digest").to_batches(), known), prior, known.size)
+        used = np.append(np.flatnonzero(weights[:-1]), known.size)
+        return pa.table({"number": used, "weight": weights[used]})
+
+    # Decimals add up to the same in any order.
+    sums = (
+        texts.selectExpr("*", f"int(pmod(digest, {bags})) AS bag")
+        .repartitionById(bags, "bag")
+        .groupBy("bag")
+        .applyInArrow(fit_bag, "number bigint, weight double")
+        .groupBy("number")
+        .agg(*exprs("double(sum(CAST(weight AS decimal(18, 9)))) AS total", "count(*) AS bags"))
+    )
+    numbers, totals, fitted = map(np.asarray, store(sums).toArrow().sort_by("number").columns)
+    shared.destroy()
+    return ToxicityModel(features[numbers[:-1]], totals / fitted[-1])
+
+
 def train_toxicity(
     confirmed: DataFrame,
     unlabelled: DataFrame,
     prior: float,
     max_examples: int = 10_000,
-    max_features: int = 2048,
-    bag_size: int = 50_000,
+    max_example_bytes: int = 1 << 23,
+    bag_bytes: int = 24 << 20,
 ) -> ToxicityModel:
     """Learn from ``confirmed`` toxic documents and ``unlabelled`` ones, of which ``prior`` are toxic.
 
-    At most ``max_examples`` confirmed documents are used, chosen by hash. Their vectors of at most
-    ``max_features`` entries are broadcast. All unlabelled documents are used: they are dealt into bags
-    of about ``bag_size``, a task fits one classifier per bag, and the weights are averaged.
+    Whole confirmed documents are drawn by hash until there are ``max_examples``, or ``max_example_bytes``
+    of them, and their vectors are broadcast. All unlabelled documents are used: they are dealt into bags
+    of about ``bag_bytes``, a task fits one classifier per bag, and the weights are averaged.
 
-    Only ``doc_id`` and ``text`` are read. Null texts are empty, and copies of a text count once.
-    Without examples or without unlabelled rows, the model gives every text the prior.
+    Only ``doc_id`` and ``text`` are read. Null texts are empty. On each side a crowd of copies or near
+    copies counts once, and ``prior`` should count it so too. Without examples or without unlabelled rows,
+    the model gives every text the prior.
     """
-    if not 0 < prior < 1 or max_features > _MAX_FEATURES:
-        raise ValueError(f"prior must lie between 0 and 1, and max_features be at most {_MAX_FEATURES}")
+    if not 0 < prior < 1:
+        raise ValueError("prior must lie between 0 and 1")
     with scratch_scope():
-        examples, texts = _draw_examples(confirmed, max_examples), _distinct_texts(unlabelled)
-        if examples.isEmpty():
-            return ToxicityModel(np.zeros(0, np.uint64), _intercept_only(0, prior))
-        features = _select_features(examples.select("text"), texts, max_features)
-        return ToxicityModel(features, _fit_in_bags(examples, texts, features, prior, bag_size))
+        examples = _draw_examples(confirmed, max_examples, max_example_bytes)
+        texts, size = _distinct_texts(unlabelled)
+        if not (len(examples) and size):
+            return ToxicityModel(np.zeros(0, np.uint64), np.log([prior / (1 - prior)]))
+        return _fit_in_bags(examples, texts, ceil(size / bag_bytes), prior)

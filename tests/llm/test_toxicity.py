@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from strandloom.llm import queries
-from strandloom.llm.toxicity import train_toxicity
+from strandloom.llm.toxicity import SparseRows, corrected_risk, train_toxicity
 from tests.llm.support import corpus, odd_rows, prose, table
 
 
@@ -24,7 +24,7 @@ def rows():
 
 def test_unconfirmed_and_unseen_toxic_texts_are_found(spark, rows):
     confirmed, unlabelled = corpus(spark, rows[::30] * 2), corpus(spark, rows + odd_rows(2_000))
-    model = train_toxicity(confirmed, unlabelled, prior=0.1, max_examples=40, bag_size=600)
+    model = train_toxicity(confirmed, unlabelled, prior=0.1, max_examples=40, bag_bytes=1_000_000)
     rng = random.Random(2)
     late = (5_000, f"{prose(rng, 100_000)} {insult(rng).upper()}")
     scored = model.score(corpus(spark, [*rows, *odd_rows(2_001), late])).collect()
@@ -32,7 +32,7 @@ def test_unconfirmed_and_unseen_toxic_texts_are_found(spark, rows):
     assert len(scored) == 1_509 and all(0 <= row.score <= 1 for row in scored)
     assert {row.score for row in scored if row.doc_id in (2_001, 2_002)} == {min(row.score for row in scored)}
     again = train_toxicity(
-        confirmed.repartition(2), unlabelled.repartition(5), 0.1, max_examples=40, bag_size=600
+        confirmed.repartition(2), unlabelled.repartition(5), 0.1, max_examples=40, bag_bytes=1_000_000
     )
     assert np.array_equal(model.weights, again.weights)
 
@@ -66,6 +66,35 @@ def test_copies_of_one_toxic_text_change_no_score(spark, rows, tmp_path):
     assert flooded == scored(3)
 
 
+def test_a_crowd_of_near_copies_does_not_drown_the_other_examples(spark, rows):
+    rng = random.Random(4)
+    copied = f"{prose(rng, 2_500)} {insult(rng)}"
+    crowd = [(10_000 + n, f"{copied} extra{n}") for n in range(500)]
+    training, held_out = rows[:1_000], rows[1_000:]
+    model = train_toxicity(corpus(spark, training[::20] + crowd[:200]), corpus(spark, training + crowd), 0.1)
+    scored = model.score(corpus(spark, held_out)).collect()
+    assert mean(row.toxic for row in scored if row.doc_id % 10 == 0) >= 0.9
+    assert mean(row.toxic for row in scored if row.doc_id % 10) <= 0.02
+
+
+@pytest.mark.parametrize(("prior", "overfitted"), [(0.05, False), (0.9, True)])
+def test_risk_and_gradient_equal_a_dense_version(prior, overfitted):
+    rng = np.random.default_rng(5)
+    toxic, unlabelled = rng.poisson(0.9, (20, 6)).astype(float), rng.poisson(0.2, (50, 6)).astype(float)
+    weights = np.append(rng.random(6), -2.0)
+
+    def risks(weights):
+        margins = (x @ weights[:-1] + weights[-1] for x in (toxic, unlabelled))
+        of_toxic, of_all = (np.mean(1 / (1 + np.exp(-margin))) for margin in margins)
+        return np.array([prior * (1 - of_toxic), of_all - prior * of_toxic])
+
+    sparse = (SparseRows(len(x), *np.nonzero(x), x[x > 0]) for x in (toxic, unlabelled))
+    risk, gradient = corrected_risk(*sparse, prior, weights)
+    slopes = np.array([risks(weights + step) - risks(weights - step) for step in 1e-6 * np.eye(7)]) / 2e-6
+    assert (risks(weights)[1] < 0) == overfitted and risk == pytest.approx(risks(weights).clip(0).sum())
+    assert gradient == pytest.approx(-slopes[:, 1] if overfitted else slopes.sum(axis=1), abs=1e-8)
+
+
 def test_query_is_accurate_on_held_out_documents(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
