@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from strandloom.functions.sql import exprs
 from strandloom.llm.corpus import store, store_counting, unwrap_rows, wrap_rows
+from strandloom.operators.ordering import number_chunked_rows
 from strandloom.runtime import files
 from strandloom.runtime.scratch import scratch_scope
 
@@ -146,16 +147,18 @@ def assign_shards(docs: DataFrame, slot_map: SlotMap) -> DataFrame:
 
 
 def number_in_shards(assigned: DataFrame) -> DataFrame:
-    """Add ``position``, gapless from 0 in each shard, by slot and ``doc_id``; ties fall either way.
+    """Add ``position``, gapless from 0 in each shard, by slot, ``doc_id`` and a hash of the whole row.
 
-    Rows are sorted slot by slot, never a shard at once. What is broadcast has one row per slot.
+    Repeated rows get consecutive positions. Rows are sorted in even ranges of that order, so even a slot
+    with most of the rows is shared by all tasks.
     """
-    rows = store(wrap_rows(assigned, "shard", "virtual_slot"))
-    earlier = "sum(count) OVER (PARTITION BY shard ORDER BY virtual_slot) - count AS earlier"
-    starts = rows.groupBy("shard", "virtual_slot").count().selectExpr("virtual_slot", earlier)
-    place = "row_number() OVER (PARTITION BY virtual_slot ORDER BY original.doc_id) AS place"
-    placed = rows.selectExpr("*", place).join(F.broadcast(starts), "virtual_slot")
-    return unwrap_rows(placed, {"position": "earlier + place - 1"})
+    order = ["shard", "virtual_slot", "id", "row_hash", "copy"]
+    keys = (_ID, "xxhash64(to_json(struct(*))) AS row_hash", "monotonically_increasing_id() AS copy")
+    rows = store(wrap_rows(assigned, "shard", "virtual_slot", *keys))
+    in_ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    marked = in_ranges.selectExpr("original", "shard", "spark_partition_id() AS key_range")
+    numbered = number_chunked_rows(marked, ["shard"], ["key_range"], "place")
+    return unwrap_rows(numbered, {"position": "place - 1"})
 
 
 def write_shards(docs: DataFrame, slot_map: SlotMap, path: str) -> None:

@@ -4,11 +4,12 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
 from strandloom.llm import queries
 from strandloom.llm.sharding import SlotMap, assign_shards, number_in_shards, rebalance, write_shards
-from tests.llm.support import CLASHING, corpus, odd_rows, prose, runs_python
+from tests.llm.support import CLASHING, corpus, many_partitions, odd_rows, prose, runs_python
 from tests.support.compare import assert_same_rows
 
 
@@ -76,3 +77,20 @@ def test_query_fills_24_shards_evenly(spark, data_root):
     assert_gapless(found, "slot")
     assert sorted(loads(found)) == list(range(24))
     assert max(loads(found).values()) < 1.01 * min(loads(found).values())
+
+
+def test_a_slot_of_mostly_null_texts_is_numbered_by_many_tasks(spark):
+    assigned = spark.range(3_000).selectExpr(
+        "if(id % 2 = 0, NULL, id) AS doc_id",
+        "if(id % 10 < 9, 7, id % 30) AS virtual_slot",
+        "virtual_slot % 3 AS shard",
+    )
+    with many_partitions(spark, 8):
+        numbered = number_in_shards(assigned)
+        rows = sorted(numbered.collect(), key=lambda row: (row.shard, row.position))
+    wanted = sorted(assigned.collect(), key=lambda row: (row.shard, row.virtual_slot, row.doc_id or -1))
+    assert [row[:3] for row in rows] == list(map(tuple, wanted))
+    assert [row.position for row in rows] == [*range(100), *range(2_800), *range(100)]
+    files = (file.removeprefix("file:") for file in numbered.inputFiles())
+    sorted_by_tasks = [pq.read_metadata(file).num_rows for file in files]
+    assert max(sorted_by_tasks) < 700
