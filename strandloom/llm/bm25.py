@@ -1,7 +1,7 @@
-"""BM25 (Robertson and Zaragoza 2009): statistics of a whole corpus, and the index of one shard of it.
+"""A BM25 index (Robertson and Zaragoza 2009) that is sharded by document.
 
-A term is a word's hash, cut to ``TERM_BITS`` bits, which bounds the table of document frequencies
-that every task holds.
+A term is a word's 64-bit hash. Each shard keeps the corpus-wide frequencies of its own terms, which it
+gets through one exchange by term. No table of all terms exists anywhere.
 """
 
 from __future__ import annotations
@@ -11,154 +11,153 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from strandloom.functions.blobs import concatenated, pack_arrays, split_by, unpack_arrays
 from strandloom.functions.letters import ranges
-from strandloom.llm.words import (
-    ALPHANUMERIC,
-    Words,
-    as_blobs,
-    chunks,
-    from_blobs,
-    offsets_of,
-    run_starts,
-    value_counts,
-)
-
-TERM_BITS = 22
-_TERMS = 1 << TERM_BITS
-# A document's entry for a term is ``term << _COUNT_BITS | count``. BM25 saturates long before 1,023.
-_COUNT_BITS = 32 - TERM_BITS
-_MAX_COUNT = (1 << _COUNT_BITS) - 1
-_TERM_RANGES = 64
-_RANGE_TERMS = _TERMS // _TERM_RANGES
+from strandloom.functions.sql import exprs
+from strandloom.llm.corpus import store
+from strandloom.llm.words import ALPHANUMERIC, Words, chunks, offsets_of, value_counts
+
 # The usual BM25 constants: how fast repeats saturate, and how much length counts.
 _K1, _B = 1.2, 0.75
+_SCORES_AT_ONCE = 1 << 18
+# A term that one pair of query and document in so many shares is cheaper in a matrix product.
+_DENSE_FROM, _MOST_DENSE = 400, 512
+
+
+def _coded(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct terms, and each hash's place among them."""
+    encoded = pa.array(hashes).dictionary_encode()
+    terms, places = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+    return terms, places[encoded.indices.to_numpy()]
+
+
+def invert(texts: pa.Table) -> dict[str, int | bytes]:
+    """One shard's ``documents`` and ``words``, its ``terms`` with their frequencies, and its ``postings``."""
+    parts = (Words(part["text"], ALPHANUMERIC) for part in chunks(texts.to_batches()))
+    hashes, lengths = concatenated((words.hashes(), words.counts) for words in parts)
+    terms, codes = _coded(hashes)
+    postings, counts = value_counts(codes << 32 | np.repeat(np.arange(len(texts)), lengths))
+    return {
+        "documents": len(texts),
+        "words": len(hashes),
+        "terms": pack_arrays([terms, np.bincount(postings >> 32)]),
+        "postings": pack_arrays([postings.astype(np.int32), counts.astype(np.int32), lengths]),
+    }
+
+
+def _corpus_frequencies(shards: DataFrame, term_ranges: int) -> DataFrame:
+    """Per shard, how many documents of the corpus hold each of its terms, in ``holders`` range by range."""
+
+    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            terms, sizes = unpack_arrays(row["terms"])
+            for term_range, part in split_by((terms >> 32) * term_ranges >> 32, [terms, sizes]):
+                address = {"shard": [row["shard"]], "term_range": [term_range]}
+                yield pa.record_batch({**address, "data": [pack_arrays(part)]})
+
+    def add_up(reports: pa.Table) -> pa.Table:
+        parts = list(map(unpack_arrays, reports["data"].to_pylist()))
+        terms, sizes = concatenated(parts)
+        codes = _coded(terms)[1]
+        holders = np.bincount(codes, sizes).astype(int)[codes]
+        totals = np.split(holders, np.cumsum([len(own) for own, _ in parts])[:-1])
+        return reports.drop_columns("data").append_column("data", [[pack_arrays([own]) for own in totals]])
+
+    schema = "shard bigint, term_range bigint, data binary"
+    reports = shards.select("shard", "terms").mapInArrow(report, schema)
+    replies = reports.groupBy("term_range").applyInArrow(add_up, schema)
+    in_order = "sort_array(collect_list(struct(term_range, data))).data AS holders"
+    return replies.groupBy("shard").agg(*exprs(in_order))
+
+
+def index_shards(shards: DataFrame) -> DataFrame:
+    """A stored table of each ``shard`` and its ``index``, from the stored results of :func:`invert`.
+
+    A term of a single document can lead no other to it, and is left out.
+    """
+    count, documents, words = shards.selectExpr("count(*)", "sum(documents)", "sum(words)").first()
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            (terms, sizes), (owners, counts, lengths) = map(unpack_arrays, (row["terms"], row["postings"]))
+            (holders,) = concatenated([[sizes[:0]], *map(unpack_arrays, row["holders"] or ())])
+            shared, listed = holders > 1, np.repeat(holders > 1, sizes)
+            rarity = np.log((documents + 1) / (holders[shared] + 0.5)).astype(np.float32)
+            damping = (_K1 * (1 - _B + _B * lengths * (documents / max(words, 1)))).astype(np.float32)
+            postings = [sizes[shared].astype(np.int32), owners[listed], counts[listed]]
+            arrays = [terms[shared], rarity, *postings, damping]
+            yield pa.record_batch({"shard": [row["shard"]], "index": [pack_arrays(arrays)]})
+
+    known = shards.select("shard", "terms", "postings").repartition(count, "shard")
+    informed = known.join(store(_corpus_frequencies(shards, count)).hint("merge"), "shard", "left")
+    return store(informed.mapInArrow(finish, "shard bigint, index binary"))
+
+
+class Queries:
+    """Several sets of terms, as ``codes`` into one sorted ``vocabulary``."""
+
+    def __init__(self, terms: np.ndarray, sizes: np.ndarray):
+        self.vocabulary, codes = _coded(terms)
+        self.codes, self.bounds, self.uses = codes.astype(np.int32), offsets_of(sizes), np.bincount(codes)
+
+    def __len__(self) -> int:
+        return len(self.bounds) - 1
 
 
 @dataclass(frozen=True)
-class TermLists:
-    """The ``entries`` of some documents, how many each has, and each one's length in words."""
+class InvertedIndex:
+    """One shard: its ``terms`` with their ``rarity`` and ``sizes``, their postings, and its documents."""
 
-    entries: np.ndarray
+    terms: np.ndarray
+    rarity: np.ndarray
     sizes: np.ndarray
-    lengths: np.ndarray
+    owners: np.ndarray
+    counts: np.ndarray
+    damping: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> TermLists:
-        words = Words(texts, ALPHANUMERIC)
-        pairs, counts = value_counts(words.owners() << TERM_BITS | words.hashes().view(np.int64) & _TERMS - 1)
-        entries = (pairs << _COUNT_BITS | np.minimum(counts, _MAX_COUNT)).astype(np.uint32)
-        sizes = np.diff(np.searchsorted(pairs, np.arange(len(texts) + 1) << TERM_BITS))
-        return cls(entries, sizes, words.counts)
-
-    @property
-    def terms(self) -> np.ndarray:
-        return self.entries >> _COUNT_BITS
-
-
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task's document frequencies by range of terms. Every range repeats the task's totals."""
-    holders, documents, words = np.zeros(_TERMS, np.uint32), 0, 0
-    for part in chunks(batches):
-        lists = TermLists.of(part["text"])
-        np.add.at(holders, lists.terms, np.uint32(1))
-        documents, words = documents + len(part), words + int(lists.lengths.sum())
-    if documents:
-        yield _as_ranges(np.arange(_TERM_RANGES), holders, documents, words)
-
-
-def _as_ranges(numbers: np.ndarray, holders: np.ndarray, documents: int, words: int) -> pa.RecordBatch:
-    terms = np.flatnonzero(holders != 0)
-    sizes = np.bincount(terms // _RANGE_TERMS, minlength=len(numbers))
-    return pa.record_batch(
-        {
-            "term_range": numbers,
-            "terms": as_blobs((terms % _RANGE_TERMS).astype(np.uint16), sizes),
-            "holders": as_blobs(holders[terms].astype(np.float32), sizes),
-            "documents": np.full(len(numbers), documents),
-            "words": np.full(len(numbers), words),
-        }
-    )
-
-
-def _add_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    holders, documents, words = np.zeros(_RANGE_TERMS), 0, 0
-    for batch in batches:
-        terms, counts = from_blobs(batch["terms"], np.uint16)[0], from_blobs(batch["holders"], np.float32)[0]
-        holders += np.bincount(terms, counts, _RANGE_TERMS)
-        documents += pc.sum(batch["documents"]).as_py()
-        words += pc.sum(batch["words"]).as_py()
-    yield _as_ranges(batch["term_range"].to_numpy()[:1], holders, documents, words)
-
-
-@dataclass(frozen=True)
-class CorpusStatistics:
-    """``holders`` has, for each term, the number of documents that hold it."""
-
-    documents: int
-    words: int
-    holders: np.ndarray
-
-    @classmethod
-    def of(cls, texts: DataFrame) -> CorpusStatistics:
-        schema = "term_range bigint, terms binary, holders binary, documents bigint, words bigint"
-        counted = texts.select("text").mapInArrow(_count_terms, schema)
-        holders, documents, words = np.zeros((_TERM_RANGES, _RANGE_TERMS), np.float32), 0, 0
-        for row in counted.groupBy("term_range").applyInArrow(_add_range, schema).collect():
-            terms = np.frombuffer(row.terms, np.uint16)
-            holders[row.term_range, terms] = np.frombuffer(row.holders, np.float32)
-            documents, words = row.documents, row.words
-        return cls(documents, words, holders.ravel())
-
-    def weights(self, lists: TermLists) -> np.ndarray:
-        """What each entry adds to its document's score when a query has its term."""
-        holders, counts = self.holders.take(lists.terms), (lists.entries & _MAX_COUNT).astype(np.float32)
-        rarity = np.log((self.documents + 1) / (holders + 0.5))
-        damping = _K1 * (1 - _B + _B * lists.lengths * (self.documents / max(self.words, 1)))
-        return rarity * counts * (_K1 + 1) / (counts + np.repeat(damping.astype(np.float32), lists.sizes))
-
-    def shared_by_weight(self, lists: TermLists) -> TermLists:
-        """Each document's entries, heaviest first, without terms that no other document has."""
-        shared = np.flatnonzero(self.holders.take(lists.terms) > 1)
-        lightness = ~self.weights(lists).take(shared).clip(0).view(np.uint32)
-        keys = lightness.astype(np.uint64) << 32 | lists.entries.take(shared)
-        bounds = np.searchsorted(shared, offsets_of(lists.sizes))
-        for document in np.split(keys, bounds[1:-1]):
-            document.sort()
-        return TermLists(keys.astype(np.uint32), np.diff(bounds), lists.lengths)
-
-
-class InvertedIndex:
-    """For each term, the documents of one shard that hold it, with their weights."""
-
-    def __init__(self, lists: TermLists, statistics: CorpusStatistics):
-        postings = np.sort(lists.terms.astype(np.int64) << 32 | np.arange(len(lists.entries)))
-        order, terms = postings & 0xFFFFFFFF, (postings >> 32).astype(np.uint32)
-        starts = run_starts(terms)
-        self._terms, self._bounds = terms[starts], np.append(starts, len(terms))
-        self._documents = np.repeat(np.arange(len(lists.sizes), dtype=np.int32), lists.sizes).take(order)
-        self._weights = statistics.weights(lists).take(order)
-        self._size = len(lists.sizes)
-
-    def scores(self, terms: np.ndarray) -> np.ndarray:
-        """Every document's BM25 score for a query, whose terms must be in the index."""
-        lists = self._terms.searchsorted(terms)
-        begins = self._bounds[lists]
-        postings = ranges(begins, self._bounds[lists + 1] - begins)
-        sums = np.bincount(self._documents[postings], self._weights[postings], self._size)
-        return sums.astype(float, copy=False)
-
-    def score_block(self, terms: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """A row of scores for each of several queries, which may have terms that the index lacks."""
-        if not len(self._terms):
-            return np.zeros((len(sizes), self._size))
-        lists = self._terms[:-1].searchsorted(terms)
-        begins = self._bounds.take(lists)
-        counts = np.where(self._terms.take(lists) == terms, self._bounds[1:].take(lists) - begins, 0)
-        postings = ranges(begins, counts)
-        cells = np.repeat(np.repeat(np.arange(len(sizes)) * self._size, sizes), counts)
-        cells += self._documents.take(postings)
-        sums = np.bincount(cells, self._weights.take(postings), len(sizes) * self._size)
-        return sums.reshape(len(sizes), self._size)
+    def load(cls, blob: bytes) -> InvertedIndex:
+        return cls(*unpack_arrays(blob))
+
+    def terms_of(self, documents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All terms of some documents, one after the other, and how many each has."""
+        turns = np.full(len(self.damping), -1)
+        turns[documents] = np.arange(len(documents))
+        found = np.flatnonzero(turns[self.owners] >= 0)
+        owners, terms = turns[self.owners[found]], np.repeat(self.terms, self.sizes)[found]
+        return terms[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=len(documents))
+
+    def scores(self, queries: Queries, wanted: np.ndarray) -> Iterator[np.ndarray]:
+        """The scores of the ``wanted`` documents under all terms of each query, some rows at a time."""
+        count, lists = np.count_nonzero(wanted), self.terms.searchsorted(queries.vocabulary)
+        kept = np.flatnonzero(wanted[self.owners])
+        counts, owners = self.counts[kept].astype(np.float32), self.owners[kept]
+        saturated = counts * (_K1 + 1) / (counts + self.damping[owners])
+        weights = np.repeat(self.rarity, self.sizes)[kept] * saturated
+        columns, bounds = (np.cumsum(wanted) - 1)[owners], kept.searchsorted(offsets_of(self.sizes))
+        begins = bounds[lists]
+        sizes = bounds[self.terms.searchsorted(queries.vocabulary, "right")] - begins
+
+        work = sizes * queries.uses
+        common = np.flatnonzero(work * _DENSE_FROM > count * len(queries))
+        common = common[np.argsort(-work[common], kind="stable")[:_MOST_DENSE]]
+        dense = np.zeros((len(common) + 1, count), np.float32)
+        postings = ranges(begins[common], sizes[common])
+        dense[np.repeat(np.arange(len(common)), sizes[common]), columns[postings]] = weights[postings]
+        dense_rows = np.full(len(sizes), len(common))
+        dense_rows[common], sizes[common] = np.arange(len(common)), 0
+
+        step = max(_SCORES_AT_ONCE // max(count, _MOST_DENSE), 1)
+        for first in range(0, len(queries), step):
+            bounds = queries.bounds[first : first + step + 1]
+            codes = queries.codes[bounds[0] : bounds[-1]]
+            rows = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+            asked = np.zeros((len(bounds) - 1, len(dense)), np.float32)
+            asked[rows, dense_rows.take(codes)] = 1
+            scores, lengths = asked @ dense, sizes.take(codes)
+            postings = ranges(begins.take(codes), lengths)
+            cells = np.repeat(rows * count, lengths) + columns.take(postings)
+            np.add.at(scores.ravel(), cells, weights.take(postings))
+            yield scores

@@ -1,132 +1,94 @@
-"""The best BM25 neighbours of a block of queries, merged over all index shards.
+"""The best unused BM25 neighbours of a block of seeds, merged over all index shards.
 
-A *match* is a score and a document's number in 64 bits, so that better matches are greater. Each query
-scrambles the numbers in its own way, so that copies of one text do not all want the same documents.
+A document's *number* is its shard and its place there. A match's *key* is its score and then a hash of
+both numbers, so that copies of one text do not all want the same documents.
+
+Documents lie in shards at random, so a shard sends only about twice its part of a list, and the key of
+the best match that it kept back. The merged list ends above all those keys, and is exact as far as it goes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from strandloom.functions.letters import ranges
-from strandloom.llm.bm25 import InvertedIndex, TermLists
-from strandloom.llm.corpus import store
-from strandloom.llm.words import as_blobs, from_blobs, mix, offsets_of
-from strandloom.runtime.parallel import share
-from strandloom.runtime.scratch import scratch_scope
+from strandloom.functions.blobs import Arrays, concatenated, pack_arrays, split_by, unpack_arrays
+from strandloom.llm.bm25 import InvertedIndex, Queries
+from strandloom.llm.words import mix
 
-# A document takes up at least this many tokens of a shard, which bounds the documents in one.
-LEAST_TOKENS = 128
-_SCORES_AT_ONCE = 1 << 18
-_MATCHES_PER_ROW = 1 << 12
+_MATCHES_PER_MERGE = 1 << 17
+_SPARE_MATCHES = 3
 
 
 @dataclass(frozen=True)
-class Queries:
-    """The numbers of some ``seeds``, their ``terms`` in a row, and where each one's terms begin."""
-
-    seeds: np.ndarray
-    terms: np.ndarray
-    bounds: np.ndarray
-
-    @property
-    def salts(self) -> np.ndarray:
-        return mix(self.seeds.astype(np.uint64)).astype(np.uint32)
-
-
-def term_lists(rows: pa.Table) -> TermLists:
-    return TermLists(*from_blobs(rows["terms"], np.uint32), rows["n_words"].to_numpy())
-
-
-def marked_rows(batches: Iterable[pa.RecordBatch], bits: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The rows whose ``number`` is set among packed ``bits``."""
-    for batch in batches:
-        numbers = batch["number"].to_numpy()
-        yield batch.filter(bits[numbers >> 3] >> (~numbers & 7) & 1 == 1)
-
-
-def _index_shards(batches: Iterable[pa.RecordBatch], shard_tokens: int) -> Iterator[pa.Table]:
-    """Cut a task's rows into shards of a bounded size."""
-    held, size = [], 0
-    for batch in batches:
-        first = 0
-        for end, tokens in enumerate(batch["n_tokens"].to_numpy().tolist(), 1):
-            size += max(tokens, LEAST_TOKENS)
-            if size >= shard_tokens:
-                yield pa.Table.from_batches([*held, batch[first:end]])
-                held, size, first = [], 0, end
-        held.append(batch[first:])
-    if size:
-        yield pa.Table.from_batches(held)
-
-
-def _greatest(matches: np.ndarray, depth: int) -> np.ndarray:
-    """The ``depth`` best matches of each row, the worst of them first."""
-    return np.partition(matches, -depth, axis=1)[:, -depth:]
-
-
-def _search_shard(index: InvertedIndex, numbers: np.ndarray, queries: Queries, best: np.ndarray) -> None:
-    """Merge a shard's matches into the ``best`` so far, where 0 stands for none."""
-    step, salts = max(_SCORES_AT_ONCE // len(numbers), 1), queries.salts
-    for first in range(0, len(best), step):
-        held, bounds = best[first : first + step], queries.bounds[first : first + step + 1]
-        scores = index.score_block(queries.terms[bounds[0] : bounds[-1]], np.diff(bounds)).astype(np.float32)
-        floors = np.maximum(held[:, :1] >> 32, 1).astype(np.uint32).view(np.float32)
-        cells = np.flatnonzero(scores >= floors)
-        counts = np.diff(np.searchsorted(cells, np.arange(len(held) + 1) * len(numbers)))
-        rows = np.repeat(np.arange(len(held)), counts)
-        scrambled = numbers.take(cells - rows * len(numbers)) ^ salts[first:].take(rows)
-        found = np.zeros((len(held), counts.max()), np.uint64)
-        places = ranges(np.arange(len(held)) * found.shape[1], counts)
-        found.ravel()[places] = scores.take(cells).view(np.uint32).astype(np.uint64) << 32 | scrambled
-        held[:] = _greatest(np.hstack([held, found]), held.shape[1])
-
-
-def best_neighbours(
-    documents: DataFrame,
-    unused: np.ndarray,
-    queries: Queries,
-    statistics: Broadcast,
-    depth: int,
-    shard_tokens: int,
-) -> tuple[np.ndarray, np.ndarray]:
-    """Per query, the numbers and the scores of its ``depth`` best ``unused`` documents, best first.
-
-    A row that ends in scores of 0 names every unused document that has one of the query's terms.
+class Seeds:
+    """The ``numbers`` of the documents that ask, their tokens ``left``, and their whole texts' terms."""
+
+    numbers: np.ndarray
+    left: np.ndarray
+    queries: Queries
+
+
+def scores_of(keys: np.ndarray) -> np.ndarray:
+    return (keys >> 32).astype(np.int32).view(np.float32)
+
+
+def _lists(matches: Arrays, depth: int) -> list[np.ndarray]:
+    """Matches (seed, key, number, tokens left) by seed, best first, cut after ``depth`` of each seed.
+
+    A match without tokens marks a cut: better ones than it are all listed, and worse ones are dropped.
     """
-    count, step = len(queries.seeds), max(_MATCHES_PER_ROW // depth, 1)
+    order = np.argsort(-matches[1])
+    order = order[np.argsort(matches[0][order], kind="stable")]
+    seeds, keys, numbers, left = (column[order] for column in matches)
+    firsts = np.searchsorted(seeds, seeds)
+    left[np.arange(len(seeds)) - firsts == depth] = 0
+    cuts = np.cumsum(left == 0) - (left == 0)
+    return [column[cuts == cuts[firsts]] for column in (seeds, keys, numbers, left)]
+
+
+def _search_shard(
+    shard: int, index: InvertedIndex, left: np.ndarray, seeds: Seeds, depth: int
+) -> Iterator[Arrays]:
+    places, done = np.flatnonzero(left), 0
+    groups = np.linspace(0, len(places), min(4 * depth + 4, len(places)), endpoint=False, dtype=int)
+    for scores in index.scores(seeds.queries, left > 0):
+        # The best of each group is a match, so enough matches reach the floor, and few others do.
+        peaks, rank = np.maximum.reduceat(scores, groups, axis=1), max(len(groups) - depth - 1, 0)
+        cells = np.flatnonzero(scores >= np.partition(peaks, rank, axis=1)[:, rank, None])
+        asking, found = done + cells // len(places), places[cells % len(places)]
+        numbers = shard << 32 | found
+        ties = mix(mix(seeds.numbers[asking].view(np.uint64)) + numbers.view(np.uint64)) >> 32
+        keys = scores.take(cells).view(np.int32).astype(np.int64) << 32 | ties.view(np.int64)
+        yield _lists([asking, keys, numbers, left[found]], depth)
+        done += len(scores)
+
+
+def best_neighbours(pool: DataFrame, shards: int, seeds: Broadcast, depth: int) -> DataFrame:
+    """For each ``group`` of consecutive :class:`Seeds`, their lists of up to ``depth`` packed ``matches``.
+
+    ``pool`` has ``shard``, ``index`` and ``left`` of the so many ``shards`` that still have unused tokens.
+    """
+    own_depth, step = min(2 * ceil(depth / shards) + _SPARE_MATCHES, depth), ceil(_MATCHES_PER_MERGE / depth)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (asking, bits), best = shared.value, np.zeros((count, depth), np.uint64)
-        for shard in _index_shards(marked_rows(batches, bits), shard_tokens):
-            index = InvertedIndex(term_lists(shard), statistics.value)
-            _search_shard(index, shard["number"].to_numpy().astype(np.uint32), asking, best)
-        if best.any():
-            firsts = np.arange(0, count, step)
-            blobs = as_blobs(best.ravel(), np.diff(firsts, append=count) * depth)
-            yield pa.record_batch({"first": firsts, "matches": blobs})
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            index, (left, _) = InvertedIndex.load(row["index"]), unpack_arrays(row["left"])
+            found = concatenated(_search_shard(row["shard"], index, left, seeds.value, own_depth))
+            for group, matches in split_by(found[0] // step, found):
+                yield pa.record_batch({"group": [group], "matches": [pack_arrays(matches)]})
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in batches:
-            for blob in batch["matches"].to_pylist():
-                found = np.frombuffer(blob, np.uint64).reshape(-1, depth)
-                held = [_greatest(np.hstack([*held, found]), depth)]
-        yield pa.record_batch({"first": batch["first"][:1], "matches": [held[0].tobytes()]})
-
-    schema, matches = "first bigint, matches binary", np.zeros((count, depth), np.uint64)
-    with scratch_scope():
-        shared = share(documents.sparkSession, (queries, np.packbits(unused)))
-        by_task = documents.select("number", "n_words", "n_tokens", "terms").mapInArrow(search, schema)
-        for first, blob in store(by_task.groupBy("first").applyInArrow(merge, schema)).collect():
-            matches[first : first + step] = np.frombuffer(blob, np.uint64).reshape(-1, depth)
-        shared.destroy()
-    matches = np.sort(matches, axis=1)[:, ::-1]
-    scores = (matches >> 32).astype(np.uint32).view(np.float32)
-    return matches.astype(np.uint32) ^ queries.salts[:, None], scores
+            held = [_lists(concatenated([*held, *map(unpack_arrays, batch["matches"].to_pylist())]), depth)]
+        yield pa.record_batch({"group": batch["group"][:1], "matches": [pack_arrays(held[0])]})
+
+    schema = "group bigint, matches binary"
+    return pool.mapInArrow(search, schema).groupBy("group").applyInArrow(merge, schema)

@@ -1,18 +1,17 @@
 """Packing related documents into training sequences by lexical retrieval (Staniszewski et al. 2023).
 
-The document that opens a window asks for its best unused neighbours in the whole corpus, which fill
-the window in order. The one that overflows is cut, and its rest is first in line to open another
-window, so only the very last window has room left.
+The document that opens a window asks, with all its words, for its best unused neighbours in the whole
+corpus, which fill the window in order. The one that overflows is cut, and its rest is first in line to
+open another window, so only the very last window has room left.
 
-Seeds ask in blocks, and every block goes to all index shards. Once the unused documents fit into one
-shard, that shard answers the remaining seeds one by one.
+Seeds ask in blocks of a bounded size, and every block goes to all index shards. What is left of each
+document is a table beside the index, which a join brings up to date after each block.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import chain
 from math import ceil
 from pathlib import Path
 
@@ -21,202 +20,196 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
+from strandloom.functions.blobs import Arrays, concatenated, pack_arrays, unpack_arrays
 from strandloom.functions.letters import ranges
 from strandloom.functions.sql import exprs
-from strandloom.llm.bm25 import CorpusStatistics, InvertedIndex, TermLists
-from strandloom.llm.corpus import keyed_texts, store
-from strandloom.llm.neighbours import LEAST_TOKENS, Queries, best_neighbours, marked_rows, term_lists
+from strandloom.llm.bm25 import InvertedIndex, Queries, index_shards, invert
+from strandloom.llm.corpus import each_once, keyed_texts, store, store_counting
+from strandloom.llm.neighbours import Seeds, best_neighbours, scores_of
 from strandloom.llm.tokenizing import TextEncoder
-from strandloom.llm.words import as_blobs, chunks, from_blobs, offsets_of
-from strandloom.runtime.limits import lookup_side
+from strandloom.llm.words import as_blobs, chunks, offsets_of
+from strandloom.runtime.limits import NARROW_ROW_BYTES, lookup_side
 from strandloom.runtime.parallel import share
-from strandloom.runtime.scratch import frees_scratch
-
-_BUCKET_WORDS = 1 << 15
-# The neighbours that a block of seeds asks for in all, and the fewest that one seed asks for.
-_BLOCK_MATCHES, _LEAST_DEPTH = 1 << 21, 32
-# A span is a run of one document's tokens, at a ``position`` among all tokens of its block.
-_SPAN = np.dtype([(name, "i8") for name in ("number", "start", "length", "position")] + [("relevance", "f8")])
+from strandloom.runtime.scratch import discard, frees_scratch
+
+# For sizing shards: the bytes of a token, and the fewest tokens that a document counts for.
+_TOKEN_BYTES, _LEAST_TOKENS = 3, 128
+# The fewest neighbours that a seed asks for.
+_LEAST_DEPTH = 128
+# A span is ``length`` of the tokens that a document had ``left``, at a ``position`` in its block.
+_SPAN = {"place": "bigint", "left": "bigint", "length": "bigint", "position": "bigint", "relevance": "double"}
 _PIECES = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, "
     "relevance double, ids binary"
 )
 
 
-def _in_buckets(texts: DataFrame, buckets: int) -> DataFrame:
-    """Each document once, with a ``bucket`` and a ``place`` in it that no input order changes."""
-    over = "OVER (PARTITION BY bucket ORDER BY doc)"
+def _prepare(texts: DataFrame, shards: int, encoder: Broadcast) -> DataFrame:
+    """One row per shard, with its documents in an order that no input order changes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if held := list(filter(len, batches)):
+            rows = pa.Table.from_batches(held)
+            ids, tokens = concatenated(encoder.value.encode(part["text"]) for part in chunks(held))
+            packed = {"ids": pack_arrays([ids, tokens]), "left": pack_arrays([tokens, tokens])}
+            values = {"shard": rows["shard"][0].as_py(), **packed, **invert(rows)}
+            doc_ids = pa.array([rows["doc_id"].to_pylist()], pa.list_(pa.int64()))
+            yield pa.record_batch({**{name: [value] for name, value in values.items()}, "doc_ids": doc_ids})
+
+    inverted = "documents bigint, words bigint, terms binary, postings binary"
     return (
-        texts.selectExpr("*", f"pmod(xxhash64(doc), {buckets}) AS bucket")
-        .selectExpr("*", f"dense_rank() {over} - 1 AS place", f"lag(doc) {over} <=> doc AS repeated")
-        .where("NOT repeated")
-        .selectExpr("bucket", "place", "doc.id AS doc_id", "text")
+        texts.selectExpr("*", f"int(pmod(xxhash64(doc), {shards})) AS shard")
+        .repartitionById(shards, "shard")
+        .sortWithinPartitions("doc")
+        .selectExpr("shard", "doc.id AS doc_id", "text")
+        .mapInArrow(run, f"shard bigint, ids binary, left binary, {inverted}, doc_ids array<bigint>")
     )
 
 
-def _prepare(texts: DataFrame, encoder: Broadcast, statistics: Broadcast, query_terms: int) -> DataFrame:
-    """Each document's ids and terms, and the ``query`` that it asks as a seed."""
+def _by_shard(spans: DataFrame, count: int) -> DataFrame:
+    gathered = f"collect_list(struct({', '.join(spans.drop('shard').columns)})) AS spans"
+    return lookup_side(spans.groupBy("shard").agg(*exprs(gathered)), count)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in chunks(batches):
-            ids, counts = encoder.value.encode(part["text"])
-            lists = statistics.value.shared_by_weight(TermLists.of(part["text"]))
-            asked = lists.sizes.clip(0, query_terms)
-            yield pa.record_batch(
-                {
-                    **{name: part[name] for name in ("bucket", "place", "doc_id")},
-                    "n_words": lists.lengths,
-                    "n_tokens": counts,
-                    "terms": as_blobs(lists.entries, lists.sizes),
-                    "query": as_blobs(lists.terms.take(ranges(offsets_of(lists.sizes)[:-1], asked)), asked),
-                    "ids": as_blobs(ids, counts),
-                }
-            )
-
-    facts = "bucket bigint, place int, doc_id bigint, n_words bigint, n_tokens bigint"
-    return texts.mapInArrow(run, f"{facts}, terms binary, query binary, ids binary")
-
-
-def _numbered(prepared: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """The documents with a ``number`` from 0, and by number how many tokens each has."""
-    in_order = exprs("sort_array(collect_list(struct(place, int(n_tokens) AS size))).size AS sizes")
-    buckets = prepared.groupBy("bucket").agg(*in_order).toArrow().sort_by("bucket")
-    sizes = buckets["sizes"].combine_chunks()
-    firsts = pa.table({"bucket": buckets["bucket"], "first": sizes.offsets[:-1]})
-    joined = prepared.join(lookup_side(prepared.sparkSession.createDataFrame(firsts), len(firsts)), "bucket")
-    return joined.selectExpr("*", "bigint(first + place) AS number"), sizes.flatten().to_numpy()
-
-
-def _fetch(documents: DataFrame, wanted: np.ndarray, *columns: str) -> pa.Table:
-    """Some columns of the documents that are ``wanted``, by number."""
-    bits, rows = share(documents.sparkSession, np.packbits(wanted)), documents.select("number", *columns)
-    found = rows.mapInArrow(lambda batches: marked_rows(batches, bits.value), rows.schema).toArrow()
-    bits.destroy()
-    return found.sort_by("number")
-
-
-def retrieval_order(
-    lists: TermLists, statistics: CorpusStatistics, tokens: list[int], window: int, query_terms: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The order in which a shard's documents fill windows, and each one's score.
-
-    A query is the first ``query_terms`` of the seed's entries. Ties go to the earlier document.
-    """
-    index, terms, firsts = InvertedIndex(lists, statistics), lists.terms, offsets_of(lists.sizes)
-    order, relevance, penalty = [0], [0.0], np.zeros(len(tokens))
-    penalty[0], filled = -np.inf, tokens[0]
-    while len(order) < len(tokens):
-        seed, window_end = order[-1], filled - filled % window + window
-        scores = index.scores(terms[firsts[seed] : firsts[seed + 1]][:query_terms]) + penalty
-        while filled < window_end and len(order) < len(tokens):
-            best = scores.argmax()
-            order.append(best)
-            relevance.append(scores[best])
-            scores[best] = penalty[best] = -np.inf
-            filled += tokens[best]
-    return np.array(order), np.array(relevance)
+
+def _span_columns(spans: pa.ListScalar, *names: str) -> list[np.ndarray]:
+    return [spans.values.field(name).to_numpy() for name in names]
 
 
 class _Pool:
-    """By document number, its ``tokens`` and how many of them are ``left`` to pack."""
-
-    def __init__(self, tokens: np.ndarray, window: int):
-        self.tokens, self.left, self._window = tokens, tokens.copy(), window
-
-    def index_tokens(self) -> int:
-        return int(self.tokens[self.left > 0].clip(LEAST_TOKENS).sum())
-
-    def next_seeds(self, most: int) -> np.ndarray:
-        """Marks seeds for half of the windows that need one, the rests of cut documents first."""
-        count = min(ceil(self.left.clip(max=self._window).sum() / (2 * self._window)), most)
-        whole, marks = self.left == self.tokens, np.zeros(len(self.left), bool)
-        rests = np.flatnonzero(~whole & (self.left > 0))[:count]
-        marks[rests] = marks[np.flatnonzero(whole)[: count - len(rests)]] = True
-        return marks
-
-    def fill(self, seeds: np.ndarray, neighbours: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, int]:
-        """The spans of the seeds' windows, and how many seeds must ask again.
-
-        A seed whose list runs out takes nothing, unless no other related document exists.
-        """
-        left, spans, filled, waiting, first_unused = self.left, [], 0, 0, 0
-        for seed, numbers, relevance in zip(seeds.tolist(), neighbours, scores):
-            if not left[seed]:
-                continue
-            related = np.count_nonzero(relevance)
-            offers = zip(numbers[:related].tolist(), relevance.tolist())
-            if related < len(numbers):
-                while not left[first_unused]:
-                    first_unused += 1
-                offers = chain(offers, ((number, 0.0) for number in range(first_unused, len(left))))
-            taken, room = {seed: (int(left[seed]), 0.0)}, -int(left[seed]) % self._window
-            for number, score in offers:
-                if not room:
-                    break
-                if left[number] and number not in taken:
-                    length = min(int(left[number]), room)
-                    taken[number], room = (length, score), room - length
-            if room and related == len(numbers):
-                waiting += 1
-                continue
-            for number, (length, score) in taken.items():
-                spans.append((number, self.tokens[number] - left[number], length, filled, score))
-                left[number] -= length
-                filled += length
-        return np.array(spans, _SPAN), waiting
-
-
-def _blocks_of_spans(
-    documents: DataFrame,
-    tokens: np.ndarray,
-    corpus: CorpusStatistics,
-    statistics: Broadcast,
-    window: int,
-    query_terms: int,
-    shard_tokens: int,
-) -> Iterator[np.ndarray]:
-    """Spans that cover all tokens. Where many seeds want the same documents, they ask for more."""
-    pool, depth = _Pool(tokens, window), _LEAST_DEPTH
-    while pool.index_tokens() > shard_tokens:
-        asking = _fetch(documents, pool.next_seeds(max(_BLOCK_MATCHES // depth, 1)), "query")
-        terms, sizes = from_blobs(asking["query"], np.uint32)
-        queries = Queries(asking["number"].to_numpy(), terms, offsets_of(sizes))
-        found = best_neighbours(documents, pool.left > 0, queries, statistics, depth, shard_tokens)
-        spans, waiting = pool.fill(queries.seeds, *found)
-        if waiting > len(asking) / 8:
-            depth *= 4
-        elif not waiting:
+    """The ``shards`` that have ``unused`` documents, with the tokens ``left`` of each and its whole size."""
+
+    def __init__(self, index: DataFrame, state: DataFrame):
+        totals = f"array(count(*), coalesce(sum(unused), 0), sum(1 + length(left) DIV {NARROW_ROW_BYTES}))"
+        self._state, (self.shards, self.unused, self._weight) = store_counting(state, totals)
+        self._index = index
+
+    def with_index(self, most: int | None = None) -> DataFrame:
+        """All shards, or the ``most`` that have most unused documents."""
+        fullest = self._state if most is None else self._state.orderBy(*exprs("-unused", "shard")).limit(most)
+        return self._index.join(lookup_side(fullest, self._weight), "shard")
+
+    def next_seeds(self, count: int, terms: int, window: int) -> Seeds:
+        """Up to ``count`` seeds with about so many ``terms``: rests, then what must be cut anyway."""
+        shards = min(self.shards, count)
+        quota, own_terms = count if self.unused <= count else count // shards, terms // shards
+
+        def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in (row for batch in batches for row in batch.to_pylist()):
+                index, (left, tokens) = InvertedIndex.load(row["index"]), unpack_arrays(row["left"])
+                places = np.lexsort((tokens <= window, left == tokens))
+                places = places[left[places] > 0][:quota]
+                sizes = np.bincount(index.owners, minlength=len(left))[places]
+                places = places[offsets_of(sizes)[:-1] <= own_terms]
+                packed = pack_arrays([row["shard"] << 32 | places, left[places], *index.terms_of(places)])
+                yield pa.record_batch({"shard": [row["shard"]], "seeds": [packed]})
+
+        chosen = self.with_index(shards).mapInArrow(choose, "shard bigint, seeds binary").toArrow()
+        numbers, left, *asked = concatenated(map(unpack_arrays, chosen.sort_by("shard")["seeds"].to_pylist()))
+        return Seeds(numbers, left, Queries(*asked))
+
+    def without(self, spans: DataFrame, count: int) -> _Pool:
+        def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for shard, packed, taken in zip(batch["shard"].to_pylist(), batch["left"], batch["spans"]):
+                    left, tokens = unpack_arrays(packed.as_py())
+                    if taken.is_valid:
+                        np.subtract.at(left, *_span_columns(taken, "place", "length"))
+                    if unused := np.count_nonzero(left):
+                        packed = pack_arrays([left, tokens])
+                        yield pa.record_batch({"shard": [shard], "left": [packed], "unused": [unused]})
+
+        joined = self._state.join(_by_shard(spans, count), "shard", "left")
+        rest = _Pool(self._index, joined.mapInArrow(take, "shard bigint, left binary, unused bigint"))
+        discard(self._state)
+        return rest
+
+
+def fill_windows(seeds: Seeds, matches: Arrays, window: int) -> tuple[list[Arrays], int]:
+    """The spans (number, tokens left, length, score) of each seed that is served, and how many must wait.
+
+    A seed whose list was cut and runs out takes nothing, and asks again in a later block.
+    """
+    asking, keys, numbers, sizes = matches
+    known, codes = np.unique(np.append(seeds.numbers, numbers), return_inverse=True)
+    left, (own_codes, offered) = np.zeros(len(known), np.int64), np.split(codes, [len(seeds.numbers)])
+    left[offered[sizes > 0]], left[own_codes] = sizes[sizes > 0], seeds.left
+    bounds, scores = asking.searchsorted(np.arange(len(own_codes) + 1)), scores_of(keys)
+    spans, waiting = [], 0
+    for seed, begin, end in zip(own_codes, bounds, bounds[1:]):
+        if not left[seed]:
+            continue
+        was_cut, room = int(sizes[end - 1] == 0), -left[seed] % window
+        offers = offered[begin : end - was_cut]
+        available = left[offers] * (offers != seed)
+        if was_cut and available.sum() < room:
+            waiting += 1
+            continue
+        lengths = np.diff(np.minimum(np.cumsum(available), room), prepend=0)
+        used = np.flatnonzero(lengths)
+        taken, lengths = np.append(seed, offers[used]), np.append(left[seed], lengths[used])
+        spans.append((known[taken], left[taken], lengths, np.append(0.0, scores[begin + used])))
+        left[taken] -= lengths
+    return spans, waiting
+
+
+def _serve(pool: _Pool, seeds: Seeds, depth: int, window: int) -> tuple[DataFrame, int, int]:
+    """A stored table of one block's spans, their number, and how many of its seeds must wait."""
+    searched = pool.with_index()
+    shared = share(searched.sparkSession, seeds)
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lists = pa.Table.from_batches(list(batches)).sort_by("group")["matches"].to_pylist()
+        spans, waiting = fill_windows(shared.value, concatenated(map(unpack_arrays, lists)), window)
+        if spans:
+            numbers, left, lengths, scores = concatenated(spans)
+            columns = [numbers >> 32, numbers & 0xFFFFFFFF, left, lengths, offsets_of(lengths)[:-1], scores]
+            yield pa.record_batch([*columns, np.full(len(numbers), waiting)], ["shard", *_SPAN, "waiting"])
+
+    schema = ", ".join(["shard bigint", *map(" ".join, _SPAN.items()), "waiting bigint"])
+    filled = best_neighbours(searched, pool.shards, shared, depth).repartition(1).mapInArrow(fill, schema)
+    outcome = f"array(count(*), coalesce(max(waiting), {len(seeds.numbers)}))"
+    spans, (count, waiting) = store_counting(filled, outcome)
+    shared.destroy()
+    return spans.drop("waiting"), count, waiting
+
+
+def _all_spans(pool: _Pool, window: int, block_matches: int) -> DataFrame:
+    """By shard, ``spans`` that cover all its tokens. Where many seeds want the same, fewer ask for more."""
+    blocks, total, depth = [], 0, 2 * _LEAST_DEPTH
+    while pool.unused:
+        seeds = pool.next_seeds(ceil(block_matches / min(depth, pool.unused)), 2 * block_matches, window)
+        asking = len(seeds.numbers)
+        spans, count, waiting = _serve(pool, seeds, max(depth, block_matches // asking), window)
+        if 4 * waiting > asking:
+            depth *= 2
+        elif 16 * waiting < asking:
             depth = max(depth // 2, _LEAST_DEPTH)
-        if len(spans):
-            yield spans
-    if pool.left.any():
-        last = _fetch(documents, pool.left > 0, "n_words", "terms")
-        numbers = last["number"].to_numpy()
-        sizes = pool.left[numbers]
-        order, relevance = retrieval_order(term_lists(last), corpus, sizes.tolist(), window, query_terms)
-        numbers, sizes = numbers[order], sizes[order]
-        columns = [numbers, tokens[numbers] - sizes, sizes, offsets_of(sizes)[:-1], relevance]
-        yield np.rec.fromarrays(columns, _SPAN)
-
-
-def _cut_pieces(spans: pa.RecordBatch, dtype: np.dtype, window: int) -> pa.RecordBatch:
-    """Cut spans where windows end."""
-    ids, tokens = from_blobs(spans["ids"], dtype)
-    starts, positions, blocks = (spans[name].to_numpy() for name in ("start", "position", "block"))
-    counts = (positions + tokens - 1) // window - positions // window + 1
-    owners, windows = np.repeat(np.arange(len(spans)), counts), ranges(positions // window, counts)
-    begins = np.maximum(positions[owners], windows * window)
-    lengths = np.minimum((positions + tokens)[owners], (windows + 1) * window) - begins
+        blocks.append(spans.selectExpr("*", f"{len(blocks)}L AS block"))
+        pool, total = pool.without(spans, count), total + count
+    return _by_shard(reduce(DataFrame.union, blocks), total)
+
+
+def _cut_pieces(
+    packed: pa.Scalar, doc_ids: pa.ListScalar, spans: pa.ListScalar, window: int
+) -> pa.RecordBatch:
+    """Cut one shard's spans where windows end."""
+    ids, tokens = unpack_arrays(packed.as_py())
+    places, left, sizes, positions, relevance, blocks = _span_columns(spans, *_SPAN, "block")
+    counts = (positions + sizes - 1) // window - positions // window + 1
+    span, windows = np.repeat(np.arange(len(places)), counts), ranges(positions // window, counts)
+    begins = np.maximum(positions[span], windows * window)
+    lengths = np.minimum((positions + sizes)[span], (windows + 1) * window) - begins
+    place, starts = places[span], begins + (tokens[places] - left - positions)[span]
     return pa.record_batch(
         {
-            "doc_id": spans["doc_id"].take(owners),
-            "start": begins + (starts - positions)[owners],
+            "doc_id": doc_ids.values.take(place),
+            "start": starts,
             "length": lengths,
-            "doc_tokens": spans["n_tokens"].take(owners),
-            "sequence_id": (blocks[owners] << 32) + windows,
+            "doc_tokens": tokens[place],
+            "sequence_id": (blocks[span] << 32) + windows,
             "offset": begins % window,
-            "relevance": spans["relevance"].take(owners),
-            "ids": as_blobs(ids.astype("<u4"), lengths),
+            "relevance": relevance[span],
+            "ids": as_blobs(ids[ranges(offsets_of(tokens)[place] + starts, lengths)].astype("<u4"), lengths),
         }
     )
 
@@ -227,8 +220,8 @@ def pack_by_retrieval(
     tokenizer_path: str,
     end_id: int,
     window: int = 2048,
-    query_terms: int = 32,
     shard_tokens: int = 1 << 22,
+    block_matches: int = 1 << 21,
 ) -> DataFrame:
     """Cut all documents into pieces that fill sequences of ``window`` tokens.
 
@@ -237,38 +230,30 @@ def pack_by_retrieval(
     ``sequence_id`` (unique, not consecutive), ``offset`` in the sequence, ``relevance`` (the BM25 score
     that fetched the document) and ``ids`` as little-endian unsigned 32-bit numbers.
 
-    A seed asks with its ``query_terms`` heaviest terms, in all index shards, which have about
-    ``shard_tokens`` tokens each. Where no related document is left, the next unused one follows. The
-    search grows with windows times documents, and the calling process keeps two counts per document.
+    The search is exact, so its work grows with windows times documents. An index shard has about
+    ``shard_tokens`` tokens. A block of seeds gets about ``block_matches`` neighbours in all, which one task
+    deals out; only the block's terms are broadcast. Ties, also between unrelated documents, go by a hash.
 
-    A null or empty text is ``end_id`` alone, and a long one runs through as many sequences as it
-    needs. A null id stays null, repeated rows are packed once, other columns are ignored, and no rows
-    give no rows. The result does not depend on the order of the input.
+    A null or empty text is ``end_id`` alone. A long one is read whole in one task, and runs through as many
+    sequences as it needs. A null id stays null, repeated rows change nothing, other columns are ignored,
+    and no rows give no rows. The result does not depend on the order of the input.
     """
-    if window < 1 or shard_tokens < 1:
-        raise ValueError("window and shard_tokens must be positive")
-    texts, encoder = keyed_texts(docs), TextEncoder(Path(tokenizer_path).read_text("utf-8"), end_id)
-    corpus, dtype = CorpusStatistics.of(texts), encoder.dtype
-    spark = docs.sparkSession
-    if not corpus.documents:
+    if min(window, shard_tokens, block_matches) < 1:
+        raise ValueError("window, shard_tokens and block_matches must be positive")
+    spark, texts = docs.sparkSession, each_once(keyed_texts(docs), ["doc"])
+    tokens = f"greatest(octet_length(text) DIV {_TOKEN_BYTES}, {_LEAST_TOKENS})"
+    (size,) = texts.selectExpr(f"sum({tokens})").first()
+    if not size:
         return spark.createDataFrame([], _PIECES)
-    statistics = share(spark, corpus)
-    placed = _in_buckets(texts, ceil((corpus.words + LEAST_TOKENS * corpus.documents) / _BUCKET_WORDS))
-    documents, tokens = _numbered(store(_prepare(placed, share(spark, encoder), statistics, query_terms)))
-
-    def stored(block: int, spans: np.ndarray) -> DataFrame:
-        rows = spark.createDataFrame(pa.table({name: spans[name].copy() for name in _SPAN.names}))
-        return store(rows.selectExpr("*", f"{block}L AS block"))
+    encoder = share(spark, TextEncoder(Path(tokenizer_path).read_text("utf-8"), end_id))
+    shards = store(_prepare(texts, ceil(size / shard_tokens), encoder))
+    encoder.destroy()
+    pool = _Pool(index_shards(shards), shards.selectExpr("shard", "left", "documents AS unused"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield _cut_pieces(batch, dtype, window)
+            for shard in zip(batch["ids"], batch["doc_ids"], batch["spans"]):
+                yield _cut_pieces(*shard, window)
 
-    blocks = _blocks_of_spans(documents, tokens, corpus, statistics, window, query_terms, shard_tokens)
-    spans = reduce(DataFrame.union, (stored(*block) for block in enumerate(blocks)))
-    own_ids = f"substring(ids, start * {dtype.itemsize} + 1, length * {dtype.itemsize}) AS ids"
-    return (
-        documents.join(lookup_side(spans, spans.count()), "number")
-        .selectExpr("doc_id", "n_tokens", "start", "position", "block", "relevance", own_ids)
-        .mapInArrow(cut, _PIECES)
-    )
+    placed = shards.select("shard", "ids", "doc_ids").join(_all_spans(pool, window, block_matches), "shard")
+    return placed.mapInArrow(cut, _PIECES)

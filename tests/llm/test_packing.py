@@ -13,7 +13,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from strandloom.llm import queries
-from strandloom.llm.bm25 import CorpusStatistics, InvertedIndex, TermLists
+from strandloom.llm.bm25 import InvertedIndex, Queries, index_shards, invert
 from strandloom.llm.packing import pack_by_retrieval
 from strandloom.llm.tokenizing import TextEncoder
 from tests.llm.support import corpus, odd_rows, prose, words
@@ -65,16 +65,18 @@ def test_remembered_words_give_the_tokenizers_own_ids(name, wordwise):
 def test_a_shard_scores_with_the_statistics_of_the_whole_corpus(spark):
     rng = random.Random(2)
     texts = [words(rng, rng.randrange(40)) for _ in range(60)]
-    statistics = CorpusStatistics.of(corpus(spark, list(enumerate(map(" ".join, texts)))))
-    average, query = sum(map(len, texts)) / 60, set(texts[3])
+    thirds = (pa.table({"text": list(map(" ".join, texts[first : first + 20]))}) for first in (0, 20, 40))
+    shards = pa.Table.from_pylist([{"shard": shard, **invert(rows)} for shard, rows in enumerate(thirds)])
+    indexed = sorted(index_shards(spark.createDataFrame(shards)).collect())
+    first, _, last = (InvertedIndex.load(packed) for _, packed in indexed)
+    average, query = sum(map(len, texts)) / 60, set(texts[43])
 
     def weight(term, text):
         holders, count = sum(term in other for other in texts), text.count(term)
         rarity = math.log(1 + (60 - holders + 0.5) / (holders + 0.5))
         return rarity * count * 2.2 / (count + 1.2 * (0.25 + 0.75 * len(text) / average))
 
-    index = InvertedIndex(TermLists.of(pa.array(map(" ".join, texts[:20]))), statistics)
-    found = index.scores(TermLists.of(pa.array([" ".join(query)])).terms)
+    ((found,),) = first.scores(Queries(*last.terms_of(np.array([3]))), np.ones(20, bool))
     assert found == pytest.approx(
         [sum(weight(term, text) for term in query) for text in texts[:20]], rel=1e-5
     )
@@ -119,10 +121,12 @@ def assert_best_neighbours(pieces, texts):
 
 def test_seeds_find_their_best_neighbours_in_all_shards(spark):
     rng = random.Random(5)
-    stock = sorted(set(words(rng, 900)))
-    texts = [rng.choices(stock, k=rng.randint(5, 30)) for _ in range(300)]
+    stock = sorted(set(words(rng, 9_000)))
+    texts = [rng.choices(stock, k=rng.randint(5, 30) if n % 3 else 400) for n in range(300)]
+    texts[0] += texts[1][:1] * 1_500
     rows = list(enumerate(map(" ".join, texts)))
-    pieces = pack_by_retrieval(corpus(spark, rows), tokenizer_path(), 1, 256, shard_tokens=2_000).collect()
+    pieces = pack_by_retrieval(corpus(spark, rows), tokenizer_path(), 1, 256, 8_000, 30_000).collect()
+    assert len({piece.sequence_id >> 32 for piece in pieces}) > 1
     assert_best_neighbours(pieces, texts)
     assert sum(size < 256 for size in assert_packed(pieces, rows, 256)) <= 1
 
@@ -130,7 +134,7 @@ def test_seeds_find_their_best_neighbours_in_all_shards(spark):
 def test_seeds_ask_again_when_their_neighbours_run_out(spark):
     texts = [["the"] * (1 + n % 3) for n in range(300)] + [[]] * 40
     rows = list(enumerate(map(" ".join, texts)))
-    pieces = pack_by_retrieval(corpus(spark, rows), tokenizer_path(), 1, 256, shard_tokens=2_000).collect()
+    pieces = pack_by_retrieval(corpus(spark, rows), tokenizer_path(), 1, 256, 2_000, 30_000).collect()
     assert_best_neighbours(pieces, texts)
     assert sum(size < 256 for size in assert_packed(pieces, rows, 256)) <= 1
 
@@ -141,12 +145,13 @@ def test_odd_rows_and_a_hot_text_across_tasks_and_shards(spark):
     rows = [(n, prose(rng, rng.randrange(90)) if n % 3 else hot) for n in range(600)] + odd_rows(600)
 
     def packed(docs):
-        return pack_by_retrieval(docs, tokenizer_path(), 1, window=256, shard_tokens=5_000).collect()
+        limits = {"shard_tokens": 50_000, "block_matches": 60_000}
+        return pack_by_retrieval(docs, tokenizer_path(), 1, window=256, **limits).collect()
 
     pieces = packed(corpus(spark, rows))
     assert sum(size < 256 for size in assert_packed(pieces, rows, 256)) <= 3
     assert len({piece.sequence_id >> 32 for piece in pieces if piece.doc_id in range(0, 600, 3)}) > 1
-    assert_same_rows(packed(corpus(spark, rows[::-1]).repartition(4)), pieces)
+    assert_same_rows(packed(corpus(spark, rows[::-1] + rows[:200]).repartition(4)), pieces)
     assert packed(corpus(spark, [])) == []
     assert_packed(packed(corpus(spark, [(1, None)])), [(1, None)], 256)
 
