@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import dataclass
-from itertools import count
 from math import ceil
 
 import numpy as np
@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from strandloom.functions.sql import exprs
+from strandloom.operators.ordering import number_rows
 from strandloom.runtime.limits import TASK_ROWS
 from strandloom.runtime.scratch import discard, materialize, materialize_counting
 
@@ -72,24 +73,29 @@ def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """For each ``node`` of the undirected edges (``sample_name``, ``src``, ``dst``), its
-    ``component``: the smallest node that it can reach.
+def _contracted(edges: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """A graph of which each sample fits into a task, and the tables of leaders that lead up to it.
 
-    While a sample has more edges than one task may hold, nodes merge into randomly chosen
-    neighbours (Boegeholz et al. 2020). Each pass shrinks the graph by a constant factor, whatever
-    its diameter. What is left of each sample is then solved in a task.
+    Nodes merge into randomly chosen neighbours (Boegeholz et al. 2020). Each pass shrinks the graph by a
+    constant factor, whatever its diameter.
     """
     edges, size = materialize_counting(edges.select("sample_name", "src", "dst"))
     merges = []
-    for salt in count():
-        if _samples_fit(edges, size):
-            break
-        merges.append(materialize(_elect_leaders(edges, salt)))
+    while not _samples_fit(edges, size):
+        merges.append(materialize(_elect_leaders(edges, salt=len(merges))))
         larger = edges
         edges, size = materialize_counting(_between_leaders(edges, merges[-1]))
         discard(larger)
+    return edges, merges
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """For each ``node`` of the undirected edges (``sample_name``, ``src``, ``dst``), its
+    ``component``: the smallest node that it can reach.
 
+    The graph is contracted until a task can solve what is left of each sample.
+    """
+    edges, merges = _contracted(edges)
     kind = edges.schema["src"].dataType.simpleString()
     schema = f"sample_name string, node {kind}, component {kind}"
     labels = edges.groupBy("sample_name").applyInArrow(_label_in_task, schema)
@@ -108,15 +114,56 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
 
 
-def linked_components(rows: DataFrame, node: str, link: str) -> DataFrame:
-    """The components of ``node`` values that are connected wherever they share a ``link`` value.
-
-    Each node is tied to the smallest one on its link, so a crowded link makes no pairs.
-    """
+def _ties(rows: DataFrame, node: str, link: str) -> DataFrame:
+    """Edges from each node to the smallest one on its link, so that a crowded link makes no pairs."""
     ties = rows.selectExpr("sample_name", f"{node} AS src", f"{link} AS link")
     hubs = ties.groupBy("sample_name", "link").agg(*exprs("min(src) AS dst"))
-    edges = ties.join(hubs, ["sample_name", "link"]).where("src != dst").drop("link").distinct()
-    return connected_components(edges).withColumnRenamed("node", node)
+    return ties.join(hubs, ["sample_name", "link"]).where("src != dst").drop("link").distinct()
+
+
+def linked_components(rows: DataFrame, node: str, link: str) -> DataFrame:
+    """The components of ``node`` values that are connected wherever they share a ``link`` value."""
+    return connected_components(_ties(rows, node, link)).withColumnRenamed("node", node)
+
+
+def _walk_in_task(edges: pa.Table) -> pa.Table:
+    """Each node's ``turn`` in a depth-first walk."""
+    neighbours = defaultdict(list)
+    for one, other in sorted(zip(edges["src"].to_pylist(), edges["dst"].to_pylist())):
+        neighbours[one].append(other)
+        neighbours[other].append(one)
+    waiting, nodes = list(neighbours), []
+    while waiting:
+        if (node := waiting.pop()) in neighbours:
+            nodes.append(node)
+            waiting += neighbours.pop(node)
+    sample = pa.repeat(edges["sample_name"][0], len(nodes))
+    return pa.table({"sample_name": sample, "node": nodes, "turn": np.arange(len(nodes))})
+
+
+def neighbourhoods(rows: DataFrame, node: str, link: str, size: int) -> DataFrame:
+    """Add a ``unit`` of about ``size`` nodes, and at most twice as many, that mostly lie close together.
+
+    The graph is contracted into clusters, which a walk puts in a row. That row is cut between clusters, and
+    inside only those that are larger than a unit.
+    """
+    edges, merges = _contracted(_ties(rows, f"xxhash64({node})", link))
+    schema = "sample_name string, node bigint, turn bigint"
+    walked = edges.groupBy("sample_name").applyInArrow(_walk_in_task, schema)
+    paths = walked.selectExpr(*_NODE, "array(turn) AS path")
+    for leaders in reversed(merges):
+        above = leaders.join(paths.withColumnRenamed("node", "leader"), ["sample_name", "leader"], "left")
+        paths = above.selectExpr(*_NODE, "array_append(coalesce(path, array(leader)), node) AS path")
+    in_a_row = materialize(
+        number_rows(paths, ["sample_name"], ["path"], "turn").selectExpr(*_NODE, "path[0] AS cluster", "turn")
+    )
+    cluster = ["sample_name", "cluster"]
+    extents = in_a_row.groupBy(cluster).agg(*exprs("min(turn) AS first", "count(*) AS nodes"))
+    units = in_a_row.join(extents, cluster).selectExpr(
+        *_NODE, f"if(nodes <= {size}, first, turn) DIV {size} AS unit"
+    )
+    hashed = rows.selectExpr("*", f"xxhash64({node}) AS node")
+    return hashed.join(units, _NODE, "left").selectExpr(*rows.columns, "coalesce(unit, 0) AS unit")
 
 
 @dataclass(frozen=True)
