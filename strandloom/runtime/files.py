@@ -36,6 +36,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder and return where it really is, behind any mount table."""
+    system, location = _resolve(spark, path)
+    system.mkdirs(location)
+    return system.resolvePath(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _resolve(spark, path)
     return system.exists(location)

@@ -1,4 +1,4 @@
-"""Tables from outside tools' results, given as a ``result_files`` table of whole files.
+"""Tables from outside tools' results, given as a ``result_files`` table of whole files, or as records.
 
 Columns are found by each file's own header. ``NA``, ``N/A``, empty and unreadable values are null.
 """
@@ -7,8 +7,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from strandloom.functions.sql import lines_of, quoted_list, whole_number
+from strandloom.functions.sql import exprs, lines_of, quoted_list, whole_number
 from strandloom.operators.ordering import first_row
+from strandloom.runtime.limits import lookup_side
+from strandloom.runtime.scratch import materialize_weighing
 from strandloom.schemas import CONTIG
 from strandloom.sources.results import ABUNDANCE, ABUNDANCE_TOTALS, ARG_CALLS, GENE_MAPPING, STRICT_DEPTH
 from strandloom.sources.text import TitledColumns, title_places, titled_fields
@@ -22,8 +24,9 @@ KEYED_KINDS = {
     "depth": (STRICT_DEPTH, "contig_id"),
     "arg_calls": (ARG_CALLS, "query_id"),
 }
+CSV_KINDS = ("arg_calls", *COUNT_KINDS)
 
-_CSV_KINDS = ("arg_calls", *COUNT_KINDS)
+_NULLS = ("", "NA", "N/A")
 _FILE = ["sample_name", "report_kind", "file_path"]
 _IS_FILLED = r"RLIKE r'\S'"
 # The columns of a count file that are not features.
@@ -31,7 +34,7 @@ _CONTIG_TITLE, _TOTAL_TITLE = "contig", "#ARGs"
 
 
 def _fields(line: str, kind: str) -> str:
-    if kind not in _CSV_KINDS:
+    if kind not in CSV_KINDS:
         return rf"split({line}, '\t')"
     written = f"""regexp_extract_all({line} || ',', '("(?:[^"]++|"")*+"|[^,]*),')"""
     bare = """if(field LIKE '"%"', replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
@@ -41,7 +44,7 @@ def _fields(line: str, kind: str) -> str:
 def _files(result_files: DataFrame, *kinds: str) -> DataFrame:
     """Each file's ``lines`` and ``header``. A line end inside CSV quotes does not end a line."""
     csv_records = r"""regexp_extract_all(file_text || '\n', r'((?:(?<![^,\n"])"[^"]*+"|[^\r\n])*+)\r?\n')"""
-    lines = csv_records if kinds[0] in _CSV_KINDS else lines_of("file_text")
+    lines = csv_records if kinds[0] in CSV_KINDS else lines_of("file_text")
     return (
         result_files.where(f"report_kind IN ({quoted_list(kinds)})")
         .selectExpr(*_FILE, f"{lines} AS lines")
@@ -71,24 +74,35 @@ def result_lines(result_files: DataFrame, kind: str, columns: TitledColumns) ->
         *_FILE,
         "line_no",
         "before >= totals_from AS is_total",
-        *titled_fields("fields", "places", columns, nulls=("", "NA", "N/A")),
+        *titled_fields("fields", "places", columns, _NULLS),
     )
 
 
-def keyed_lines(result_files: DataFrame, kind: str) -> DataFrame:
-    """The lines of one of ``KEYED_KINDS``, each with the ``reason`` to skip it, if there is one.
+def record_lines(records: DataFrame, kind: str, columns: TitledColumns) -> DataFrame:
+    """The same from a stored table of each record's ``value`` and ``line_no``. Headers are joined in."""
+    own = records.where(f"report_kind = '{kind}'").selectExpr("*", f"{_fields('value', kind)} AS fields")
+    headers = own.where("line_no = 1").selectExpr(*_FILE, f"{title_places('fields', columns)} AS places")
+    layouts = materialize_weighing(headers.groupBy(_FILE).agg(*exprs("min(places) AS places")))
+    values = titled_fields("fields", "places", columns, _NULLS)
+    return (
+        own.where(f"line_no > 1 AND value {_IS_FILLED}")
+        .join(lookup_side(*layouts), _FILE)
+        .selectExpr(*_FILE, "line_no", "false AS is_total", *values)
+    )
+
+
+def keyed_lines(lines: DataFrame, kind: str) -> DataFrame:
+    """The data lines of one of ``KEYED_KINDS``, each with the ``reason`` to skip it, if there is one.
 
     Of a sample's lines with one key, the first in the smallest path counts.
     """
-    columns, key = KEYED_KINDS[kind]
+    _, key = KEYED_KINDS[kind]
     same_key = f"sample_name, {key}, if({key} IS NULL, file_path, '')"
     reason = f"""CASE
         WHEN {key} IS NULL THEN 'missing_key'
         WHEN row_number() OVER (PARTITION BY {same_key} ORDER BY file_path, line_no) > 1 THEN 'repeated_key'
         END AS reason"""
-    return result_lines(result_files, kind, columns).where("NOT is_total").selectExpr(
-        "* EXCEPT (is_total)", reason
-    )
+    return lines.where("NOT is_total").selectExpr("* EXCEPT (is_total)", reason)
 
 
 def gene_mapping_lines(result_files: DataFrame) -> DataFrame:

@@ -2,58 +2,78 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strandloom.functions.sql import string_array
+from strandloom.functions.sql import quoted_list, string_array
 from strandloom.runtime import files
 from strandloom.runtime.scratch import materialize
-from strandloom.sources.result_files import KEYED_KINDS
-from strandloom.sources.text import around_unreadable_files, scan_text, unescaped
+from strandloom.sources.damage import around_damaged_files
+from strandloom.sources.records import csv_records
+from strandloom.sources.result_files import CSV_KINDS
+from strandloom.sources.text import scan_text, unescaped
 
 LOG_KINDS = ("qc_json", "host_filter", "human_filter", "assembly", "mapped_count")
-REPORT_KINDS = ("bin_scores", "bin_quality", "genome_calls", "genome_manifest", *KEYED_KINDS)
+ABUNDANCE_KINDS = ("species_abundance", "genus_abundance")
+REPORT_KINDS = ("bin_scores", "bin_quality", "genome_calls", "genome_manifest", *ABUNDANCE_KINDS)
+# Titled tables with a line per contig or gene, which grow with a sample.
+TABLE_KINDS = ("depth", "arg_calls")
 BINNERS = ("metabat", "metacoag")
 
 
-def _scan(spark: SparkSession, folder: str, kinds: Sequence[str], wanted: str, **options: bool) -> DataFrame:
-    """A stored table of ``kind``, ``sample_name``, ``file_path`` and ``value``.
+def _as_scanned(scanned: DataFrame) -> DataFrame:
+    return scanned.select("file_path", "value")
 
-    A file that cannot be read to its end gives one row, with a null value. ``file_path`` is the path
-    below the sample's folder without ``.gz``; that is how a manifest must name the file.
+
+def _scan(
+    spark: SparkSession,
+    folder: str,
+    kinds: Sequence[str],
+    as_rows: Callable[[DataFrame], DataFrame] = _as_scanned,
+    **options: str | bool,
+) -> DataFrame:
+    """A stored table of ``kind``, ``sample_name``, ``file_path``, and what else ``as_rows`` makes of a scan.
+
+    A damaged file gives one row, with a null ``value``. ``file_path`` is the path below the sample's folder
+    without ``.gz``; that is how a manifest must name the file.
     """
     root = files.qualified(spark, folder)
     present = [f"{root}/{kind}" for kind in files.visible_names(spark, root) if kind in kinds]
+    place = f"split(substr(file_path, {len(root) + 2}), '/', 3)"
 
-    def attempt(unreadable: list[str]) -> DataFrame:
+    def attempt(damaged: list[str]) -> DataFrame:
         readable = scan_text(spark, present, **options).where(
-            f"NOT array_contains({string_array(unreadable)}, file_path)"
+            f"NOT array_contains({string_array(damaged)}, file_path)"
         )
-        marks = spark.range(1).selectExpr(f"explode({string_array(unreadable)})", "NULL")
+        marks = spark.range(1).selectExpr(f"explode({string_array(damaged)}) AS file_path")
         return materialize(
-            readable.select("file_path", "value")
-            .union(marks)
-            .selectExpr(f"split(substr(file_path, {len(root) + 2}), '/', 3) AS place", "value")
+            as_rows(readable.selectExpr("*", f"{place}[0] AS kind"))
+            .unionByName(marks, allowMissingColumns=True)
+            .selectExpr(f"{place} AS place", "* EXCEPT (file_path)")
             .selectExpr(
                 "place[0] AS kind",
                 f"{unescaped('place[1]')} AS sample_name",
                 rf"regexp_replace({unescaped('get(place, 2)')}, r'\.gz\z', '') AS file_path",
-                "value",
+                "* EXCEPT (place)",
             )
-            .where(f"value IS NULL OR {wanted}")
         )
 
-    return around_unreadable_files(attempt)
+    return around_damaged_files(spark, present, attempt)
 
 
 def scan_reports_and_logs(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file of ``LOG_KINDS`` and ``REPORT_KINDS``."""
-    return _scan(spark, folder, LOG_KINDS + REPORT_KINDS, "true", wholetext=True)
+    return _scan(spark, folder, LOG_KINDS + REPORT_KINDS, wholetext=True)
+
+
+def scan_table_records(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per record of ``TABLE_KINDS``, with its ``line_no``. Many tasks share a large plain file."""
+    has_quotes = f"kind IN ({quoted_list(CSV_KINDS)})"
+    return _scan(spark, folder, TABLE_KINDS, lambda lines: csv_records(lines, has_quotes), lineSep="\n")
 
 
 def scan_long_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per line of ``contig_calls`` and of the binners, and per header line of ``contigs``."""
-    return _scan(
-        spark, folder, ("contigs", "contig_calls", *BINNERS), "kind != 'contigs' OR startswith(value, '>')"
-    )
+    kinds, wanted = ("contigs", "contig_calls", *BINNERS), "kind != 'contigs' OR startswith(value, '>')"
+    return _scan(spark, folder, kinds, lambda lines: _as_scanned(lines.where(wanted)))

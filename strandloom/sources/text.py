@@ -6,14 +6,14 @@ value (``ww1/hits.tsv``) or a Spark partition (``sample_name=ww1/part-0.csv``).
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable, Mapping, Sequence
-from urllib.parse import unquote
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import groupby, pairwise
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from strandloom.functions.letters import value_changes
 from strandloom.functions.sql import parsed, quoted, quoted_list
 from strandloom.operators.ordering import number_chunked_rows
 
@@ -21,7 +21,8 @@ Paths = str | Sequence[str]
 # Our name for a column, then its title in a file's header line and its type.
 TitledColumns = Mapping[str, tuple[str, str]]
 
-_FAILED_READ = re.compile(r"\[FAILED_READ_FILE[.A-Z_]*\] Encountered error while reading file (\S+)\.\s")
+# The columns that name the stretch of a file which one task reads.
+SPLIT = ["file_path", "split_start"]
 
 
 def unescaped(text: str) -> str:
@@ -53,21 +54,16 @@ def scan_text(
     return records.selectExpr("*", *folders).selectExpr(*records.columns, *values)
 
 
-def around_unreadable_files(attempt: Callable[[list[str]], DataFrame]) -> DataFrame:
-    """Call ``attempt`` with the files that it must leave out, until it has stored all the others.
-
-    Spark's own option for corrupt files would keep their first part and not say which they were.
-    """
-    unreadable: list[str] = []
-    while True:
-        try:
-            return attempt(unreadable)
-        except (Py4JJavaError, PySparkException) as error:
-            failed = _FAILED_READ.search(str(error))
-            path = failed and unquote(failed[1]).replace(":///", ":/", 1)
-            if not path or path in unreadable:
-                raise
-            unreadable.append(path)
+def runs_by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, Iterator[pa.RecordBatch]]]:
+    """Each ``SPLIT`` that a task of a text scan reads, with its lines in order."""
+
+    def runs() -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            changes = np.any([value_changes(batch[name]) for name in SPLIT], axis=0)
+            for first, end in pairwise([0, *np.flatnonzero(changes) + 1, len(batch)]):
+                yield batch[first:end]
+
+    return groupby(runs(), lambda run: tuple(run[name][0] for name in SPLIT))
 
 
 def folder_fingerprint(spark: SparkSession, folder: str) -> dict[str, int]:

@@ -15,7 +15,7 @@ from strandloom.schemas import BIN, CALL_FIELDS, CONTIG
 from strandloom.sinks.summary_files import write_overview
 from strandloom.sources import results_folder
 from strandloom.sources.catalogs import scan_ontology
-from strandloom.sources.result_files import KEYED_KINDS, keyed_lines
+from strandloom.sources.result_files import KEYED_KINDS, keyed_lines, record_lines, result_lines
 from strandloom.sources.text import folder_fingerprint, typed_fields
 from strandloom.workflows.from_tool_results import summarize_runs
 from strandloom.workflows.project import Project
@@ -28,11 +28,13 @@ class _Import:
     """What the folder holds, in the shapes of a study's tables."""
 
     def __init__(self, project: Project, folder: str):
-        reports, lines = project.stages(
+        reports, lines, records = project.stages(
             imported_reports=lambda: results_folder.scan_reports_and_logs(project.spark, folder),
             imported_lines=lambda: results_folder.scan_long_files(project.spark, folder),
+            imported_records=lambda: results_folder.scan_table_records(project.spark, folder),
         )
-        self.files = reports.union(lines)
+        self.files = reports.union(lines).union(records.drop("line_no"))
+        self._records = records.withColumnRenamed("kind", "report_kind")
         readable, self._lines = (rows.where("value IS NOT NULL") for rows in (reports, lines))
         self.reports = readable.toDF("report_kind", "sample_name", "file_path", "file_text")
         self.logs = self.reports.withColumnRenamed("report_kind", "log_kind")
@@ -47,10 +49,16 @@ class _Import:
         self.samples, self.bin_lines, *keyed = project.stages(
             samples=lambda: self.files.select("sample_name").distinct(),
             bin_lines=self._label_bin_lines,
-            **{f"{kind}_lines": partial(keyed_lines, self.reports, kind) for kind in KEYED_KINDS},
+            **{f"{kind}_lines": partial(self._keyed_lines, kind) for kind in KEYED_KINDS},
         )
         self._keyed = dict(zip(KEYED_KINDS, keyed))
 
+    def _keyed_lines(self, kind: str) -> DataFrame:
+        columns, _ = KEYED_KINDS[kind]
+        if kind in results_folder.TABLE_KINDS:
+            return keyed_lines(record_lines(self._records, kind, columns), kind)
+        return keyed_lines(result_lines(self.reports, kind, columns), kind)
+
     def _label_bin_lines(self) -> DataFrame:
         lines = self._lines.where(f"kind IN ({quoted_list(results_folder.BINNERS)})").selectExpr(
             "sample_name",

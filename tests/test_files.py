@@ -1,7 +1,10 @@
 """Reading and writing the text formats. All file contents here are made up, the broken ones too."""
 
+import csv
 import gzip
+import io
 import json
+import random
 import textwrap
 from contextlib import contextmanager
 
@@ -12,15 +15,17 @@ from strandloom.operators.resistance_reads import gene_mapping, read_arg_summary
 from strandloom.plans import inputs
 from strandloom.plans.catalog import JOBS
 from strandloom.plans.definitions import SqlDefinitions
+from strandloom.runtime.scratch import materialize
+from strandloom.sinks import named_files
 from strandloom.sinks.bin_files import write_bin_fasta, write_bin_taxonomy
 from strandloom.sinks.resistance_files import write_gene_mapping
 from strandloom.sinks.sequences import write_sam
 from strandloom.sinks.tables import write_table
 from strandloom.sinks.taxon_files import write_abundance, write_taxon_calls
-from strandloom.sources import catalogs, fastq, logs, results, sequences
+from strandloom.sources import catalogs, damage, logs, result_files, results, results_folder, sequences
 from strandloom.sources.fastq import scan_fastq
 from strandloom.sources.study import of_database
-from strandloom.sources.text import scan_whole_files
+from strandloom.sources.text import scan_text, scan_whole_files
 from strandloom.workflows import file_jobs
 from tests.support.compare import (
     assert_matches_sql,
@@ -30,6 +35,7 @@ from tests.support.compare import (
     file_lines,
     folder_lines,
 )
+from tests.support.tables import calls_of
 from tests.support.text_files import write_ontology, write_taxonomy, write_text
 
 DEFINITIONS = SqlDefinitions()
@@ -86,9 +92,8 @@ def test_a_cut_gzip_file_does_not_shift_the_records_of_the_next(spark, tmp_path)
     assert_same_rows(scanned, wanted + [(f"cut{lane}", "AC", None, False) for lane in range(8)])
 
 
-@pytest.mark.parametrize("name", ["reads.fq", "reads.fq.gz"])
-def test_a_damaged_record_spoils_no_other_and_no_line_is_lost(spark, tmp_path, monkeypatch, name):
-    monkeypatch.setattr(fastq, "_BLOCK_LINES", 50)
+@pytest.mark.parametrize(("name", "split_bytes"), [("r.fq", "170"), ("r.fq", "400"), ("r.fq.gz", "400")])
+def test_a_damaged_record_spoils_no_other_and_no_line_is_lost(spark, tmp_path, name, split_bytes):
     records = [[f"@r{n}", "ACGTAC", "+", ("@FFFFF", "+FFFFF", "FFFFFF")[n % 3]] for n in range(200)]
     damaged = range(5, 200, 7)
     for n in damaged:
@@ -97,7 +102,10 @@ def test_a_damaged_record_spoils_no_other_and_no_line_is_lost(spark, tmp_path, m
     path = write_text(tmp_path / name, "".join(f"{line}\n" for record in records for line in record))
     manifest = spark.sql(f"SELECT 's' AS sample_name, 1 AS mate, '{path}' AS file_path")
     with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "11"):
-        scanned = scan_fastq(manifest).collect()
+        with session_setting(spark, "spark.sql.files.maxPartitionBytes", split_bytes):
+            reads = scan_fastq(manifest)
+        plan, scanned = reads._jdf.queryExecution().executedPlan().toString(), reads.collect()
+    assert plan.count("Exchange hash") == 1 and "IsNotNull(border.split_start)" in plan.split("Exchange hash")[1]
     intact = [(f"r{n}", record[1], record[3]) for n, record in enumerate(records) if n not in damaged]
     assert_same_rows([(row.read_id, row.seq, row.qual) for row in scanned if row.well_formed], intact)
     # A stray quality line with an @ opens a record of its own, as does each junk line after the fourth.
@@ -106,6 +114,59 @@ def test_a_damaged_record_spoils_no_other_and_no_line_is_lost(spark, tmp_path, m
     ) + 6
 
 
+def scan_around_damage(spark, folder, before_storing=lambda: None):
+    attempts = []
+
+    def attempt(damaged):
+        attempts.append(damaged)
+        lines = scan_text(spark, str(folder))
+        before_storing()
+        return materialize(lines.where(~lines.file_path.isin(damaged)))
+
+    return damage.around_damaged_files(spark, [str(folder)], attempt), attempts
+
+
+def test_ten_cut_gzip_files_cause_one_more_scan(spark, tmp_path, set_limits):
+    set_limits(task_bases=200)
+    whole = gzip.compress(random.Random(1).randbytes(2_000).hex("\n", 20).encode() + b"\n")
+    (tmp_path / "two members.gz").write_bytes(whole * 2)
+    (tmp_path / "small.gz").write_bytes(gzip.compress(b"one\n") * 2)
+    (tmp_path / "not gzip.gz").write_text("plain text under the wrong name")
+    for number in range(1, 11):
+        (tmp_path / f"cut {number}.gz").write_bytes(whole[: 190 * number])
+    lines, attempts = scan_around_damage(spark, tmp_path)
+    assert list(map(len, attempts)) == [0, 11] and lines.count() == 202
+
+
+def test_a_file_that_cannot_be_fetched_is_not_taken_for_damaged(spark, tmp_path):
+    for name in ("stays.gz", "goes.gz"):
+        write_text(tmp_path / name, "line\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        scan_around_damage(spark, tmp_path, before_storing=(tmp_path / "goes.gz").unlink)
+
+
+def test_many_tasks_read_a_table_whose_fields_hold_line_ends(spark, tmp_path):
+    rng, text = random.Random(2), io.StringIO()
+    bits = ["a", ",", '"', "\n", "\r\n", '",', "long enough to fill a split " * 5]
+    rows = [("x" + "".join(rng.choices(bits, k=n % 9)), f"gene_{n}") for n in range(60)]
+    csv.writer(text).writerows([("ARO_name", "query"), *rows])
+    unquoted = 'aac(6")-I,stray\n"never closed,open\nplain,last'
+    write_text(tmp_path / "arg_calls" / "s" / "calls.csv", text.getvalue() + unquoted)
+    write_text(tmp_path / "arg_calls" / "t" / "calls.csv.gz", 'query,ARO_name\nother,"two\nlines"\n')
+    write_text(tmp_path / "depth" / "s" / "depth.tsv", 'totalAvgDepth\tcontigName\n1.5\tc,"1\n\n2\tc,"2\n')
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "3"):
+        with session_setting(spark, "spark.sql.files.maxPartitionBytes", "600"):
+            records = results_folder.scan_table_records(spark, str(tmp_path))
+    records = records.withColumnRenamed("kind", "report_kind")
+    calls = result_files.record_lines(records, "arg_calls", results.ARG_CALLS)
+    others = [('aac(6")-I', "stray"), ('"never closed', "open"), ("plain", "last"), ("two\nlines", "other")]
+    assert_same_rows(calls.select("aro_name", "query_id"), rows + others)
+    depth = result_files.record_lines(records, "depth", results.STRICT_DEPTH)
+    assert_same_rows(
+        depth.select("line_no", "contig_id", "strict_mean"), [(2, 'c,"1', 1.5), (4, 'c,"2', 2.0)]
+    )
+
+
 def test_a_large_taxonomy_table_has_one_header(spark, tmp_path):
     rows = spark.range(20_000).selectExpr("'s' AS sample_name", "md5(string(id)) AS bin_id")
     with session_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "1000"):
@@ -266,6 +327,21 @@ def test_each_bin_is_one_named_file(spark, tmp_path):
         write_bin_fasta(members, str(tmp_path / "out"))
 
 
+def test_tasks_name_files_only_where_they_see_the_folder(spark, tmp_path, monkeypatch):
+    rows, renamed = spark.range(6), calls_of(monkeypatch, named_files, "_write_and_rename")
+
+    def written(name):
+        path = f"viewfs://test/tmp/{tmp_path.name}/{name}"
+        named_files.write_named_files(rows, path, "concat(id % 2, '/ids.txt')", "string(id)", order=["id"])
+        return folder_lines(tmp_path / name), len(renamed)
+
+    assert written("behind a mount") == (list("024135"), 0)
+    assert named_files._seen_by_tasks(spark, f"viewfs://test/tmp/{tmp_path.name}", tmp_path.as_uri())
+    monkeypatch.setattr(named_files.files, "make_folder", lambda spark, path: path)
+    monkeypatch.setitem(named_files._ARROW_SCHEMES, "viewfs", "mock")
+    assert written("out_of_reach") == (list("024135"), 1)
+
+
 def test_named_files_are_the_same_on_another_file_system(spark, study, tmp_path):
     for out_dir in (str(tmp_path / "local"), f"viewfs://test/tmp/{tmp_path.name}/mounted"):
         assert JOBS["export_bin_fasta"](spark, study.folder, out_dir).count() > 0
