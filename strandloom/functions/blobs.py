@@ -46,7 +46,7 @@ def split_by(codes: np.ndarray, columns: Arrays) -> Iterator[tuple[int, list[np.
 
 
 def aggregated(keys: Arrays, **values: np.ndarray) -> list[np.ndarray]:
-    """The distinct rows of ``keys``, then each of the ``values`` under the function that it is named after."""
+    """The distinct rows of ``keys``, then each of the ``values`` under the function of its name."""
     names = [f"key{number}" for number in range(len(keys))]
     table = pa.table({**dict(zip(names, keys)), **values})
     result = table.group_by(names, use_threads=False).aggregate([(name, name) for name in values])

@@ -108,7 +108,12 @@ class FilteredTable:
     """
 
     def __init__(
-        self, words: np.ndarray, sizes: np.ndarray, keys: np.ndarray, entries: np.ndarray, *context: np.ndarray
+        self,
+        words: np.ndarray,
+        sizes: np.ndarray,
+        keys: np.ndarray,
+        entries: np.ndarray,
+        *context: np.ndarray,
     ):
         self._sieve, self._table = Sieve(len(keys)), KeyTable.restored(sizes, keys, entries)
         self._sieve.words, self._size, self.context = words, len(keys), context
@@ -120,7 +125,7 @@ class FilteredTable:
     def __len__(self) -> int:
         return self._size
 
-    def find(self, keys: np.ndarray, valid: np.ndarray | bool = True) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def find(self, keys: np.ndarray, valid: np.ndarray | bool = True) -> Iterator[tuple[np.ndarray, ...]]:
         """Like :meth:`KeyTable.find`, for the ``valid`` keys."""
         passing = np.flatnonzero(valid & self._sieve.passes(keys))
         for asking, entries in self._table.find(keys[passing]):

@@ -18,7 +18,9 @@ _LONGEST_JUMP = 30
 Evaluation = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
-def fit_mixtures(shares: np.ndarray, mixtures: np.ndarray, evaluate: Evaluation, tolerance: float) -> np.ndarray:
+def fit_mixtures(
+    shares: np.ndarray, mixtures: np.ndarray, evaluate: Evaluation, tolerance: float
+) -> np.ndarray:
     """Improve the ``shares`` of independent ``mixtures``, which keep their totals.
 
     The likelihood is concave, so a mixture whose factors are all below ``1 + tolerance`` has a mean
@@ -37,7 +39,8 @@ def fit_mixtures(shares: np.ndarray, mixtures: np.ndarray, evaluate: Evaluation,
         stepped_factors, stepped_fit = evaluate(stepped)
         step, bend = np.log(factors), np.log(stepped_factors / factors)
         stride = np.clip(np.sqrt(totals(shares * step**2) / (totals(shares * bend**2) + 1e-60)), 1, longest)
-        jumped = scaled(shares * np.exp((2 * stride * step + stride**2 * bend).clip(-_LONGEST_JUMP, _LONGEST_JUMP)))
+        jump = np.clip(2 * stride * step + stride**2 * bend, -_LONGEST_JUMP, _LONGEST_JUMP)
+        jumped = scaled(shares * np.exp(jump))
         landed = scaled(jumped * evaluate(jumped)[0])
         landed_factors, landed_fit = evaluate(landed)
         better = totals(landed_fit - stepped_fit) >= 0

@@ -69,18 +69,19 @@ def _fit_in_task(ties: pa.Table, tolerance: float) -> pa.Table:
     return pa.table({"sample_name": sample, "ref_id": ref_ids, "estimate": estimates})
 
 
-def _evaluate_by_joins(ties: DataFrame, alleles: pa.Table, estimates: np.ndarray) -> tuple[np.ndarray, ...]:
-    def total(term: str) -> str:
-        """Decimals add up to the same in any order, so twin alleles stay exactly equal."""
-        return f"double(sum(CAST({term} AS decimal(38, 12))))"
+def _total(term: str) -> str:
+    """Decimals add up to the same in any order, so twin alleles stay exactly equal."""
+    return f"double(sum(CAST({term} AS decimal(38, 12))))"
+
 
+def _evaluate_by_joins(ties: DataFrame, alleles: pa.Table, estimates: np.ndarray) -> tuple[np.ndarray, ...]:
     given = alleles.append_column("estimate", [estimates]).append_column("place", [np.arange(len(alleles))])
     density = "sum(estimate / allele_len) OVER (PARTITION BY sample_name, tie) AS density"
     sums = (
         ties.join(lookup_side(ties.sparkSession.createDataFrame(given), len(given)), _ALLELE)
         .selectExpr("*", density)
         .groupBy("place")
-        .agg(*exprs(total("pairs / allele_len / density"), total("pairs / rivals * ln(density)")))
+        .agg(*exprs(_total("pairs / allele_len / density"), _total("pairs / rivals * ln(density)")))
     )
     return tuple(column.to_numpy() for column in sums.toArrow().sort_by("place").columns[1:])
 
@@ -89,7 +90,7 @@ def _fit_by_joins(ties: DataFrame, tolerance: float) -> Iterator[DataFrame]:
     """Only the estimates leave the executors, for whole mixtures of about ``taskRows`` alleles at a time."""
     ties = materialize(ties)
     starts, count = materialize_counting(
-        ties.groupBy(*_MIXTURE, "ref_id").agg(*exprs("double(sum(CAST(pairs AS decimal(20)) / rivals)) AS start"))
+        ties.groupBy(*_MIXTURE, "ref_id").agg(*exprs(f"{_total('pairs / rivals')} AS start"))
     )
     mixture = f"xxhash64({', '.join(_MIXTURE)})"
     wave = f"pmod({mixture}, {ceil(count / TASK_ROWS.of(ties))})"
@@ -97,8 +98,7 @@ def _fit_by_joins(ties: DataFrame, tolerance: float) -> Iterator[DataFrame]:
         held = starts.where(f"{wave} = {number}").selectExpr("*", f"{mixture} AS mixture").toArrow()
         alleles, mixtures = held.select(_ALLELE), sorted_codes(held["mixture"])[1]
         evaluate = partial(_evaluate_by_joins, ties, alleles)
-        estimates = held["start"].to_numpy()
-        estimates = fit_mixtures(estimates * evaluate(estimates)[0], mixtures, evaluate, tolerance)
+        estimates = fit_mixtures(held["start"].to_numpy(), mixtures, evaluate, tolerance)
         yield materialize(ties.sparkSession.createDataFrame(alleles.append_column("estimate", [estimates])))
 
 

@@ -46,9 +46,10 @@ def aligned_blocks(
         .selectExpr(*blocks.columns, "substr(seq, contig_start + 1, block_len) AS seq")
         .selectExpr(*blocks.columns, f"{normalized('seq')} AS seq")
     )
-    apart = f"least(pmod(a.origin - b.origin, genome_len), pmod(b.origin - a.origin, genome_len)) > {max_shift}"
+    shift = "pmod(a.origin - b.origin, genome_len)"
+    apart = f"least({shift}, genome_len - {shift}) > {max_shift}"
     clash = f"a.ref_id != b.ref_id OR a.strand != b.strand OR {apart}"
-    layouts = f"collect_set(struct(ref_id, strand, origin)) OVER (PARTITION BY {', '.join(CONTIG)}) AS layouts"
+    layouts = f"collect_set((ref_id, strand, origin)) OVER (PARTITION BY {', '.join(CONTIG)}) AS layouts"
     return (
         with_mismatches(stretches, index.targets, ["target"])
         .selectExpr("*", layouts)

@@ -95,7 +95,8 @@ class HostIndex:
         stored: StoredIndex | None = None,
     ):
         self.k, self.hosts, self._references = k, hosts, of_database(ref_seqs, *hosts)
-        self._stored = stored_part(stored, *hosts) if k == DNA_K and set(hosts) <= set(HOST_DATABASES) else None
+        is_indexed = k == DNA_K and set(hosts) <= set(HOST_DATABASES)
+        self._stored = stored_part(stored, *hosts) if is_indexed else None
         if self._stored:
             self._shards = ShardedIndex(self._stored.table("shards"))
         else:

@@ -79,7 +79,9 @@ class KmerIndex:
         return probes.join(lookup_side(self.entries, self.size), "kmer")
 
 
-def _count_matches(index: Broadcast, sieve: Broadcast, finder: KeyFinder, with_totals: bool, letters: Letters):
+def _count_matches(
+    index: Broadcast, sieve: Broadcast, finder: KeyFinder, with_totals: bool, letters: Letters
+):
     (table, ref_ids), (totals, (keys,)) = index.value, finder(letters, None if with_totals else sieve)
     passing = sieve.value.passes(keys) if with_totals else slice(None)
     owners, keys = np.repeat(np.arange(len(letters)), totals)[passing], keys[passing]
@@ -115,7 +117,7 @@ class ReferenceIndex:
         return self.count_matches(rows, finder).where(f"ref_id = {reference}").drop("ref_id", "matches")
 
     def similarities(self, counts: DataFrame, by: Sequence[str]) -> DataFrame:
-        """The Jaccard index ``j`` of each set of keys, named by ``by``, with each ``ref_id`` that it meets."""
+        """The Jaccard index ``j`` of each set of keys, named by ``by``, with each ``ref_id`` it meets."""
         total = f"max(if(ref_id IS NULL, matches, 0)) OVER (PARTITION BY {', '.join(by)}) AS total"
         return (
             counts.selectExpr("*", total)

@@ -50,7 +50,7 @@ def base_counts(placed: DataFrame, pairs: DataFrame, min_quality: int = 20) -> D
         )
         .selectExpr("*", "explode(sequence(1, length(bases))) AS place")
         .where(f"substr(qualities, place, 1) >= X'{min_quality + PHRED_OFFSET:02x}'")
-        .selectExpr("sample_name", "ref_id", "leftmost + place - 1 AS pos", "string(substr(bases, place, 1)) AS base")
+        .selectExpr("*", "leftmost + place - 1 AS pos", "string(substr(bases, place, 1)) AS base")
         .groupBy(*_POSITION)
         .agg(*exprs(*(f"count_if(base = '{base}') AS {base}" for base in BASES)))
     )

@@ -24,7 +24,10 @@ SEARCHED_DATABASES = ("arg_protein", "marker")
 DNA_K = 21
 PEPTIDE_K = 11
 # Per protein database, the length of its peptides and the alphabet in which they are packed.
-_PEPTIDES = {"taxon_protein": (PEPTIDE_K, AMINO_ACIDS)} | dict.fromkeys(SEARCHED_DATABASES, (5, RESIDUE_LETTERS))
+_PEPTIDES = {
+    "taxon_protein": (PEPTIDE_K, AMINO_ACIDS),
+    **dict.fromkeys(SEARCHED_DATABASES, (5, RESIDUE_LETTERS)),
+}
 DATABASES = (*DNA_DATABASES, *_PEPTIDES)
 
 _KMER = ["db_name", "packed"]

@@ -16,7 +16,15 @@ from strandloom.functions.kmers import tile_sequences
 from strandloom.functions.letters import Letters, sorted_codes
 from strandloom.functions.lookups import FilteredTable
 from strandloom.functions.windows import PieceWindows, SequenceWindows, Windows, packed_pieces
-from strandloom.operators.shards import Lookup, ShardedIndex, Tables, blocks, by_slices, shard_count, shard_row
+from strandloom.operators.shards import (
+    Lookup,
+    ShardedIndex,
+    Tables,
+    blocks,
+    by_slices,
+    shard_count,
+    shard_row,
+)
 from strandloom.runtime.limits import TASK_BASES, lookup_side, narrow_rows
 from strandloom.runtime.parallel import spread
 from strandloom.runtime.scratch import materialize_counting
@@ -73,7 +81,8 @@ def window_shards(
                 tile, offsets, pieces, of_shard = _thinned(found, copies)
                 target, start = (tiles[column].to_numpy()[tile] for column in ("target", "tile_start"))
                 for shard, columns in split_by(of_shard, [target, start + offsets, pieces]):
-                    yield pa.record_batch({"db_name": [name], "shard": [shard], "data": [pack_arrays(columns)]})
+                    data = pack_arrays(columns)
+                    yield pa.record_batch({"db_name": [name], "shard": [shard], "data": [data]})
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
@@ -107,7 +116,8 @@ class _Votes(WindowLookup):
             for found, sites in table.find(windows.kmers, windows.valid):
                 (owners, offsets), along = windows.places(found), windows.forward[found] == sites & 1
                 diagonals = ((sites & 0xFFFFFFFF) >> 1) + np.where(along, -offsets, offsets)
-                yield owners, table.context[0][sites >> 32], along, diagonals, np.ones_like(sites), offsets, offsets
+                targets = table.context[0][sites >> 32]
+                yield owners, targets, along, diagonals, np.ones_like(sites), offsets, offsets
 
     def merge(self, *findings: np.ndarray) -> Arrays:
         *placement, seeds, first, last = findings

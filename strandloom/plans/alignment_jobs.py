@@ -73,7 +73,8 @@ def read_mapping_quality(
     )
     placed = on_alleles.selectExpr("*", "contig_id AS target_id", "length(seq) AS read_len")
     genes = materialize(placed_gene_mapping(placed, alleles, study.ontology))
-    hit = on_alleles.select(CONTIG).distinct().join(alleles.selectExpr("ref_id AS contig_id", "*"), "contig_id")
+    named = alleles.withColumnRenamed("ref_id", "contig_id")
+    hit = on_alleles.select(CONTIG).distinct().join(named, "contig_id")
     targets = study.contigs.selectExpr(*CONTIG, "'assembly' AS db_name", "seq")
     references = targets.union(hit.select(targets.columns)).selectExpr(
         "sample_name", "db_name", "contig_id AS rname", "length(seq) AS ref_length"
@@ -86,7 +87,8 @@ def read_mapping_quality(
         "gene_mapping": partial(write_gene_mapping, genes, samples=pairs),
     }
     write_outputs(spark, out_dir, outputs)
-    return mapping.mapping_quality(on_contigs, "assembly").union(mapping.mapping_quality(on_alleles, "arg_dna"))
+    in_assembly = mapping.mapping_quality(on_contigs, "assembly")
+    return in_assembly.union(mapping.mapping_quality(on_alleles, "arg_dna"))
 
 
 @frees_scratch

@@ -182,7 +182,8 @@ def track_genomes_across_samples(
         lambda: inputs.representatives(study, inputs.candidate_bins(study), settings),
     )
     tracked = materialize(tracking.track_genomes(pairs, pool))
-    write_outputs(spark, out_dir, {"genome_matrix": partial(write_genome_matrix, tracked, pool, study.raw_reads)})
+    write = partial(write_genome_matrix, tracked, pool, study.raw_reads)
+    write_outputs(spark, out_dir, {"genome_matrix": write})
     return tracked
 
 

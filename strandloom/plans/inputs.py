@@ -68,7 +68,8 @@ def genome_groups(study: Study, members: DataFrame, settings: Settings = DEFAULT
 
 def representatives(study: Study, members: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """A stored table of the contigs of one genome for each species of the study."""
-    return materialize(representative_contigs(genome_groups(study, members, settings), members, study.contigs))
+    grouped = genome_groups(study, members, settings)
+    return materialize(representative_contigs(grouped, members, study.contigs))
 
 
 def resistance_hits(study: Study) -> DataFrame:

@@ -8,7 +8,7 @@ from collections import Counter
 from itertools import combinations
 from statistics import mean
 
-from tests.support.brute_force import grouped, n50, search, unitigs
+from tests.support.brute_force import grouped, n50, search, tied_alleles, unitigs
 from tests.support.sequences import kmer_set, rc, translate, windows
 
 
@@ -176,6 +176,31 @@ def search_catalog_proteins(rows, truth):
     _improves_on(rows, search(proteins, truth.database("arg_protein")))
 
 
+def assert_most_likely(rows, ties, alleles):
+    """The counts are right, no allele could raise the likelihood by a millionth, and twins are equal."""
+    found = {(row.sample_name, row.ref_id): row for row in rows}
+    assert found.keys() == {(sample, name) for sample, names in ties for name in names}
+    copies = {key: row.est_pairs / len(alleles[key[1]]) for key, row in found.items()}
+    by_evidence = {}
+    for (sample, name), row in found.items():
+        own = {names: pairs for (other, names), pairs in ties.items() if other == sample and name in names}
+        assert own.get(frozenset([name]), 0) == row.unique_pairs <= row.est_pairs
+        assert sum(own.values()) == row.candidate_pairs >= row.est_pairs
+        slope = sum(pairs / sum(copies[sample, rival] for rival in names) for names, pairs in own.items())
+        assert slope / len(alleles[name]) < 1 + 1e-6
+        assert by_evidence.setdefault((sample, len(alleles[name]), *own), row.est_pairs) == row.est_pairs
+    for sample, keys in grouped(found, 0).items():
+        total = sum(pairs for (other, _), pairs in ties.items() if other == sample)
+        assert math.isclose(sum(found[key].est_pairs for key in keys), total)
+        in_sample = sum(map(copies.get, keys))
+        assert all(math.isclose(found[key].pct_copies, 100 * copies[key] / in_sample) for key in keys)
+
+
+def resistance_allele_abundance(rows, truth):
+    alleles = truth.database("arg_dna")
+    assert_most_likely(rows, tied_alleles(truth.host_free, alleles), alleles)
+
+
 def analyze_project_sensitive(rows, truth):
     """Usable samples get at least the bases that one k gives, and each contig's lists fit its counts."""
     usable = {row["sample_name"] for row in truth.rows("validate_sample_sheet") if row["status"] == "ok"}
@@ -208,6 +233,7 @@ CHECKS = {
         assemble_controls,
         search_proteins_gapped,
         search_catalog_proteins,
+        resistance_allele_abundance,
         analyze_project_sensitive,
     )
 }

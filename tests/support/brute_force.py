@@ -690,12 +690,14 @@ class BruteForce:
         own = (self.contigs[contig] for contigs in self._representatives.values() for contig in contigs)
         sequences = [*self.database("genome").values(), *own]
         counts = Counter(canonical(kmer) for seq in sequences for _, kmer in windows(seq, 21))
-        return [("genome", n, len(held), min(held)[0], n > 50) for n, held in grouped(counts.items(), 1).items()]
+        alike = grouped(counts.items(), 1)
+        return [("genome", n, len(kmers), min(kmers)[0], n > 50) for n, kmers in alike.items()]
 
     @property
     def match_gene_catalog(self):
         filled = (row | {"seq": row["seq"].upper()} for row in self.rows("catalog_proteins") if row["seq"])
-        copies = {str(min(row["protein_id"] for row in rows)): rows for rows in grouped(filled, "seq").values()}
+        alike = grouped(filled, "seq").values()
+        copies = {str(min(row["protein_id"] for row in rows)): rows for rows in alike}
         sizes = {(gene["sample_name"], gene["gene_id"]): len(gene["protein"]) for gene in self.predict_genes}
         return [
             pick(hit, "sample_name", "score", "pident", "evalue")

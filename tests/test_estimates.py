@@ -2,6 +2,7 @@
 
 import math
 import random
+from dataclasses import astuple
 from statistics import mean
 
 import numpy as np
@@ -9,22 +10,30 @@ import pyarrow as pa
 import pytest
 from pyspark.ml import PipelineModel
 
+from strandloom.functions.gapped import align_banded
+from strandloom.functions.kmers import peptide_windows
+from strandloom.functions.letters import Letters
+from strandloom.functions.scoring import GAPPED
 from strandloom.learning.contig_labels import learn_contig_labels, model_inputs
 from strandloom.learning.discriminant import CompositionModel
 from strandloom.learning.gene_model import GeneModel
 from strandloom.operators import assembly, composition, genes, protein_search, sketches
+from strandloom.operators.seed_index import EXACT_SEEDS, TOLERANT_SEEDS
 from strandloom.operators.vector_blocks import squared_distances
 from strandloom.plans.catalog import JOBS
 from tests.support.accuracy import CHECKS
 from tests.support.brute_force import BruteForce
 from tests.support.compare import assert_same_rows, csv_rows, data_files
 from tests.support.sequences import encode, mutate_protein, random_dna, random_protein, rc, substitute
+from tests.support.tables import table
 
 CONTIG = ["sample_name", "contig_id", "seq"]
 SKETCHED = [name for name in CHECKS if name.startswith("approx")]
 
 
-@pytest.mark.parametrize("name", [*SKETCHED, "assemble_controls", "search_catalog_proteins"])
+@pytest.mark.parametrize(
+    "name", [*SKETCHED, "assemble_controls", "search_catalog_proteins", "resistance_allele_abundance"]
+)
 def test_estimates_keep_their_bounds_on_odd_rows(spark, small_dir, expected, name):
     CHECKS[name](JOBS[name](spark, small_dir).collect(), expected)
 
@@ -135,6 +144,40 @@ def test_gapped_search_finds_what_the_gapless_one_does_and_more(spark, between_g
     assert len(gapped) >= max(20, 1.3 * len(gapless) if between_gaps == 12 else 0)
 
 
+def test_the_gapped_search_equals_aligning_all_seeded_pairs(spark):
+    rng, shapes = random.Random(11), [astuple(EXACT_SEEDS), astuple(TOLERANT_SEEDS)]
+    targets = [random_protein(rng, 160) for _ in range(12)]
+    # Pieces of seven residues, between insertions, are each too weak to be found without gaps.
+    proteins = ["GG".join(target[start : start + 7] for start in range(0, 160, 7)) for target in targets]
+    proteins += [mutate_protein(rng, target, 0.6) for target in targets]
+
+    def seeds(protein):
+        letters = Letters(pa.array([protein]))
+        return {
+            (length, seed)
+            for length, groups in shapes
+            for seed in peptide_windows(letters, length, groups)[1]
+        }
+
+    pairs = [(q, t) for q in range(24) for t in range(12) if seeds(proteins[q]) & seeds(targets[t])]
+    these, those = (
+        Letters(pa.array([side[n] for n in ns])) for side, ns in zip((proteins, targets), zip(*pairs))
+    )
+    scores = align_banded(these, those, np.zeros(len(pairs), int), 250)[0]
+    chances = GAPPED.scale * these.lengths * 12 * 160 * np.exp(-GAPPED.decay * scores)
+    wanted = {(str(q), str(t), s) for (q, t), s, chance in zip(pairs, scores, chances) if chance <= 0.001}
+
+    def found(**options):
+        queries = table(
+            spark, [("s", str(n), p) for n, p in enumerate(proteins)], "sample_name gene_id protein"
+        )
+        database = table(spark, [(str(n), target) for n, target in enumerate(targets)], "ref_id seq")
+        hits = protein_search.search_proteins_gapped(queries, database, **options)
+        return set(map(tuple, hits.select("query_id", "target_id", "score").collect()))
+
+    assert found(min_gapless_score=60) < found() == wanted
+
+
 def test_rising_k_assembles_through_errors_repeats_and_thin_coverage(spark):
     rng = random.Random(6)
     repeat = random_dna(rng, 40)
