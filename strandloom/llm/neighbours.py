@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 
 from strandloom.functions.blobs import Arrays, concatenated, pack_arrays, split_by, unpack_arrays
 from strandloom.llm.bm25 import InvertedIndex, Queries
-from strandloom.llm.words import mix
+from strandloom.llm.words import mix, run_starts
 
 _MATCHES_PER_MERGE = 1 << 17
 _SPARE_MATCHES = 3
@@ -45,12 +45,14 @@ def _lists(matches: Arrays, depth: int) -> list[np.ndarray]:
     A match without tokens marks a cut: better ones than it are all listed, and worse ones are dropped.
     """
     order = np.argsort(-matches[1])
-    order = order[np.argsort(matches[0][order], kind="stable")]
+    order = order[np.sort(matches[0][order] << 32 | np.arange(len(order))) & 0xFFFFFFFF]
     seeds, keys, numbers, left = (column[order] for column in matches)
-    firsts = np.searchsorted(seeds, seeds)
+    starts = run_starts(seeds)
+    firsts = np.repeat(starts, np.diff(starts, append=len(seeds)))
     left[np.arange(len(seeds)) - firsts == depth] = 0
     cuts = np.cumsum(left == 0) - (left == 0)
-    return [column[cuts == cuts[firsts]] for column in (seeds, keys, numbers, left)]
+    listed = np.flatnonzero(cuts == cuts[firsts])
+    return [column[listed] for column in (seeds, keys, numbers, left)]
 
 
 def _search_shard(
