@@ -105,7 +105,8 @@ def test_a_damaged_record_spoils_no_other_and_no_line_is_lost(spark, tmp_path, n
         with session_setting(spark, "spark.sql.files.maxPartitionBytes", split_bytes):
             reads = scan_fastq(manifest)
         plan, scanned = reads._jdf.queryExecution().executedPlan().toString(), reads.collect()
-    assert plan.count("Exchange hash") == 1 and "IsNotNull(border.split_start)" in plan.split("Exchange hash")[1]
+    assert plan.count("Exchange hash") == 1
+    assert "IsNotNull(border.split_start)" in plan.split("Exchange hash")[1]
     intact = [(f"r{n}", record[1], record[3]) for n, record in enumerate(records) if n not in damaged]
     assert_same_rows([(row.read_id, row.seq, row.qual) for row in scanned if row.well_formed], intact)
     # A stray quality line with an @ opens a record of its own, as does each junk line after the fourth.
