@@ -171,7 +171,7 @@ def find_contamination(
 
     Null and empty texts have no words. Repeated rows count once on either side, other columns are
     ignored, and an item without an id hits words but is not listed. With an empty benchmark every
-    document is clean, and no documents give no rows.
+    document is clean, and no documents give no rows. A text of any length is searched whole in one task.
 
     The tables for at most ``pass_bytes`` of items are broadcast at a time, and take about ten times
     that in each Python worker. A larger benchmark takes several scans. No text is shuffled.

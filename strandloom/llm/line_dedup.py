@@ -109,7 +109,8 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_words: int =
     Lines are compared by 64-bit hashes, without surrounding spaces, tabs and carriage returns. Blank
     lines are passed over and go only from inside a run. Null and empty texts stay as they are, and a
     text that is all repeats becomes empty. A null id comes first, texts that share an id are ordered
-    by their hashes, and a repeated row is no copy of itself. No rows give no rows.
+    by their hashes, and a repeated row is no copy of itself. A text of any length is held whole in one
+    task. No rows give no rows.
     """
     if min_lines < 1 or min_words < 1:
         raise ValueError("min_lines and min_words must be positive")

@@ -169,7 +169,8 @@ def near_duplicate_groups(
 
     Null and wordless texts have empty sets, link with nothing and are kept. So is a row with a null
     id, whose component is null. Repeated rows give one row, different texts under one id share their
-    component, other columns are ignored, and no rows give no rows.
+    component, other columns are ignored, and no rows give no rows. A text of any length is read whole in
+    one task.
 
     A task compares sets of about ``block_shingles`` shingles in all, or twice that, however large a
     bucket is.

@@ -129,7 +129,8 @@ def format_reply_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
 
     A null role or text is empty, and a null or NaN score is 0. A message whose parent is null or
     missing is a root. Of rows with one id, the best scored counts. Messages without a tree or an id,
-    and those in or under a loop of replies, are on no path. No rows give no rows.
+    and those in or under a loop of replies, are on no path. A conversation of any length is one row, held
+    whole in one task. No rows give no rows.
     """
     if branches < 1:
         raise ValueError("branches must be positive")

@@ -1,9 +1,12 @@
 """URL rules and host reputation. All addresses are made up."""
 
+import random
+
+import numpy as np
 import pytest
 
 from strandloom.llm import queries
-from strandloom.llm.url_filter import judge_urls
+from strandloom.llm.url_filter import Rule, host_reputation, judge_urls
 from tests.llm.support import CLASHING, runs_python, table, with_clashing_columns
 from tests.support.compare import assert_same_rows
 
@@ -55,6 +58,51 @@ def test_evidence_is_shrunk_towards_domain_and_suffix(spark):
     assert all(0 <= row.bad_rate_floor < row.bad_rate < 1 for row in found.values())
 
 
+def test_a_blocking_rule_wins_a_tie(spark):
+    rules = [Rule("allow", "a.org", "/x"), Rule("block", "org", "/xyz"), Rule("allow", "org", "/xyz")]
+    pages = table(spark, [("http://a.org/xyz",), ("http://a.org/xy",)], "url string")
+    judged = judge_urls(pages, table(spark, [], OUTCOMES), rules)
+    assert_same_rows(judged.select("rule", "verdict"), [("org/xyz", "block"), ("a.org/x", "allow")])
+
+
+def plain_posteriors(members):
+    """Alpha and beta of each name, as a tuple of its labels, from its bad and labelled pages."""
+    if () in members:
+        bad, pages = members[()]
+        return {(): (bad + 1, pages - bad + 1)}
+    families = {
+        name[1:]: [own for other, own in members.items() if other[1:] == name[1:]] for name in members
+    }
+    excess = reach = 0
+    for family in families.values():
+        bad, pages = np.array(family).T
+        share, freedom = bad.sum() / pages.sum(), len(family) - 1
+        excess += np.sum((bad - pages * share) ** 2 / pages) / (share * (1 - share)) - freedom
+        reach += pages.sum() - pages @ pages / pages.sum() - freedom
+    likeness = np.clip((excess + 1) / (reach + 10), 0.001, 0.5)
+
+    def worth(own):
+        return np.array(own) / (1 + max(own[1] - 1, 0) * likeness)
+
+    above = plain_posteriors({name: sum(map(worth, family)) for name, family in families.items()})
+    posteriors = {}
+    for name, (bad, pages) in members.items():
+        (alpha, beta), (own_bad, own_pages) = above[name[1:]], worth((bad, pages))
+        prior = (alpha - own_bad) / (alpha + beta - own_pages)
+        posteriors[name] = (1 / likeness - 1) * np.array([prior, 1 - prior]) + (bad, pages - bad)
+    return posteriors
+
+
+def test_posteriors_equal_a_plain_recursion(spark):
+    rng = random.Random(1)
+    record = {(f"h{n}", f"d{n % 6}", ("org", "net")[n % 2]): (rng.randint(1, 9), 10 + n) for n in range(24)}
+    outcomes = [
+        (f"http://{'.'.join(name)}/", n < bad) for name, (bad, pages) in record.items() for n in range(pages)
+    ]
+    wanted = [(".".join(name), a / (a + b)) for name, (a, b) in plain_posteriors(record).items()]
+    assert_same_rows(host_reputation(table(spark, outcomes, OUTCOMES)).select("site", "bad_rate"), wanted)
+
+
 def test_no_pages_give_no_rows(spark):
     assert judge_urls(table(spark, [], "url string"), table(spark, [], OUTCOMES)).collect() == []
 
