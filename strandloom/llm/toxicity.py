@@ -29,11 +29,11 @@ from strandloom.runtime.scratch import scratch_scope
 
 # The bytes of a word's beginning, or if negative of its end, that make a feature of their own.
 _AFFIXES = (4, 6, 8, -4)
-_STEPS, _STEP_SIZE = 300, 0.1
+_STEPS, _STEP_SIZE = 600, 0.1
 # After so many steps, all features are asked again whether they would lower the risk.
-_STEPS_PER_REVIEW = 50
-# The slopes of the penalty on a small weight and on any weight's square, in confirmed examples.
-_SPARSITY, _SHRINKAGE = 0.07, 0.01
+_STEPS_PER_REVIEW = 100
+# The slopes of the least penalty on a weight and of that on its square, in confirmed examples.
+_SPARSITY, _SHRINKAGE = 0.05, 0.01
 
 
 def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -103,29 +103,38 @@ def corrected_risk(
     return prior * (1 - of_toxic) + max(clean_risk, 0), gradient
 
 
+def _weight_costs(toxic: SparseRows, unlabelled: SparseRows, features: int) -> np.ndarray:
+    """The slope of each weight's penalty (an adaptive lasso, Zou 2006).
+
+    It grows with the number of features that would be as frequent in the examples by chance alone.
+    """
+    seen, elsewhere = (np.bincount(side.columns, side.values, features) for side in (toxic, unlabelled))
+    expected = (elsewhere + 0.5) * (seen.sum() + 1) / (elsewhere.sum() + 1)
+    excess = np.maximum(seen, expected)
+    surprise = excess * np.log(excess / expected) - (excess - expected)
+    return np.append(_SPARSITY * (1 + np.sqrt(features * np.exp(-surprise))), 0)
+
+
 def _fit(toxic: SparseRows, unlabelled: SparseRows, prior: float, features: int) -> np.ndarray:
     """Minimize the risk and the penalties, by Adam.
 
-    A small weight costs more where chance alone makes its feature vary more among so many examples. The
-    cost levels off, so it hardly holds back a feature that has proved itself. Most weights are thus zero
-    and pushed against that bound. Only the others are worked on between reviews.
+    Most weights are zero and pushed against that bound. Only the others are worked on between reviews.
     """
-    squares = np.bincount(unlabelled.columns, unlabelled.values**2, features)
-    costs = np.append(_SPARSITY * (1 + np.sqrt(squares * toxic.count / unlabelled.count)), 0)
+    costs = _weight_costs(toxic, unlabelled, features)
 
-    def gradient(sides: tuple[SparseRows, ...], weights: np.ndarray, costs: np.ndarray) -> np.ndarray:
-        penalty = prior / toxic.count * (_SHRINKAGE * weights + costs / (1 + abs(weights)))
-        return corrected_risk(*sides, prior, weights)[1] + penalty
+    def penalty(weights: np.ndarray, costs: np.ndarray) -> np.ndarray:
+        return prior / toxic.count * (_SHRINKAGE * weights + costs)
 
     state = np.zeros((3, features + 1))
     state[0, -1] = np.log(prior / (1 - prior))
     for done in range(0, _STEPS, _STEPS_PER_REVIEW):
-        moving = (state[0] > 0) | (gradient((toxic, unlabelled), state[0], costs) < 0)
+        gains = 2 * prior * toxic.mean_score(state[0])[1] - unlabelled.mean_score(state[0])[1]
+        moving = (state[0] > 0) | (gains > penalty(state[0], costs))
         moving[-1] = True
         sides, own_costs = (toxic.only(moving), unlabelled.only(moving)), costs[moving]
         weights, momentum, energy = state[:, moving]
         for step in range(done + 1, done + _STEPS_PER_REVIEW + 1):
-            slope = gradient(sides, weights, own_costs)
+            slope = corrected_risk(*sides, prior, weights)[1] + penalty(weights, own_costs)
             momentum += 0.1 * (slope - momentum)
             energy += 0.01 * (slope**2 - energy)
             weights -= _STEP_SIZE * momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.99**step)) + 1e-9)
