@@ -208,8 +208,8 @@ def index_representative_genomes(
 ) -> DataFrame:
     """Add the study's representatives to the genome index, and return how repetitive that now is.
 
-    Only they are indexed. Without an ``index_dir`` to add them to, a new ``kmer_index`` is started with the
-    reference genomes.
+    Only they are indexed, and :func:`classify_bins` then finds them too, as ``<sample>/<bin>``. Without an
+    ``index_dir`` to add them to, a new ``kmer_index`` is started with the reference genomes.
     """
     study = Study(spark, data_dir, index_dir)
 

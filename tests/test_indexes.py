@@ -90,12 +90,11 @@ def test_a_host_beyond_every_limit_costs_no_row_per_window(spark, set_limits, mo
         return substitute(host[start : start + 100], *range(21, 60), *range(81, 100))
 
     kinds = (lambda n: "AC" * 50, lambda n: random_dna(rng, 100), lambda n: rc(lone_windows(n)))
-    reads = [kinds[n % 3](n) for n in range(9_000)] + [host[:21] + host[500:521]]
+    reads = [kinds[n % 3](n) for n in range(9_000)] + [f"{host[:21]}N{host[500:521]}"]
     broadcasts, exchanges = calls_of(monkeypatch, shards, "share"), calls_of(monkeypatch, shards, "_replies")
     index = HostIndex(table(spark, [("human", "chr", host)], "db_name ref_id seq"), ["human"])
     found = index.matches(table(spark, list(enumerate(reads)), "read seq")).collect()
-    assert {row.read for row in found} - {9_000} == {n for n in range(9_000) if n % 3 != 1}
-    assert (9_000 in {row.read for row in found}) == (host[21] == host[500] or host[20] == host[499])
+    assert {row.read for row in found} == {n for n in range(9_000) if n % 3 != 1}
 
     ((messages, _),) = exchanges
     rows, size, lanes = messages.selectExpr(
@@ -225,3 +224,10 @@ def test_adding_references_indexes_only_them(spark, study, expected, grown_index
 def test_lookups_read_all_segments(spark, small_dir, expected, set_limits, grown_index, name):
     set_limits(broadcast_rows=2_000)
     assert_same_rows(JOBS[name](spark, small_dir, index_dir=grown_index[0].path), getattr(expected, name))
+
+
+def test_bins_find_the_representatives_that_were_added_to_the_index(spark, small_dir, expected, tmp_path):
+    JOBS["index_representative_genomes"](spark, small_dir, str(tmp_path))
+    named = JOBS["classify_bins"](spark, small_dir, index_dir=str(tmp_path / "kmer_index")).collect()
+    own = [row for row in named if row[:2] in {group[3:5] for group in expected.dereplicate_genomes}]
+    assert {row.ani for row in own} == {100} and any("/" in row.closest_ref_id for row in own)
