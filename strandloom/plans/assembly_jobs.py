@@ -138,6 +138,14 @@ def approx_genome_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.screen_genomes(study.contigs, of_database(study.ref_seqs, "genome"))
 
 
+def _evaluate(study: Study, assembled: DataFrame, out_dir: str | None) -> DataFrame:
+    blocks = materialize(aligned_blocks(assembled, of_database(study.ref_seqs, "genome")))
+    misjoined, order = blocks.where("misjoined").drop("misjoined"), ["contig_id", "contig_start"]
+    write = partial(write_table, misjoined, sep="\t", order=order, samples=assembled)
+    write_outputs(study.spark, out_dir, {"misjoined_contigs": write})
+    return genome_recovery(blocks)
+
+
 @frees_scratch
 def evaluate_assemblies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """How much of each reference genome every assembly recovers, in how long pieces and with which errors.
@@ -145,11 +153,17 @@ def evaluate_assemblies(spark: SparkSession, data_dir: str, out_dir: str | None
     Writes a TSV per sample with the blocks of its misjoined contigs.
     """
     study = Study(spark, data_dir)
-    blocks = materialize(aligned_blocks(study.contigs, of_database(study.ref_seqs, "genome")))
-    misjoined, order = blocks.where("misjoined").drop("misjoined"), ["contig_id", "contig_start"]
-    write = partial(write_table, misjoined, sep="\t", order=order, samples=study.contigs)
-    write_outputs(spark, out_dir, {"misjoined_contigs": write})
-    return genome_recovery(blocks)
+    return _evaluate(study, study.contigs, out_dir)
+
+
+@frees_scratch
+def evaluate_control_assemblies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The same for this library's multi-k assembly of the control mixtures, to judge the assembler by.
+
+    Where a control's strain differs from its reference genome, that counts against the assembly too.
+    """
+    study = Study(spark, data_dir)
+    return _evaluate(study, assembly.assemble_multi_k(study.control_reads), out_dir)
 
 
 @frees_scratch

@@ -156,6 +156,13 @@ def assemble_controls(rows, truth):
         assert kmer_set((row.seq for row in contigs[sample]), 21) <= kmer_set(reads, 21)
 
 
+def evaluate_control_assemblies(rows, truth):
+    """Every control recovers some known genome, with few misjoins and a strain's share of mismatches."""
+    assert {row.sample_name for row in rows} == {pair["sample_name"] for pair in truth.rows("control_reads")}
+    assert sum(row.misjoined_contigs for row in rows) <= 0.05 * sum(row.contigs for row in rows)
+    assert sum(row.mismatches for row in rows) <= 0.05 * sum(row.aligned_bases for row in rows)
+
+
 def _improves_on(rows, gapless_hits):
     """Nearly every strong gapless best hit is found again, and scores at least as well."""
     best = {(row.sample_name, row.query_id): row.score for row in rows if row.hit_order == 1}
@@ -231,6 +238,7 @@ CHECKS = {
         learn_gene_model,
         assemble_multi_k,
         assemble_controls,
+        evaluate_control_assemblies,
         search_proteins_gapped,
         search_catalog_proteins,
         resistance_allele_abundance,

@@ -29,10 +29,11 @@ from tests.support.tables import table
 
 CONTIG = ["sample_name", "contig_id", "seq"]
 SKETCHED = [name for name in CHECKS if name.startswith("approx")]
+OF_CONTROLS = [name for name in CHECKS if "control" in name]
 
 
 @pytest.mark.parametrize(
-    "name", [*SKETCHED, "assemble_controls", "search_catalog_proteins", "resistance_allele_abundance"]
+    "name", [*SKETCHED, *OF_CONTROLS, "search_catalog_proteins", "resistance_allele_abundance"]
 )
 def test_estimates_keep_their_bounds_on_odd_rows(spark, small_dir, expected, name):
     CHECKS[name](JOBS[name](spark, small_dir).collect(), expected)
