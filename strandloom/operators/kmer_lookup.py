@@ -1,7 +1,8 @@
-"""Looking the k-mers of many sequences up in a reference index of any size.
+"""Looking k-mers up in references that are small beside the samples, such as resistance alleles.
 
 A small index is broadcast. A larger one is joined by a shuffle, and tasks get only a sieve, whose
-size is capped, to drop most of the k-mers that cannot match before they become rows.
+size is capped, to drop most of the k-mers that cannot match before they become rows. References that
+outgrow any one sieve belong in :mod:`strandloom.operators.shards`.
 """
 
 from __future__ import annotations
