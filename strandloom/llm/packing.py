@@ -1,8 +1,9 @@
 """Packing related documents into training sequences by lexical retrieval (Staniszewski et al. 2023).
 
 The document that opens a window asks, with all its words, for its best unused neighbours in the whole
-corpus, which fill the window in order. The one that overflows is cut, and its rest is first in line to
-open another window, so only the very last window has room left.
+corpus, which fill the window in order. The one that overflows runs on through all the windows that it
+fills alone, and its rest is unused again. So only the very last window has room left. The shortest documents
+ask first, since they have the most room to fill and the cheapest queries.
 
 Seeds ask in blocks of a bounded size, and every block goes to all index shards. What is left of each
 document is a table beside the index, which a join brings up to date after each block.
@@ -89,14 +90,14 @@ class _Pool:
         return self._index.join(lookup_side(fullest, self._weight), "shard")
 
     def next_seeds(self, count: int, terms: int, window: int) -> Seeds:
-        """Up to ``count`` seeds with about so many ``terms``: rests, then what must be cut anyway."""
+        """Up to ``count`` seeds with about so many ``terms``, the shortest of each shard."""
         shards = min(self.shards, count)
         quota, own_terms = count if self.unused <= count else count // shards, terms // shards
 
         def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in (row for batch in batches for row in batch.to_pylist()):
                 index, (left, tokens) = InvertedIndex.load(row["index"]), unpack_arrays(row["left"])
-                places = np.lexsort((tokens <= window, left == tokens))
+                places = np.argsort(tokens, kind="stable")
                 places = places[left[places] > 0][:quota]
                 sizes = np.bincount(index.owners, minlength=len(left))[places]
                 places = places[offsets_of(sizes)[:-1] <= own_terms]
@@ -147,6 +148,7 @@ def fill_windows(seeds: Seeds, matches: Arrays, window: int) -> tuple[list[Array
         lengths = np.diff(np.minimum(np.cumsum(available), room), prepend=0)
         used = np.flatnonzero(lengths)
         taken, lengths = np.append(seed, offers[used]), np.append(left[seed], lengths[used])
+        lengths[-1] += (left[taken[-1]] - lengths[-1]) // window * window
         spans.append((known[taken], left[taken], lengths, np.append(0.0, scores[begin + used])))
         left[taken] -= lengths
     return spans, waiting

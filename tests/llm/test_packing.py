@@ -145,7 +145,7 @@ def test_odd_rows_and_a_hot_text_across_tasks_and_shards(spark):
     rows = [(n, prose(rng, rng.randrange(90)) if n % 3 else hot) for n in range(600)] + odd_rows(600)
 
     def packed(docs):
-        limits = {"shard_tokens": 50_000, "block_matches": 60_000}
+        limits = {"shard_tokens": 50_000, "block_matches": 25_000}
         return pack_by_retrieval(docs, tokenizer_path(), 1, window=256, **limits).collect()
 
     pieces = packed(corpus(spark, rows))
