@@ -95,12 +95,18 @@ def index_shards(shards: DataFrame) -> DataFrame:
     return store(informed.mapInArrow(finish, "shard bigint, index binary"))
 
 
+@dataclass(frozen=True)
 class Queries:
-    """Several sets of terms, as ``codes`` into one sorted ``vocabulary``."""
+    """Several sets of terms, as ``codes`` into one sorted ``vocabulary``, and the ``bounds`` of each set."""
+
+    vocabulary: np.ndarray
+    codes: np.ndarray
+    bounds: np.ndarray
 
-    def __init__(self, terms: np.ndarray, sizes: np.ndarray):
-        self.vocabulary, codes = _coded(terms)
-        self.codes, self.bounds, self.uses = codes.astype(np.int32), offsets_of(sizes), np.bincount(codes)
+    @classmethod
+    def of(cls, terms: np.ndarray, sizes: np.ndarray) -> Queries:
+        vocabulary, codes = _coded(terms)
+        return cls(vocabulary, codes.astype(np.int32), offsets_of(sizes))
 
     def __len__(self) -> int:
         return len(self.bounds) - 1
@@ -140,7 +146,7 @@ class InvertedIndex:
         begins = bounds[lists]
         sizes = bounds[self.terms.searchsorted(queries.vocabulary, "right")] - begins
 
-        work = sizes * queries.uses
+        work = sizes * np.bincount(queries.codes)
         common = np.flatnonzero(work * _DENSE_FROM > count * len(queries))
         common = common[np.argsort(-work[common], kind="stable")[:_MOST_DENSE]]
         dense = np.zeros((len(common) + 1, count), np.float32)

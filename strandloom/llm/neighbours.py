@@ -15,7 +15,6 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from strandloom.functions.blobs import Arrays, concatenated, pack_arrays, split_by, unpack_arrays
@@ -34,6 +33,14 @@ class Seeds:
     left: np.ndarray
     queries: Queries
 
+    def pack(self) -> bytes:
+        return pack_arrays([self.numbers, self.left, *vars(self.queries).values()])
+
+    @classmethod
+    def load(cls, blob: bytes) -> Seeds:
+        numbers, left, *queries = unpack_arrays(blob)
+        return cls(numbers, left, Queries(*queries))
+
 
 def scores_of(keys: np.ndarray) -> np.ndarray:
     return (keys >> 32).astype(np.int32).view(np.float32)
@@ -72,7 +79,7 @@ def _search_shard(
         done += len(scores)
 
 
-def best_neighbours(pool: DataFrame, shards: int, seeds: Broadcast, depth: int) -> DataFrame:
+def best_neighbours(pool: DataFrame, shards: int, seeds: Seeds, depth: int) -> DataFrame:
     """For each ``group`` of consecutive :class:`Seeds`, their lists of up to ``depth`` packed ``matches``.
 
     ``pool`` has ``shard``, ``index`` and ``left`` of the so many ``shards`` that still have unused tokens.
@@ -82,7 +89,8 @@ def best_neighbours(pool: DataFrame, shards: int, seeds: Broadcast, depth: int)
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
             index, (left, _) = InvertedIndex.load(row["index"]), unpack_arrays(row["left"])
-            found = concatenated(_search_shard(row["shard"], index, left, seeds.value, own_depth))
+            asking = Seeds.load(row["seeds"])
+            found = concatenated(_search_shard(row["shard"], index, left, asking, own_depth))
             for group, matches in split_by(found[0] // step, found):
                 yield pa.record_batch({"group": [group], "matches": [pack_arrays(matches)]})
 
@@ -93,4 +101,7 @@ def best_neighbours(pool: DataFrame, shards: int, seeds: Broadcast, depth: int)
         yield pa.record_batch({"group": batch["group"][:1], "matches": [pack_arrays(held[0])]})
 
     schema = "group bigint, matches binary"
-    return pool.mapInArrow(search, schema).groupBy("group").applyInArrow(merge, schema)
+    # A join carries the seeds, because each Python broadcast leaves a file on every executor for a while.
+    block = pool.sparkSession.createDataFrame(pa.table({"is_open": [True], "seeds": [seeds.pack()]}))
+    asked = pool.selectExpr("*", "unused > 0 AS is_open").join(block.hint("broadcast"), "is_open")
+    return asked.mapInArrow(search, schema).groupBy("group").applyInArrow(merge, schema)

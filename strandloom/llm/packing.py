@@ -106,7 +106,7 @@ class _Pool:
 
         chosen = self.with_index(shards).mapInArrow(choose, "shard bigint, seeds binary").toArrow()
         numbers, left, *asked = concatenated(map(unpack_arrays, chosen.sort_by("shard")["seeds"].to_pylist()))
-        return Seeds(numbers, left, Queries(*asked))
+        return Seeds(numbers, left, Queries.of(*asked))
 
     def without(self, spans: DataFrame, count: int) -> _Pool:
         def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,15 +125,17 @@ class _Pool:
         return rest
 
 
-def fill_windows(seeds: Seeds, matches: Arrays, window: int) -> tuple[list[Arrays], int]:
+def fill_windows(
+    seeds: np.ndarray, own_tokens: np.ndarray, matches: Arrays, window: int
+) -> tuple[list[Arrays], int]:
     """The spans (number, tokens left, length, score) of each seed that is served, and how many must wait.
 
     A seed whose list was cut and runs out takes nothing, and asks again in a later block.
     """
     asking, keys, numbers, sizes = matches
-    known, codes = np.unique(np.append(seeds.numbers, numbers), return_inverse=True)
-    left, (own_codes, offered) = np.zeros(len(known), np.int64), np.split(codes, [len(seeds.numbers)])
-    left[offered[sizes > 0]], left[own_codes] = sizes[sizes > 0], seeds.left
+    known, codes = np.unique(np.append(seeds, numbers), return_inverse=True)
+    left, (own_codes, offered) = np.zeros(len(known), np.int64), np.split(codes, [len(seeds)])
+    left[offered[sizes > 0]], left[own_codes] = sizes[sizes > 0], own_tokens
     bounds, scores = asking.searchsorted(np.arange(len(own_codes) + 1)), scores_of(keys)
     spans, waiting = [], 0
     for seed, begin, end in zip(own_codes, bounds, bounds[1:]):
@@ -156,22 +158,21 @@ def fill_windows(seeds: Seeds, matches: Arrays, window: int) -> tuple[list[Array
 
 def _serve(pool: _Pool, seeds: Seeds, depth: int, window: int) -> tuple[DataFrame, int, int]:
     """A stored table of one block's spans, their number, and how many of its seeds must wait."""
-    searched = pool.with_index()
-    shared = share(searched.sparkSession, seeds)
+    opening = seeds.numbers, seeds.left
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lists = pa.Table.from_batches(list(batches)).sort_by("group")["matches"].to_pylist()
-        spans, waiting = fill_windows(shared.value, concatenated(map(unpack_arrays, lists)), window)
+        spans, waiting = fill_windows(*opening, concatenated(map(unpack_arrays, lists)), window)
         if spans:
             numbers, left, lengths, scores = concatenated(spans)
             columns = [numbers >> 32, numbers & 0xFFFFFFFF, left, lengths, offsets_of(lengths)[:-1], scores]
             yield pa.record_batch([*columns, np.full(len(numbers), waiting)], ["shard", *_SPAN, "waiting"])
 
     schema = ", ".join(["shard bigint", *map(" ".join, _SPAN.items()), "waiting bigint"])
-    filled = best_neighbours(searched, pool.shards, shared, depth).repartition(1).mapInArrow(fill, schema)
+    matches = best_neighbours(pool.with_index(), pool.shards, seeds, depth)
+    filled = matches.repartition(1).mapInArrow(fill, schema)
     outcome = f"array(count(*), coalesce(max(waiting), {len(seeds.numbers)}))"
     spans, (count, waiting) = store_counting(filled, outcome)
-    shared.destroy()
     return spans.drop("waiting"), count, waiting
 
 

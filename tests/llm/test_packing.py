@@ -76,7 +76,7 @@ def test_a_shard_scores_with_the_statistics_of_the_whole_corpus(spark):
         rarity = math.log(1 + (60 - holders + 0.5) / (holders + 0.5))
         return rarity * count * 2.2 / (count + 1.2 * (0.25 + 0.75 * len(text) / average))
 
-    ((found,),) = first.scores(Queries(*last.terms_of(np.array([3]))), np.ones(20, bool))
+    ((found,),) = first.scores(Queries.of(*last.terms_of(np.array([3]))), np.ones(20, bool))
     assert found == pytest.approx(
         [sum(weight(term, text) for term in query) for text in texts[:20]], rel=1e-5
     )
