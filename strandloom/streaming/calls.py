@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-import heapq
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState
+from pyspark.sql.internal import InternalFunction
 
 from strandloom.functions.sql import exprs
 from strandloom.operators.ordering import top_rows
@@ -60,24 +56,12 @@ class TopSpeciesStream(StreamingJob):
         return self._ranking.read().selectExpr(*columns)
 
 
-def _keep_first_hits(
-    gene: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Update a gene's examined hits, and pass them on if they have changed."""
-    before = first = dict(zip(*state.get)) if state.exists else {}
-    for hits in arrivals:
-        known = dict(zip(hits["line_no"].tolist(), hits["hit"])) | first
-        first = dict(heapq.nsmallest(HITS_EXAMINED, known.items()))
-    if first != before:
-        state.update((list(first), list(first.values())))
-        yield pd.DataFrame({"hit": first.values()})
-
-
 class ResistanceCallsStream(StreamingJob):
     """Resistance calls that a late hit can create, replace or withdraw.
 
-    Only a gene's first ten hits can ever matter, so those are its entry in the state. A batch reads
-    the entries of the genes that it mentions, and rewrites the calls of those that it changes.
+    Only a gene's first ten hits can ever matter, so the state is those and the key of every line seen.
+    Tasks cut a gene's hits down to ten before they meet, however many it has. A batch reads the entries
+    of the genes that it has new lines for, and rewrites their calls.
     """
 
     schema = PROTEIN_HITS
@@ -98,18 +82,16 @@ class ResistanceCallsStream(StreamingJob):
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         hits = of_database(arrivals, "arg_protein").drop("db_name")
-        examined = (
-            hits.selectExpr(*QUERY, "line_no", "to_json(struct(*)) AS hit")
+        by_line = F.struct("line_no", *hits.drop(*QUERY, "line_no").columns)
+        # Spark's bounded heap aggregate; collect_list would keep all of a gene's hits.
+        first_hits = InternalFunction.collect_top_k(by_line, HITS_EXAMINED, reverse=True)
+        return (
+            hits.dropDuplicates([*QUERY, "line_no"])
             .groupBy(*QUERY)
-            .applyInPandasWithState(
-                _keep_first_hits,
-                "hit string",
-                "lines array<bigint>, hits array<string>",
-                "update",
-                "NoTimeout",
-            )
+            .agg(first_hits.alias("examined"))
+            .selectExpr(*QUERY, "inline(examined)")
+            .select(hits.columns)
         )
-        return examined.select(F.from_json("hit", hits.schema).alias("hit")).select("hit.*")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         calls = annotate_args(batch, self._ontology, self._window)

@@ -8,6 +8,8 @@ from strandloom.functions.dna import bases_below, count_letters
 from strandloom.functions.sql import exprs
 from strandloom.operators.reads import PASSED, judge_reads, pair_mates, valid_reads
 from strandloom.runtime import files
+from strandloom.runtime.limits import lookup_side
+from strandloom.runtime.scratch import materialize, materialize_weighing, scratch_scope
 from strandloom.schemas import PAIR, RAW_READS, READ
 from strandloom.settings import DEFAULTS, ReadFilter
 from strandloom.sinks.tables import write_parquet
@@ -53,31 +55,41 @@ class ReadQcStream(StreamingJob):
 class CleanReadsStream(StreamingJob):
     """Trimmed pairs that pass the filters, each appended once when its second mate arrives.
 
-    The state has one entry per pair with a mate that passed, and a batch touches only the entries of
-    its own pairs.
+    The state is only the key of every read seen. A read whose mate is still missing lies in a table,
+    which it leaves when that mate arrives, whether the pair passes or not. Mates that arrive together
+    never enter it, so a batch scans the backlog and nothing of the finished pairs.
     """
 
     schema = RAW_READS
-    output_mode = "update"
 
     def __init__(
         self, spark: SparkSession, inbox: str, folder: str, rules: ReadFilter = DEFAULTS.reads
     ):
         super().__init__(spark, inbox, folder)
         self._rules = rules
+        self._waiting = self.table("waiting")
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        passed = judge_reads(arrivals, self._rules).where(f"verdict = {PASSED}")
-        # Without repeats, a pair's entry is updated for the last time by the mate that completes it.
-        pairs = pair_mates(passed.select(*READ, "seq", "qual").dropDuplicates(READ), ["seq", "qual"])
-        return pairs.where("seq1 IS NOT NULL AND seq2 IS NOT NULL")
+        if_passed = (f"if(verdict = {PASSED}, {name}, NULL) AS {name}" for name in ("seq", "qual"))
+        judged = judge_reads(arrivals.where("mate IN (1, 2)"), self._rules)
+        return judged.selectExpr(*READ, *if_passed).dropDuplicates(READ)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        files.write_once(
-            self.spark, f"{self.folder}/pairs/batch={batch_id}", lambda path: write_parquet(
-                batch, path, by=()
-            )
-        )
+        with scratch_scope():
+            lone, weight = materialize_weighing(batch.groupBy(PAIR).count().where("count = 1").select(PAIR))
+            backlog = self.waiting() if self._waiting.exists() else batch.limit(0)
+            found = materialize(backlog.join(lookup_side(lone, weight), PAIR, "left_semi"))
+            pairs = pair_mates(batch.unionByName(found)).where("seq1 IS NOT NULL AND seq2 IS NOT NULL")
+            # Pairs are written first: a batch that is redone still finds the mates that it needs.
+            target = f"{self.folder}/pairs/batch={batch_id}"
+            files.write_once(self.spark, target, lambda path: write_parquet(pairs, path, by=()))
+            alone = batch.join(lookup_side(lone, weight), PAIR, "left_semi")
+            unmatched = alone.join(lookup_side(found.select(PAIR), weight), PAIR, "left_anti")
+            self._waiting.upsert(unmatched, lone, batch_id)
+
+    def waiting(self) -> DataFrame:
+        """The reads whose mate has not arrived. One that failed the filters has no ``seq`` or ``qual``."""
+        return self._waiting.read()
 
     def result(self) -> DataFrame:
         stored = self.spark.read.parquet(f"{self.folder}/pairs")

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from strandloom.operators.resistance_calls import HITS_EXAMINED
 from strandloom.operators.taxonomy import taxon_paths
 from strandloom.streaming.calls import ResistanceCallsStream, TopSpeciesStream
 from strandloom.streaming.reads import CleanReadsStream, ReadQcStream
@@ -46,6 +47,23 @@ def replay(spark, small_dir, tmp_path):
     return run
 
 
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Add rows to the inbox, and have a new job on the same folder work through them."""
+
+    def run(make_job, rows):
+        job = make_job(spark, str(tmp_path / "inbox"), str(tmp_path / "job"))
+        spark.createDataFrame(rows, job.schema).write.mode("append").parquet(job.inbox)
+        job.start().awaitTermination()
+        return job
+
+    return run
+
+
+def state_of(job):
+    return job.spark.read.format("statestore").load(f"{job.folder}/checkpoint")
+
+
 def test_daily_yield(replay, expected):
     totals = {}
     for read in expected.rows("valid_reads"):
@@ -62,6 +80,41 @@ def test_mates_meet_across_batches(replay, expected):
     assert_same_rows(replay("raw_reads", CleanReadsStream), expected.rows("clean_reads"))
 
 
+def test_bases_are_held_only_until_the_mate_arrives(deliver):
+    # Made-up reads: good ones, and ones that are too short to pass.
+    good, short = ("ACGTTGCA" * 5, "I" * 40), ("ACGT", "IIII")
+
+    def reads(*named):
+        return [("s", read_id, mate, *letters, None) for read_id, mate, letters in named]
+
+    first = reads(("both", 1, good), ("both", 2, good), ("late", 2, good), ("a", 1, good), ("b", 1, short))
+    job = deliver(CleanReadsStream, first + reads(("late", 3, good)))
+    assert_same_rows(job.waiting(), [("s", "late", 2, *good), ("s", "a", 1, *good), ("s", "b", 1, None, None)])
+
+    second = reads(("late", 1, good), ("a", 2, short), ("b", 2, good), ("orphan", 1, good))
+    job = deliver(CleanReadsStream, first + second)
+    assert_same_rows(job.waiting(), [("s", "orphan", 1, *good)])
+    assert_same_rows(job.result(), [("s", read_id, *good, *good) for read_id in ("both", "late")])
+    assert "seq" not in state_of(job).schema.simpleString()
+
+
+def test_a_gene_keeps_only_its_first_hits_however_many_arrive(deliver, study):
+    def hits(target, lines):
+        # Made-up hits of one gene, all equally good.
+        figures = (99.0, 100, 1, 0, 1, 100, 1, 100, 1e-30, 200.0)
+        return [("s", "arg_protein", line, "k141_1_1", target, *figures) for line in lines]
+
+    make_job = partial(ResistanceCallsStream, ontology=study.ontology)
+    crowd = hits("other", [*range(1, HITS_EXAMINED), *range(100, 5_000)])
+    job = deliver(make_job, crowd + crowd + hits("CARD:1", [50]))
+    assert_same_rows(job.result().select("target_id", "rescued"), [("CARD:1", True)])
+
+    job = deliver(make_job, hits("other", [0]))
+    assert job.result().isEmpty()
+    ((entry,),) = state_of(job).select("value.*").collect()
+    assert len(entry) < 200 * HITS_EXAMINED
+
+
 def test_late_hits_revise_calls(replay, study, expected):
     calls = replay("protein_hits", partial(ResistanceCallsStream, ontology=study.ontology))
     assert_same_rows(calls, expected.rows("call_resistance_genes"))
