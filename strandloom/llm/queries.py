@@ -25,7 +25,8 @@ from strandloom.llm.quality import classify_quality
 from strandloom.llm.reply_trees import format_reply_trees, thread_turns
 from strandloom.llm.resampling import HashedNgrams, resample_towards
 from strandloom.llm.toxicity import train_toxicity
-from strandloom.llm.url_filter import Rule, judge_urls
+from strandloom.llm.url_filter import judge_urls
+from strandloom.llm.url_rules import Rule
 from strandloom.llm.vector_search import top_k_search, usable
 from strandloom.runtime.limits import lookup_side
 from strandloom.runtime.scratch import frees_scratch, output_folder

@@ -8,16 +8,15 @@ its members is estimated from how much siblings differ. Everything runs as Spark
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
 from statistics import NormalDist
 from string import ascii_lowercase, ascii_uppercase
-from typing import Literal
 
 from pyspark.sql import DataFrame
 
-from strandloom.functions.sql import double, exprs, quoted, quoted_list
+from strandloom.functions.sql import double, exprs, quoted_list
 from strandloom.llm.corpus import store, unwrap_rows, wrap_rows
 from strandloom.llm.groups import Groups
+from strandloom.llm.url_rules import Rule, with_rules
 from strandloom.runtime.scratch import frees_scratch
 
 # Common public suffixes of more than one label. Pass the full public list for a real crawl.
@@ -41,30 +40,6 @@ _USUAL_CORRELATION, _USUAL_WEIGHT = 0.1, 10.0
 _CORRELATION_RANGE = (0.001, 0.5)
 
 
-@dataclass(frozen=True)
-class Rule:
-    """Fits ``host`` and its subdomains, for the paths that start with ``path``."""
-
-    verdict: Literal["allow", "block"]
-    host: str
-    path: str = "/"
-
-    @property
-    def name(self) -> str:
-        return self.host + self.path
-
-    @property
-    def condition(self) -> str:
-        below = f"endswith('.' || host, {quoted('.' + self.host.lower())})"
-        return f"{below} AND startswith(path, {quoted(self.path)})"
-
-
-def _longest_rule(rules: Sequence[Rule], field: str) -> str:
-    ordered = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != "block", rule.name))
-    cases = " ".join(f"WHEN {rule.condition} THEN {quoted(getattr(rule, field))}" for rule in ordered)
-    return f"CASE {cases} END" if rules else "CAST(NULL AS string)"
-
-
 def _with_ancestry(sites: DataFrame, suffixes: Collection[str]) -> DataFrame:
     labels = "1"
     for count in sorted({suffix.count(".") + 1 for suffix in suffixes}):
@@ -171,7 +146,7 @@ def host_reputation(
 def judge_urls(
     pages: DataFrame,
     outcomes: DataFrame,
-    rules: Sequence[Rule] = (),
+    rules: Sequence[Rule] | DataFrame = (),
     max_bad_rate: float = 0.5,
     confidence: float = 0.95,
     suffixes: Collection[str] = COMPOUND_SUFFIXES,
@@ -181,7 +156,8 @@ def judge_urls(
     The longest rule that fits decides, a blocking one on a tie. Otherwise ``reputation_verdict``
     does: it blocks a host whose ``bad_rate_floor`` exceeds ``max_bad_rate``, as :func:`host_reputation`
     learns it from ``outcomes``. A host without outcomes is judged by its domain or suffix, and
-    without any outcomes nothing is blocked by reputation.
+    without any outcomes nothing is blocked by reputation. ``rules`` may be a table of any size, as
+    :func:`with_rules` describes it.
 
     A null URL, or one without ``://``, has an empty host and path. Repeated rows stay and get the same
     verdict, no pages give no rows, and the added columns replace input columns of the same name.
@@ -192,7 +168,7 @@ def judge_urls(
         "urls AS group_rows",
         f"if(bad_rate_floor > {double(max_bad_rate)}, 'block', 'allow') AS reputation_verdict",
     )
-    located = wrap_rows(pages, _HOST, _PATH).selectExpr("*", _SITE)
+    located = with_rules(wrap_rows(pages, _HOST, _PATH), rules).selectExpr("*", _SITE)
     # One URL may fill much of a crawl, so rows are also told apart by where they were read.
     judged = Groups(reputation, "site").join(located, spread_by="path, spark_partition_id()")
     evidence = ("domain", "labelled_pages", "bad_pages", "bad_rate", "bad_rate_floor", "reputation_verdict")
@@ -201,8 +177,8 @@ def judge_urls(
         {
             "host": "host",
             "path": "path",
-            "rule": _longest_rule(rules, "name"),
-            "verdict": f"coalesce({_longest_rule(rules, 'verdict')}, reputation_verdict)",
+            "rule": "rule",
+            "verdict": "coalesce(rule_verdict, reputation_verdict)",
             **{name: name for name in evidence},
         },
     )

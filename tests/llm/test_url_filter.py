@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from strandloom.llm import queries
-from strandloom.llm.url_filter import Rule, host_reputation, judge_urls
+from strandloom.llm.url_filter import host_reputation, judge_urls
+from strandloom.llm.url_rules import RULE_TABLE, Rule, with_rules
 from tests.llm.support import CLASHING, runs_python, table, with_clashing_columns
 from tests.support.compare import assert_same_rows
 
@@ -65,6 +66,55 @@ def test_a_blocking_rule_wins_a_tie(spark):
     assert_same_rows(judged.select("rule", "verdict"), [("org/xyz", "block"), ("a.org/x", "allow")])
 
 
+def plain_rule(rules, host, path):
+    fitting = [
+        (-len(own + start), verdict != "block", own + start, verdict)
+        for verdict, own, start in rules
+        if f".{host}".endswith(f".{own.lower()}") and path.startswith(start)
+    ]
+    return min(fitting)[2:] if fitting else (None, None)
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 10_000])
+def test_a_rule_table_decides_like_trying_every_rule(spark, set_limits, broadcast_rows):
+    set_limits(broadcast_rows=broadcast_rows)
+    rng = random.Random(2)
+
+    def address(suffixes):
+        host = ".".join([*rng.choices(["a", "b", "ab", "é"], k=rng.randint(0, 3)), rng.choice(suffixes)])
+        return host, "/" + "".join(rng.choices("xy/", k=rng.randint(0, 4)))
+
+    rules = [(rng.choice(["allow", "block"]), *address(["com", "ORG"])) for _ in range(300)]
+    urls = [address(["com", "org", "net"]) for _ in range(600)] + [("a.b.com", "/xy")] * 300
+    urls += [("", ""), ("com", ""), ("a." * 20_000 + "com", "/" + "x" * 50_000), ("listed.net", "/x")]
+    odd = [("block", None, "/"), (None, "net", "/"), ("maybe", "net", "/"), ("block", "listed.net", None)]
+    listed = with_clashing_columns(table(spark, rules + rules[:50] + odd, RULE_TABLE))
+    decided = with_rules(table(spark, urls, "host string, path string"), listed)
+    known = [*rules, ("block", "listed.net", "/")]
+    assert_same_rows(decided, [(*url, *plain_rule(known, *url)) for url in urls])
+
+
+def test_a_blocklist_may_hold_any_number_of_rules_for_one_host(spark):
+    blocklist = spark.range(200_000).selectExpr("'block' verdict", "'files.org' host", "'/' || id || '/' path")
+    wanted = [
+        ("http://eu.files.org/199999/a", "files.org/199999/", "block"),
+        ("http://files.org/200000/", None, "allow"),
+        (None, None, "allow"),
+    ]
+    pages = table(spark, [row[:1] for row in wanted], "url string")
+    judged = judge_urls(pages, table(spark, [], OUTCOMES), blocklist)
+    assert_same_rows(judged.select("url", "rule", "verdict"), wanted)
+    assert not runs_python(judged)
+
+
+def test_long_lists_and_empty_tables_of_rules(spark):
+    urls = table(spark, [("h7.org", "/")], "host string, path string")
+    rules = [Rule("block", f"h{n}.org") for n in range(100)]
+    assert_same_rows(with_rules(urls, rules), [("h7.org", "/", "h7.org/", "block")])
+    assert_same_rows(with_rules(urls, table(spark, [], RULE_TABLE)), [("h7.org", "/", None, None)])
+    assert with_rules(urls.limit(0), rules).collect() == []
+
+
 def plain_posteriors(members):
     """Alpha and beta of each name, as a tuple of its labels, from its bad and labelled pages."""
     if () in members:
