@@ -2,8 +2,10 @@
 
 import math
 import random
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from statistics import mean
+from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,41 @@ from tests.llm.support import corpus, odd_rows, prose, table, with_clashing_colu
 DOCUMENTS = "doc_id bigint, text string, lang string"
 
 
+def plain_discounts(n):
+    if all(n[k] for k in (1, 2, 3, 4)):
+        y = n[1] / (n[1] + 2 * n[2])
+        estimated = [k - (k + 1) * y * n[k + 1] / n[k] for k in (1, 2, 3)]
+        if min(estimated) > 0:
+            return [0, *estimated]
+    return [0, 0.5, 1, 1.5]
+
+
+class PlainVocabulary:
+    """Words of five or more uses as they are written, and shapes for the rest, all as strings."""
+
+    boundary = "edge"
+    kinds = (ascii_lowercase, ascii_uppercase, digits, ".", ",;:", "!?")
+
+    def __init__(self, texts):
+        counts = Counter(form for text in texts for form in self.forms(text))
+        self.frequent = {form for form, count in counts.items() if count >= 5}
+        self.rare_words = len(counts) - len(self.frequent)
+        self.uses = range(512 + 1 + len(self.frequent))
+
+    def forms(self, text):
+        written = text.split()
+        for before, word in zip([None, *written], written):
+            ends = [[end in kind for kind in self.kinds] for end in (word[0], word[-1])]
+            yield word, f"shape {word == before} {bisect_left([1, 7, 23], len(word))} {ends}"
+
+    def symbols(self, texts):
+        forms = self.forms(texts[0].as_py())
+        return [np.array([f"word {form}" if form in self.frequent else form[1] for form in forms])]
+
+    def share(self, symbol):
+        return 1 / (self.rare_words + 1) if symbol.startswith("shape") else 1
+
+
 class Textbook:
     def __init__(self, vocabulary, texts):
         self.vocabulary = vocabulary
@@ -26,9 +63,7 @@ class Textbook:
         for length in (3, 2, 1):
             for gram, count in counts.items():
                 self.following[gram[:-1]][gram[-1]] = count
-            n = Counter(counts.values())
-            y = n[1] / (n[1] + 2 * n[2])
-            self.discounts[length] = [0, *(k - (k + 1) * y * n[k + 1] / n[k] for k in (1, 2, 3))]
+            self.discounts[length] = plain_discounts(Counter(counts.values()))
             counts = Counter(gram[1:] for gram in counts)
 
     def trigrams(self, text):
@@ -142,6 +177,40 @@ def test_thresholds_blend_quantiles_in_which_a_crowd_counts_once(spark):
         assert row.keep == (row.perplexity <= row.threshold)
 
 
+def test_verdicts_equal_a_plain_version_with_rare_words_small_languages_and_copies(spark):
+    rng = random.Random(5)
+    dressings = ["{}", "{}", "{}", "{}.", "{},", "X{}", "7{}!", "<{}>", "{}" + "z" * 24]
+    stock = [rng.choice(dressings).format("".join(rng.choices(ascii_lowercase, k=5))) for _ in range(3_000)]
+    weights = [1 / rank for rank in range(1, len(stock) + 1)]
+    languages = ["common"] * 110 + ["small"] * 4 + [None] * 6 + ["common", "untrusted"] * 15
+    rows = [(n, " ".join(rng.choices(stock, weights, k=70)), lang) for n, lang in enumerate(languages)]
+    rows += [(200, "ODD!! " * 30 + "n3ver s33n", "small"), *((-n, *rows[0][1:]) for n in range(1, 80))]
+    docs = table(spark, rows, DOCUMENTS)
+    judged = classify_quality(docs, docs.where("doc_id < 120"), shard_words=1_000)
+    found = {row.doc_id: row for row in judged.collect()}
+
+    entropy = {}
+    for half in (0, 1):
+        training = {text for n, text, _ in rows if n < 120 and found[n].text_digest % 2 != half}
+        model = Textbook(PlainVocabulary(training), training)
+        assert model.vocabulary.rare_words > 500
+        for n, text, _ in (row for row in rows if found[row[0]].text_digest % 2 == half):
+            chances = (model.probability(g) * model.vocabulary.share(g[-1]) for g in model.trigrams(text))
+            entropy[n] = -mean(map(math.log, chances))
+
+    def limit(ids):
+        middle, upper = np.quantile([entropy[n] for n in ids], [0.5, 0.99])
+        return upper + 0.5 * (upper - middle)
+
+    for n, _, lang in rows:
+        own = [other for other in range(120) if languages[other] == lang]
+        blended = (len(own) * limit(own or range(120)) + 10 * limit(range(120))) / (len(own) + 10)
+        assert math.log(found[n].perplexity) == pytest.approx(entropy[n], abs=1e-5)
+        assert math.log(found[n].threshold) == pytest.approx(blended, abs=2e-3)
+        assert found[n].keep == (entropy[n] <= blended)
+    assert not found[200].keep
+
+
 @pytest.mark.parametrize("count", [0, 3])
 def test_without_trusted_text_nothing_with_words_is_rejected(spark, count):
     docs = table(spark, [(n, prose(random.Random(n), 9), "xx") for n in range(count)], DOCUMENTS)
