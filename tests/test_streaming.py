@@ -89,7 +89,8 @@ def test_bases_are_held_only_until_the_mate_arrives(deliver):
 
     first = reads(("both", 1, good), ("both", 2, good), ("late", 2, good), ("a", 1, good), ("b", 1, short))
     job = deliver(CleanReadsStream, first + reads(("late", 3, good)))
-    assert_same_rows(job.waiting(), [("s", "late", 2, *good), ("s", "a", 1, *good), ("s", "b", 1, None, None)])
+    unmatched = [("s", "late", 2, *good), ("s", "a", 1, *good), ("s", "b", 1, None, None)]
+    assert_same_rows(job.waiting(), unmatched)
 
     second = reads(("late", 1, good), ("a", 2, short), ("b", 2, good), ("orphan", 1, good))
     job = deliver(CleanReadsStream, first + second)
