@@ -95,7 +95,9 @@ def test_a_rule_table_decides_like_trying_every_rule(spark, set_limits, broadcas
 
 
 def test_a_blocklist_may_hold_any_number_of_rules_for_one_host(spark):
-    blocklist = spark.range(200_000).selectExpr("'block' verdict", "'files.org' host", "'/' || id || '/' path")
+    blocklist = spark.range(200_000).selectExpr(
+        "'block' AS verdict", "'files.org' AS host", "'/' || id || '/' AS path"
+    )
     wanted = [
         ("http://eu.files.org/199999/a", "files.org/199999/", "block"),
         ("http://files.org/200000/", None, "allow"),
