@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from itertools import product
+from math import ceil
 
 from pyspark.sql import DataFrame
 
@@ -10,8 +11,8 @@ from strandloom.functions.alphabets import BASES, GENETIC_CODE
 from strandloom.functions.dna import PHRED_OFFSET, normalized, reverse_complement
 from strandloom.functions.sql import exprs
 from strandloom.operators.reads import split_mates
-from strandloom.runtime.limits import lookup_side
-from strandloom.runtime.scratch import materialize_weighing
+from strandloom.runtime.limits import TASK_ROWS, lookup_side
+from strandloom.runtime.scratch import materialize_counting, materialize_weighing
 from strandloom.schemas import READ
 
 _POSITION = ["sample_name", "ref_id", "pos"]
@@ -34,11 +35,12 @@ def _translated(codon: str) -> str:
 def base_counts(placed: DataFrame, pairs: DataFrame, min_quality: int = 20) -> DataFrame:
     """Per sample, ``ref_id`` and 1-based ``pos``, how many good read bases are ``A``, ``C``, ``G`` and ``T``.
 
-    Tasks add their bases up before the shuffle, so a gene may draw any share of the reads.
+    Each task gets a bounded run of neighbouring reads and adds their bases up before the shuffle, so a gene
+    may draw any share of the reads, and a task holds few positions.
     """
     where = lookup_side(*materialize_weighing(placed.select(*READ, "target_id", "strand", "pos")))
     one_byte_each = r"regexp_replace(qual, r'[^\x00-\x7f]', '~')"
-    return (
+    laid = (
         split_mates(pairs)
         .join(where, READ)
         .selectExpr(
@@ -47,7 +49,13 @@ def base_counts(placed: DataFrame, pairs: DataFrame, min_quality: int = 20) -> D
             "pos AS leftmost",
             f"binary(if(strand = '+', seq, {reverse_complement('seq')})) AS bases",
             f"binary(if(strand = '+', {one_byte_each}, reverse({one_byte_each}))) AS qualities",
+            "hash(read_id, mate) AS tie_break",
         )
+    )
+    reads, bases = materialize_counting(laid, "sum(length(bases))")
+    tasks = max(ceil(bases / (2 * TASK_ROWS.of(reads))), 1)
+    return (
+        reads.repartitionByRange(tasks, "sample_name", "ref_id", "leftmost", "tie_break")
         .selectExpr("*", "explode(sequence(1, length(bases))) AS place")
         .where(f"substr(qualities, place, 1) >= X'{min_quality + PHRED_OFFSET:02x}'")
         .selectExpr("*", "leftmost + place - 1 AS pos", "string(substr(bases, place, 1)) AS base")
