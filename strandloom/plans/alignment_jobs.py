@@ -34,16 +34,15 @@ def map_reads_to_assembly(
 ) -> DataFrame:
     """Place every host-free read on its own sample's contigs.
 
-    Writes coordinate-sorted SAM and the number of mapped reads per sample.
+    Writes coordinate-sorted gzip SAM and the number of mapped reads per sample.
     """
     study = Study(spark, data_dir, index_dir)
     mapped = materialize(mapping.map_reads(inputs.host_free_pairs(study, settings), study.contigs))
     records = mapping.as_alignments(mapped)
     references = contig_lengths(study.contigs).toDF("sample_name", "rname", "ref_length")
+    write_sorted = partial(write_sam, by=SAMPLE, coordinate_order=alignments.COORDINATE_ORDER, gzip=True)
     outputs = {
-        "alignments": partial(
-            write_sam, records, by=SAMPLE, coordinate_order=alignments.COORDINATE_ORDER, references=references
-        ),
+        "alignments": partial(write_sorted, records, references=references),
         "mapped_reads": partial(write_overview, alignments.mapped_read_count(records)),
     }
     write_outputs(spark, out_dir, outputs)
